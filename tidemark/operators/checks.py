@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from tidemark.functions.scalar import timestamp_ntz_literal
+
 
 def _q(name: str) -> Column:
     return F.col(f"`{name}`")
@@ -127,7 +129,7 @@ def recency(df: DataFrame, field: str, datepart: str, interval: int, now: dateti
 
     With ``ignore_time_component`` both sides are compared as dates. An empty table passes.
     """
-    threshold = F.timestamp_add(datepart.upper(), F.lit(-interval), F.lit(now).cast("timestamp_ntz"))
+    threshold = F.timestamp_add(datepart.upper(), F.lit(-interval), timestamp_ntz_literal(now))
     newest = F.max(_q(field)).alias("most_recent")
     g = df.groupBy(*[_q(b) for b in by]).agg(newest)
     if ignore_time_component:
@@ -279,7 +281,7 @@ def freshness(df: DataFrame, column: str, now: datetime, warn_after_hours: float
     An age exactly at a limit is not beyond it. An empty table is an error.
     """
     newest = df.agg(F.max(_q(column)).alias("newest_loaded_at"))
-    now_lit = F.lit(now).cast("timestamp_ntz")
+    now_lit = timestamp_ntz_literal(now)
     age = F.floor((F.unix_micros(now_lit.cast("timestamp")) -
                    F.unix_micros(F.col("newest_loaded_at").cast("timestamp"))) / F.lit(1_000_000)).cast("bigint")
     with_age = newest.select(F.col("newest_loaded_at").cast("timestamp_ntz").alias("newest_loaded_at"),

@@ -1,10 +1,13 @@
 """Deduplication: exact copies, newest load per key, and one best row per key.
 
-``best_row_per_key`` is the workhorse. It picks the first row of each key under a sort
-order with a single grouped ``min`` over a struct whose leading fields encode the order.
-That is an ordinary aggregate, so Spark combines rows map-side before the shuffle: a key
-holding a third of the table is reduced to one candidate per input partition instead of
-being funnelled, whole, through one window task.
+``best_row_per_key`` is the workhorse: ``row_number() == 1`` over the key, ordered by the
+given sort keys. Spark plans that filter as a *partial* group limit before the shuffle and
+a final one after it, so each map task forwards at most one row per key: a key holding a
+third of the table arrives at its reducer as one candidate per input partition, not as a
+third of the table.
+
+``order_struct`` encodes the same order as a struct for ``min`` aggregates, which is how
+streaming queries (where windows are not allowed) keep the best row per key in state.
 """
 
 from __future__ import annotations
@@ -37,7 +40,7 @@ def desc(expr: str | Column, nulls_last: bool = True) -> Order:
     return Order(expr, True, nulls_last)
 
 
-def _sortable(df: DataFrame, order: Order) -> list[Column]:
+def order_fields(df: DataFrame, order: Order) -> list[Column]:
     """Struct fields that sort ascending exactly as ``order`` asks, NULL placement included."""
     c = order.column()
     data_type = df.select(c).schema.fields[0].dataType
@@ -56,21 +59,35 @@ def _sortable(df: DataFrame, order: Order) -> list[Column]:
     return [null_flag, value]
 
 
+def order_struct(df: DataFrame, order: Sequence[Order]) -> Column:
+    """A struct whose ascending order is ``order`` (NULL placement included), for ``min``."""
+    fields = []
+    for i, o in enumerate(order):
+        for j, field in enumerate(order_fields(df, o)):
+            fields.append(field.alias(f"o{i}_{j}"))
+    return F.struct(*fields)
+
+
+def sort_columns(order: Sequence[Order]) -> list[Column]:
+    """``order`` as sort expressions for windows and ``orderBy``."""
+    out = []
+    for o in order:
+        c = o.column()
+        if o.descending:
+            out.append(c.desc_nulls_last() if o.nulls_last else c.desc_nulls_first())
+        else:
+            out.append(c.asc_nulls_last() if o.nulls_last else c.asc_nulls_first())
+    return out
+
+
 def best_row_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Order]) -> DataFrame:
     """Exactly one row per ``keys`` value: the first row under ``order``; NULL keys form one group.
 
     Rows that tie on the whole order are interchangeable only when they are equal, so give
     an order that ends in enough columns to be total when the choice must be reproducible.
     """
-    sort_fields = []
-    for i, o in enumerate(order):
-        for j, field in enumerate(_sortable(df, o)):
-            sort_fields.append(field.alias(f"o{i}_{j}"))
-    payload = [c for c in df.columns]
-    best = F.min(F.struct(F.struct(*sort_fields).alias("k"),
-                          F.struct(*[F.col(f"`{c}`") for c in payload]).alias("v"))).alias("_best")
-    out = df.groupBy(*[F.col(f"`{k}`") for k in keys]).agg(best)
-    return out.select(*[F.col(f"_best.v.`{c}`").alias(c) for c in payload])
+    w = Window.partitionBy(*[F.col(f"`{k}`") for k in keys]).orderBy(*sort_columns(order))
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def drop_exact_duplicates(df: DataFrame) -> DataFrame:

@@ -14,11 +14,12 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "tidemark",
-                  extra_conf: dict[str, str] | None = None) -> SparkSession:
+                  driver_memory: str = "8g", extra_conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect.
 
     On a cluster, submit with the cluster's own master and shuffle-partition count instead.
@@ -26,6 +27,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    conf["spark.driver.memory"] = driver_memory
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

@@ -47,10 +47,10 @@ def _typed(field: Column, type_name: str) -> tuple[Column, Column]:
     """(typed value, conversion failed) for one parsed text field."""
     if type_name == "bigint":
         ok = field.rlike(_BIGINT_TEXT)
-        value = F.when(ok, F.try_cast(field, "bigint"))
+        value = F.when(ok, field.try_cast("bigint"))
     elif type_name == "double":
         ok = field.rlike(_DOUBLE_TEXT)
-        value = F.when(ok, F.try_cast(field, "double"))
+        value = F.when(ok, field.try_cast("double"))
     else:
         return field, F.lit(False)
     return value, field.isNotNull() & value.isNull()
@@ -157,7 +157,7 @@ def infer_types(df: DataFrame) -> DataFrame:
     for name in string_cols:
         c = F.col(f"`{name}`")
         for type_name, pattern in (("bigint", _BIGINT_TEXT), ("double", _DOUBLE_TEXT)):
-            ok = c.isNull() | (c.rlike(pattern) & F.try_cast(c, type_name).isNotNull())
+            ok = c.isNull() | (c.rlike(pattern) & c.try_cast(type_name).isNotNull())
             checks.append(F.bool_and(ok).alias(f"{name}\u0000{type_name}"))
         ok_ts = c.isNull() | F.try_to_timestamp(c).isNotNull()
         checks.append(F.bool_and(ok_ts).alias(f"{name}\u0000timestamp"))
