@@ -40,14 +40,20 @@ def not_null(df: DataFrame, column: str) -> DataFrame:
 def accepted_range(df: DataFrame, column: str, min_value=None, max_value=None, inclusive: bool = True) -> DataFrame:
     """Rows whose value lies outside the bounds; bounds may be values or SQL expressions. NULL passes."""
     c = _q(column)
-    cond = F.lit(False)
+    cond = None
     if min_value is not None:
         lo = _expr(min_value) if isinstance(min_value, (str, Column)) else F.lit(min_value)
-        cond = cond | ((c < lo) if inclusive else (c <= lo))
+        part = (c < lo) if inclusive else (c <= lo)
+        cond = part if cond is None else cond | part
     if max_value is not None:
         hi = _expr(max_value) if isinstance(max_value, (str, Column)) else F.lit(max_value)
-        cond = cond | ((c > hi) if inclusive else (c >= hi))
-    return df.where(F.coalesce(cond, F.lit(False)))
+        part = (c > hi) if inclusive else (c >= hi)
+        cond = part if cond is None else cond | part
+    if cond is None:
+        return df.limit(0)
+    # WHERE drops rows whose condition is unknown, so NULL passes and the plain
+    # comparison stays pushable to the Parquet scan.
+    return df.where(cond)
 
 
 def expression_is_true(df: DataFrame, expression: str | Column, column: str | None = None) -> DataFrame:
@@ -56,7 +62,8 @@ def expression_is_true(df: DataFrame, expression: str | Column, column: str | No
     With ``column``, ``expression`` is a suffix such as ``">= 0"`` applied to it.
     """
     pred = F.expr(f"`{column}` {expression}") if column is not None else _expr(expression)
-    return df.where(~F.coalesce(pred, F.lit(True)))
+    # NOT of an unknown predicate is unknown, and WHERE drops it: NULL passes.
+    return df.where(~pred)
 
 
 def not_empty_string(df: DataFrame, column: str, trim_whitespace: bool = True) -> DataFrame:
@@ -170,7 +177,7 @@ def sequential_values(df: DataFrame, column: str, interval: int = 1, datepart: s
     step = F.timestamp_add(datepart.upper(), F.lit(interval), F.col("_prev")) if datepart \
         else F.col("_prev") + F.lit(interval)
     out = df.select(*[_q(b) for b in by], _q(column), prev.alias("_prev"))
-    return (out.where(F.col("_prev").isNotNull() & ~F.coalesce(_q(column) == step, F.lit(False)))
+    return (out.where(F.col("_prev").isNotNull() & (_q(column) != step))
             .select(*[_q(b) for b in by], _q(column), F.col("_prev").cast(df.schema[column].dataType)
                     .alias(f"previous_{column}")))
 

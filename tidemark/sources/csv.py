@@ -10,7 +10,7 @@ projection: no shuffle, one pass, so a file of any size is split across tasks.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,7 +101,7 @@ def parse_csv_lines(lines: DataFrame, fields: Sequence[tuple[str, str]], widths:
 
 def utc_now() -> datetime:
     """Current UTC wall time without a zone, as stored in TIMESTAMP_NTZ columns."""
-    return datetime.utcnow().replace(tzinfo=None)
+    return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
 def read_typed_csv(spark: SparkSession, path: str | list[str], schema: StructType,
