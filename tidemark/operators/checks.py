@@ -5,8 +5,8 @@ the check passed. ``run_checks`` evaluates a list of checks and reports one stat
 check, optionally saving the violating rows.
 
 Grouped checks are aggregates (partial aggregation before the shuffle), so a dominant
-group costs no more than any other. Checks comparing neighbouring rows use windows
-partitioned by their group.
+group costs no more than any other. Checks comparing neighbouring rows find the neighbours
+over range partitions, so a dominant group is split over many tasks as well.
 """
 
 from __future__ import annotations
@@ -15,11 +15,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tidemark.functions.scalar import timestamp_ntz_literal
+from tidemark.operators.dedup import asc
+from tidemark.operators.ordered import with_neighbors
 
 
 def _q(name: str) -> Column:
@@ -170,16 +172,15 @@ def sequential_values(df: DataFrame, column: str, interval: int = 1, datepart: s
     """Rows whose value is not the previous value (in ``column`` order) plus the step.
 
     The first row of each group passes; a repeated value fails once per extra row.
-    Reports ``by`` columns, the value and ``previous_<column>``.
+    Reports ``by`` columns, the value and ``previous_<column>``. Neighbours are found over
+    range partitions (``with_neighbors``), so one large group does not land on one task.
     """
-    w = Window.partitionBy(*[_q(b) for b in by]).orderBy(_q(column).asc_nulls_last())
-    prev = F.lag(_q(column)).over(w)
-    step = F.timestamp_add(datepart.upper(), F.lit(interval), F.col("_prev")) if datepart \
-        else F.col("_prev") + F.lit(interval)
-    out = df.select(*[_q(b) for b in by], _q(column), prev.alias("_prev"))
-    return (out.where(F.col("_prev").isNotNull() & (_q(column) != step))
-            .select(*[_q(b) for b in by], _q(column), F.col("_prev").cast(df.schema[column].dataType)
-                    .alias(f"previous_{column}")))
+    base = df.select(*[_q(b) for b in by], _q(column))
+    nb = with_neighbors(base, list(by), [asc(column)], lag_cols=[column])
+    prev = F.col(f"`prev_{column}`")
+    step = F.timestamp_add(datepart.upper(), F.lit(interval), prev) if datepart else prev + F.lit(interval)
+    return (nb.where(prev.isNotNull() & (_q(column) != step))
+            .select(*[_q(b) for b in by], _q(column), prev.cast(df.schema[column].dataType).alias(f"previous_{column}")))
 
 
 def mutually_exclusive_ranges(df: DataFrame, lower: str | Column, upper: str | Column,
@@ -190,17 +191,15 @@ def mutually_exclusive_ranges(df: DataFrame, lower: str | Column, upper: str | C
     Rows of each partition are ordered by (lower, upper), NULLs last; only neighbours are
     compared, the earlier row is reported, and the last row is exempt from the gap rule.
     ``gaps``: ``allowed`` (upper <= next lower), ``not_allowed`` (=) or ``required`` (<).
+    Neighbours are found over range partitions, so one large partition is split over tasks.
     """
-    lo = _expr(lower) if not isinstance(lower, str) or " " in lower or "(" in lower else _q(lower)
-    hi = _expr(upper) if not isinstance(upper, str) or " " in upper or "(" in upper else _q(upper)
-    w = Window.partitionBy(*[_q(p) for p in partition_by]).orderBy(
-        F.col("lower_bound").asc_nulls_last(), F.col("upper_bound").asc_nulls_last())
+    lo = _q(lower) if isinstance(lower, str) else lower
+    hi = _q(upper) if isinstance(upper, str) else upper
     base = df.select(*[_q(p) for p in partition_by], lo.alias("lower_bound"), hi.alias("upper_bound"))
-    windowed = base.select(
-        "*",
-        F.lead(F.col("lower_bound")).over(w).alias("next_lower_bound"),
-        F.lead(F.lit(1)).over(w).isNull().alias("is_last_record"),
-    )
+    nb = with_neighbors(base, list(partition_by), [asc("lower_bound"), asc("upper_bound")],
+                        lead_cols=["lower_bound"])
+    windowed = nb.select(*[_q(p) for p in partition_by], "lower_bound", "upper_bound",
+                         F.col("next_lower_bound"), (~F.col("_has_next")).alias("is_last_record"))
     inside = (F.col("lower_bound") <= F.col("upper_bound")) if zero_length_range_allowed \
         else (F.col("lower_bound") < F.col("upper_bound"))
     cmp = {"allowed": F.col("upper_bound") <= F.col("next_lower_bound"),
