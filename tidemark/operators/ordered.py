@@ -1,179 +1,140 @@
-"""Previous and next rows within ordered groups, without one task per group.
+"""Previous and next rows, and running counts, within ordered groups without one task per group.
 
 ``lag`` and ``lead`` over ``Window.partitionBy(g).orderBy(o)`` send each group ``g`` to one
-task, so a group holding a third of the table is processed by one task. ``with_neighbors``
-computes the same values another way:
-
-1. rows are range-partitioned on ``(g, o)`` and sorted within each partition; Spark samples
-   the keys to pick the boundaries, so a large group is split over many partitions;
-2. one small pass records each partition's first and last row (one row per partition);
-3. a second pass shifts the rows of each partition by one (Arrow, batch by batch), taking the
-   neighbour across a partition boundary from the nearest non-empty partition before or after.
-
-Rows with equal ``(g, o)`` keep an arbitrary order among themselves, as with a window.
+task, so a group holding a third of the table is processed by one task. The functions here
+compute the same values with range partitions instead:
+
+1. rows are range-partitioned on ``(g, o)``; Spark samples the keys to choose the
+   boundaries, so a large group is split over many partitions, and each row is tagged with
+   its partition number;
+2. the window runs per ``(partition, g)``, a unit no larger than one range partition;
+3. a partition boundary cuts through at most one group, so only the first and last rows of
+   each partition can have a neighbour in another partition. One edge row per partition
+   (first and last row) is aggregated, each partition learns the last row of the nearest
+   non-empty partition before it and the first row of the one after it, and that table,
+   one row per partition (a fixed bound), is broadcast back.
+
+Everything stays in built-in DataFrame operations in one query, so the range exchange is
+computed once and shared by both branches. Rows with equal ``(g, o)`` keep an arbitrary
+order among themselves, as with a window.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from tidemark.operators.dedup import Order, sort_columns
-from tidemark.operators.joins import materialize
+from tidemark.operators.dedup import Order, order_struct, sort_columns
 
 _PID = "_pid"
 
-# The per-partition functions below are shipped to the Python workers by value, so the
-# workers need pyarrow but not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+def _q(name: str) -> Column:
+    return F.col(f"`{name}`")
 
-def _same_group(a: Sequence[pa.Array], b: Sequence[pa.Array], n: int) -> pa.Array:
-    """Element-wise NULL-safe equality of several key columns (True when every key matches)."""
-    out = None
-    for x, y in zip(a, b):
-        eq = pc.fill_null(pc.or_kleene(pc.equal(x, y), pc.and_(pc.is_null(x), pc.is_null(y))), False)
-        out = eq if out is None else pc.and_(out, eq)
-    if out is None:
-        return pa.array([True] * n)
-    return out
+
+def _range_tagged(df: DataFrame, keys: list[str], order_by: Sequence[Order], num_partitions: int | None) -> DataFrame:
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sort = [_q(k).asc_nulls_first() for k in keys] + sort_columns(order_by)
+    return df.repartitionByRange(n, *sort).withColumn(_PID, F.spark_partition_id())
 
 
-def _edges_fn(keys: list[str], lag_cols: list[str], lead_cols: list[str]):
-    first_cols = keys + lead_cols
-    last_cols = keys + lag_cols
-
-    def fn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, last, rows = None, None, 0
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            if first is None:
-                first = batch.slice(0, 1)
-            last = batch.slice(batch.num_rows - 1, 1)
-            rows += batch.num_rows
-        pid = TaskContext.get().partitionId()
-        if first is None:
-            return
-        arrays = [pa.array([pid], pa.int64()), pa.array([rows], pa.int64())]
-        names = [_PID, "_rows"]
-        for c in first_cols:
-            arrays.append(first.column(c))
-            names.append(f"first_{c}")
-        for c in last_cols:
-            arrays.append(last.column(c))
-            names.append(f"last_{c}")
-        yield pa.RecordBatch.from_arrays(arrays, names=names)
-
-    return fn
-
-
-def _shift_fn(keys: list[str], lag_cols: list[str], lead_cols: list[str], boundaries: dict,
-              out_schema: pa.Schema):
-    def shifted(values: pa.Array, head: pa.Array) -> pa.Array:
-        """``head`` followed by ``values`` without its last element."""
-        return pa.concat_arrays([head.cast(values.type), values.slice(0, len(values) - 1)])
-
-    def advanced(values: pa.Array, tail: pa.Array) -> pa.Array:
-        """``values`` without its first element, followed by ``tail``."""
-        return pa.concat_arrays([values.slice(1), tail.cast(values.type)])
-
-    def emit(batch: pa.RecordBatch, prev_row: dict | None, next_row: dict | None) -> pa.RecordBatch:
-        n = batch.num_rows
-        cols = {name: batch.column(name) for name in batch.schema.names}
-        out = dict(cols)
-        key_arrays = [cols[k] for k in keys]
-        if lag_cols:
-            prev_keys = [shifted(cols[k], pa.array([prev_row[k] if prev_row else None], cols[k].type)) for k in keys]
-            has_prev = _same_group(key_arrays, prev_keys, n)
-            if prev_row is None:
-                has_prev = pa.concat_arrays([pa.array([False]), has_prev.slice(1)])
-            for c in lag_cols:
-                head = pa.array([prev_row[c] if prev_row else None], cols[c].type)
-                out[f"prev_{c}"] = pc.if_else(has_prev, shifted(cols[c], head), pa.nulls(n, cols[c].type))
-            out["_has_prev"] = has_prev
-        if lead_cols:
-            next_keys = [advanced(cols[k], pa.array([next_row[k] if next_row else None], cols[k].type)) for k in keys]
-            has_next = _same_group(key_arrays, next_keys, n)
-            if next_row is None:
-                has_next = pa.concat_arrays([has_next.slice(0, n - 1), pa.array([False])])
-            for c in lead_cols:
-                tail = pa.array([next_row[c] if next_row else None], cols[c].type)
-                out[f"next_{c}"] = pc.if_else(has_next, advanced(cols[c], tail), pa.nulls(n, cols[c].type))
-            out["_has_next"] = has_next
-        return pa.RecordBatch.from_arrays([out[f.name] for f in out_schema], schema=out_schema)
-
-    def row_of(batch: pa.RecordBatch, i: int, names: list[str]) -> dict:
-        return {c: batch.column(c)[i].as_py() for c in names}
-
-    def fn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pid = TaskContext.get().partitionId()
-        prev_edge, next_edge = boundaries.get(pid, (None, None))
-        prev_row = prev_edge
-        pending = None
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            if pending is not None:
-                yield emit(pending[0], pending[1], row_of(batch, 0, keys + lead_cols))
-                prev_row = row_of(pending[0], pending[0].num_rows - 1, keys + lag_cols)
-            pending = (batch, prev_row)
-        if pending is not None:
-            yield emit(pending[0], pending[1], next_edge)
-
-    return fn
+def _position(df: DataFrame, keys: list[str], order_by: Sequence[Order]) -> Column:
+    """A struct whose order is the global row order: group keys (NULL first), then ``order_by``."""
+    group_fields = []
+    for i, k in enumerate(keys):
+        group_fields += [_q(k).isNotNull().alias(f"g{i}_0"), _q(k).alias(f"g{i}_1")]
+    if not group_fields:
+        group_fields = [F.lit(0).alias("g")]
+    return F.struct(F.struct(*group_fields).alias("g"), order_struct(df, order_by).alias("o"))
+
+
+def _null_safe_same(a: Sequence[Column], b: Sequence[Column]) -> Column:
+    out = F.lit(True)
+    for x, y in zip(a, b):
+        out = out & x.eqNullSafe(y)
+    return out
 
 
 def with_neighbors(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Order],
                    lag_cols: Sequence[str] = (), lead_cols: Sequence[str] = (),
                    num_partitions: int | None = None) -> DataFrame:
     """``df`` with ``prev_<c>`` (lag) and ``next_<c>`` (lead) columns within ``partition_by``
-    groups in ``order_by`` order, and ``_has_prev`` / ``_has_next`` flags telling whether a
-    previous / next row of the same group exists.
+    groups in ``order_by`` order, plus ``_has_prev`` / ``_has_next``: whether a previous /
+    next row of the same group exists.
 
-    ``order_by`` entries must name columns. Groups are split across range partitions, so the
-    work per task is bounded by the partition size, not by the largest group.
+    ``order_by`` entries must name columns. The work per task is bounded by the size of a
+    range partition, not by the largest group.
     """
-    spark = df.sparkSession
     keys = list(partition_by)
     lag_cols, lead_cols = list(lag_cols), list(lead_cols)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort = [F.col(f"`{k}`").asc_nulls_first() for k in keys] + sort_columns(order_by)
-    ranged = materialize(df.repartitionByRange(n, *sort).sortWithinPartitions(*sort))
-
-    schema = ranged.schema
-    edge_fields = [StructField(_PID, LongType()), StructField("_rows", LongType())]
-    edge_fields += [StructField(f"first_{c}", schema[c].dataType) for c in keys + lead_cols]
-    edge_fields += [StructField(f"last_{c}", schema[c].dataType) for c in keys + lag_cols]
-    edges = ranged.mapInArrow(_edges_fn(keys, lag_cols, lead_cols), StructType(edge_fields)).collect()
-
-    ordered = sorted(edges, key=lambda r: r[_PID])
-    boundaries = {}
-    for i, r in enumerate(ordered):
-        prev_edge = ({c: ordered[i - 1][f"last_{c}"] for c in keys + lag_cols} if i > 0 else None)
-        next_edge = ({c: ordered[i + 1][f"first_{c}"] for c in keys + lead_cols} if i + 1 < len(ordered) else None)
-        boundaries[r[_PID]] = (prev_edge, next_edge)
-
-    out_fields = list(schema.fields)
+    tagged = _range_tagged(df, keys, order_by, num_partitions)
+    position = _position(tagged, keys, order_by)
+
+    # Edge rows: the first and last row of every partition, one row per partition.
+    edge_first = F.struct(*[_q(c).alias(c) for c in keys + lead_cols]) if keys + lead_cols else F.lit(None)
+    edge_last = F.struct(*[_q(c).alias(c) for c in keys + lag_cols]) if keys + lag_cols else F.lit(None)
+    edges = tagged.groupBy(_PID).agg(F.min_by(edge_first, position).alias("_first"),
+                                     F.max_by(edge_last, position).alias("_last"),
+                                     F.lit(True).alias("_present"))
+    # Each partition's neighbours across its boundaries: one row per partition. The window
+    # without a partition runs over those few rows only.
+    over_pids = Window.orderBy(_PID)
+    edges = edges.select(_PID, F.lag("_last").over(over_pids).alias("_before"),
+                         F.lead("_first").over(over_pids).alias("_after"),
+                         F.lag("_present").over(over_pids).isNotNull().alias("_has_before"),
+                         F.lead("_present").over(over_pids).isNotNull().alias("_has_after"))
+
+    w = Window.partitionBy(_PID, *[_q(k) for k in keys]).orderBy(*sort_columns(order_by))
+    local = [_q(c) for c in tagged.columns]
+    local.append(F.lag(F.lit(1)).over(w).isNull().alias("_first_in_unit"))
+    local.append(F.lead(F.lit(1)).over(w).isNull().alias("_last_in_unit"))
+    local += [F.lag(_q(c)).over(w).alias(f"_lag_{c}") for c in lag_cols]
+    local += [F.lead(_q(c)).over(w).alias(f"_lead_{c}") for c in lead_cols]
+    windowed = tagged.select(*local).join(F.broadcast(edges), _PID, "left")
+
+    same_before = F.col("_has_before") & _null_safe_same([_q(k) for k in keys], [F.col(f"_before.`{k}`") for k in keys])
+    same_after = F.col("_has_after") & _null_safe_same([_q(k) for k in keys], [F.col(f"_after.`{k}`") for k in keys])
+    prev_from_edge = F.col("_first_in_unit") & same_before
+    next_from_edge = F.col("_last_in_unit") & same_after
+    out = [_q(c) for c in df.columns]
     if lag_cols:
-        out_fields += [StructField(f"prev_{c}", schema[c].dataType) for c in lag_cols]
-        out_fields += [StructField("_has_prev", BooleanType())]
+        out += [F.when(~F.col("_first_in_unit"), F.col(f"_lag_{c}"))
+                .when(prev_from_edge, F.col(f"_before.`{c}`")).alias(f"prev_{c}") for c in lag_cols]
+        out.append((~F.col("_first_in_unit") | prev_from_edge).alias("_has_prev"))
     if lead_cols:
-        out_fields += [StructField(f"next_{c}", schema[c].dataType) for c in lead_cols]
-        out_fields += [StructField("_has_next", BooleanType())]
-    out_schema = StructType(out_fields)
-    arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in out_fields])
-    return ranged.mapInArrow(_shift_fn(keys, lag_cols, lead_cols, boundaries, arrow_schema), out_schema)
+        out += [F.when(~F.col("_last_in_unit"), F.col(f"_lead_{c}"))
+                .when(next_from_edge, F.col(f"_after.`{c}`")).alias(f"next_{c}") for c in lead_cols]
+        out.append((~F.col("_last_in_unit") | next_from_edge).alias("_has_next"))
+    return windowed.select(*out)
 
 
-def _arrow_type(data_type):
-    from pyspark.sql.pandas.types import to_arrow_type
+def running_count(df: DataFrame, partition_by: Sequence[str], order_col: str, count_col: str,
+                  num_partitions: int | None = None) -> DataFrame:
+    """``df`` with ``_cum``, the running sum of ``count_col`` within ``partition_by`` groups in
+    ``order_col`` order (ascending, NULL last), and ``_total``, the group's sum.
 
-    return to_arrow_type(data_type)
+    Sums are taken per (range partition, group) and offset by the sums of the earlier
+    partitions; a group spans several partitions only where it crosses their boundaries.
+    """
+    keys = list(partition_by)
+    tagged = _range_tagged(df, keys, [Order(order_col)], num_partitions)
+    key_cols = [_q(k) for k in keys]
+    unit_sums = tagged.groupBy(_PID, *key_cols).agg(F.sum(count_col).alias("_unit_sum"))
+    by_pid = Window.partitionBy(*key_cols).orderBy(_PID)
+    offsets = unit_sums.select(
+        _PID, *key_cols,
+        F.coalesce(F.sum("_unit_sum").over(by_pid.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        F.sum("_unit_sum").over(Window.partitionBy(*key_cols)).alias("_total"))
+    w = Window.partitionBy(_PID, *key_cols).orderBy(_q(order_col).asc_nulls_last()) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = tagged.select("*", F.sum(count_col).over(w).alias("_local_cum"))
+    renamed = offsets.select(F.col(_PID).alias("_o_pid"), *[_q(k).alias(f"_o_{k}") for k in keys], "_offset", "_total")
+    cond = F.col(_PID) == F.col("_o_pid")
+    for k in keys:
+        cond = cond & _q(k).eqNullSafe(F.col(f"`_o_{k}`"))
+    joined = local.join(renamed, cond, "left")
+    return joined.select(*[_q(c) for c in df.columns],
+                         (F.col("_local_cum") + F.col("_offset")).alias("_cum"), F.col("_total"))

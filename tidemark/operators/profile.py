@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
 from tidemark.operators.joins import join_bounded
+from tidemark.operators.ordered import running_count
 from tidemark.operators.reshape import double_text
 
 # Text tokens that stand for a missing value in the loan files.
@@ -162,23 +163,19 @@ def numeric_columns(df: DataFrame) -> list[str]:
 def _exact_quantiles(df: DataFrame, cols: Sequence[str], qs: Sequence[float]) -> DataFrame:
     """(column_name, q, value): smallest value with at least q x n values <= it, per column.
 
-    Counts per distinct value first (combined map-side), then one running count per column.
+    Counts per distinct value first (combined map-side), then running counts over range
+    partitions of (column, value), so no column's values pass through a single task.
     """
     long = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), _q(c).cast("double").alias("v")) for c in cols])).alias("p")) \
         .select("p.column_name", "p.v").where(F.col("v").isNotNull())
     counts = long.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy("column_name").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = counts.select("*", F.sum("_n").over(w).alias("_cum"),
-                        F.sum("_n").over(Window.partitionBy("column_name")).alias("_total"))
-    parts = []
-    for q in qs:
-        hit = cum.where(F.col("_cum") >= F.lit(q) * F.col("_total"))
-        parts.append(hit.groupBy("column_name").agg(F.min("v").alias("value")).withColumn("q", F.lit(q)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    cum = running_count(counts, ["column_name"], "v", "_n")
+    hits = [F.min(F.when(F.col("_cum") >= F.lit(q) * F.col("_total"), F.col("v"))).alias(f"q{i}")
+            for i, q in enumerate(qs)]
+    wide = cum.groupBy("column_name").agg(*hits)
+    stacked = F.stack(F.lit(len(qs)), *[x for i, q in enumerate(qs) for x in (F.lit(q), F.col(f"q{i}"))])
+    return wide.select("column_name", stacked.alias("q", "value"))
 
 
 def profile_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
