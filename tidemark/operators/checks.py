@@ -12,6 +12,7 @@ over range partitions, so a dominant group is split over many tasks as well.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -347,16 +348,23 @@ def evaluate(check: Check, store_failures: Callable[[str, DataFrame], DataFrame]
 
 def run_checks(spark, checks: Sequence[Check],
                store_failures: Callable[[str, DataFrame], DataFrame] | None = None,
-               stop_on_error: bool = False) -> DataFrame:
+               stop_on_error: bool = False, parallelism: int = 1) -> DataFrame:
     """One ``(check_name, failures, status)`` row per check, in the given order.
 
     With ``store_failures`` each check's violations are written once and counted from the
     written copy. With ``stop_on_error`` the remaining checks are skipped after an error.
+    Otherwise up to ``parallelism`` checks run at once: each is an independent Spark job, and
+    submitting them together keeps the cluster busy while small checks finish.
     """
     rows = []
-    for check in checks:
-        n, status = evaluate(check, store_failures)
-        rows.append((check.name, int(n), status))
-        if stop_on_error and status == "error":
-            break
+    if stop_on_error or parallelism <= 1:
+        for check in checks:
+            n, status = evaluate(check, store_failures)
+            rows.append((check.name, int(n), status))
+            if stop_on_error and status == "error":
+                break
+    else:
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            results = list(pool.map(lambda c: evaluate(c, store_failures), checks))
+        rows = [(c.name, int(n), status) for c, (n, status) in zip(checks, results)]
     return spark.createDataFrame(rows, CHECK_RESULT_SCHEMA)

@@ -156,6 +156,8 @@ SUITE: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 FAILURES_FROM_COLUMN = {"check_features_fewer_than_staged": "failures"}
+# Checks submitted to Spark at the same time by the suite.
+SUITE_PARALLELISM = 6
 
 
 def loan_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,4 +180,4 @@ def loan_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
             severity="error" if name in ERROR_CHECKS else "warn",
             failures=(lambda df, column=column: chk.failures_column(df, column)) if column else None,
         ))
-    return chk.run_checks(spark, checks, store_failures=save)
+    return chk.run_checks(spark, checks, store_failures=save, parallelism=SUITE_PARALLELISM)

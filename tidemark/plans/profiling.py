@@ -94,9 +94,13 @@ def _metrics(section: str, df: DataFrame, key: str, metrics: dict[str, str]) ->
 
 
 def profile_csv_lines(lines: DataFrame) -> DataFrame:
-    """Profile of CSV landing lines as one long table: overview, missing values, duplicates,
-    frequencies and numeric distributions of the columns read with inferred types."""
-    data = read_inferred_csv_lines(lines)
+    """Profile of CSV landing lines read with inferred types (see ``profile_table``)."""
+    return profile_table(read_inferred_csv_lines(lines))
+
+
+def profile_table(data: DataFrame) -> DataFrame:
+    """Profile of a table as one long table (section, column_name, metric, value, text):
+    overview, missing values, duplicates, top values and numeric distributions."""
     numeric = prof.numeric_columns(data)
     overview = prof.profile_overview(data).withColumn("column_name", F.lit("*"))
     dups = prof.profile_duplicates(data).withColumn("column_name", F.lit("*"))
@@ -122,9 +126,24 @@ def profile_csv_lines(lines: DataFrame) -> DataFrame:
     return out
 
 
+def _stamp(now: datetime | None) -> str:
+    return (now or utc_now()).strftime("%Y%m%d%H%M%S%f")[:-3]
+
+
+def profile_file(spark: SparkSession, path: str, target: str, now: datetime | None = None,
+                 name: str = "profile") -> DataFrame:
+    """Read CSV file(s) at ``path`` with inferred types, profile them, and store the profile as
+    ``<target>/<name>_<UTC yyyyMMddHHmmssSSS>``; returns the stored profile."""
+    from tidemark.sources.csv import read_inferred_csv
+
+    out = f"{target.rstrip('/')}/{name}_{_stamp(now)}"
+    profile_table(read_inferred_csv(spark, path)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 def profile_loan_file(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
     """Profile the landing CSV lines end to end and store the profile under a UTC-stamped name
     (``profiles/loan_csv_<yyyyMMddHHmmssSSS>``); returns the stored profile."""
-    stamp = (now or utc_now()).strftime("%Y%m%d%H%M%S%f")[:-3]
+    stamp = _stamp(now)
     profile = profile_csv_lines(read_table(spark, data_dir, "loan_csv_lines"))
     return TableStore(spark).publish(profile, "profiles", f"loan_csv_{stamp}")
