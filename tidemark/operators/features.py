@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.dedup import asc, best_row_per_key, desc
-from tidemark.operators.joins import DEFAULT_BROADCAST_ROWS, join_bounded
+from tidemark.operators.joins import DEFAULT_BROADCAST_ROWS, join_bounded, materialize
 
 # Upper bound on distinct categories per encoded column; one column is created per value.
 DEFAULT_MAX_CATEGORIES = 1000
@@ -83,6 +83,112 @@ def _impute(df: DataFrame, cols: Sequence[str], by: Sequence[str], stat: str,
     return joined.select(*out)
 
 
+class GroupStatistics:
+    """Imputation statistics of a table from one aggregate pass (grouping sets).
+
+    One scan counts rows per (group, value) for every mode column and sums every mean column
+    per group; the result, one row per group and distinct value, is materialised once. Group
+    modes, group means, table-wide modes and means, and the distinct values of every column
+    involved all come from that small table.
+    """
+
+    def __init__(self, df: DataFrame, by: Sequence[str], mode_cols: Sequence[str] = (),
+                 mean_cols: Sequence[str] = ()):
+        self.by, self.mode_cols, self.mean_cols = list(by), list(mode_cols), list(mean_cols)
+        self.types = {c: df.schema[c].dataType.simpleString() for c in self.by + self.mode_cols + self.mean_cols}
+        sets = [[_q(b) for b in self.by] + [_q(m)] for m in self.mode_cols] + [[_q(b) for b in self.by]]
+        grouping = [_q(b) for b in self.by] + [_q(m) for m in self.mode_cols]
+        aggs = [F.count(F.lit(1)).alias("_n"), F.grouping_id().alias("_set")]
+        aggs += [x for c in self.mean_cols for x in (F.sum(_q(c).cast("double")).alias(f"_sum_{c}"),
+                                                     F.count(_q(c)).alias(f"_cnt_{c}"))]
+        table = df.groupingSets(sets, *grouping).agg(*aggs)
+        self.table = materialize(table)
+        # grouping_id bit i (from the left, over `grouping`) is 1 when that column is not grouped.
+        width = len(grouping)
+        self._set_ids = {}
+        for j, m in enumerate(self.mode_cols):
+            bits = 0
+            for i, _ in enumerate(grouping):
+                if i >= len(self.by) and i - len(self.by) != j:
+                    bits |= 1 << (width - 1 - i)
+            self._set_ids[m] = bits
+        self._group_set = sum(1 << (width - 1 - i) for i in range(len(self.by), width))
+
+    def _mode_rows(self, m: str) -> DataFrame:
+        return self.table.where((F.col("_set") == self._set_ids[m]) & _q(m).isNotNull()) \
+            .select(*[_q(b) for b in self.by], _q(m), "_n")
+
+    def group_table(self) -> DataFrame:
+        """One row per group: ``_g_<c>`` holds the group's mode or mean of each column."""
+        groups = self.table.where(F.col("_set") == self._group_set).select(
+            *[_q(b) for b in self.by],
+            *[F.try_divide(F.col(f"_sum_{c}"), F.col(f"_cnt_{c}")).alias(f"_g_{c}") for c in self.mean_cols])
+        for m in self.mode_cols:
+            rows = self._mode_rows(m)
+            best = (best_row_per_key(rows, self.by, [desc("_n"), asc(m)]) if self.by
+                    else best_row_per_key(rows.withColumn("_all", F.lit(1)), ["_all"], [desc("_n"), asc(m)]))
+            best = best.select(*[_q(b).alias(f"_k_{b}") for b in self.by], _q(m).alias(f"_g_{m}"))
+            cond = F.lit(True)
+            for b in self.by:
+                cond = cond & _q(b).eqNullSafe(F.col(f"_k_{b}"))
+            groups = groups.join(best, cond, "left").drop(*[f"_k_{b}" for b in self.by])
+        return groups
+
+    def table_values(self) -> dict:
+        """Table-wide fallback per column: the mode (ties to the lowest value) or the mean."""
+        out = {}
+        for m in self.mode_cols:
+            top = (self._mode_rows(m).groupBy(_q(m)).agg(F.sum("_n").alias("_t"))
+                   .orderBy(F.col("_t").desc(), _q(m).asc()).limit(1).collect())
+            out[m] = top[0][m] if top else None
+        if self.mean_cols:
+            sums = self.table.where(F.col("_set") == self._group_set).agg(
+                *[F.try_divide(F.sum(f"_sum_{c}"), F.sum(f"_cnt_{c}")).alias(c) for c in self.mean_cols]).first()
+            out.update({c: sums[c] for c in self.mean_cols})
+        return out
+
+    def distinct_values(self, cols: Sequence[str]) -> dict[str, list[str]]:
+        """Distinct non-NULL values (as text, sorted) of group and mode columns."""
+        out = {}
+        for c in cols:
+            rows = self.table.where(F.col("_set") == (self._set_ids[c] if c in self.mode_cols else self._group_set))
+            vals = [r[0] for r in rows.select(_q(c).cast("string")).where(_q(c).isNotNull()).distinct().collect()]
+            out[c] = sorted(vals)
+        return out
+
+
+def impute_from(df: DataFrame, stats: GroupStatistics, cast_to: Mapping[str, str] | None = None,
+                max_groups: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Fill NULLs of the statistics' mode and mean columns: the group's value, else the table's.
+
+    The group table is joined back behind a size-checked broadcast; the table-wide values
+    are literals. Means cast to an integer type are rounded half away from zero first.
+    """
+    cast_to = dict(cast_to or {})
+    fallback = stats.table_values()
+    groups = stats.group_table()
+    if stats.by:
+        joined, _ = join_bounded(df, groups, stats.by, "left", max_rows=max_groups, null_safe=True)
+    else:
+        joined = df.crossJoin(F.broadcast(groups))
+    out = []
+    for c in df.columns:
+        if c in stats.mode_cols:
+            t = stats.types[c]
+            value = F.coalesce(_q(c), F.col(f"_g_{c}"), F.lit(fallback[c]).cast(t)).cast(t)
+        elif c in stats.mean_cols:
+            value = F.coalesce(_q(c).cast("double"), F.col(f"_g_{c}"), F.lit(fallback[c]).cast("double"))
+            target = cast_to.get(c)
+            if target:
+                if target in ("bigint", "int", "long", "integer", "smallint", "tinyint"):
+                    value = F.round(value, 0)
+                value = value.cast(target)
+        else:
+            value = _q(c)
+        out.append(value.alias(c))
+    return joined.select(*out)
+
+
 def impute_mode(df: DataFrame, cols: Sequence[str], by: Sequence[str],
                 max_groups: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Each NULL in ``cols`` becomes its group's mode, else the table's mode.

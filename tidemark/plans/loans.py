@@ -6,10 +6,12 @@ transformations, write the layer tables and return what they produced.
 
 Plan shape at scale:
 
-* staging is one map-side-combined aggregate on the loan key (one shuffle);
-* features are a few small aggregates (group statistics, category lists) followed by a
-  single projection over the staged rows; the statistics reach the rows through
-  size-checked broadcast joins, so the staged table is never shuffled.
+* staging keeps the first row per loan key with ``row_number() == 1``; Spark limits each key
+  to one row per map task before the single shuffle, so a dominant key stays cheap;
+* features take one grouping-sets aggregate over the staged rows (group modes, group means,
+  category lists, all from one scan), then a single projection; the small statistics table
+  reaches the rows through a size-checked broadcast join, so the staged rows are never
+  shuffled.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from tidemark.functions.scalar import normalize_label, timestamp_ntz_literal
 from tidemark.operators import checks as chk
 from tidemark.operators.clean import completeness, require_values
 from tidemark.operators.dedup import asc, best_row_per_key, desc
-from tidemark.operators.features import discover_categories, impute_mean, impute_mode, one_hot
+from tidemark.operators.features import GroupStatistics, discover_categories, impute_from, one_hot
 from tidemark.schemas import LOAN_KEY, RAW_BUSINESS_COLUMNS, SENTINEL_INT_COLUMNS
 from tidemark.sources.csv import utc_now
 from tidemark.sources.store import TableStore
@@ -112,9 +114,16 @@ def loan_features(staged: DataFrame, group_by: Sequence[str] = tuple(IMPUTATION_
     (such as the key) are put in front of the features.
     """
     refined = require_values(staged, FEATURE_REQUIRED_COLUMNS)
-    imputed = impute_mode(refined, ["credit_score", "years_in_current_job"], list(group_by))
-    imputed = impute_mean(imputed, ["anual_income"], list(group_by), cast_to={"anual_income": "bigint"})
-    cats = categories if categories is not None else discover_categories(imputed, FEATURE_CATEGORY_COLUMNS)
+    stats = GroupStatistics(refined, list(group_by), mode_cols=["credit_score", "years_in_current_job"],
+                            mean_cols=["anual_income"])
+    imputed = impute_from(refined, stats, cast_to={"anual_income": "bigint"})
+    if categories is not None:
+        cats = categories
+    elif set(FEATURE_CATEGORY_COLUMNS) <= set(group_by) | set(stats.mode_cols):
+        # Imputed values are existing values, so the categories are those already counted.
+        cats = stats.distinct_values(FEATURE_CATEGORY_COLUMNS)
+    else:
+        cats = discover_categories(imputed, FEATURE_CATEGORY_COLUMNS)
     keyed = imputed.where(F.col("loan_id").isNotNull() & F.col("customer_id").isNotNull())
     narrow = keyed.select(*[F.col(c) for c in keep_columns], *[F.col(c) for c in FEATURE_NUMERIC_COLUMNS],
                           *[F.col(c) for c in FEATURE_CATEGORY_COLUMNS])
