@@ -118,8 +118,9 @@ def profile_frequencies(df: DataFrame, cols: Sequence[str], k: int = 5) -> DataF
     total = df.agg(F.count(F.lit(1)).alias("_total"))
     w = Window.partitionBy("column_name").orderBy(F.col("row_count").desc(), F.col("value").asc_nulls_last())
     top = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    distinct = counts.where(F.col("value").isNotNull()).groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("distinct_count"))
+    # Counted from the same value counts (no filter below the aggregate), so the counting
+    # shuffle is shared with the top-k branch.
+    distinct = counts.groupBy("column_name").agg(F.count_if(F.col("value").isNotNull()).alias("distinct_count"))
     out = top.join(distinct, "column_name", "left").crossJoin(F.broadcast(total))
     return out.orderBy("position", "rank").select(
         "column_name", F.coalesce(F.col("distinct_count"), F.lit(0)).cast("bigint").alias("distinct_count"),
@@ -178,18 +179,23 @@ def _exact_quantiles(df: DataFrame, cols: Sequence[str], qs: Sequence[float]) ->
     return wide.select("column_name", stacked.alias("q", "value"))
 
 
+def _numeric_long(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """(column_name, position, v) for every numeric column: one Expand, no shuffle."""
+    stacked = F.stack(F.lit(len(cols)), *[x for i, c in enumerate(cols)
+                                          for x in (F.lit(c), F.lit(i), _q(c).cast("double"))])
+    return df.select(stacked.alias("column_name", "position", "v"))
+
+
 def profile_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Per numeric column, over non-NULL values: n, min, max, mean, sample stddev (NULL when
-    n < 2), exact quartiles p25/p50/p75 (smallest v with at least q x n values <= v) and zeros."""
-    aggs = []
-    for i, c in enumerate(cols):
-        v = _q(c).cast("double")
-        aggs += [F.count(v).alias(f"n{i}"), F.min(v).alias(f"mn{i}"), F.max(v).alias(f"mx{i}"),
-                 F.avg(v).alias(f"av{i}"), F.stddev_samp(v).alias(f"sd{i}"), F.count_if(v == 0).alias(f"z{i}")]
-    stacked = F.stack(F.lit(len(cols)), *[x for i, c in enumerate(cols) for x in (
-        F.lit(c), F.lit(i), F.col(f"n{i}"), F.col(f"mn{i}"), F.col(f"mx{i}"), F.col(f"av{i}"),
-        F.col(f"sd{i}"), F.col(f"z{i}"))])
-    basic = df.agg(*aggs).select(stacked.alias("column_name", "position", "n", "min", "max", "mean", "stddev", "zeros"))
+    n < 2), exact quartiles p25/p50/p75 (smallest v with at least q x n values <= v) and zeros.
+
+    The columns are stacked into (column, value) rows so that one small set of aggregates,
+    grouped by column, serves every column."""
+    v = F.col("v")
+    basic = _numeric_long(df, cols).groupBy("column_name", "position").agg(
+        F.count(v).alias("n"), F.min(v).alias("min"), F.max(v).alias("max"), F.avg(v).alias("mean"),
+        F.stddev_samp(v).alias("stddev"), F.count_if(v == 0).alias("zeros"))
     qs = _exact_quantiles(df, cols, [0.25, 0.5, 0.75])
     wide_q = qs.groupBy("column_name").agg(
         F.max(F.when(F.col("q") == 0.25, F.col("value"))).alias("p25"),
@@ -202,19 +208,15 @@ def profile_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def profile_numeric_approx(df: DataFrame, cols: Sequence[str], accuracy: int = 10_000,
-                           distinct_rsd: float = 0.01) -> DataFrame:
+                           distinct_rsd: float = 0.02) -> DataFrame:
     """Per numeric column in one pass: exact n, min and max; approximate quartiles (rank error
-    at most n / ``accuracy``) and distinct count (HyperLogLog++, relative standard deviation
-    ``distinct_rsd``)."""
-    aggs = []
-    for i, c in enumerate(cols):
-        v = _q(c).cast("double")
-        aggs += [F.count(v).alias(f"n{i}"), F.min(v).alias(f"mn{i}"), F.max(v).alias(f"mx{i}"),
-                 F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy).alias(f"q{i}"),
-                 F.approx_count_distinct(v, distinct_rsd).alias(f"d{i}")]
-    stacked = F.stack(F.lit(len(cols)), *[x for i, c in enumerate(cols) for x in (
-        F.lit(c), F.lit(i), F.col(f"n{i}"), F.col(f"mn{i}"), F.col(f"mx{i}"), F.col(f"q{i}"), F.col(f"d{i}"))])
-    out = df.agg(*aggs).select(stacked.alias("column_name", "position", "n", "min", "max", "q", "approx_distinct"))
+    at most n / ``accuracy``) and distinct count (HyperLogLog++ with relative standard
+    deviation ``distinct_rsd``; the 5% bound is 2.5 standard deviations)."""
+    v = F.col("v")
+    out = _numeric_long(df, cols).groupBy("column_name", "position").agg(
+        F.count(v).alias("n"), F.min(v).alias("min"), F.max(v).alias("max"),
+        F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy).alias("q"),
+        F.approx_count_distinct(v, distinct_rsd).alias("approx_distinct"))
     return out.orderBy("position").select(
         "column_name", F.col("n").cast("bigint"), "min", "max",
         F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"),
@@ -260,17 +262,25 @@ def profile_histograms(df: DataFrame, cols: Sequence[str], bins: int = 10) -> Da
 
 def profile_correlations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson correlation and pair count for every pair of columns (a before b), over rows
-    where both are non-NULL; NULL when fewer than two pairs or either side is constant."""
+    where both are non-NULL; NULL when fewer than two pairs or either side is constant.
+
+    Each row is stacked into one (pair, x, y) row per column pair, and four regression
+    aggregates grouped by pair serve all pairs."""
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    aggs = []
-    for j, (a, b) in enumerate(pairs):
-        y, x = _q(b).cast("double"), _q(a).cast("double")
-        aggs += [F.regr_count(y, x).alias(f"n{j}"), F.regr_sxy(y, x).alias(f"sxy{j}"),
-                 F.regr_sxx(y, x).alias(f"sxx{j}"), F.regr_syy(y, x).alias(f"syy{j}")]
+    if not pairs:
+        return df.sparkSession.createDataFrame([], "column_a string, column_b string, n_pairs bigint, "
+                                                   "correlation double")
     stacked = F.stack(F.lit(len(pairs)), *[x for j, (a, b) in enumerate(pairs) for x in (
-        F.lit(a), F.lit(b), F.lit(j), F.col(f"n{j}"), F.col(f"sxy{j}"), F.col(f"sxx{j}"), F.col(f"syy{j}"))])
-    out = df.agg(*aggs).select(stacked.alias("column_a", "column_b", "position", "n", "sxy", "sxx", "syy"))
+        F.lit(j), _q(a).cast("double"), _q(b).cast("double"))])
+    long = df.select(stacked.alias("position", "x", "y"))
+    y, x = F.col("y"), F.col("x")
+    out = long.groupBy("position").agg(F.regr_count(y, x).alias("n"), F.regr_sxy(y, x).alias("sxy"),
+                                       F.regr_sxx(y, x).alias("sxx"), F.regr_syy(y, x).alias("syy"))
+    names = df.sparkSession.createDataFrame([(j, a, b) for j, (a, b) in enumerate(pairs)],
+                                            "position int, column_a string, column_b string")
+    # One row per column pair on both sides: a fixed, small bound.
+    named = F.broadcast(names).join(out, "position", "left")
     denom = F.sqrt(F.col("sxx") * F.col("syy"))
     corr = F.when((F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0), F.try_divide(F.col("sxy"), denom))
-    return out.orderBy("position").select(
+    return named.orderBy("position").select(
         "column_a", "column_b", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n_pairs"), corr.alias("correlation"))

@@ -101,8 +101,9 @@ def raw_freshness_check(spark: SparkSession, data_dir: str, now: datetime | None
     return freshness(_raw(spark, data_dir), "loaded_at", now or utc_now(), FRESHNESS_WARN_HOURS, FRESHNESS_ERROR_HOURS)
 
 
-def approx_distinct_keys_per_file(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per load file: exact rows, and HyperLogLog++ estimates of distinct loans and customers."""
+def approx_distinct_keys_per_file(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
+    """Per load file: exact rows, and HyperLogLog++ estimates of distinct loans and customers
+    (relative standard deviation ``rsd``; a 5% bound is 2.5 standard deviations)."""
     return _raw(spark, data_dir).groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct("loan_id", rsd).cast("bigint").alias("approx_loans"),

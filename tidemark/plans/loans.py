@@ -147,17 +147,22 @@ def _not_null_rows(layer: str, df: DataFrame, cols: Sequence[str]) -> list[tuple
     return [(layer, f"not_null_{c}", int(counts[c]), "pass" if counts[c] == 0 else "error") for c in cols]
 
 
-def build_loans(spark: SparkSession, raw: DataFrame, store: TableStore, now: datetime | None = None) -> DataFrame:
+def build_loans(spark: SparkSession, raw: DataFrame, store: TableStore, now: datetime | None = None,
+                stop_on_error: bool = True) -> DataFrame:
     """Build the staged and feature layers, checking each layer and stopping at a failed check.
 
     Each layer table is rewritten in full and the next step reads the written table. The
-    result has one ``(layer, check_name, failures, status)`` row per check that ran.
+    result has one ``(layer, check_name, failures, status)`` row per check that ran. With
+    ``stop_on_error=False`` every layer is built and checked whatever the earlier checks say.
     """
+    def go_on(rows):
+        return not stop_on_error or all(r[3] == "pass" for r in rows)
+
     rows = _not_null_rows("raw", raw, LAYER_CHECKS["raw"])
-    if all(r[3] == "pass" for r in rows):
+    if go_on(rows):
         staged = store.publish(stage_loans(raw, now), STAGED_LAYER, STAGED_TABLE)
         rows += _not_null_rows(STAGED_LAYER, staged, LAYER_CHECKS[STAGED_LAYER])
-        if all(r[3] == "pass" for r in rows):
+        if go_on(rows):
             features = store.publish(loan_features(staged), FEATURES_LAYER, FEATURES_TABLE)
             rows += _not_null_rows(FEATURES_LAYER, features, LAYER_CHECKS[FEATURES_LAYER])
     return spark.createDataFrame(rows, LAYER_CHECK_SCHEMA)
