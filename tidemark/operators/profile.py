@@ -252,7 +252,7 @@ def profile_histograms(df: DataFrame, cols: Sequence[str], bins: int = 10) -> Da
         n_bins = 1 if w == 0 else bins
         for b in range(1, n_bins + 1):
             lower = lo + (b - 1) * w
-            upper = hi if (w == 0 or b == bins) else lo + b * w
+            upper = lo + b * w
             grid_rows.append((c, i, b, lower, upper))
     grid = spark.createDataFrame(grid_rows, "column_name string, position int, bin int, lower double, upper double")
     joined, _ = join_bounded(counts, grid, ["column_name", "bin"], "right")

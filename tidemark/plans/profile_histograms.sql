@@ -17,7 +17,7 @@ binned as (
 counts as (select column_name, bin, count(*) as row_count from binned group by 1, 2),
 grid as (
     select column_name, position, cast(i as integer) as bin,
-        lo + (i - 1) * w as lower, case when w = 0 or i = 10 then hi else lo + i * w end as upper
+        lo + (i - 1) * w as lower, lo + i * w as upper
     from b, range(1, 11) t(i) where w > 0 or i = 1
 )
 select g.column_name, g.bin, g.lower, g.upper, coalesce(c.row_count, 0) as row_count

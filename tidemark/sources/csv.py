@@ -148,30 +148,31 @@ def nullify_tokens(df: DataFrame, tokens: Sequence[str]) -> DataFrame:
 def infer_types(df: DataFrame) -> DataFrame:
     """Narrow each text column to bigint, double or timestamp when every non-NULL value converts.
 
-    One aggregate pass decides the types of all columns together.
+    The text columns are stacked into (column, value) rows and one grouped aggregate decides
+    the types of all of them in a single pass.
     """
     string_cols = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
     if not string_cols:
         return df
-    checks = []
-    for name in string_cols:
-        c = F.col(f"`{name}`")
-        for type_name, pattern in (("bigint", _BIGINT_TEXT), ("double", _DOUBLE_TEXT)):
-            ok = c.isNull() | (c.rlike(pattern) & c.try_cast(type_name).isNotNull())
-            checks.append(F.bool_and(ok).alias(f"{name}\u0000{type_name}"))
-        ok_ts = c.isNull() | F.try_to_timestamp(c).isNotNull()
-        checks.append(F.bool_and(ok_ts).alias(f"{name}\u0000timestamp"))
-    verdict = df.agg(*checks).first().asDict()
+    stacked = F.stack(F.lit(len(string_cols)), *[x for c in string_cols for x in (F.lit(c), F.col(f"`{c}`"))])
+    v = F.col("v")
+    verdicts = (df.select(stacked.alias("c", "v")).where(v.isNotNull()).groupBy("c").agg(
+        F.bool_and(v.rlike(_BIGINT_TEXT) & v.try_cast("bigint").isNotNull()).alias("bigint"),
+        F.bool_and(v.rlike(_DOUBLE_TEXT) & v.try_cast("double").isNotNull()).alias("double"),
+        F.bool_and(F.try_to_timestamp(v).isNotNull()).alias("timestamp")).collect())
+    found = {r["c"]: r for r in verdicts}
     out = []
     for field in df.schema.fields:
         name = field.name
         c = F.col(f"`{name}`")
         if name in string_cols:
-            if verdict.get(f"{name}\u0000bigint"):
+            # A column without any value has nothing against the narrowest type.
+            verdict = found.get(name) or {"bigint": True, "double": True, "timestamp": True}
+            if verdict["bigint"]:
                 c = c.cast("bigint")
-            elif verdict.get(f"{name}\u0000double"):
+            elif verdict["double"]:
                 c = c.cast("double")
-            elif verdict.get(f"{name}\u0000timestamp"):
+            elif verdict["timestamp"]:
                 c = F.try_to_timestamp(c)
         out.append(c.alias(name))
     return df.select(*out)
