@@ -147,14 +147,26 @@ class GroupStatistics:
             out.update({c: sums[c] for c in self.mean_cols})
         return out
 
-    def distinct_values(self, cols: Sequence[str]) -> dict[str, list[str]]:
-        """Distinct non-NULL values (as text, sorted) of group and mode columns."""
-        out = {}
+    def distinct_values(self, cols: Sequence[str], max_values: int = DEFAULT_MAX_CATEGORIES) -> dict[str, list[str]]:
+        """Distinct non-NULL values (as text, sorted) of group and mode columns, at most
+        ``max_values`` per column (more is an error: each value becomes a column)."""
+        parts = []
         for c in cols:
             rows = self.table.where(F.col("_set") == (self._set_ids[c] if c in self.mode_cols else self._group_set))
-            vals = [r[0] for r in rows.select(_q(c).cast("string")).where(_q(c).isNotNull()).distinct().collect()]
-            out[c] = sorted(vals)
-        return out
+            parts.append(rows.where(_q(c).isNotNull()).select(F.lit(c).alias("k"), _q(c).cast("string").alias("v")))
+        union = parts[0]
+        for p in parts[1:]:
+            union = union.unionByName(p)
+        found = union.distinct().limit(max_values * len(cols) + 1).collect()
+        if len(found) > max_values * len(cols):
+            raise ValueError(f"more than {max_values} categories in a column of {list(cols)}")
+        out: dict[str, list[str]] = {c: [] for c in cols}
+        for r in found:
+            out[r["k"]].append(r["v"])
+        for c, vals in out.items():
+            if len(vals) > max_values:
+                raise ValueError(f"column {c!r} has more than {max_values} categories")
+        return {c: sorted(v) for c, v in out.items()}
 
 
 def impute_from(df: DataFrame, stats: GroupStatistics, cast_to: Mapping[str, str] | None = None,
