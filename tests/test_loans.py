@@ -83,3 +83,17 @@ def test_staging_is_idempotent_and_independent_of_partitioning(spark):
     a = sorted(tuple(r) for r in once.drop("completeness_score").collect())
     assert sorted(tuple(r) for r in stage_loans(raw.repartition(7), now).drop("completeness_score").collect()) == a
     assert twice.count() == once.count()
+
+
+def test_impute_mode_and_mean_with_null_groups(spark):
+    from tidemark.operators.features import impute_mean, impute_mode
+
+    df = spark.createDataFrame([("a", 1, 10), ("a", 1, None), ("a", None, 20), ("a", 2, None),
+                                (None, 5, 30), (None, None, None), ("b", None, None)],
+                               "g string, m long, x long")
+    got = sorted((tuple(r) for r in impute_mode(df, ["m"], ["g"]).collect()), key=str)
+    # Group "a" mode 1, NULL group mode 5, group "b" falls back to the table mode (1).
+    assert sorted(r[1] for r in got) == [1, 1, 1, 1, 2, 5, 5]
+    means = impute_mean(df, ["x"], ["g"], cast_to={"x": "bigint"}).collect()
+    assert sorted((r.g or "", r.x) for r in means) == [("", 30), ("", 30), ("a", 10), ("a", 15), ("a", 15),
+                                                       ("a", 20), ("b", 20)]

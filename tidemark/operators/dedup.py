@@ -45,8 +45,11 @@ def order_fields(df: DataFrame, order: Order) -> list[Column]:
     c = order.column()
     data_type = df.select(c).schema.fields[0].dataType
     if order.descending:
-        if isinstance(data_type, (TimestampType, TimestampNTZType)):
-            value = -F.unix_micros(c.cast("timestamp"))
+        if isinstance(data_type, TimestampNTZType):
+            # Wall-clock microseconds, computed without the session time zone.
+            value = -F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
+        elif isinstance(data_type, TimestampType):
+            value = -F.unix_micros(c)
         elif isinstance(data_type, DateType):
             value = -F.unix_date(c)
         elif isinstance(data_type, NumericType):

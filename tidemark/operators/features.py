@@ -26,63 +26,6 @@ def _q(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
-def group_modes(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
-    """Most frequent non-NULL ``column`` value per ``by`` group; ties go to the lowest value.
-
-    Counting ``(by, value)`` pairs first keeps memory bounded by distinct pairs, unlike a
-    buffer of all values per group.
-    """
-    counts = (df.where(_q(column).isNotNull())
-              .groupBy(*[_q(b) for b in by], _q(column)).agg(F.count(F.lit(1)).alias("_n")))
-    if not by:
-        counts = counts.withColumn("_all", F.lit(1))
-        keys = ["_all"]
-    else:
-        keys = list(by)
-    best = best_row_per_key(counts, keys, [desc("_n"), asc(column)])
-    return best.drop("_n", "_all") if not by else best.drop("_n")
-
-
-def _impute(df: DataFrame, cols: Sequence[str], by: Sequence[str], stat: str,
-            cast_to: Mapping[str, str] | None, max_groups: int) -> DataFrame:
-    cast_to = dict(cast_to or {})
-    if stat == "mode":
-        group_tables = [group_modes(df, c, by).withColumnRenamed(c, f"_g_{c}") for c in cols]
-        global_row = {}
-        for c in cols:
-            row = group_modes(df, c, []).first()
-            global_row[c] = row[c] if row is not None else None
-    else:
-        group_tables = [df.groupBy(*[_q(b) for b in by]).agg(*[F.avg(_q(c)).alias(f"_g_{c}") for c in cols])]
-        global_values = df.agg(*[F.avg(_q(c)).alias(c) for c in cols]).first()
-        global_row = {c: (global_values[c] if global_values is not None else None) for c in cols}
-
-    joined = df
-    for table in group_tables:
-        if by:
-            joined, _ = join_bounded(joined, table, by, "left", max_rows=max_groups, null_safe=True)
-        else:
-            joined = joined.crossJoin(F.broadcast(table))
-    out = []
-    for c in df.columns:
-        if c in cols:
-            col_type = df.schema[c].dataType.simpleString()
-            fallback = F.lit(global_row[c])
-            value = F.coalesce(_q(c).cast("double") if stat == "mean" else _q(c),
-                               F.col(f"_g_{c}"), fallback.cast("double") if stat == "mean" else fallback.cast(col_type))
-            target = cast_to.get(c)
-            if target:
-                if stat == "mean" and target in ("bigint", "int", "long", "integer", "smallint", "tinyint"):
-                    value = F.round(value, 0)
-                value = value.cast(target)
-            elif stat == "mode":
-                value = value.cast(col_type)
-            out.append(value.alias(c))
-        else:
-            out.append(_q(c))
-    return joined.select(*out)
-
-
 class GroupStatistics:
     """Imputation statistics of a table from one aggregate pass (grouping sets).
 
@@ -208,7 +151,7 @@ def impute_mode(df: DataFrame, cols: Sequence[str], by: Sequence[str],
     Groups are ``by`` values with NULL as its own group; both statistics come from the
     original values of ``df``, and ties take the lowest value.
     """
-    return _impute(df, cols, by, "mode", None, max_groups)
+    return impute_from(df, GroupStatistics(df, by, mode_cols=cols), max_groups=max_groups)
 
 
 def impute_mean(df: DataFrame, cols: Sequence[str], by: Sequence[str],
@@ -217,7 +160,7 @@ def impute_mean(df: DataFrame, cols: Sequence[str], by: Sequence[str],
 
     With ``cast_to`` an integer type, the value is rounded half away from zero first.
     """
-    return _impute(df, cols, by, "mean", cast_to, max_groups)
+    return impute_from(df, GroupStatistics(df, by, mean_cols=cols), cast_to=cast_to, max_groups=max_groups)
 
 
 def slugify(value: str) -> str:

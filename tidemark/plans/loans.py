@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.scalar import normalize_label, timestamp_ntz_literal
 from tidemark.operators import checks as chk
-from tidemark.operators.clean import completeness, require_values
+from tidemark.operators.clean import merge_categories, nullify_sentinels, require_values, with_completeness
 from tidemark.operators.dedup import asc, best_row_per_key, desc
 from tidemark.operators.features import GroupStatistics, discover_categories, impute_from, one_hot
 from tidemark.schemas import LOAN_KEY, RAW_BUSINESS_COLUMNS, SENTINEL_INT_COLUMNS
@@ -61,22 +61,14 @@ STAGED_TABLE, FEATURES_TABLE = "bank_loans", "bank_loan_features"
 
 def clean_raw_loans(raw: DataFrame) -> DataFrame:
     """Sentinels to NULL (then integers), synonyms merged, purpose labels normalised,
-    and ``completeness_score``: the number of non-NULL business values after cleaning."""
-    cols = []
-    for c in RAW_BUSINESS_COLUMNS:
-        v = F.col(c)
-        if c == "years_in_current_job":
-            v = F.nullif(v, F.lit(JOB_YEARS_MISSING))
-        elif c == "home_ownership":
-            for src, dst in HOME_OWNERSHIP_SYNONYMS.items():
-                v = F.when(v == F.lit(src), F.lit(dst)).otherwise(v)
-        elif c == "purpose":
-            v = normalize_label(v)
-        elif c in SENTINEL_INT_COLUMNS:
-            v = F.nullif(v, F.lit(NUMBER_MISSING)).cast("bigint")
-        cols.append(v.alias(c))
-    cleaned = raw.select(*cols, "loaded_at", "source_file")
-    return cleaned.withColumn("completeness_score", completeness(RAW_BUSINESS_COLUMNS))
+    and ``completeness_score``: the number of non-NULL business values after cleaning.
+    Catalyst folds the steps into one projection."""
+    tokens = {"years_in_current_job": JOB_YEARS_MISSING, **{c: NUMBER_MISSING for c in SENTINEL_INT_COLUMNS}}
+    cleaned = nullify_sentinels(raw.select(*RAW_BUSINESS_COLUMNS, "loaded_at", "source_file"), tokens,
+                                casts={c: "bigint" for c in SENTINEL_INT_COLUMNS})
+    cleaned = merge_categories(cleaned, "home_ownership", HOME_OWNERSHIP_SYNONYMS)
+    cleaned = cleaned.withColumn("purpose", normalize_label("purpose"))
+    return with_completeness(cleaned, RAW_BUSINESS_COLUMNS)
 
 
 def staging_order() -> list:
