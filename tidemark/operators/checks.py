@@ -289,8 +289,9 @@ def freshness(df: DataFrame, column: str, now: datetime, warn_after_hours: float
     """
     newest = df.agg(F.max(_q(column)).alias("newest_loaded_at"))
     now_lit = timestamp_ntz_literal(now)
-    age = F.floor((F.unix_micros(now_lit.cast("timestamp")) -
-                   F.unix_micros(F.col("newest_loaded_at").cast("timestamp"))) / F.lit(1_000_000)).cast("bigint")
+    # Whole seconds between two wall-clock times, computed without the session time zone.
+    age = F.floor(F.timestamp_diff("MICROSECOND", F.col("newest_loaded_at").cast("timestamp_ntz"), now_lit)
+                  / F.lit(1_000_000)).cast("bigint")
     with_age = newest.select(F.col("newest_loaded_at").cast("timestamp_ntz").alias("newest_loaded_at"),
                              age.alias("age_seconds"))
     status = (F.when(F.col("age_seconds").isNull(), F.lit("error"))
