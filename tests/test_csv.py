@@ -87,3 +87,21 @@ def test_quarantine_and_loads_partition_every_data_line(spark, sf001):
     data_lines = lines.where("line_number != 1").where("trim(regexp_replace(line, '\\r$', '')) != ''").count()
     assert parsed.count() == data_lines
     assert parsed.where("reason is null").count() > 0 and parsed.where("reason is not null").count() > 0
+
+
+def test_landing_lines_match_plain_reading(spark, data_root):
+    """Every landing line of the sample tables, parsed by Spark and by the plain reader."""
+    from tidemark.sources.tables import read_table
+
+    names = [n for n, _ in RAW_BUSINESS_FIELDS]
+    for dataset in ("sf0.01", "odd"):
+        lines = read_table(spark, f"{data_root}/{dataset}", "loan_csv_lines")
+        parsed = parse_csv_lines(lines, RAW_BUSINESS_FIELDS, RAW_TEXT_WIDTHS).collect()
+        got = sorted(((r.source_file, r.line_number, r.reason, tuple(r[n] for n in names) if r.reason is None else None)
+                      for r in parsed), key=str)
+        want = []
+        for r in lines.collect():
+            e = expected(r.line_number, r.line)
+            if e is not None:
+                want.append((r.source_file, r.line_number, e[0], e[1]))
+        assert got == sorted(want, key=str), dataset
