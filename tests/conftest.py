@@ -38,3 +38,8 @@ def sf0001(data_root):
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="tidemark-run-")
+
+
+def sample_sets(data_root: str) -> list[str]:
+    """The sample data sets present under ``data_root``: sf0.01, and the odd tables when given."""
+    return [d for d in ("sf0.01", "odd") if os.path.isdir(os.path.join(data_root, d))]

@@ -93,8 +93,10 @@ def test_landing_lines_match_plain_reading(spark, data_root):
     """Every landing line of the sample tables, parsed by Spark and by the plain reader."""
     from tidemark.sources.tables import read_table
 
+    from conftest import sample_sets
+
     names = [n for n, _ in RAW_BUSINESS_FIELDS]
-    for dataset in ("sf0.01", "odd"):
+    for dataset in sample_sets(data_root):
         lines = read_table(spark, f"{data_root}/{dataset}", "loan_csv_lines")
         parsed = parse_csv_lines(lines, RAW_BUSINESS_FIELDS, RAW_TEXT_WIDTHS).collect()
         got = sorted(((r.source_file, r.line_number, r.reason, tuple(r[n] for n in names) if r.reason is None else None)

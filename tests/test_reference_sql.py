@@ -1,5 +1,7 @@
 """Every job that has reference SQL returns the same rows as that SQL run in DuckDB."""
 
+import os
+
 import pytest
 
 from compare import assert_same_rows, duckdb_rows
@@ -18,7 +20,9 @@ VOLATILE = ("loaded_at_trans",)
 @pytest.mark.parametrize("name", sorted(reference_sql()))
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 def test_job_matches_reference_sql(spark, data_root, name, dataset):
-    data_dir = f"{data_root}/{dataset}"
+    data_dir = os.path.join(data_root, dataset)
+    if not os.path.isdir(data_dir):
+        pytest.skip(f"no {dataset} tables under {data_root}")
     df = JOBS[name](spark, data_dir)
     rows = [tuple(r) for r in df.collect()]
     cols, expected = duckdb_rows(reference_sql()[name], data_dir)
