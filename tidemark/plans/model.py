@@ -50,7 +50,7 @@ def train_charge_off_model(spark: SparkSession, data_dir: str) -> DataFrame:
         Imputer(inputCols=feature_cols, outputCols=filled, strategy="median", relativeError=0.001),
         VectorAssembler(inputCols=filled, outputCol="raw_features", handleInvalid="keep"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.001),
     ])
     model = pipeline.fit(train)
     model.write().overwrite().save(store.path("models", "charge_off_model"))
