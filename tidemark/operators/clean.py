@@ -97,13 +97,13 @@ def drop_sparse_columns(df: DataFrame, max_null_share: float = 0.5) -> tuple[Dat
 
     Returns ``(report, kept)``: the report has ``column_name``, ``null_share`` and
     ``dropped`` per column, in table order; ``kept`` is ``df`` without the dropped columns.
-    The report is one row per column, so deciding which to drop reads only that.
+    The shares come from one aggregate over ``df``; the report holds one row per column, so
+    it is built from that single result.
     """
-    report = (null_shares(df)
-              .select("column_name", "null_share", "position",
-                      F.coalesce(F.col("null_share") > F.lit(max_null_share), F.lit(False)).alias("dropped"))
-              .orderBy("position")
-              .drop("position"))
-    dropped = {r["column_name"] for r in report.where("dropped").select("column_name").collect()}
+    shares = sorted(null_shares(df).collect(), key=lambda r: r["position"])
+    rows = [(r["column_name"], r["null_share"], r["null_share"] is not None and r["null_share"] > max_null_share)
+            for r in shares]
+    report = df.sparkSession.createDataFrame(rows, "column_name string, null_share double, dropped boolean")
+    dropped = {name for name, _, flag in rows if flag}
     kept = df.select(*[_q(c) for c in df.columns if c not in dropped])
     return report, kept
