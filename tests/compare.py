@@ -15,13 +15,29 @@ TABLES = ["bank_loans_raw", "loan_csv_lines", "loan_file_events", "repayments",
           "loan_applications", "legacy_loans", "branches"]
 
 
-def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
+# DuckDB result type names and the Spark type each corresponds to.
+DUCKDB_TO_SPARK = {"VARCHAR": "string", "BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "DATE": "date",
+                   "TIMESTAMP": "timestamp_ntz", "BOOLEAN": "boolean"}
+
+
+def duckdb_types(sql: str, data_dir: str) -> list[str]:
+    """Spark names of the column types of ``sql``'s result."""
+    con = _connect(data_dir)
+    return [DUCKDB_TO_SPARK.get(str(d[1]), str(d[1])) for d in con.execute(sql).description]
+
+
+def _connect(data_dir: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = Path(data_dir) / f"{t}.parquet"
         if path.exists():
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
+    con = _connect(data_dir)
     rel = con.execute(sql)
     cols = [d[0] for d in rel.description]
     return cols, rel.fetchall()

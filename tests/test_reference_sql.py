@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from compare import assert_same_rows, duckdb_rows
+from compare import assert_same_rows, duckdb_rows, duckdb_types
 from tidemark.plans import applications, landing, loan_checks, loan_tables, loans, profiling, repayments
 from tidemark.plans.reference_sql import reference_sql
 
@@ -27,3 +27,4 @@ def test_job_matches_reference_sql(spark, data_root, name, dataset):
     rows = [tuple(r) for r in df.collect()]
     cols, expected = duckdb_rows(reference_sql()[name], data_dir)
     assert_same_rows(df.columns, rows, cols, expected, ignore=VOLATILE)
+    assert [t for _, t in df.dtypes] == duckdb_types(reference_sql()[name], data_dir)

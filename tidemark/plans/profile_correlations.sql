@@ -36,6 +36,6 @@ with p as (select 'current_loan_amount' as column_a, 'credit_score' as column_b,
     union all select 'num_credit_problems' as column_a, 'max_open_credit' as column_b, 34 as position, regr_count(max_open_credit, num_credit_problems) as n, regr_sxy(max_open_credit, num_credit_problems) as sxy, regr_sxx(max_open_credit, num_credit_problems) as sxx, regr_syy(max_open_credit, num_credit_problems) as syy from bank_loans_raw
     union all select 'current_credit_balance' as column_a, 'max_open_credit' as column_b, 35 as position, regr_count(max_open_credit, current_credit_balance) as n, regr_sxy(max_open_credit, current_credit_balance) as sxy, regr_sxx(max_open_credit, current_credit_balance) as sxx, regr_syy(max_open_credit, current_credit_balance) as syy from bank_loans_raw
 )
-select column_a, column_b, n as n_pairs,
+select column_a, column_b, cast(n as bigint) as n_pairs,
     case when n >= 2 and sxx > 0 and syy > 0 then sxy / sqrt(sxx * syy) end as correlation
 from p order by position
