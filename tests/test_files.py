@@ -78,3 +78,19 @@ def test_inferred_read_and_profile(spark, scratch):
     assert os.path.isdir(os.path.join(scratch, "profiles", "profile_20250102030405000"))
     sections = {r.section for r in profile.select("section").distinct().collect()}
     assert sections == {"overview", "missing", "duplicates", "frequencies", "numeric"}
+
+
+def test_grouped_profile_matches_python(spark):
+    from tidemark.plans.profiling import profile_table
+
+    data = [("f1", 1, "x"), ("f1", 1, "x"), ("f1", None, "y"), ("f2", 5, None), ("f2", 7, "z")]
+    df = spark.createDataFrame(data, "source_file string, n long, s string")
+    rows = profile_table(df, by=["source_file"]).collect()
+    got = {(r.source_file, r.section, r.column_name, r.metric): (r.value, r.text) for r in rows}
+    assert got[("f1", "overview", "*", "rows")][0] == 3 and got[("f2", "overview", "*", "rows")][0] == 2
+    assert got[("f1", "missing", "n", "null_count")][0] == 1 and got[("f2", "missing", "s", "null_count")][0] == 1
+    assert got[("f1", "duplicates", "*", "surplus_rows")][0] == 1 and got[("f2", "duplicates", "*", "surplus_rows")][0] == 0
+    assert got[("f1", "frequencies", "s", "top1")] == (2 / 3, "x")
+    assert got[("f2", "numeric", "n", "max")][0] == 7 and got[("f1", "numeric", "n", "n")][0] == 2
+    whole = {(r.section, r.column_name, r.metric): r.value for r in profile_table(df).collect()}
+    assert whole[("overview", "*", "rows")] == 5 and whole[("overview", "*", "missing_cells")] == 2

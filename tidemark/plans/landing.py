@@ -133,15 +133,17 @@ def _header_names(lines: DataFrame) -> list[str]:
     return [n or f"_c{i}" for i, n in enumerate(names)]
 
 
-def read_inferred_csv_lines(lines: DataFrame, null_tokens=INFERRED_NULL_TOKENS) -> DataFrame:
+def read_inferred_csv_lines(lines: DataFrame, null_tokens=INFERRED_NULL_TOKENS, keep_file: bool = False) -> DataFrame:
     """Landing lines read as CSV with a header: names from the header, types inferred from the
-    values, ``null_tokens`` read as NULL. Header and blank lines are not data."""
+    values, ``null_tokens`` read as NULL. Header and blank lines are not data. With
+    ``keep_file`` the ``source_file`` of each row comes first, as it is."""
     names = _header_names(lines)
     schema = ", ".join(f"`{n}` string" for n in names)
     text = F.regexp_replace(F.col("line"), "\r$", "")
     data = lines.where((F.col("line_number") != 1) & (F.trim(text) != ""))
-    parsed = data.select(F.from_csv(text, schema, CSV_LINE_OPTIONS).alias("p")).select("p.*")
-    return infer_types(nullify_tokens(parsed, null_tokens))
+    first = ["source_file"] if keep_file else []
+    parsed = data.select(*first, F.from_csv(text, schema, CSV_LINE_OPTIONS).alias("p")).select(*first, "p.*")
+    return infer_types(nullify_tokens(parsed, null_tokens, exclude=first), exclude=first)
 
 
 def read_inferred_loan_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators import profile as prof
@@ -74,55 +76,81 @@ def profile_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.profile_correlations(_raw(spark, data_dir), RAW_NUMERIC_COLUMNS)
 
 
-PROFILE_SCHEMA = "section string, column_name string, metric string, value double, text string"
-
-
-def _metrics(section: str, df: DataFrame, key: str, metrics: dict[str, str]) -> DataFrame:
-    """Long form (section, column_name, metric, value, text) of a per-column profile table."""
-    parts = []
-    for metric, column in metrics.items():
-        value = F.col(column)
-        is_text = dict(df.dtypes)[column] == "string"
-        parts.append(df.select(F.lit(section).alias("section"), F.col(key).cast("string").alias("column_name"),
-                               F.lit(metric).alias("metric"),
-                               (F.lit(None).cast("double") if is_text else value.cast("double")).alias("value"),
-                               (value if is_text else F.lit(None).cast("string")).alias("text")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def profile_csv_lines(lines: DataFrame) -> DataFrame:
-    """Profile of CSV landing lines read with inferred types (see ``profile_table``)."""
-    return profile_table(read_inferred_csv_lines(lines))
-
-
-def profile_table(data: DataFrame) -> DataFrame:
-    """Profile of a table as one long table (section, column_name, metric, value, text):
-    overview, missing values, duplicates, top values and numeric distributions."""
-    numeric = prof.numeric_columns(data)
-    overview = prof.profile_overview(data).withColumn("column_name", F.lit("*"))
-    dups = prof.profile_duplicates(data).withColumn("column_name", F.lit("*"))
+    """Profile of each landing file, from its lines read with inferred types (see
+    ``profile_table``): one set of sections per ``source_file``."""
+    return profile_table(read_inferred_csv_lines(lines, keep_file=True), by=["source_file"])
+
+
+def profile_table(data: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Profile of a table as one long table (``by`` columns, section, column_name, metric,
+    value, text): overview, missing values, duplicates, top values and numeric distributions,
+    per ``by`` group (for example per source file) or for the whole table.
+
+    The columns are stacked into (group, column, value) rows once, so every section is an
+    aggregate grouped by column and group; nothing loops over groups on the driver.
+    """
+    by = list(by)
+    cols = [c for c in data.columns if c not in by]
+    numeric = [c for c in prof.numeric_columns(data) if c in cols]
+    keys = [F.col(f"`{b}`") for b in by]
+    text = F.stack(F.lit(len(cols)), *[x for i, c in enumerate(cols)
+                                       for x in (F.lit(c), F.lit(i), prof._text(data, c))])
+    long = data.select(*keys, text.alias("column_name", "position", "value"))
+
+    def metric(df: DataFrame, section: str, name: str, value, text_value=None) -> DataFrame:
+        return df.select(*keys, F.lit(section).alias("section"), "column_name", F.lit(name).alias("metric"),
+                         value.cast("double").alias("value"),
+                         (text_value if text_value is not None else F.lit(None)).cast("string").alias("text"))
+
+    per_column = long.groupBy(*keys, "column_name").agg(F.count(F.lit(1)).alias("_rows"),
+                                                       F.count_if(F.col("value").isNull()).alias("_nulls"))
+    missing = per_column.withColumn("_share", F.try_divide(F.col("_nulls").cast("double"), F.col("_rows")))
+    overview = per_column.groupBy(*keys).agg(F.max("_rows").alias("_rows"), F.count(F.lit(1)).alias("_cols"),
+                                             F.sum("_nulls").alias("_nulls")) \
+        .withColumn("column_name", F.lit("*"))
+    overview = overview.withColumn("_share", F.try_divide(F.col("_nulls").cast("double"),
+                                                          F.col("_rows") * F.col("_cols")))
+    patterns = data.groupBy(*keys, *[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("_n"))
+    dups = patterns.groupBy(*keys).agg(
+        F.count_if(F.col("_n") > 1).alias("_patterns"), F.sum(F.col("_n") - 1).alias("_surplus"),
+        F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).alias("_dup_rows")) \
+        .withColumn("column_name", F.lit("*"))
+    counts = long.groupBy(*keys, "column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy(*keys, "column_name").orderBy(F.col("_n").desc(), F.col("value").asc_nulls_last())
+    top = counts.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= TOP_VALUES) \
+        .join(per_column.select(*keys, "column_name", "_rows"), by + ["column_name"]) if by else \
+        counts.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= TOP_VALUES) \
+        .join(per_column.select("column_name", "_rows"), ["column_name"])
     sections = [
-        _metrics("overview", overview, "column_name", {"rows": "row_count", "columns": "column_count",
-                                                       "missing_cells": "missing_cells", "missing_share": "missing_share"}),
-        _metrics("missing", prof.profile_missing(data), "column_name", {"null_count": "null_count",
-                                                                        "null_share": "null_share"}),
-        _metrics("duplicates", dups, "column_name", {"duplicate_patterns": "duplicate_patterns",
-                                                     "surplus_rows": "surplus_rows", "duplicated_rows": "duplicated_rows"}),
-        prof.profile_frequencies(data, data.columns, TOP_VALUES).select(
-            F.lit("frequencies").alias("section"), "column_name",
-            F.concat(F.lit("top"), F.col("rank").cast("string")).alias("metric"),
-            F.col("share").alias("value"), F.col("value").alias("text")),
+        metric(overview, "overview", "rows", F.col("_rows")),
+        metric(overview, "overview", "columns", F.col("_cols")),
+        metric(overview, "overview", "missing_cells", F.col("_nulls")),
+        metric(overview, "overview", "missing_share", F.col("_share")),
+        metric(missing, "missing", "null_count", F.col("_nulls")),
+        metric(missing, "missing", "null_share", F.col("_share")),
+        metric(dups, "duplicates", "duplicate_patterns", F.col("_patterns")),
+        metric(dups, "duplicates", "surplus_rows", F.col("_surplus")),
+        metric(dups, "duplicates", "duplicated_rows", F.col("_dup_rows")),
+        top.select(*keys, F.lit("frequencies").alias("section"), "column_name",
+                   F.concat(F.lit("top"), F.col("_rank").cast("string")).alias("metric"),
+                   F.try_divide(F.col("_n").cast("double"), F.col("_rows")).alias("value"),
+                   F.col("value").alias("text")),
     ]
     if numeric:
-        sections.append(_metrics("numeric", prof.profile_numeric_approx(data, numeric), "column_name",
-                                 {"n": "n", "min": "min", "max": "max", "p25": "p25", "p50": "p50", "p75": "p75",
-                                  "approx_distinct": "approx_distinct"}))
+        nums = F.stack(F.lit(len(numeric)), *[x for c in numeric for x in (F.lit(c), F.col(f"`{c}`").cast("double"))])
+        v = F.col("v")
+        stats = data.select(*keys, nums.alias("column_name", "v")).groupBy(*keys, "column_name").agg(
+            F.count(v).alias("_n"), F.min(v).alias("_min"), F.max(v).alias("_max"),
+            F.percentile_approx(v, [0.25, 0.5, 0.75], 10_000).alias("_q"),
+            F.approx_count_distinct(v, 0.02).alias("_distinct"))
+        for name, value in (("n", F.col("_n")), ("min", F.col("_min")), ("max", F.col("_max")),
+                            ("p25", F.col("_q")[0]), ("p50", F.col("_q")[1]), ("p75", F.col("_q")[2]),
+                            ("approx_distinct", F.col("_distinct"))):
+            sections.append(metric(stats, "numeric", name, value))
     out = sections[0]
-    for s in sections[1:]:
-        out = out.unionByName(s)
+    for part in sections[1:]:
+        out = out.unionByName(part)
     return out
 
 
@@ -142,8 +170,9 @@ def profile_file(spark: SparkSession, path: str, target: str, now: datetime | No
 
 
 def profile_loan_file(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
-    """Profile the landing CSV lines end to end and store the profile under a UTC-stamped name
-    (``profiles/loan_csv_<yyyyMMddHHmmssSSS>``); returns the stored profile."""
+    """Profile every landing CSV file end to end (each file on its own: columns, missing
+    values, duplicates, top values, distributions) and store the profiles under a UTC-stamped
+    name (``profiles/loan_csv_<yyyyMMddHHmmssSSS>``); returns the stored profiles."""
     stamp = _stamp(now)
     profile = profile_csv_lines(read_table(spark, data_dir, "loan_csv_lines"))
     return TableStore(spark).publish(profile, "profiles", f"loan_csv_{stamp}")

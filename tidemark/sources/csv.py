@@ -134,24 +134,26 @@ def read_inferred_csv(spark: SparkSession, path: str | list[str],
     return infer_types(nullify_tokens(raw, null_tokens))
 
 
-def nullify_tokens(df: DataFrame, tokens: Sequence[str]) -> DataFrame:
-    """Replace exact ``tokens`` by NULL in every string column."""
+def nullify_tokens(df: DataFrame, tokens: Sequence[str], exclude: Sequence[str] = ()) -> DataFrame:
+    """Replace exact ``tokens`` by NULL in every string column but those in ``exclude``."""
     out = []
     for field in df.schema.fields:
         c = F.col(f"`{field.name}`")
-        if field.dataType.simpleString() == "string" and tokens:
+        if field.dataType.simpleString() == "string" and tokens and field.name not in exclude:
             c = F.when(c.isin(list(tokens)), F.lit(None).cast("string")).otherwise(c)
         out.append(c.alias(field.name))
     return df.select(*out)
 
 
-def infer_types(df: DataFrame) -> DataFrame:
-    """Narrow each text column to bigint, double or timestamp when every non-NULL value converts.
+def infer_types(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
+    """Narrow each text column (but those in ``exclude``) to bigint, double or timestamp when
+    every non-NULL value converts.
 
     The text columns are stacked into (column, value) rows and one grouped aggregate decides
     the types of all of them in a single pass.
     """
-    string_cols = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
+    string_cols = [f.name for f in df.schema.fields
+                   if f.dataType.simpleString() == "string" and f.name not in exclude]
     if not string_cols:
         return df
     stacked = F.stack(F.lit(len(string_cols)), *[x for c in string_cols for x in (F.lit(c), F.col(f"`{c}`"))])
