@@ -71,8 +71,11 @@ def parse_csv_lines(lines: DataFrame, fields: Sequence[tuple[str, str]], widths:
     text = F.regexp_replace(F.col(text_col), "\r$", "")
     data = lines.where((F.col(number_col) != 1) & (F.trim(text) != "")).withColumn("_text", text)
     schema = ", ".join(f"`_f{i}` string" for i in range(len(fields)))
-    data = data.withColumn("_p", F.from_csv(F.col("_text"), schema, CSV_LINE_OPTIONS))
-    data = data.withColumn("_n", field_count(F.col("_text")))
+    parsed = F.struct(F.from_csv(F.col("_text"), schema, CSV_LINE_OPTIONS).alias("_p"),
+                      field_count(F.col("_text")).alias("_n"))
+    # The parse runs once per line inside a generator; later filters on its fields (such as
+    # "rejected lines only") stay above it instead of being inlined into many copies of it.
+    data = data.select(*keep, number_col, text_col, F.inline(F.array(parsed)))
 
     values, type_bad, long_bad = [], [], []
     for i, (name, type_name) in enumerate(fields):
