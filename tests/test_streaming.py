@@ -80,3 +80,10 @@ def test_stream_ingest_loads_each_file_once(spark, sf001, scratch):
     cols = [c for c in batch.columns if c != "loaded_at"]
     assert_same_rows(cols, [tuple(r) for r in streamed.select(*cols).collect()],
                      cols, [tuple(r) for r in batch.select(*cols).collect()])
+
+
+def test_stream_staging_of_an_empty_table(spark, sf001, scratch):
+    raw = read_table(spark, sf001, "bank_loans_raw").limit(0)
+    data = os.path.join(scratch, "data")
+    raw.write.parquet(os.path.join(data, "bank_loans_raw.parquet"))
+    assert stream_latest_loans(spark, data, run_dir=os.path.join(scratch, "run")).count() == 0

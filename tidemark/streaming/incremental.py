@@ -56,7 +56,8 @@ def _run_keyed_state(spark: SparkSession, stream: DataFrame, keys: list[str], or
     state = best_per_key_stream(stream, keys, order)
     writer = state.writeStream.outputMode("update").foreachBatch(_changes_writer(store, name))
     run_to_end(writer, f"{run_dir}/checkpoint")
-    return spark.read.parquet(store.path("changes", name))
+    # An input without rows writes no batch; the changes are then an empty table.
+    return store.read_appended("changes", name, state.schema)
 
 
 def stream_latest_loans(spark: SparkSession, data_dir: str, run_dir: str | None = None,
