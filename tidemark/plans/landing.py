@@ -128,7 +128,7 @@ def _header_names(lines: DataFrame) -> list[str]:
     top = (lines.where(F.col("line_number") == 1).groupBy(header.alias("h")).agg(F.count(F.lit(1)).alias("n"))
            .orderBy(F.col("n").desc(), F.col("h")).limit(1).collect())
     if not top:
-        raise ValueError("no header line found")
+        return []
     names = [n.strip().strip('"') for n in top[0]["h"].split(",")]
     return [n or f"_c{i}" for i, n in enumerate(names)]
 
@@ -138,6 +138,10 @@ def read_inferred_csv_lines(lines: DataFrame, null_tokens=INFERRED_NULL_TOKENS,
     values, ``null_tokens`` read as NULL. Header and blank lines are not data. With
     ``keep_file`` the ``source_file`` of each row comes first, as it is."""
     names = _header_names(lines)
+    if not names:
+        # No file has a header line, so there are no columns (and no data lines) to read.
+        empty = "source_file string" if keep_file else ""
+        return lines.sparkSession.createDataFrame([], empty or StructType([]))
     schema = ", ".join(f"`{n}` string" for n in names)
     text = F.regexp_replace(F.col("line"), "\r$", "")
     data = lines.where((F.col("line_number") != 1) & (F.trim(text) != ""))

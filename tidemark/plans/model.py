@@ -28,6 +28,8 @@ def charge_off_dataset(staged: DataFrame) -> tuple[DataFrame, list[str]]:
     key and load time, and the names of the feature columns (status indicators excluded)."""
     feats = loan_features(staged, group_by=MODEL_IMPUTATION_GROUPS, keep_columns=KEY_COLUMNS + ["loaded_at"])
     status_cols = [c for c in feats.columns if c.startswith("loan_status_")]
+    if LABEL_POSITIVE not in status_cols or LABEL_NEGATIVE not in status_cols:
+        raise ValueError("the loans hold no charged-off or no fully paid loans to learn from")
     labelled = feats.where((F.col(LABEL_POSITIVE) == 1) | (F.col(LABEL_NEGATIVE) == 1)) \
         .withColumn("label", F.col(LABEL_POSITIVE).cast("double"))
     feature_cols = [c for c in feats.columns if c not in KEY_COLUMNS + ["loaded_at"] + status_cols]

@@ -92,6 +92,11 @@ def profile_table(data: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     by = list(by)
     cols = [c for c in data.columns if c not in by]
+    if not cols:
+        fields = ", ".join(f"`{b}` {t}" for b, t in data.select(*by).dtypes)
+        return data.sparkSession.createDataFrame(
+            [], (fields + ", " if fields else "") + "section string, column_name string, metric string, "
+                                                  "value double, text string")
     numeric = [c for c in prof.numeric_columns(data) if c in cols]
     keys = [F.col(f"`{b}`") for b in by]
     text = F.stack(F.lit(len(cols)), *[x for i, c in enumerate(cols)
