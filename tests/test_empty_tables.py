@@ -10,6 +10,7 @@ from tidemark.streaming import incremental, ingest
 JOBS = [
     loans.stage_bank_loans, loans.build_loan_layers, loans.build_loan_features, loans.drop_sparse_loan_columns,
     loans.customer_loan_exposure, loans.check_staged_rowcount_equal, loans.check_features_fewer_than_staged,
+    loans.check_staged_loan_key_unique, repayments.stage_repayments,
     *loan_checks.SUITE.values(), loan_checks.loan_check_suite,
     landing.ingest_loan_files, landing.quarantine_loan_lines, landing.landing_file_manifest,
     landing.read_inferred_loan_csv,

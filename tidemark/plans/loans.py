@@ -218,6 +218,12 @@ def check_staged_rowcount_equal(spark: SparkSession, data_dir: str) -> DataFrame
             .where(F.col("diff") > 0))
 
 
+def check_staged_loan_key_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(loan_id, customer_id) pairs on more than one staged row; staging keeps one row per
+    pair, so any row here is a staging fault."""
+    return chk.unique_combination(stage_loans(_raw(spark, data_dir)), LOAN_KEY)
+
+
 def check_features_fewer_than_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row when the feature table is not strictly smaller than the staged table."""
     staged = stage_loans(_raw(spark, data_dir))

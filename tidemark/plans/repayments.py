@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.scalar import surrogate_key
@@ -12,6 +12,7 @@ from tidemark.operators.clean import nullify_empty
 from tidemark.operators.dedup import asc, best_row_per_key, desc, drop_exact_duplicates
 from tidemark.operators.reshape import pivot
 from tidemark.sources.series import date_spine
+from tidemark.sources.store import TableStore
 from tidemark.sources.tables import read_table
 
 # The standard payment channels, one pivot column each, in output order.
@@ -45,6 +46,20 @@ def deduplicate_repayments(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_payment_versions(_repayments(spark, data_dir))
 
 
+def clean_channel(c: Column) -> Column:
+    """Payment channel as a lower-case token without surrounding spaces; empty becomes NULL."""
+    return F.nullif(F.lower(F.trim(c)), F.lit(""))
+
+
+def stage_repayments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged repayments: the latest version of each payment, with its channel spelled the
+    standard way (``" Card "`` and ``"CARD"`` become ``"card"``, empty becomes NULL) and empty
+    ids as NULL; written as the staged repayment table, replacing the previous one."""
+    latest = latest_payment_versions(nullify_empty(_repayments(spark, data_dir)))
+    staged = latest.withColumn("channel", clean_channel(F.col("channel")))
+    return TableStore(spark).publish(staged, "staged", "repayments")
+
+
 def drop_duplicate_repayment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove exact copies; corrections (rows differing in any column) all stay."""
     return drop_exact_duplicates(_repayments(spark, data_dir))
