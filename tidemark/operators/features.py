@@ -78,16 +78,31 @@ class GroupStatistics:
         return groups
 
     def table_values(self) -> dict:
-        """Table-wide fallback per column: the mode (ties to the lowest value) or the mean."""
-        out = {}
-        for m in self.mode_cols:
-            top = (self._mode_rows(m).groupBy(_q(m)).agg(F.sum("_n").alias("_t"))
-                   .orderBy(F.col("_t").desc(), _q(m).asc()).limit(1).collect())
-            out[m] = top[0][m] if top else None
+        """Table-wide fallback per column: the mode (ties to the lowest value) or the mean,
+        all taken from the statistics table in one job."""
+        parts = []
+        for i, m in enumerate(self.mode_cols):
+            totals = self._mode_rows(m).groupBy(_q(m)).agg(F.sum("_n").alias("_t"))
+            top = best_row_per_key(totals.withColumn("_all", F.lit(1)), ["_all"], [desc("_t"), asc(m)])
+            parts.append(top.select(F.lit(i).alias("_i"), _q(m).cast("string").alias("_mode"),
+                                    F.lit(None).cast("double").alias("_mean")))
         if self.mean_cols:
             sums = self.table.where(F.col("_set") == self._group_set).agg(
-                *[F.try_divide(F.sum(f"_sum_{c}"), F.sum(f"_cnt_{c}")).alias(c) for c in self.mean_cols]).first()
-            out.update({c: sums[c] for c in self.mean_cols})
+                *[F.try_divide(F.sum(f"_sum_{c}"), F.sum(f"_cnt_{c}")).alias(c) for c in self.mean_cols])
+            for j, c in enumerate(self.mean_cols):
+                parts.append(sums.select(F.lit(len(self.mode_cols) + j).alias("_i"),
+                                         F.lit(None).cast("string").alias("_mode"), F.col(c).alias("_mean")))
+        out = {c: None for c in self.mode_cols + self.mean_cols}
+        if not parts:
+            return out
+        union = parts[0]
+        for p in parts[1:]:
+            union = union.unionByName(p)
+        names = self.mode_cols + self.mean_cols
+        for r in union.collect():
+            name = names[r["_i"]]
+            out[name] = r["_mean"] if name in self.mean_cols else r["_mode"]
+        # Modes travel as text; the imputation casts them back to the column's type.
         return out
 
     def distinct_values(self, cols: Sequence[str], max_values: int = DEFAULT_MAX_CATEGORIES) -> dict[str, list[str]]:
