@@ -58,13 +58,18 @@ def test_stream_ingest_reads_each_file_once(spark, scratch):
     _write(os.path.join(landing, "data"), "notes.txt", ["not a loan file"])
     ingest_csv_stream(spark, landing, BUSINESS_SCHEMA, target, checkpoint, RAW_TEXT_WIDTHS, max_files_per_trigger=1)
     assert spark.read.parquet(target).count() == 5
-    _write(os.path.join(landing, "data"), "b.csv", [_line(i) for i in range(5, 8)])
+    # Made-up damaged lines: a short row, a letter in a number, text over its width.
+    bad = [_line(8).rsplit(",", 2)[0], _line(9).replace("609", "6O9"), _line(10, "x" * 25)]
+    _write(os.path.join(landing, "data"), "b.csv", [_line(i) for i in range(5, 8)] + bad)
     ingest_csv_stream(spark, landing, BUSINESS_SCHEMA, target, checkpoint, RAW_TEXT_WIDTHS, max_files_per_trigger=1)
     ingest_csv_stream(spark, landing, BUSINESS_SCHEMA, target, checkpoint, RAW_TEXT_WIDTHS, max_files_per_trigger=1)
     loaded = spark.read.parquet(target)
     assert loaded.count() == 8
     assert {r.source_file for r in loaded.select("source_file").distinct().collect()} == {"data/a.csv", "data/b.csv"}
     assert loaded.select("loaded_at").distinct().count() == 2
+    rejected = spark.read.parquet(target + "_rejects").collect()
+    assert sorted(r.reason for r in rejected) == ["malformed", "malformed", "too_long"]
+    assert {r.source_file for r in rejected} == {"data/b.csv"}
 
 
 def test_inferred_read_and_profile(spark, scratch):
