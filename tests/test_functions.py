@@ -1,7 +1,6 @@
 """Column functions on small rows built here, including NULLs and edge values."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tidemark.functions import (
     composite_key,

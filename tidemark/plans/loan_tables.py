@@ -14,7 +14,6 @@ from tidemark.operators.clean import select_except
 from tidemark.operators.dedup import asc, best_row_per_key, desc
 from tidemark.operators.reshape import column_values, union_tables, unpivot
 from tidemark.plans.loans import PLACEHOLDER_AMOUNT
-from tidemark.schemas import RAW_BUSINESS_COLUMNS
 from tidemark.sources.catalog import register_tables, scan_matching
 from tidemark.sources.csv import utc_now
 from tidemark.sources.tables import read_table
