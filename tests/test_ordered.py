@@ -43,3 +43,17 @@ def test_without_groups(spark):
     nb = with_neighbors(df, [], [asc("v")], lag_cols=["v"], lead_cols=["v"], num_partitions=3)
     got = sorted(((r.v, r.prev_v, r.next_v) for r in nb.collect()), key=str)
     assert got == sorted([(1, None, 3), (3, 1, 3), (3, 3, 5), (5, 3, 9), (9, 5, None), (None, 9, None)], key=str)
+
+
+def test_run_of_equal_keys_spans_several_tasks(spark):
+    # A third of the rows carry one and the same group and order value.
+    rows = [("hot", 7, float(i)) for i in range(2000)] + [(f"g{i % 50}", i % 90, float(i)) for i in range(4000)]
+    df = spark.createDataFrame(rows, "g string, v int, x double")
+    nb = with_neighbors(df, ["g"], [asc("v")], lag_cols=["v"], lead_cols=["v"], num_partitions=12)
+    tasks = nb.where("g = 'hot'").select(F.spark_partition_id().alias("p")).distinct().count()
+    assert tasks >= 2
+    got = Counter(tuple(r) for r in nb.select("g", "v", "prev_v", "next_v", "_has_prev", "_has_next").collect())
+    w = Window.partitionBy("g").orderBy(F.col("v").asc_nulls_last())
+    ref = df.select("g", "v", F.lag("v").over(w), F.lead("v").over(w),
+                    F.lag(F.lit(1)).over(w).isNotNull(), F.lead(F.lit(1)).over(w).isNotNull())
+    assert got == Counter(tuple(r) for r in ref.collect())

@@ -35,10 +35,19 @@ def _q(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
+_TIE = "_tie"
+
+
 def _range_tagged(df: DataFrame, keys: list[str], order_by: Sequence[Order], num_partitions: int | None) -> DataFrame:
+    """Rows range-partitioned on (keys, order, row id) and tagged with their partition.
+
+    The row id breaks ties, so even a run of rows with one and the same (key, order) value,
+    however long, can be split between partitions; tied rows are interchangeable anyway.
+    """
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sort = [_q(k).asc_nulls_first() for k in keys] + sort_columns(order_by)
-    return df.repartitionByRange(n, *sort).withColumn(_PID, F.spark_partition_id())
+    with_tie = df.withColumn(_TIE, F.monotonically_increasing_id())
+    sort = [_q(k).asc_nulls_first() for k in keys] + sort_columns(order_by) + [F.col(_TIE)]
+    return with_tie.repartitionByRange(n, *sort).withColumn(_PID, F.spark_partition_id())
 
 
 def _position(df: DataFrame, keys: list[str], order_by: Sequence[Order]) -> Column:
@@ -48,7 +57,7 @@ def _position(df: DataFrame, keys: list[str], order_by: Sequence[Order]) -> Colu
         group_fields += [_q(k).isNotNull().alias(f"g{i}_0"), _q(k).alias(f"g{i}_1")]
     if not group_fields:
         group_fields = [F.lit(0).alias("g")]
-    return F.struct(F.struct(*group_fields).alias("g"), order_struct(df, order_by).alias("o"))
+    return F.struct(F.struct(*group_fields).alias("g"), order_struct(df, order_by).alias("o"), F.col(_TIE).alias("t"))
 
 
 def _null_safe_same(a: Sequence[Column], b: Sequence[Column]) -> Column:
@@ -87,7 +96,7 @@ def with_neighbors(df: DataFrame, partition_by: Sequence[str], order_by: Sequenc
                          F.lag("_present").over(over_pids).isNotNull().alias("_has_before"),
                          F.lead("_present").over(over_pids).isNotNull().alias("_has_after"))
 
-    w = Window.partitionBy(_PID, *[_q(k) for k in keys]).orderBy(*sort_columns(order_by))
+    w = Window.partitionBy(_PID, *[_q(k) for k in keys]).orderBy(*sort_columns(order_by), F.col(_TIE))
     local = [_q(c) for c in tagged.columns]
     local.append(F.lag(F.lit(1)).over(w).isNull().alias("_first_in_unit"))
     local.append(F.lead(F.lit(1)).over(w).isNull().alias("_last_in_unit"))
@@ -122,13 +131,14 @@ def running_count(df: DataFrame, partition_by: Sequence[str], order_col: str, co
     keys = list(partition_by)
     tagged = _range_tagged(df, keys, [Order(order_col)], num_partitions)
     key_cols = [_q(k) for k in keys]
+    # Several rows may share an order value here; the row id keeps the running sum per row.
     unit_sums = tagged.groupBy(_PID, *key_cols).agg(F.sum(count_col).alias("_unit_sum"))
     by_pid = Window.partitionBy(*key_cols).orderBy(_PID)
     offsets = unit_sums.select(
         _PID, *key_cols,
         F.coalesce(F.sum("_unit_sum").over(by_pid.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
         F.sum("_unit_sum").over(Window.partitionBy(*key_cols)).alias("_total"))
-    w = Window.partitionBy(_PID, *key_cols).orderBy(_q(order_col).asc_nulls_last()) \
+    w = Window.partitionBy(_PID, *key_cols).orderBy(_q(order_col).asc_nulls_last(), F.col(_TIE)) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = tagged.select("*", F.sum(count_col).over(w).alias("_local_cum"))
     renamed = offsets.select(F.col(_PID).alias("_o_pid"), *[_q(k).alias(f"_o_{k}") for k in keys], "_offset", "_total")
