@@ -38,13 +38,19 @@ def _q(name: str) -> Column:
 _TIE = "_tie"
 
 
+def _partition_count(df: DataFrame) -> int:
+    """The session's shuffle partition count, or the default parallelism when it is not a number."""
+    setting = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "")
+    return int(setting) if str(setting).isdigit() else df.sparkSession.sparkContext.defaultParallelism
+
+
 def _range_tagged(df: DataFrame, keys: list[str], order_by: Sequence[Order], num_partitions: int | None) -> DataFrame:
     """Rows range-partitioned on (keys, order, row id) and tagged with their partition.
 
     The row id breaks ties, so even a run of rows with one and the same (key, order) value,
     however long, can be split between partitions; tied rows are interchangeable anyway.
     """
-    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or _partition_count(df)
     with_tie = df.withColumn(_TIE, F.monotonically_increasing_id())
     sort = [_q(k).asc_nulls_first() for k in keys] + sort_columns(order_by) + [F.col(_TIE)]
     return with_tie.repartitionByRange(n, *sort).withColumn(_PID, F.spark_partition_id())
