@@ -98,3 +98,20 @@ def test_deduplicate_and_keep_latest(spark):
     latest = sorted(r.event for r in keep_latest(df, ["user_id"], "version").collect())
     assert latest == ["b", "c", "d", "e"]
     assert best_row_per_key(df, ["user_id"], [asc("version", nulls_last=False)]).where("user_id = 2").count() == 1
+
+
+def test_scan_matching_tables_by_pattern(spark, scratch):
+    from tidemark.sources.catalog import register_tables, scan_matching
+
+    data = f"{scratch}/tables"
+    spark.createDataFrame([(1, "a"), (2, "b")], "user_id long, event string").write.parquet(f"{data}/events_one.parquet")
+    spark.createDataFrame([(3, "c")], "user_id long, event string").write.parquet(f"{data}/Events_Two.parquet")
+    spark.createDataFrame([(4, "d")], "user_id long, event string").write.parquet(f"{data}/other.parquet")
+    register_tables(spark, "scan_one", data, ["events_one", "other"])
+    register_tables(spark, "scan_two", data, ["Events_Two"])
+    out = scan_matching(spark, "scan\\_%", "events%")
+    assert sorted((r._source_relation, r.user_id) for r in out.collect()) == [
+        ("scan_one.events_one", 1), ("scan_one.events_one", 2), ("scan_two.events_two", 3)]
+    assert scan_matching(spark, "scan_one", "%", exclude="other").count() == 2
+    with pytest.raises(ValueError):
+        scan_matching(spark, "scan_one", "nothing%")

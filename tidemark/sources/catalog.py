@@ -25,37 +25,50 @@ def register_tables(spark: SparkSession, database: str, data_dir: str, names: It
 
 
 def like_to_regex(pattern: str) -> re.Pattern:
-    """Case-insensitive regex for a SQL LIKE pattern (``%`` any text, ``_`` one character)."""
-    out = []
-    for ch in pattern:
-        if ch == "%":
-            out.append(".*")
-        elif ch == "_":
-            out.append(".")
-        else:
-            out.append(re.escape(ch))
+    """Case-insensitive regex for a SQL LIKE pattern: ``%`` any text, ``_`` one character,
+    ``\\`` makes the next character literal."""
+    out, i = [], 0
+    while i < len(pattern):
+        ch = pattern[i]
+        if ch == "\\" and i + 1 < len(pattern):
+            out.append(re.escape(pattern[i + 1]))
+            i += 2
+            continue
+        out.append(".*" if ch == "%" else "." if ch == "_" else re.escape(ch))
+        i += 1
     return re.compile("^" + "".join(out) + "$", re.IGNORECASE | re.DOTALL)
 
 
-def matching_tables(spark: SparkSession, database: str, table_pattern: str, exclude: str = "") -> list[str]:
-    """Names of the tables in ``database`` matching ``table_pattern`` (LIKE) and not ``exclude``, sorted."""
+def matching_tables(spark: SparkSession, database_pattern: str, table_pattern: str,
+                    exclude: str = "") -> list[tuple[str, str]]:
+    """(database, table) pairs whose database matches ``database_pattern`` and whose table
+    matches ``table_pattern`` but not ``exclude`` (LIKE patterns, case-insensitive), sorted."""
+    db_match = like_to_regex(database_pattern)
     keep = like_to_regex(table_pattern)
     drop = like_to_regex(exclude) if exclude else None
-    names = [t.name for t in spark.catalog.listTables(database)]
-    return sorted(n for n in names if keep.match(n) and not (drop and drop.match(n)))
+    found = []
+    for db in spark.catalog.listDatabases():
+        if not db_match.match(db.name):
+            continue
+        for t in spark.catalog.listTables(db.name):
+            if keep.match(t.name) and not (drop and drop.match(t.name)):
+                found.append((db.name, t.name))
+    return sorted(found)
 
 
-def scan_matching(spark: SparkSession, database: str, table_pattern: str, exclude: str = "",
+def scan_matching(spark: SparkSession, database_pattern: str, table_pattern: str, exclude: str = "",
                   column_override: Mapping[str, str] | None = None,
                   source_column_name: str | None = "_source_relation") -> DataFrame:
-    """All tables of ``database`` whose names match, stacked by column name, tagged by table.
+    """All tables whose names match, in the databases whose names match, stacked by column
+    name and tagged with the table name (``database.table`` when several databases match).
 
     No matching table is an error rather than an empty result.
     """
     from tidemark.operators.reshape import union_tables
 
-    names = matching_tables(spark, database, table_pattern, exclude)
-    if not names:
-        raise ValueError(f"no table in {database!r} matches {table_pattern!r}")
-    frames = {name: spark.table(f"`{database}`.`{name}`") for name in names}
+    pairs = matching_tables(spark, database_pattern, table_pattern, exclude)
+    if not pairs:
+        raise ValueError(f"no table matching {table_pattern!r} in databases matching {database_pattern!r}")
+    qualify = len({db for db, _ in pairs}) > 1
+    frames = {(f"{db}.{t}" if qualify else t): spark.table(f"`{db}`.`{t}`") for db, t in pairs}
     return union_tables(frames, column_override=column_override, source_column_name=source_column_name)
