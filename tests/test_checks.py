@@ -137,3 +137,17 @@ def test_run_checks_reports_status(spark):
     ]).collect()
     assert [(r.check_name, r.failures, r.status) for r in results] == [
         ("nulls", 1, "error"), ("soft", 1, "warn"), ("fine", 0, "pass")]
+
+
+def test_mutually_exclusive_ranges_gap_rules(spark):
+    # Ranges (lower, upper): touching, a gap, a zero-length range, then an open end.
+    df = _df(spark, [(1, 0, 5), (1, 5, 7), (1, 9, 9), (1, 9, 12)], "k int, lo int, hi int")
+
+    def failing(**kw):
+        return sorted((r.lower_bound, r.upper_bound) for r in
+                      chk.mutually_exclusive_ranges(df, "lo", "hi", partition_by=["k"], **kw).collect())
+
+    assert failing(gaps="allowed") == [(9, 9)]
+    assert failing(gaps="not_allowed") == [(5, 7), (9, 9)]
+    assert failing(gaps="required") == [(0, 5), (9, 9)]
+    assert failing(gaps="allowed", zero_length_range_allowed=True) == []

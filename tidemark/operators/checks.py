@@ -308,7 +308,9 @@ class Check:
     """A named check: a function returning violations, with its severity rules.
 
     ``failures`` turns the violations into one number (row count by default).
-    ``error_if`` / ``warn_if`` are predicates on that number.
+    ``error_if`` / ``warn_if`` are predicates on that number (for example ``lambda n: n > 10``).
+    ``store_failures`` says whether ``run_checks`` saves the violating rows of this check.
+    To check only part of a table, filter the table inside ``violations``.
     """
 
     name: str
@@ -317,6 +319,7 @@ class Check:
     failures: Callable[[DataFrame], int] | None = None
     error_if: Callable[[int], bool] = field(default=lambda n: n > 0)
     warn_if: Callable[[int], bool] = field(default=lambda n: n > 0)
+    store_failures: bool = True
 
 
 CHECK_RESULT_SCHEMA = StructType([
@@ -335,7 +338,7 @@ def failures_column(df: DataFrame, name: str = "failures") -> int:
 def evaluate(check: Check, store_failures: Callable[[str, DataFrame], DataFrame] | None = None) -> tuple[int, str]:
     """Count a check's failures, decide its status, and save the violations when it does not pass."""
     violations = check.violations()
-    if store_failures is not None:
+    if store_failures is not None and check.store_failures:
         violations = store_failures(check.name, violations)
     n = check.failures(violations) if check.failures else violations.count()
     if check.severity == "error" and check.error_if(n):
