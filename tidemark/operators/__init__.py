@@ -1,0 +1 @@
+"""Table operators: cleaning, deduplication, ordered neighbours, features, reshaping, checks, profiles."""

@@ -69,3 +69,7 @@ RAW_NUMERIC_COLUMNS = [
     "current_loan_amount", "credit_score", "anual_income", "monthly_debt", "years_credit_history",
     "num_open_accounts", "num_credit_problems", "current_credit_balance", "max_open_credit",
 ]
+
+# Object-store notifications for the landing folder.
+EVENT_SCHEMA = ("event_id bigint, event_time timestamp_ntz, received_at timestamp_ntz, bucket string, "
+                "object_key string, event_name string, size_bytes bigint, etag string")

@@ -1,0 +1 @@
+"""Incremental jobs on Structured Streaming: landing ingest, staged state, event deduplication."""

@@ -18,12 +18,11 @@ from pyspark.sql import functions as F
 from tidemark.operators.dedup import Order, order_struct
 from tidemark.plans.loans import STAGED_COLUMNS, clean_raw_loans, staging_order
 from tidemark.plans.repayments import REPAYMENT_COLUMNS
-from tidemark.schemas import LOAN_KEY, RAW_LOAN_SCHEMA
+from tidemark.schemas import EVENT_SCHEMA, LOAN_KEY, RAW_LOAN_SCHEMA
 from tidemark.session import shared_dir
 from tidemark.sources.store import TableStore
 from tidemark.sources.tables import read_table
 from tidemark.streaming.common import read_table_stream, run_to_end
-from tidemark.streaming.ingest import EVENT_SCHEMA
 
 # Lateness allowed for landing notifications before their dedup state is dropped.
 EVENT_LATENESS = "6 hours"

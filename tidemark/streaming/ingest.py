@@ -30,6 +30,7 @@ from tidemark.plans.landing import (
     load_batch,
     qualifying_events,
 )
+from tidemark.schemas import EVENT_SCHEMA
 from tidemark.session import shared_dir
 from tidemark.sources.csv import utc_now
 from tidemark.sources.store import TableStore
@@ -39,17 +40,6 @@ from tidemark.streaming.common import read_table_stream, run_to_end
 LOADED_KEYS_TABLE = "loaded_keys"
 KEY_SCHEMA = StructType([StructField("object_key", StringType())])
 
-EVENT_SCHEMA = StructType.fromJson({"type": "struct", "fields": [
-    {"name": "event_id", "type": "long", "nullable": True, "metadata": {}},
-    {"name": "event_time", "type": "timestamp_ntz", "nullable": True, "metadata": {}},
-    {"name": "received_at", "type": "timestamp_ntz", "nullable": True, "metadata": {}},
-    {"name": "bucket", "type": "string", "nullable": True, "metadata": {}},
-    {"name": "object_key", "type": "string", "nullable": True, "metadata": {}},
-    {"name": "event_name", "type": "string", "nullable": True, "metadata": {}},
-    {"name": "size_bytes", "type": "long", "nullable": True, "metadata": {}},
-    {"name": "etag", "type": "string", "nullable": True, "metadata": {}},
-]})
-
 
 class FileLoader:
     """The ``foreachBatch`` handler: loads each micro-batch's newly announced files."""
