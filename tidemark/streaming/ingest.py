@@ -38,6 +38,9 @@ from tidemark.sources.tables import read_table
 from tidemark.streaming.common import read_table_stream, run_to_end
 
 LOADED_KEYS_TABLE = "loaded_keys"
+# Largest number of new files per micro-batch whose names are pushed to the scan of the
+# landing lines as a filter; more are matched with a semi join instead.
+MAX_PUSHED_KEYS = 1000
 KEY_SCHEMA = StructType([StructField("object_key", StringType())])
 
 
@@ -60,7 +63,13 @@ class FileLoader:
         done = self.known_keys.unionByName(self.loaded_keys(batch))
         new_keys = keys.join(done, "object_key", "left_anti")
         new_keys = self.store.publish(new_keys, "stream_work", f"new_keys_{batch}")
-        lines = self.lines.join(new_keys.withColumnRenamed("object_key", "source_file"), "source_file", "left_semi")
+        few = new_keys.limit(MAX_PUSHED_KEYS + 1).collect()
+        if len(few) <= MAX_PUSHED_KEYS:
+            # A short key list becomes a filter the Parquet scan can use to skip row groups.
+            lines = self.lines.where(F.col("source_file").isin([r["object_key"] for r in few]))
+        else:
+            lines = self.lines.join(new_keys.withColumnRenamed("object_key", "source_file"), "source_file",
+                                    "left_semi")
         load_batch(self.store, lines, batch, utc_now())
         self.store.write_batch(new_keys, RAW_LAYER, LOADED_KEYS_TABLE, batch)
 
