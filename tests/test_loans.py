@@ -97,3 +97,45 @@ def test_impute_mode_and_mean_with_null_groups(spark):
     means = impute_mean(df, ["x"], ["g"], cast_to={"x": "bigint"}).collect()
     assert sorted((r.g or "", r.x) for r in means) == [("", 30), ("", 30), ("a", 10), ("a", 15), ("a", 15),
                                                        ("a", 20), ("b", 20)]
+
+
+def test_layers_stop_at_a_failed_check_and_are_replaced_on_rerun(spark, sf001):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from tidemark.plans.loans import build_loans
+    from tidemark.sources.store import TableStore
+    from tidemark.sources.tables import read_table
+
+    store = TableStore(spark, tempfile.mkdtemp(prefix="tidemark-layers-"))
+    raw = read_table(spark, sf001, "bank_loans_raw")
+    stopped = build_loans(spark, raw, store).collect()
+    assert [(r.layer, r.check_name, r.status) for r in stopped] == [("raw", "not_null_loan_id", "error")]
+    clean = raw.where(F.col("loan_id").isNotNull() & F.col("customer_id").isNotNull())
+    first = build_loans(spark, clean, store, stop_on_error=False).collect()
+    assert [r.layer for r in first] == ["raw"] + ["staged"] * 2 + ["features"] * 11
+    assert all((r.status == "pass") == (r.failures == 0) for r in first)
+    assert [r.status for r in first[:3]] == ["pass"] * 3
+    features = store.read("features", "bank_loan_features")
+    for r in first[3:]:
+        assert r.failures == features.where(F.col(r.check_name[len("not_null_"):]).isNull()).count()
+    staged_rows = store.read("staged", "bank_loans").count()
+    build_loans(spark, clean, store).collect()
+    assert store.read("staged", "bank_loans").count() == staged_rows
+    assert store.read("features", "bank_loan_features").count() < staged_rows
+
+
+def test_sparse_staged_columns(spark, sf001):
+    from tidemark.plans.loans import drop_sparse_loan_columns
+    from tidemark.sources.store import TableStore
+
+    report = {r.column_name: (r.null_share, r.dropped) for r in drop_sparse_loan_columns(spark, sf001).collect()}
+    staged = TableStore(spark).read("staged", "bank_loans")
+    total = staged.count()
+    for c in staged.columns:
+        share = staged.where(F.col(c).isNull()).count() / total
+        assert abs(report[c][0] - share) < 1e-12 and report[c][1] == (share > 0.5)
+    compact = TableStore(spark).read("staged", "bank_loans_compact")
+    assert compact.columns == [c for c in staged.columns if not report[c][1]]
+    assert compact.count() == total
