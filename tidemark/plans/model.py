@@ -46,10 +46,10 @@ def train_charge_off_model(spark: SparkSession, data_dir: str) -> DataFrame:
     data = data.select(*[F.col(c).cast("double").alias(c) if c in feature_cols else F.col(c) for c in data.columns])
     data = store.publish(data, "models", "charge_off_dataset")
     train = data.where("is_training")
-    # Values still missing after the table's own imputation take the training median.
+    # Values still missing after the table's own imputation take the training mean.
     filled = [f"{c}__filled" for c in feature_cols]
     pipeline = Pipeline(stages=[
-        Imputer(inputCols=feature_cols, outputCols=filled, strategy="median", relativeError=0.001),
+        Imputer(inputCols=feature_cols, outputCols=filled, strategy="mean"),
         VectorAssembler(inputCols=filled, outputCol="raw_features", handleInvalid="keep"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.001),
