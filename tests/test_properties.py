@@ -13,7 +13,7 @@ from tidemark.operators.features import impute_mode
 from tidemark.operators.ordered import running_count, with_neighbors
 from tidemark.operators.reshape import unpivot
 
-SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+SETTINGS = settings(max_examples=12, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 
 keys = st.sampled_from(["a", "b", "c", None])
 values = st.one_of(st.none(), st.integers(-5, 5))
