@@ -44,3 +44,17 @@ def test_filters_reach_the_scan(spark, sf001):
     plan = _plan(loan_checks.check_credit_score_range(spark, sf001))
     assert "PushedFilters: [Or(LessThan(credit_score,300),GreaterThan(credit_score,850))]" in plan \
         or "PushedFilters: [Or(" in plan
+
+
+def test_features_never_shuffle_the_staged_rows(spark, sf001, scratch):
+    from tidemark.plans.loans import loan_features, stage_loans
+    from tidemark.sources.store import TableStore
+
+    store = TableStore(spark, scratch)
+    staged = store.publish(stage_loans(read_table(spark, sf001, "bank_loans_raw")), "staged", "loans")
+    features = loan_features(staged)
+    features.write.format("noop").mode("overwrite").save()
+    plan = _plan(features)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    # The only scan of the staged table feeding the output goes straight into the broadcast join.
+    assert "Exchange hashpartitioning(loan_id" not in plan
