@@ -267,8 +267,10 @@ def equality(a: DataFrame, b: DataFrame, compare_columns: Sequence[str] | None =
     Duplicates are ignored and NULL equals NULL (set difference). Columns default to ``a``'s.
     """
     cols = list(compare_columns) if compare_columns else list(a.columns)
-    sa = a.select(*[_q(c) for c in cols])
-    sb = b.select(*[_q(c) for c in cols])
+    # Distinct first on both sides: copies collapse map-side, so a value combination held by
+    # a third of the rows reaches the set difference as one row.
+    sa = a.select(*[_q(c) for c in cols]).distinct()
+    sb = b.select(*[_q(c) for c in cols]).distinct()
     a_minus_b = sa.subtract(sb).withColumn("which_diff", F.lit("a_minus_b"))
     b_minus_a = sb.subtract(sa).withColumn("which_diff", F.lit("b_minus_a"))
     return a_minus_b.unionByName(b_minus_a)
