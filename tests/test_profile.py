@@ -38,3 +38,37 @@ def test_histogram_counts_add_up(spark, sf001):
     for c in RAW_NUMERIC_COLUMNS:
         total = sum(r.row_count for r in hist if r.column_name == c)
         assert total == raw.where(F.col(c).isNotNull()).count()
+
+
+def test_approximate_keys_per_file_within_bound(spark, sf001):
+    from tidemark.plans.loan_tables import approx_distinct_keys_per_file
+
+    raw = read_table(spark, sf001, "bank_loans_raw")
+    exact = {r.source_file: r for r in raw.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("loan_id").alias("loans"),
+        F.count_distinct("customer_id").alias("customers")).collect()}
+    got = approx_distinct_keys_per_file(spark, sf001).collect()
+    assert {r.source_file for r in got} == set(exact)
+    for r in got:
+        e = exact[r.source_file]
+        assert r.rows == e.rows
+        assert abs(r.approx_loans - e.loans) <= 0.05 * e.loans
+        assert abs(r.approx_customers - e.customers) <= 0.05 * e.customers
+
+
+def test_approximate_deciles_within_rank_bound(spark, sf001):
+    from tidemark.plans.loan_tables import approx_amount_deciles_by_term
+
+    raw = read_table(spark, sf001, "bank_loans_raw")
+    amounts = raw.where(F.col("current_loan_amount").isNotNull() & (F.col("current_loan_amount") != 99999999))
+    got = approx_amount_deciles_by_term(spark, sf001).collect()
+    for term in {r.term for r in got}:
+        values = sorted(r[0] for r in amounts.where(F.col("term").eqNullSafe(F.lit(term))).select(
+            "current_loan_amount").collect())
+        n = len(values)
+        for r in (x for x in got if x.term == term):
+            assert r.n == n
+            below = sum(1 for v in values if v < r.amount)
+            at_most = sum(1 for v in values if v <= r.amount)
+            target = r.decile / 100 * n
+            assert below - 0.01 * n <= target <= at_most + 0.01 * n
