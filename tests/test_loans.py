@@ -139,3 +139,27 @@ def test_sparse_staged_columns(spark, sf001):
     compact = TableStore(spark).read("staged", "bank_loans_compact")
     assert compact.columns == [c for c in staged.columns if not report[c][1]]
     assert compact.count() == total
+
+
+def test_staging_a_dominant_key(spark):
+    import random
+
+    rnd = random.Random(3)
+    rows = []
+    for i in range(3000):
+        # A third of the rows belong to one loan; its loads and completeness vary.
+        loan = "HOT" if i % 3 == 0 else f"L{i}"
+        load = LOAD1 + dt.timedelta(days=rnd.randint(0, 3))
+        score = None if rnd.random() < 0.3 else 600 + rnd.randint(0, 200)
+        rows.append(raw_row(loan, load, score, None if rnd.random() < 0.3 else 1000, "2 years", "Rent", "other",
+                            "0"))
+    df = spark.createDataFrame(rows, RAW_LOAN_SCHEMA).repartition(8)
+    hot = [r for r in stage_loans(df).collect() if r.loan_id == "HOT"]
+    assert len(hot) == 1
+    newest = max(r[19] for r in rows if r[0] == "HOT")
+    best = [r for r in rows if r[0] == "HOT" and r[19] == newest]
+    most = max(sum(v is not None for v in r[:19]) - (r[12] == "NA") for r in best)
+    assert hot[0].loaded_at == newest and hot[0].completeness_score == most
+    candidates = sorted((r[5] is None, r[5] or 0, r[6] is None, r[6] or 0) for r in best
+                        if sum(v is not None for v in r[:19]) - (r[12] == "NA") == most)
+    assert (hot[0].credit_score is None, hot[0].credit_score or 0) == candidates[0][:2]
