@@ -156,7 +156,8 @@ SUITE: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 FAILURES_FROM_COLUMN = {"check_features_fewer_than_staged": "failures"}
-# Checks submitted to Spark at the same time by the suite.
+# Checks submitted to Spark at the same time by the suite (``tidemark.checks.parallelism``
+# overrides it).
 SUITE_PARALLELISM = 6
 
 
@@ -180,4 +181,5 @@ def loan_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
             severity="error" if name in ERROR_CHECKS else "warn",
             failures=(lambda df, column=column: chk.failures_column(df, column)) if column else None,
         ))
-    return chk.run_checks(spark, checks, store_failures=save, parallelism=SUITE_PARALLELISM)
+    parallelism = int(spark.conf.get("tidemark.checks.parallelism", str(SUITE_PARALLELISM)))
+    return chk.run_checks(spark, checks, store_failures=save, parallelism=parallelism)
