@@ -16,3 +16,8 @@ def test_runs_a_job(spark, sf001, scratch, capsys):
     assert main(["run", "check_loan_status_values", sf001, "--show", "5", "--out", out]) == 0
     assert spark.read.parquet(out).columns == ["value_field", "n_records"]
     assert main(["run", "no_such_job", sf001]) == 2
+
+
+def test_every_job_says_what_it_does():
+    for name, fn in jobs().items():
+        assert (fn.__doc__ or "").strip(), name
