@@ -6,6 +6,7 @@ from datetime import datetime
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -179,5 +180,12 @@ def profile_loan_file(spark: SparkSession, data_dir: str, now: datetime | None =
     values, duplicates, top values, distributions) and store the profiles under a UTC-stamped
     name (``profiles/loan_csv_<yyyyMMddHHmmssSSS>``); returns the stored profiles."""
     stamp = _stamp(now)
-    profile = profile_csv_lines(read_table(spark, data_dir, "loan_csv_lines"))
-    return TableStore(spark).publish(profile, "profiles", f"loan_csv_{stamp}")
+    # Every section reads the parsed lines; keep them (memory, spilling to disk) for the one
+    # job that writes the profile, instead of parsing the lines once per section.
+    data = read_inferred_csv_lines(read_table(spark, data_dir, "loan_csv_lines"), keep_file=True)
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        profile = profile_table(data, by=["source_file"])
+        return TableStore(spark).publish(profile, "profiles", f"loan_csv_{stamp}")
+    finally:
+        data.unpersist()
