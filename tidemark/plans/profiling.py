@@ -171,7 +171,11 @@ def profile_file(spark: SparkSession, path: str, target: str, now: datetime | No
     from tidemark.sources.csv import read_inferred_csv
 
     out = f"{target.rstrip('/')}/{name}_{_stamp(now)}"
-    profile_table(read_inferred_csv(spark, path)).write.mode("overwrite").parquet(out)
+    data = read_inferred_csv(spark, path).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        profile_table(data).write.mode("overwrite").parquet(out)
+    finally:
+        data.unpersist()
     return spark.read.parquet(out)
 
 
