@@ -18,6 +18,7 @@ from tidemark.llm.packing import pack_documents
 from tidemark.llm.paragraph_dedup import drop_repeated_paragraphs
 from tidemark.llm.repetition import score_repetition
 from tidemark.llm.sketch_join import similar_documents
+from tidemark.llm.suffix_dedup import drop_repeated_substrings
 from tidemark.llm.toxicity import score_toxicity
 from tidemark.sources.tables import read_table
 
@@ -78,3 +79,9 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without the paragraphs that repeat an earlier one."""
     return drop_repeated_paragraphs(_texts(spark, data_dir))
+
+
+def texts_without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of each document without strings of 100 bytes that occur earlier."""
+    cut = drop_repeated_substrings(_texts(spark, data_dir))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -72,3 +72,16 @@ def similar_documents(docs: DataFrame, *, id_column: str = "doc_id", text: str =
     return summary.join(named, "set_id", "left").select(
         F.col("doc_id").alias(id_column), F.col("size").alias("n_shingles"),
         F.coalesce("component_id", "doc_id").alias("component_id"), "set_id")
+
+
+def drop_near_copies(docs: DataFrame, *, id_column: str = "doc_id", text: str = "text", run: int = 5,
+                     percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of similar ones: that with the smallest id.
+
+    Rows that share an id stay or go together; they go only if each of them is similar to a
+    document that stays. The same holds for rows without an id.
+    """
+    groups = similar_documents(docs, id_column=id_column, text=text, run=run, percent=percent)
+    gone = groups.groupBy(F.col(f"`{id_column}`").alias("_gone")).agg(
+        F.bool_and(~F.col(f"`{id_column}`").eqNullSafe(F.col("component_id"))).alias("_all")).filter("_all")
+    return docs.join(gone.select("_gone"), F.col(f"`{id_column}`").eqNullSafe(F.col("_gone")), "left_anti")
