@@ -73,7 +73,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least nine tenths of their three-word runs."""
-    return similar_documents(_texts(spark, data_dir), run=3, percent=90).drop("set_id")
+    return similar_documents(_texts(spark, data_dir)).drop("set_id")
 
 
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

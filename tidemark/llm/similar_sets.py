@@ -59,10 +59,40 @@ def summarise(docs: DataFrame, units: Units, sign: Callable[[np.ndarray], np.nda
 
 
 def _families(summary: DataFrame) -> DataFrame:
-    """Sets that share signatures, directly or through others: ``node`` and ``component``."""
+    """Sets that share signatures, directly or through others: ``node`` and ``component``.
+
+    The signatures are sorted over all tasks, so even one that most sets have is spread over
+    many of them. A task connects each set with the first one before it that has the same
+    signature, and reports the ends of its range, where a signature may go on.
+    """
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("signature", pa.int64())])
+        last = None  # the signature read last and the first set that has it
+        for batch in batches:
+            names, sets = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("signature", "set_id"))
+            if not len(names):
+                continue
+            new = np.r_[last is None or names[0] != last[0], names[1:] != names[:-1]]
+            at = np.maximum.accumulate(np.where(new, np.arange(len(names)), -1))
+            leader = np.where(at >= 0, sets[at], last[1] if last else 0)
+            linked = np.flatnonzero(leader != sets)
+            yield pa.RecordBatch.from_arrays([pa.array(sets[linked]), pa.array(leader[linked]),
+                                              pa.nulls(len(linked), pa.int64())], schema=schema)
+            ends = [(int(names[0]), int(leader[0]))] if last is None else []
+            last = int(names[-1]), int(leader[-1])
+            if ends:
+                yield pa.RecordBatch.from_arrays([pa.array([ends[0][1]]), pa.nulls(1, pa.int64()),
+                                                  pa.array([ends[0][0]])], schema=schema)
+        if last:
+            yield pa.RecordBatch.from_arrays([pa.array([last[1]]), pa.nulls(1, pa.int64()), pa.array([last[0]])],
+                                             schema=schema)
+
     signed = summary.select("set_id", F.explode("signatures").alias("signature"))
-    shared = signed.groupBy("signature").agg(F.min("set_id").alias("b"), F.max("set_id").alias("last")).filter("b < last")
-    return connected_components(signed.join(shared, "signature").select(F.col("set_id").alias("a"), "b"))
+    found = materialize(signed.repartitionByRange("signature", "set_id").sortWithinPartitions("signature", "set_id")
+                        .mapInArrow(connect, "a long, b long, signature long"))
+    ends = found.filter("signature is not null").select("signature", "a")  # two rows for each task
+    across = ends.join(ends.groupBy("signature").agg(F.min("a").alias("b")), "signature").select("a", "b")
+    return connected_components(found.filter("signature is null").select("a", "b").unionByName(across))
 
 
 def _fetch_items(docs: DataFrame, wanted: DataFrame, units: Units, id_column: str, text: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """Similarity join of documents by parity sketches of their word runs.
 
-Every run of words flips one bit of a sketch, so two sketches differ in at most as many bits as
-the documents have differing runs. Two documents of given sizes that are similar enough differ
-in at most ``d`` runs. Cut into more than ``d`` words, their sketches then agree in at least one
-of them, and documents are compared only if they share such a word. The number of words
-depends on the size, so documents are joined within bands of similar sizes; one near the upper
-end of a band takes part in the next band as well.
+The hash of every run of words is XORed into one word of a sketch, so a differing run changes
+one word at most, and the distance of two sketches is a lower bound for the number of
+differing runs. Two documents of given sizes that are similar enough differ in at most ``d``
+runs. With more than ``d`` words, their sketches then agree in at least one of them, and
+documents are compared only if they share such a word. The number of words depends on the
+size, so documents are joined within bands of similar sizes; one near the upper end of a band
+takes part in the next band as well.
 """
 
 from __future__ import annotations
@@ -19,37 +20,33 @@ from tidemark.llm.texts import hash_words, lower_ascii, mix, shingle_set
 
 #: Ratio between the ends of a size band.
 BAND = 1.5
-#: Sketch words beyond those needed, so that a shared word that no run falls into can be ignored.
-SPARE_WORDS = 1
 
 
 def sketch_signatures(items: np.ndarray, percent: int) -> np.ndarray:
     """Names of the sketch words of a set, for each size band in which it is joined."""
     size, names = len(items), []
     first = int(np.floor(np.log(size) / np.log(BAND) + 1e-9))
-    mixed = mix(items)
-    bits = np.uint64(1) << (mixed >> np.uint64(58))
+    mixed = mix(items) & np.uint64(0xFFFFFFFF)
     for band in (first, first + 1):
         # The next band is joined only if a set that large can be similar.
         if band > first and size * 100 < percent * BAND ** band * (1 - 1e-9):
             continue
-        largest = BAND ** (band + 1)
-        differing = int((100 - percent) / (100 + percent) * 2 * largest + 1e-6)
+        differing = int((100 - percent) / (100 + percent) * 2 * BAND ** (band + 1) + 1e-6)
         if not differing:  # only equal sets are similar
             continue
-        words = differing + 1 + SPARE_WORDS
-        place = ((mixed & np.uint64(0xFFFFFFFF)) % np.uint64(words)).astype(np.int64)
+        # Two words more than can differ: at least two agree, so one of them may be empty.
+        words = differing + 2
+        place = (mixed % np.uint64(words)).astype(np.int64)
         sketch = np.zeros(words, np.uint64)
-        np.bitwise_xor.at(sketch, place, bits)
+        np.bitwise_xor.at(sketch, place, items)
         used = np.bincount(place, minlength=words) > 0
-        # With more unused words than spare ones, the shared word may be an unused one.
-        chosen = np.flatnonzero(used) if (~used).sum() <= SPARE_WORDS else np.arange(words)
+        chosen = np.flatnonzero(used) if (~used).sum() <= 1 else np.arange(words)
         names.append(mix(sketch[chosen] + mix((chosen + (band << 32)).astype(np.uint64))))
     return np.concatenate(names) if names else np.zeros(0, np.uint64)
 
 
-def similar_documents(docs: DataFrame, *, id_column: str = "doc_id", text: str = "text", run: int = 5,
-                      percent: int = 80) -> DataFrame:
+def similar_documents(docs: DataFrame, *, id_column: str = "doc_id", text: str = "text", run: int = 3,
+                      percent: int = 90) -> DataFrame:
     """Group documents whose sets of word runs have a Jaccard similarity of ``percent`` or more.
 
     Words are separated by ASCII white space, and A-Z count as a-z. A document with fewer than
@@ -74,8 +71,8 @@ def similar_documents(docs: DataFrame, *, id_column: str = "doc_id", text: str =
         F.coalesce("component_id", "doc_id").alias("component_id"), "set_id")
 
 
-def drop_near_copies(docs: DataFrame, *, id_column: str = "doc_id", text: str = "text", run: int = 5,
-                     percent: int = 80) -> DataFrame:
+def drop_near_copies(docs: DataFrame, *, id_column: str = "doc_id", text: str = "text", run: int = 3,
+                     percent: int = 90) -> DataFrame:
     """``docs`` with one document of each group of similar ones: that with the smallest id.
 
     Rows that share an id stay or go together; they go only if each of them is similar to a
