@@ -28,13 +28,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidemark.llm.texts import map_batches
+from tidemark.llm.texts import WordTable, map_batches
 
 #: Splits a text into words before merging; merges never cross words.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Entries held by a task's arc table and word table before they start again.
-TABLE_ENTRIES = 1_000_000
+#: Arcs held in a task's table before it starts again.
+TABLE_ENTRIES = 300_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -47,20 +47,6 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(0x100 + k): b for k, b in enumerate(rest)}
 
 
-class _Words(dict):
-    """Encoded words; a missing one is encoded when first asked for."""
-
-    def __init__(self, encode: Callable[[bytes], list[int]]):
-        super().__init__()
-        self.encode = encode
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= TABLE_ENTRIES:
-            self.clear()
-        tokens = self[word] = b"".join(t.to_bytes(4, "little") for t in self.encode(word.encode()))
-        return tokens
-
-
 class TokenAutomaton:
     """The automaton of a byte-level vocabulary with its merge list."""
 
@@ -83,7 +69,7 @@ class TokenAutomaton:
             self.labels[number] = token.encode()
         self.special = {token: number.to_bytes(4, "little") for token, number in special.items()}
         self.longest = max(map(len, self.by_label))
-        self.words = _Words(self.encode_word)
+        self.words = WordTable(self._encode_words)
 
     def _add_gadget(self, time: int, left: int, right: int, token: int) -> None:
         reached = left in self.origin and right in self.origin and self._arc_at(left, right, time - 1)
@@ -142,12 +128,15 @@ class TokenAutomaton:
                 length -= 1
         return path
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        return [b"".join(t.to_bytes(4, "little") for t in self.encode_word(w.encode())) for w in words]
+
     def encode(self, text: str, split: Callable[[str], list[str]]) -> bytes:
         """The tokens of a text as little-endian unsigned 32-bit integers."""
         if not any(token in text for token in self.special):
-            return b"".join(map(self.words.__getitem__, split(text)))
+            return self.words.join(split(text))
         parts = re.split("(" + "|".join(map(re.escape, self.special)) + ")", text)
-        return b"".join(self.special[p] if k % 2 else b"".join(map(self.words.__getitem__, split(p)))
+        return b"".join(self.special[p] if k % 2 else self.words.join(split(p))
                         for k, p in enumerate(parts))
 
     def decode(self, tokens: bytes) -> bytes:

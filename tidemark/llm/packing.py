@@ -23,14 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidemark.llm.texts import map_batches
+from tidemark.llm.texts import WordTable, map_batches
 
 CAPACITY = 4096
 #: Tokens of a sequence that may stay empty before a piece is cut instead.
 MAX_PADDING = 64
 END_OF_TEXT = 2
-#: Words whose tokens a task remembers before it starts again.
-TABLE_ENTRIES = 1_000_000
 
 
 class WordTokenizer:
@@ -50,7 +48,7 @@ class WordTokenizer:
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[n for token, n in vocabulary.items() if token.endswith("</w>")]] = True
-        self.words: dict[str, bytes] = {}
+        self.words = WordTable(self._encode_words)
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
@@ -58,15 +56,13 @@ class WordTokenizer:
     def __call__(self, text: str) -> bytes:
         if self._OTHER(text):
             return self._encode(text).tobytes()
-        words = self._WORDS(text.lower())
-        if missing := set(words).difference(self.words):
-            if len(self.words) >= TABLE_ENTRIES:
-                self.words.clear()
-                missing = set(words)
-            tokens = self._encode(" ".join(missing))
-            ends = np.flatnonzero(self.ends_word[tokens]) + 1
-            self.words.update(zip(missing, [x.tobytes() for x in np.split(tokens, ends[:-1])]))
-        return b"".join(map(self.words.__getitem__, words))
+        return self.words.join(self._WORDS(text.lower()))
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        if not words:
+            return []
+        tokens = self._encode(" ".join(words))
+        return [x.tobytes() for x in np.split(tokens, np.flatnonzero(self.ends_word[tokens])[:-1] + 1)]
 
 
 @lru_cache(maxsize=2)

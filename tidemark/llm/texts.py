@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ _TYPES = {
 }
 
 #: Text bytes worked on at once; a longer text is a piece of its own.
-PIECE_BYTES = 4_000_000
+PIECE_BYTES = 1_000_000
 
 
 def map_batches(df: DataFrame, start: Callable[[], Callable[[pa.RecordBatch], dict]],
@@ -109,3 +109,28 @@ def shingle_set(hashes: np.ndarray, size: int) -> np.ndarray:
     for k in range(width):
         total = mix(total * _ODD[k % len(_ODD)] + hashes[k:n - width + 1 + k])
     return np.unique(total)
+
+
+class WordTable(dict):
+    """Results by word. ``compute`` gives those of a list of words that the table lacks.
+
+    A full table becomes the older one, from which words that come up again are taken over;
+    what was in the older one before is forgotten. Frequent words so stay, in bounded memory.
+    """
+
+    def __init__(self, compute: Callable[[list[str]], Iterable[bytes]], entries: int = 150_000):
+        super().__init__()
+        self.compute, self.entries, self.older = compute, entries, {}
+
+    def join(self, words: list[str]) -> bytes:
+        """The results of all words, one after the other."""
+        missing = set(words).difference(self)
+        if missing:
+            if len(self) >= self.entries:
+                self.older = dict(self)
+                self.clear()
+                missing = set(words)
+            new = [w for w in missing if w not in self.older]
+            self.update((w, self.older[w]) for w in missing if w in self.older)
+            self.update(zip(new, self.compute(new)))
+        return b"".join(map(self.__getitem__, words))
