@@ -98,7 +98,7 @@ def _families(summary: DataFrame) -> DataFrame:
 def _fetch_items(docs: DataFrame, wanted: DataFrame, units: Units, id_column: str, text: str) -> DataFrame:
     """The elements of the sets in ``wanted`` (doc_id, sets), read from their documents again."""
     source = docs.select(F.col(f"`{id_column}`").alias("doc_id"), F.col(f"`{text}`").alias("text")).join(
-        wanted.withColumnRenamed("doc_id", "at"), F.col("doc_id").eqNullSafe(F.col("at")))
+        wanted.withColumnRenamed("doc_id", "at").hint("merge"), F.col("doc_id").eqNullSafe(F.col("at")))
 
     def start():
         def step(batch: pa.RecordBatch) -> dict:
@@ -179,18 +179,17 @@ def similar_sets(docs: DataFrame, summary: DataFrame, units: Units, percent: int
     ``summary`` comes from ``summarise`` over the same documents and units. Returns
     ``set_id`` and ``component`` for each set that is linked with another one.
     """
-    families = materialize(_families(summary))
+    families = materialize(_families(summary).select(F.col("node").alias("set_id"), F.col("component").alias("family")))
     # One document is read for each set; its list of sets is no longer than its list of units.
-    wanted = (summary.select("set_id", "doc_id").join(families.select(F.col("node").alias("set_id")), "set_id")
-              .groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).groupBy("doc_id")
-              .agg(F.collect_list("set_id").alias("sets")))
-    items = _fetch_items(docs, wanted, units, id_column, text)
-    members = materialize(items.dropDuplicates(["set_id"]).join(
-        families.select(F.col("node").alias("set_id"), F.col("component").alias("family")), "set_id"))
+    members = families.join(summary.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("size").alias("size")),
+                            "set_id")
+    wanted = members.groupBy("doc_id").agg(F.collect_list("set_id").alias("sets"))
     blocks = members.groupBy("family").agg(F.greatest(
-        F.ceil(F.count(F.lit(1)) / BLOCK_SETS), F.ceil(F.sum(F.size("items")) / BLOCK_ITEMS)).cast("int").alias("blocks"))
+        F.ceil(F.count(F.lit(1)) / BLOCK_SETS), F.ceil(F.sum("size") / BLOCK_ITEMS)).cast("int").alias("blocks"))
+    items = _fetch_items(docs, wanted, units, id_column, text)
+    placed = items.join(families.join(blocks, "family"), "set_id").withColumn(
+        "block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
     # Every two blocks of a family meet in one group.
-    placed = members.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     placed = placed.select(F.xxhash64("family", F.least("block", "other"), F.greatest("block", "other")).alias("meeting"),
                            "set_id", "block", "items")

@@ -4,8 +4,9 @@ Equal substrings of the wanted length are neighbours in the sorted order of all
 steps keep that order small enough to build for a corpus:
 
 1. Every window of that length is named by the least hash of the short strings in it. Equal
-   windows have equal names, so only stretches whose name occurs again can repeat, and those
-   with the same name are brought together in one task. Nothing that repeats is lost.
+   windows have equal names, so only stretches whose name occurs again can repeat. Sorted by
+   name and content, a stretch that equals an earlier one is settled without its text, and
+   different ones with the same name are brought together in one task. Nothing is lost.
 2. A task sorts the suffixes of its stretches with a difference cover: it sorts the triples at
    two of every three places, names them, sorts the suffixes of the string of names the same
    way, and merges the remaining suffixes in. Then it compares neighbours.
@@ -19,10 +20,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.texts import as_bytes, map_batches, mix
+from tidemark.llm.texts import map_batches, mix
 
 #: Bytes of the short strings whose hashes name a window.
 GRAM = 16
@@ -138,14 +140,13 @@ class _Stretches:
         self.size, self.pieces, self.places = 0, [], []
         self.spans: list[tuple[int, int, int]] = []
 
-    def add(self, seen: set[bytes], text_id: int, start: int, piece: bytes) -> None:
-        if piece in seen:  # all of it occurs earlier
-            self.spans.append((text_id, start, start + len(piece)))
-            return
-        seen.add(piece)
-        self.pieces.append(piece)
-        self.places.append((text_id, start))
-        self.size += len(piece)
+    def add(self, text_id: int, start: int, end: int, piece: bytes | None) -> None:
+        if piece is None:  # known to occur earlier
+            self.spans.append((text_id, start, end))
+        else:
+            self.pieces.append(piece)
+            self.places.append((text_id, start))
+            self.size += len(piece)
 
     def finish(self) -> list[tuple[int, int, int]]:
         """Repeated spans (text, from, to) of all stretches so far."""
@@ -167,6 +168,47 @@ class _Stretches:
         return spans
 
 
+def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Decide about stretches sorted by name, content and place.
+
+    One that equals the stretch before it repeats as a whole. Others are to be sorted if their
+    name has another content or may repeat inside. A name at the edge of the task's range may
+    go on in the next task, so its stretches are always sorted.
+    """
+    schema = pa.schema([("text_id", pa.int64()), ("name", pa.int64()), ("start", pa.int64()), ("end", pa.int64()),
+                        ("sort", pa.bool_())])
+    held, first = None, True
+
+    def decide(t: pa.Table, edge: bool, final: bool) -> pa.RecordBatch:
+        name, digest, again = (t.column(c).to_numpy() for c in ("name", "digest", "again"))
+        new = np.r_[True, name[1:] != name[:-1]]
+        other = new | np.r_[True, digest[1:] != digest[:-1]]
+        group = np.cumsum(new) - 1
+        several = (np.bincount(group, other) > 1) | (np.bincount(group, again) > 0)
+        several[0] |= edge
+        several[-1] |= final
+        keep = np.flatnonzero(~other | several[group])
+        columns = [t.column(c).combine_chunks().take(pa.array(keep)) for c in ("text_id", "name", "start", "end")]
+        return pa.RecordBatch.from_arrays([*columns, pa.array(other[keep])], schema=schema)
+
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
+        names = rows.column("name").to_numpy()
+        # The last name may go on in the next batch.
+        cut = int(np.searchsorted(names, names[-1]))
+        if cut:
+            yield decide(rows.slice(0, cut), first, False)
+            first = False
+        held = rows.slice(cut)
+        if held.num_rows > 200_000:  # a very frequent name: its stretches are sorted in any case
+            yield decide(held, True, True)
+            held, first = None, True
+    if held is not None:
+        yield decide(held, first, True)
+
+
 def _covered(spans: list[dict] | None, size: int) -> list[tuple[int, int]]:
     """The union of spans, as separate ones in order."""
     out: list[tuple[int, int]] = []
@@ -189,66 +231,67 @@ def drop_repeated_substrings(docs: DataFrame, *, id_column: str = "doc_id", text
     an id come last. Rows that repeat an id and text count as one document.
     """
     content = F.coalesce(F.col(f"`{text}`"), F.lit("")).cast("binary")
-    rows = docs.select(F.col(f"`{id_column}`"), F.coalesce(F.col(f"`{id_column}`").cast("long"), F.lit(_LAST_ID)).alias("at"),
+    rows = docs.select(F.coalesce(F.col(f"`{id_column}`").cast("long"), F.lit(_LAST_ID)).alias("at"),
                        F.xxhash64(content).alias("text_id"), content.alias("content"))
-    firsts = rows.groupBy("text_id").agg(F.min("at").alias("first"))
+    # The texts are shuffled by this key once and read from there in each step that needs them.
+    firsts = rows.groupBy("text_id").agg(F.min("at").alias("first")).hint("merge")
+    sources = rows.join(firsts, "text_id").filter("at = first")
 
     def find():
         def step(batch: pa.RecordBatch) -> dict:
-            out = {"rows": [], "name": [], "start": [], "windows": [], "again": []}
+            out = {"rows": [], "name": [], "start": [], "end": [], "again": [], "digest": []}
             for row, raw in enumerate(batch.column("content").to_pylist()):
                 names, starts, windows, again = stretches(raw, length)
-                for column, values in zip(out.values(), (np.full(len(names), row), names.view(np.int64), starts,
-                                                         windows, again)):
+                ends = starts + windows + length - 1
+                digests = [xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
+                for column, values in zip(out.values(), (np.full(len(names), row), names.view(np.int64), starts, ends,
+                                                         again, np.array(digests, np.uint64).view(np.int64))):
                     column.append(values)
             return {k: np.concatenate(v) for k, v in out.items()}
         return step
 
-    named = map_batches(rows.select("text_id", "content"), find,
-                        {"name": "long", "start": "long", "windows": "long", "again": "int"}, ["text_id"])
-    repeated = (named.groupBy("name").agg(F.min("text_id").alias("a"), F.max("text_id").alias("b"), F.max("again").alias("again"))
-                .filter("a != b or again = 1").select("name"))
-    # A text has fewer stretches than bytes; its copies have the same ones.
-    wanted = (named.select("name", "text_id", "start", "windows").join(repeated, "name")
-              .groupBy("text_id").agg(F.collect_set(F.struct("name", "start", "windows")).alias("found")))
-    sources = rows.select("text_id", "at", "content").join(firsts, "text_id").filter("at = first").join(wanted, "text_id")
+    named = map_batches(sources.select("at", "text_id", "content"), find, {
+        "name": "long", "start": "long", "end": "long", "again": "int", "digest": "long"}, ["at", "text_id"])
+    order = ["name", "digest", "at", "text_id", "start"]
+    settled = named.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
+        _settle, "text_id long, name long, start long, end long, sort boolean")
+    # A text has fewer stretches than bytes.
+    wanted = settled.groupBy("text_id").agg(F.collect_list(F.struct("name", "start", "end", "sort")).alias("found"))
 
     def slice_texts():
         def step(batch: pa.RecordBatch) -> dict:
-            out = {"rows": [], "name": [], "start": [], "piece": []}
+            out = {"rows": [], "name": [], "start": [], "end": [], "piece": []}
             for row, (raw, found) in enumerate(zip(batch.column("content").to_pylist(), batch.column("found").to_pylist())):
                 for x in found:
-                    out["rows"].append(row)
-                    out["name"].append(x["name"])
-                    out["start"].append(x["start"])
-                    out["piece"].append(raw[x["start"]:x["start"] + x["windows"] + length - 1])
+                    piece = raw[x["start"]:x["end"]] if x["sort"] else None
+                    for column, value in zip(out.values(), (row, x["name"], x["start"], x["end"], piece)):
+                        column.append(value)
             return out
         return step
 
-    pieces = map_batches(sources.select("text_id", "at", "content", "found"), slice_texts,
-                         {"name": "long", "start": "long", "piece": "binary"}, ["text_id", "at"])
+    pieces = map_batches(sources.join(wanted.hint("merge"), "text_id").select("at", "text_id", "content", "found"), slice_texts,
+                         {"name": "long", "start": "long", "end": "long", "piece": "binary"}, ["at", "text_id"])
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, seen, last = _Stretches(length), set(), None
+        held, last = _Stretches(length), None
         schema = pa.schema([("text_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
 
         def record(spans):
             return pa.RecordBatch.from_arrays([pa.array([x[k] for x in spans], pa.int64()) for k in range(3)], schema=schema)
 
         for batch in batches:
-            columns = [batch.column(c).to_pylist() for c in ("name", "text_id", "start", "piece")]
-            for name, text_id, start, piece in zip(*columns):
-                if name != last:
-                    if held.size >= SORT_BYTES:
-                        yield record(held.finish())
-                    last, seen = name, set()
-                held.add(seen, text_id, start, piece)
+            columns = [batch.column(c).to_pylist() for c in ("name", "text_id", "start", "end", "piece")]
+            for name, *stretch in zip(*columns):
+                if name != last and held.size >= SORT_BYTES:
+                    yield record(held.finish())
+                last = name
+                held.add(*stretch)
         yield record(held.finish())
 
     spans = (pieces.repartition("name").sortWithinPartitions("name", "at", "text_id", "start")
              .mapInArrow(sort, "text_id long, start long, end long")
              .groupBy("text_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
-    judged = rows.join(firsts.join(spans, "text_id", "left"), "text_id")
+    judged = rows.join(firsts, "text_id").join(spans.hint("merge"), "text_id", "left")
 
     def cut():
         def step(batch: pa.RecordBatch) -> dict:
@@ -264,4 +307,6 @@ def drop_repeated_substrings(docs: DataFrame, *, id_column: str = "doc_id", text
             return out
         return step
 
-    return map_batches(judged, cut, {"n_bytes": "long", "n_removed": "long", "n_spans": "long", "kept": "binary"}, [id_column])
+    result = map_batches(judged, cut, {"n_bytes": "long", "n_removed": "long", "n_spans": "long", "kept": "binary"}, ["at"])
+    doc_id = F.when(F.col("at") != _LAST_ID, F.col("at")).cast(docs.schema[id_column].dataType)
+    return result.select(doc_id.alias(id_column), "n_bytes", "n_removed", "n_spans", "kept")

@@ -111,7 +111,7 @@ def shingle_set(hashes: np.ndarray, size: int) -> np.ndarray:
     return np.unique(total)
 
 
-class WordTable(dict):
+class WordTable:
     """Results by word. ``compute`` gives those of a list of words that the table lacks.
 
     A full table becomes the older one, from which words that come up again are taken over;
@@ -119,18 +119,16 @@ class WordTable(dict):
     """
 
     def __init__(self, compute: Callable[[list[str]], Iterable[bytes]], entries: int = 150_000):
-        super().__init__()
-        self.compute, self.entries, self.older = compute, entries, {}
+        self.compute, self.entries, self.newer, self.older = compute, entries, {}, {}
 
     def join(self, words: list[str]) -> bytes:
         """The results of all words, one after the other."""
-        missing = set(words).difference(self)
+        missing = set(words).difference(self.newer)
         if missing:
-            if len(self) >= self.entries:
-                self.older = dict(self)
-                self.clear()
+            if len(self.newer) >= self.entries:
+                self.newer, self.older = {}, self.newer
                 missing = set(words)
             new = [w for w in missing if w not in self.older]
-            self.update((w, self.older[w]) for w in missing if w in self.older)
-            self.update(zip(new, self.compute(new)))
-        return b"".join(map(self.__getitem__, words))
+            self.newer.update((w, self.older[w]) for w in missing if w in self.older)
+            self.newer.update(zip(new, self.compute(new)))
+        return b"".join(map(self.newer.__getitem__, words))
