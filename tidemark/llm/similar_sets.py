@@ -96,25 +96,27 @@ def _families(summary: DataFrame) -> DataFrame:
 
 
 def _fetch_items(docs: DataFrame, wanted: DataFrame, units: Units, id_column: str, text: str) -> DataFrame:
-    """The elements of the sets in ``wanted`` (doc_id, sets), read from their documents again."""
+    """The elements of the sets in ``wanted``, read from their documents again.
+
+    ``wanted`` lists for a document (doc_id) its ``sets``, each with its family and blocks.
+    """
     source = docs.select(F.col(f"`{id_column}`").alias("doc_id"), F.col(f"`{text}`").alias("text")).join(
         wanted.withColumnRenamed("doc_id", "at").hint("merge"), F.col("doc_id").eqNullSafe(F.col("at")))
 
     def start():
         def step(batch: pa.RecordBatch) -> dict:
-            out = {"set_id": [], "items": []}
+            out = {"set_id": [], "family": [], "blocks": [], "items": []}
             for raw, sets in zip(as_bytes(batch.column("text")), batch.column("sets").to_pylist()):
-                sets = set(sets)
+                sets = {x["set_id"]: x for x in sets}
                 for items in units(raw):
-                    if len(items) and (name := set_id(items)) in sets:
-                        sets.discard(name)
-                        out["set_id"].append(name)
-                        out["items"].append(items.view(np.int64))
-            out["rows"] = []
-            return out
+                    if len(items) and (found := sets.pop(set_id(items), None)):
+                        for column, value in zip(out.values(), (*found.values(), items.view(np.int64))):
+                            column.append(value)
+            return {**out, "rows": []}
         return step
 
-    return map_batches(source.select("text", "sets"), start, {"set_id": "long", "items": "array<long>"})
+    return map_batches(source.select("text", "sets"), start, {"set_id": "long", "family": "long", "blocks": "int",
+                                                              "items": "array<long>"})
 
 
 def parity_words(items: np.ndarray, words: int) -> np.ndarray:
@@ -183,11 +185,11 @@ def similar_sets(docs: DataFrame, summary: DataFrame, units: Units, percent: int
     # One document is read for each set; its list of sets is no longer than its list of units.
     members = families.join(summary.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("size").alias("size")),
                             "set_id")
-    wanted = members.groupBy("doc_id").agg(F.collect_list("set_id").alias("sets"))
     blocks = members.groupBy("family").agg(F.greatest(
         F.ceil(F.count(F.lit(1)) / BLOCK_SETS), F.ceil(F.sum("size") / BLOCK_ITEMS)).cast("int").alias("blocks"))
-    items = _fetch_items(docs, wanted, units, id_column, text)
-    placed = items.join(families.join(blocks, "family"), "set_id").withColumn(
+    wanted = members.join(blocks, "family").groupBy("doc_id").agg(
+        F.collect_list(F.struct("set_id", "family", "blocks")).alias("sets"))
+    placed = _fetch_items(docs, wanted, units, id_column, text).withColumn(
         "block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
     # Every two blocks of a family meet in one group.
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

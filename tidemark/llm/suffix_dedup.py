@@ -235,7 +235,8 @@ def drop_repeated_substrings(docs: DataFrame, *, id_column: str = "doc_id", text
                        F.xxhash64(content).alias("text_id"), content.alias("content"))
     # The texts are shuffled by this key once and read from there in each step that needs them.
     firsts = rows.groupBy("text_id").agg(F.min("at").alias("first")).hint("merge")
-    sources = rows.join(firsts, "text_id").filter("at = first")
+    # Written so that ``at`` does not become a second join key, which would shuffle the texts anew.
+    sources = rows.join(firsts, "text_id").filter("greatest(at, first) = first")
 
     def find():
         def step(batch: pa.RecordBatch) -> dict:
