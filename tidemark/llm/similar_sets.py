@@ -22,8 +22,8 @@ from tidemark.llm.texts import as_bytes, map_batches, mix
 from tidemark.operators.joins import materialize
 
 #: Sets, and elements of sets, in a block. A larger family is compared block by block.
-BLOCK_SETS = 1024
-BLOCK_ITEMS = 1_000_000
+BLOCK_SETS = 4096
+BLOCK_ITEMS = 4_000_000
 
 #: Cuts a text into units: sorted arrays of distinct hashes.
 Units = Callable[[bytes], list[np.ndarray]]

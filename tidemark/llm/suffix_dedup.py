@@ -28,8 +28,8 @@ from tidemark.llm.texts import map_batches, mix
 
 #: Bytes of the short strings whose hashes name a window.
 GRAM = 16
-#: Bytes of text that are sorted together.
-SORT_BYTES = 4_000_000
+#: Bytes of text that are sorted together. Small pieces stay in the processor's cache.
+SORT_BYTES = 250_000
 _LAST_ID = (1 << 63) - 1
 
 
@@ -85,11 +85,14 @@ def sort_suffixes(symbols: np.ndarray) -> np.ndarray:
     if n < 3:
         return np.array(sorted(range(n), key=lambda i: symbols[i:].tolist()), np.int64)
     s = np.r_[symbols.astype(np.int64), 0, 0, 0]
-    pairs = _dense(s[:-1] * (int(s.max()) + 1) + s[1:])[1]
+    base = int(s.max()) + 1
+    pairs = s[:-1] * base + s[1:]
+    if max(base, n) ** 3 >= 1 << 62:  # keep the keys below in 64 bits
+        pairs = _dense(pairs)[1]
     # Places 1 and 2 of every three are the sample; one more place ends its first half.
     first, second = np.arange(1, n + (n % 3 == 1), 3), np.arange(2, n, 3)
     sample = np.r_[first, second]
-    order, names = _dense(pairs[sample] * (int(s.max()) + 1) + s[sample + 2])
+    order, names = _dense(pairs[sample] * base + s[sample + 2])
     if names.max() < len(sample):
         order = sort_suffixes(names)
         names = np.empty(len(sample), np.int64)
