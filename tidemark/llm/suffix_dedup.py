@@ -29,7 +29,7 @@ from tidemark.llm.texts import map_batches, mix
 #: Bytes of the short strings whose hashes name a window.
 GRAM = 16
 #: Bytes of text that are sorted together. Small pieces stay in the processor's cache.
-SORT_BYTES = 250_000
+SORT_BYTES = 100_000
 _LAST_ID = (1 << 63) - 1
 
 
