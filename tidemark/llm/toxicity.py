@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tidemark.llm.texts import as_bytes, hash_words, letter_words, map_batches
@@ -137,6 +137,8 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, *, id_column: str = "do
     # In a fixed order, so that a repeated run fits the same model.
     fitted = terms.repartition(1).sortWithinPartitions("_id").mapInArrow(
         fit, "bias double, slots array<long>, weights array<double>, factors array<double>").first()
+    if fitted is None:  # Spark starts no task for a table that it knows to be empty
+        fitted = Row(bias=0.0, slots=[], weights=[], factors=[])
 
     def start():
         weights, used = np.zeros(SLOTS + 1), np.array(fitted.slots, np.int64)
