@@ -102,8 +102,28 @@ def test_landing_lines_match_plain_reading(spark, data_root):
         got = sorted(((r.source_file, r.line_number, r.reason, tuple(r[n] for n in names) if r.reason is None else None)
                       for r in parsed), key=str)
         want = []
-        for r in lines.collect():
+        for r in lines.distinct().collect():  # a line delivered twice counts once
             e = expected(r.line_number, r.line)
             if e is not None:
                 want.append((r.source_file, r.line_number, e[0], e[1]))
         assert got == sorted(want, key=str), dataset
+
+
+def test_copies_long_fields_and_stray_quotes(spark):
+    """Made-up lines: a delivered copy, a very long quoted field and quotes inside fields."""
+    fields = [("a", "string"), ("b", "string"), ("c", "bigint")]
+    rows = [("f", 2, 'x,"%s",1' % ("q," * 25_000)), ("f", 3, '5" nail,6" nail,2'), ("f", 3, '5" nail,6" nail,2'),
+            ("f", 4, "x,y"), ("f", 5, "x,y,1,2")]
+    lines = spark.createDataFrame(rows, "source_file string, line_number long, line string")
+    got = {r.line_number: r for r in parse_csv_lines(lines, fields, {}).collect()}
+    assert len(got) == 4 and len(got[2].b) == 50_000 and got[3].b == '6" nail' and got[3].c == 2
+    assert {n: r.reason for n, r in got.items()} == {2: None, 3: None, 4: "field_count", 5: "field_count"}
+
+
+def test_every_file_is_read_by_its_own_header(spark):
+    from tidemark.plans.landing import read_inferred_csv_lines
+
+    rows = [("a", 1, "x,y"), ("a", 2, "1,2"), ("a", 2, "1,2"), ("b", 1, "y,x"), ("b", 2, "3,4"), ("b", 3, "5,6,7")]
+    df = read_inferred_csv_lines(spark.createDataFrame(rows, "source_file string, line_number long, line string"))
+    assert sorted((r.x, r.y, r._unread) for r in df.collect() if r._unread is None) == [(1, 2, None), (4, 3, None)]
+    assert [r._unread for r in df.collect() if r._unread] == ["5,6,7"]

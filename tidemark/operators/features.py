@@ -10,16 +10,15 @@ group; the aggregate-and-join plan does not.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.dedup import asc, best_row_per_key, desc
-from tidemark.operators.joins import DEFAULT_BROADCAST_ROWS, join_bounded, materialize
+from tidemark.operators.joins import join_summary, materialize
 
-# Upper bound on distinct categories per encoded column; one column is created per value.
-DEFAULT_MAX_CATEGORIES = 1000
 
 
 def _q(name: str) -> Column:
@@ -105,9 +104,9 @@ class GroupStatistics:
         # Modes travel as text; the imputation casts them back to the column's type.
         return out
 
-    def distinct_values(self, cols: Sequence[str], max_values: int = DEFAULT_MAX_CATEGORIES) -> dict[str, list[str]]:
-        """Distinct non-NULL values (as text, sorted) of group and mode columns, at most
-        ``max_values`` per column (more is an error: each value becomes a column)."""
+    def distinct_values(self, cols: Sequence[str]) -> dict[str, list[str]]:
+        """Distinct non-NULL values (as text, sorted) of group and mode columns. They come
+        to the driver, as each names a column of the feature table."""
         parts = []
         for c in cols:
             rows = self.table.where(F.col("_set") == (self._set_ids[c] if c in self.mode_cols else self._group_set))
@@ -115,30 +114,23 @@ class GroupStatistics:
         union = parts[0]
         for p in parts[1:]:
             union = union.unionByName(p)
-        found = union.distinct().limit(max_values * len(cols) + 1).collect()
-        if len(found) > max_values * len(cols):
-            raise ValueError(f"more than {max_values} categories in a column of {list(cols)}")
         out: dict[str, list[str]] = {c: [] for c in cols}
-        for r in found:
+        for r in union.distinct().collect():
             out[r["k"]].append(r["v"])
-        for c, vals in out.items():
-            if len(vals) > max_values:
-                raise ValueError(f"column {c!r} has more than {max_values} categories")
         return {c: sorted(v) for c, v in out.items()}
 
 
-def impute_from(df: DataFrame, stats: GroupStatistics, cast_to: Mapping[str, str] | None = None,
-                max_groups: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def impute_from(df: DataFrame, stats: GroupStatistics, cast_to: Mapping[str, str] | None = None) -> DataFrame:
     """Fill NULLs of the statistics' mode and mean columns: the group's value, else the table's.
 
-    The group table is joined back behind a size-checked broadcast; the table-wide values
+    The group table is joined back; the table-wide values
     are literals. Means cast to an integer type are rounded half away from zero first.
     """
     cast_to = dict(cast_to or {})
     fallback = stats.table_values()
     groups = stats.group_table()
     if stats.by:
-        joined, _ = join_bounded(df, groups, stats.by, "left", max_rows=max_groups, null_safe=True)
+        joined = join_summary(df, groups, stats.by, "left", null_safe=True)
     else:
         joined = df.crossJoin(F.broadcast(groups))
     out = []
@@ -159,23 +151,22 @@ def impute_from(df: DataFrame, stats: GroupStatistics, cast_to: Mapping[str, str
     return joined.select(*out)
 
 
-def impute_mode(df: DataFrame, cols: Sequence[str], by: Sequence[str],
-                max_groups: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def impute_mode(df: DataFrame, cols: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Each NULL in ``cols`` becomes its group's mode, else the table's mode.
 
     Groups are ``by`` values with NULL as its own group; both statistics come from the
     original values of ``df``, and ties take the lowest value.
     """
-    return impute_from(df, GroupStatistics(df, by, mode_cols=cols), max_groups=max_groups)
+    return impute_from(df, GroupStatistics(df, by, mode_cols=cols))
 
 
 def impute_mean(df: DataFrame, cols: Sequence[str], by: Sequence[str],
-                cast_to: Mapping[str, str] | None = None, max_groups: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                cast_to: Mapping[str, str] | None = None) -> DataFrame:
     """Each NULL in ``cols`` becomes its group's mean, else the table's mean.
 
     With ``cast_to`` an integer type, the value is rounded half away from zero first.
     """
-    return impute_from(df, GroupStatistics(df, by, mean_cols=cols), cast_to=cast_to, max_groups=max_groups)
+    return impute_from(df, GroupStatistics(df, by, mean_cols=cols), cast_to=cast_to)
 
 
 def slugify(value: str) -> str:
@@ -188,19 +179,13 @@ def slugify(value: str) -> str:
     return s
 
 
-def discover_categories(df: DataFrame, cols: Sequence[str],
-                        max_categories: int = DEFAULT_MAX_CATEGORIES) -> dict[str, list[str]]:
+def discover_categories(df: DataFrame, cols: Sequence[str]) -> dict[str, list[str]]:
     """Distinct non-NULL values of every column in ``cols``, found by one distributed job.
 
-    Values are compared as text and sorted by character code. Raises when a column has more
-    than ``max_categories`` values, since each becomes a column.
+    Values are compared as text and sorted by character code.
     """
     pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("k"), _q(c).cast("string").alias("v")) for c in cols]))
     distinct = (df.select(pairs.alias("p")).select("p.k", "p.v").where(F.col("v").isNotNull()).distinct())
-    per_column = distinct.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
-    too_many = per_column.where(F.col("n") > max_categories).limit(1).collect()
-    if too_many:
-        raise ValueError(f"column {too_many[0]['k']!r} has more than {max_categories} categories")
     found: dict[str, list[str]] = {c: [] for c in cols}
     for row in distinct.collect():
         found[row["k"]].append(row["v"])
@@ -212,10 +197,18 @@ _SPELLED_SYMBOLS = {"<": " lt ", ">": " gt ", "+": " plus ", "&": " and ", "%":
 
 
 def indicator_slug(value: str) -> str:
-    """``slugify`` with comparison and plus signs spelled out and repeated ``_`` collapsed."""
+    """``slugify`` with comparison and plus signs spelled out and repeated ``_`` collapsed.
+
+    A value with unusual spacing or capitals, such as ``"CHARGED OFF"`` or ``"Take A Trip "``,
+    shares this text with the usual spelling. It gets a checksum of its own, so the name of a
+    value never depends on which other values occur.
+    """
+    slug = value
     for sym, word in _SPELLED_SYMBOLS.items():
-        value = value.replace(sym, word)
-    return re.sub("_+", "_", slugify(value)).strip("_")
+        slug = slug.replace(sym, word)
+    slug = re.sub("_+", "_", slugify(slug)).strip("_")
+    usual = " ".join(w[:1] + w[1:].lower() for w in value.split()) == value and not value[:1].islower()
+    return slug if usual else f"{slug}_{zlib.crc32(value.encode()):08x}"
 
 
 def indicator_name(column: str, value: str, naming: str) -> str:
@@ -231,17 +224,15 @@ def indicator_name(column: str, value: str, naming: str) -> str:
 
 
 def one_hot(df: DataFrame, cols: Sequence[str], categories: Mapping[str, Sequence[str]] | None = None,
-            naming: str = "slug", drop_source: bool = True,
-            max_categories: int = DEFAULT_MAX_CATEGORIES) -> DataFrame:
+            naming: str = "slug", drop_source: bool = True) -> DataFrame:
     """One 0/1 integer column per category value of each column in ``cols``; no level is dropped.
 
     Categories are discovered in one job unless given (give them to score new data with the
     training columns; unseen values then get all zeros). A NULL category sets no indicator.
-    Indicator blocks follow ``cols`` order, values sorted by character code. When two values
-    give the same name ignoring case (``"Take A Trip"`` and ``"Take A Trip "``), the later
-    one in that order gets ``_2``, the next ``_3``, and so on.
+    Indicator blocks follow ``cols`` order, values sorted by character code. Names come from
+    ``indicator_name``; should two still be equal ignoring case, the later one gets ``_2``.
     """
-    cats = dict(categories) if categories is not None else discover_categories(df, cols, max_categories)
+    cats = dict(categories) if categories is not None else discover_categories(df, cols)
     new_cols, seen = [], {}
     for c in cols:
         for v in cats.get(c, []):
@@ -255,15 +246,3 @@ def one_hot(df: DataFrame, cols: Sequence[str], categories: Mapping[str, Sequenc
                             .cast("int").alias(name))
     kept = [_q(c) for c in df.columns if not (drop_source and c in cols)]
     return df.select(*kept, *new_cols)
-
-
-def assemble_features(base: DataFrame, blocks: Sequence[DataFrame], key: str) -> DataFrame:
-    """Inner equi-join feature blocks to ``base`` on ``key`` and drop the key.
-
-    Rows with a NULL key fall out. Prefer building blocks as projections of one table
-    (see ``one_hot``), which needs no join at all.
-    """
-    out = base
-    for block in blocks:
-        out = out.join(block, key, "inner")
-    return out.drop(key)

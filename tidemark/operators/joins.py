@@ -1,46 +1,33 @@
-"""Joins against small summary tables, broadcast only behind a size check."""
+"""Joins against summary tables, and tables computed once."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.session import shared_dir
 
-# Largest summary table (rows) that is shipped whole to every task.
-DEFAULT_BROADCAST_ROWS = 200_000
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
-def join_bounded(big: DataFrame, small: DataFrame, on: Sequence[str] | Column, how: str = "inner",
-                 max_rows: int = DEFAULT_BROADCAST_ROWS, null_safe: bool = False) -> tuple[DataFrame, bool]:
-    """Join ``big`` with ``small``; broadcast ``small`` only when it has at most ``max_rows`` rows.
+def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner",
+                 null_safe: bool = False) -> DataFrame:
+    """Join ``rows`` with a table of summaries or labels on the columns ``on``.
 
-    ``small`` is materialized first, so its size is a measured fact, not an estimate, and the
-    rows are not recomputed by the join. Beyond the bound the join is an ordinary shuffle
-    join (AQE may still split skewed partitions). With ``null_safe`` the key columns match
-    NULL to NULL. Returns the joined frame and whether it was broadcast.
+    Spark decides by the measured size in bytes whether the summary is sent to every task. With
+    ``null_safe`` NULL keys match each other.
     """
-    small = materialize(small)
-    fits = small.limit(max_rows + 1).count() <= max_rows
-    right = F.broadcast(small) if fits else small
-    if isinstance(on, Column):
-        return big.join(right, on, how), fits
     keys = list(on)
     if not null_safe:
-        return big.join(right, keys, how), fits
-    renamed = right.select(*[F.col(f"`{c}`").alias(f"_r_{c}") if c in keys else F.col(f"`{c}`")
-                             for c in right.columns])
-    cond = None
+        return rows.join(summary, keys, how)
+    renamed = summary.select(*[F.col(f"`{c}`").alias(f"_r_{c}") if c in keys else F.col(f"`{c}`")
+                               for c in summary.columns])
+    same = F.lit(True)
     for k in keys:
-        part = F.col(f"`{k}`").eqNullSafe(F.col(f"`_r_{k}`"))
-        cond = part if cond is None else cond & part
-    joined = big.join(F.broadcast(renamed) if fits else renamed, cond, how)
-    return joined.drop(*[f"_r_{k}" for k in keys]), fits
+        same = same & F.col(f"`{k}`").eqNullSafe(F.col(f"`_r_{k}`"))
+    return rows.join(renamed, same, how).drop(*[f"_r_{k}" for k in keys])

@@ -26,6 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.joins import materialize
 from tidemark.operators.dedup import Order, order_struct, sort_columns
 
 _PID = "_pid"
@@ -53,7 +54,8 @@ def _range_tagged(df: DataFrame, keys: list[str], order_by: Sequence[Order], num
     n = num_partitions or _partition_count(df)
     with_tie = df.withColumn(_TIE, F.monotonically_increasing_id())
     sort = [_q(k).asc_nulls_first() for k in keys] + sort_columns(order_by) + [F.col(_TIE)]
-    return with_tie.repartitionByRange(n, *sort).withColumn(_PID, F.spark_partition_id())
+    # Written once: every later step must see the same partition numbers.
+    return materialize(with_tie.repartitionByRange(n, *sort).withColumn(_PID, F.spark_partition_id()))
 
 
 def _position(df: DataFrame, keys: list[str], order_by: Sequence[Order]) -> Column:

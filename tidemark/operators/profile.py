@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
-from tidemark.operators.joins import join_bounded
+from tidemark.operators.joins import join_summary
 from tidemark.operators.ordered import running_count
 from tidemark.operators.reshape import double_text
 
@@ -208,10 +208,10 @@ def profile_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def profile_numeric_approx(df: DataFrame, cols: Sequence[str], accuracy: int = 10_000,
-                           distinct_rsd: float = 0.02) -> DataFrame:
+                           distinct_rsd: float = 0.01) -> DataFrame:
     """Per numeric column in one pass: exact n, min and max; approximate quartiles (rank error
     at most n / ``accuracy``) and distinct count (HyperLogLog++ with relative standard
-    deviation ``distinct_rsd``; the 5% bound is 2.5 standard deviations)."""
+    deviation ``distinct_rsd``; the 5% bound is 5 standard deviations)."""
     v = F.col("v")
     out = _numeric_long(df, cols).groupBy("column_name", "position").agg(
         F.count(v).alias("n"), F.min(v).alias("min"), F.max(v).alias("max"),
@@ -255,7 +255,7 @@ def profile_histograms(df: DataFrame, cols: Sequence[str], bins: int = 10) -> Da
             upper = lo + b * w
             grid_rows.append((c, i, b, lower, upper))
     grid = spark.createDataFrame(grid_rows, "column_name string, position int, bin int, lower double, upper double")
-    joined, _ = join_bounded(counts, grid, ["column_name", "bin"], "right")
+    joined = join_summary(counts, grid, ["column_name", "bin"], "right")
     return joined.orderBy("position", "bin").select(
         "column_name", "bin", "lower", "upper", F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count"))
 

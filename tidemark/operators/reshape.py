@@ -69,14 +69,21 @@ def _text(c: Column, data_type: DataType) -> Column:
 
 
 def double_text(c: Column) -> Column:
-    """Shortest decimal text that reads back to the same double.
+    """Shortest decimal text that reads back to the same double, always in plain digits.
 
-    Spark's own text switches to exponent form at 1e7; whole numbers from there up to
-    1e15 are written out in digits instead (``10000000.0``).
+    Spark's own text has an exponent below 0.001 and from 1e7 on; its digits are kept and the
+    point is moved.
     """
-    whole_large = (F.abs(c) >= F.lit(1e7)) & (F.abs(c) < F.lit(1e15)) & (c == F.floor(c))
-    return F.when(whole_large, F.concat(c.cast("decimal(16,0)").cast("string"), F.lit(".0"))) \
-        .otherwise(c.cast("string"))
+    text = F.abs(c).cast("string")
+    digits = F.regexp_replace(F.regexp_replace(F.split_part(text, F.lit("E"), F.lit(1)), r"\.0$", ""), r"\.", "")
+    shift = F.split_part(text, F.lit("E"), F.lit(2)).try_cast("int")
+    whole = F.greatest(shift + 1, F.lit(0))
+    fraction = F.substr(digits, whole + 1, F.lit(400))
+    large = F.concat(F.rpad(F.substr(digits, F.lit(1), whole), whole, F.lit("0")), F.lit("."),
+                     F.when(fraction == "", "0").otherwise(fraction))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -shift - 1), digits)
+    plain = F.concat(F.when(c < 0, "-").otherwise(""), F.when(shift < 0, small).otherwise(large))
+    return F.when(shift.isNull(), c.cast("string")).otherwise(plain)
 
 
 def unpivot(df: DataFrame, cast_to: str = "string", exclude: Sequence[str] = (), remove: Sequence[str] = (),

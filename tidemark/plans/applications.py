@@ -7,13 +7,11 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.scalar import haversine_distance
 from tidemark.functions.urls import url_host, url_parameter, url_path
-from tidemark.operators.joins import join_bounded
+from tidemark.operators.joins import join_summary
 from tidemark.sources.tables import read_table
 
 # URL parameter naming the marketing source.
 SOURCE_PARAMETER = "utm_source"
-# Branch tables larger than this are joined with a shuffle instead of being broadcast.
-MAX_BROADCAST_BRANCHES = 100_000
 
 
 def _applications(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +29,7 @@ def applicant_branch_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     in_range = lambda lat, lon: (F.col(lat).between(-90, 90) & F.col(lon).between(-180, 180))
     apps = apps.where(in_range("applicant_lat", "applicant_lon"))
     branches = branches.where(in_range("lat", "lon"))
-    joined, _ = join_bounded(apps, branches, ["branch_id"], "inner", max_rows=MAX_BROADCAST_BRANCHES)
+    joined = join_summary(apps, branches, ["branch_id"])
     return joined.select(
         "application_id", "branch_id",
         haversine_distance("applicant_lat", "applicant_lon", "lat", "lon", "mi").alias("distance_mi"),

@@ -1,25 +1,6 @@
 -- Loan and customer pairs on more than one staged row (staging keeps one row per pair).
-with cleaned as (
-    select
-        loan_id, customer_id, loan_status, current_loan_amount, term, credit_score, anual_income,
-        nullif(years_in_current_job, 'n/a') as years_in_current_job,
-        case when home_ownership = 'HaveMortgage' then 'Home Mortgage' else home_ownership end as home_ownership,
-        case when purpose is null then null else array_to_string(list_transform(
-            string_split(regexp_replace(lower(purpose), '[^a-z0-9 ]', ' ', 'g'), ' '),
-            lambda w: upper(w[1]) || lower(w[2:])), ' ') end as purpose,
-        monthly_debt, years_credit_history,
-        cast(nullif(months_since_last_delinquent, 'NA') as bigint) as months_since_last_delinquent,
-        num_open_accounts, num_credit_problems, current_credit_balance, max_open_credit,
-        cast(nullif(bankruptcies, 'NA') as bigint) as bankruptcies,
-        cast(nullif(tax_liens, 'NA') as bigint) as tax_liens,
-        loaded_at, source_file
-    from bank_loans_raw
-),
-staged as (
-    select * exclude (rn) from (
-        select *, row_number() over (partition by loan_id, customer_id order by loaded_at desc nulls last) as rn
-        from cleaned
-    ) where rn = 1
+with staged as (
+    select loan_id, customer_id, max(loaded_at) as loaded_at from bank_loans_raw group by all
 )
 select loan_id, customer_id, count(*) as n_records from staged
 group by loan_id, customer_id having count(*) > 1

@@ -1,50 +1,6 @@
 -- Staged rows against distinct raw keys; one row only when they differ.
-with cleaned as (
-    select
-        loan_id, customer_id, loan_status, current_loan_amount, term, credit_score, anual_income,
-        nullif(years_in_current_job, 'n/a') as years_in_current_job,
-        case when home_ownership = 'HaveMortgage' then 'Home Mortgage' else home_ownership end as home_ownership,
-        case when purpose is null then null else array_to_string(list_transform(
-            string_split(regexp_replace(lower(purpose), '[^a-z0-9 ]', ' ', 'g'), ' '),
-            lambda w: upper(w[1]) || lower(w[2:])), ' ') end as purpose,
-        monthly_debt, years_credit_history,
-        cast(nullif(months_since_last_delinquent, 'NA') as bigint) as months_since_last_delinquent,
-        num_open_accounts, num_credit_problems, current_credit_balance, max_open_credit,
-        cast(nullif(bankruptcies, 'NA') as bigint) as bankruptcies,
-        cast(nullif(tax_liens, 'NA') as bigint) as tax_liens,
-        loaded_at, source_file
-    from bank_loans_raw
-),
-scored as (
-    select *, cast(
-        (case when loan_id is not null then 1 else 0 end)
-        + (case when customer_id is not null then 1 else 0 end)
-        + (case when loan_status is not null then 1 else 0 end)
-        + (case when current_loan_amount is not null then 1 else 0 end)
-        + (case when term is not null then 1 else 0 end)
-        + (case when credit_score is not null then 1 else 0 end)
-        + (case when anual_income is not null then 1 else 0 end)
-        + (case when years_in_current_job is not null then 1 else 0 end)
-        + (case when home_ownership is not null then 1 else 0 end)
-        + (case when purpose is not null then 1 else 0 end)
-        + (case when monthly_debt is not null then 1 else 0 end)
-        + (case when years_credit_history is not null then 1 else 0 end)
-        + (case when months_since_last_delinquent is not null then 1 else 0 end)
-        + (case when num_open_accounts is not null then 1 else 0 end)
-        + (case when num_credit_problems is not null then 1 else 0 end)
-        + (case when current_credit_balance is not null then 1 else 0 end)
-        + (case when max_open_credit is not null then 1 else 0 end)
-        + (case when bankruptcies is not null then 1 else 0 end)
-        + (case when tax_liens is not null then 1 else 0 end) as bigint) as completeness_score
-    from cleaned
-),
-staged as (
-    select * exclude (rn) from (
-        select *, row_number() over (
-            partition by loan_id, customer_id
-            order by loaded_at desc nulls last, completeness_score desc, loan_id asc nulls last, customer_id asc nulls last, loan_status asc nulls last, current_loan_amount asc nulls last, term asc nulls last, credit_score asc nulls last, anual_income asc nulls last, years_in_current_job asc nulls last, home_ownership asc nulls last, purpose asc nulls last, monthly_debt asc nulls last, years_credit_history asc nulls last, months_since_last_delinquent asc nulls last, num_open_accounts asc nulls last, num_credit_problems asc nulls last, current_credit_balance asc nulls last, max_open_credit asc nulls last, bankruptcies asc nulls last, tax_liens asc nulls last, source_file asc nulls last) as rn
-        from scored
-    ) where rn = 1
+with staged as (
+    select loan_id, customer_id, max(loaded_at) as loaded_at from bank_loans_raw group by all
 ),
 counts as (
     select (select count(*) from staged) as count_a,

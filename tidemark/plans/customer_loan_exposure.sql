@@ -16,26 +16,14 @@ with cleaned as (
     from bank_loans_raw
 ),
 scored as (
-    select *, cast(
-        (case when loan_id is not null then 1 else 0 end)
-        + (case when customer_id is not null then 1 else 0 end)
-        + (case when loan_status is not null then 1 else 0 end)
-        + (case when current_loan_amount is not null then 1 else 0 end)
-        + (case when term is not null then 1 else 0 end)
-        + (case when credit_score is not null then 1 else 0 end)
-        + (case when anual_income is not null then 1 else 0 end)
-        + (case when years_in_current_job is not null then 1 else 0 end)
-        + (case when home_ownership is not null then 1 else 0 end)
-        + (case when purpose is not null then 1 else 0 end)
-        + (case when monthly_debt is not null then 1 else 0 end)
-        + (case when years_credit_history is not null then 1 else 0 end)
-        + (case when months_since_last_delinquent is not null then 1 else 0 end)
-        + (case when num_open_accounts is not null then 1 else 0 end)
-        + (case when num_credit_problems is not null then 1 else 0 end)
-        + (case when current_credit_balance is not null then 1 else 0 end)
-        + (case when max_open_credit is not null then 1 else 0 end)
-        + (case when bankruptcies is not null then 1 else 0 end)
-        + (case when tax_liens is not null then 1 else 0 end) as bigint) as completeness_score
+    -- list_count skips missing values
+    select *, list_count([
+        loan_id::varchar, customer_id::varchar, loan_status::varchar, current_loan_amount::varchar,
+        term::varchar, credit_score::varchar, anual_income::varchar, years_in_current_job::varchar,
+        home_ownership::varchar, purpose::varchar, monthly_debt::varchar, years_credit_history::varchar,
+        months_since_last_delinquent::varchar, num_open_accounts::varchar, num_credit_problems::varchar, current_credit_balance::varchar,
+        max_open_credit::varchar, bankruptcies::varchar, tax_liens::varchar
+    ])::bigint as completeness_score
     from cleaned
 ),
 staged as (

@@ -17,7 +17,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tidemark.functions.scalar import timestamp_ntz_literal
 from tidemark.schemas import RAW_BUSINESS_COLUMNS, RAW_BUSINESS_FIELDS, RAW_LOAN_SCHEMA, RAW_TEXT_WIDTHS
-from tidemark.sources.csv import CSV_LINE_OPTIONS, infer_types, nullify_tokens, parse_csv_lines, utc_now
+from tidemark.sources.csv import CSV_LINE_OPTIONS, UNREAD, infer_types, nullify_tokens, parse_csv_lines, utc_now
 from tidemark.sources.store import TableStore
 from tidemark.sources.tables import read_table
 
@@ -122,32 +122,45 @@ def landing_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("last_event_name").startswith(REMOVED_EVENT_PREFIX).alias("is_deleted"))
 
 
-def _header_names(lines: DataFrame) -> list[str]:
-    """Column names from the most common header line (BOM and carriage return removed)."""
-    header = F.regexp_replace(F.regexp_replace(F.col("line"), "^\ufeff", ""), "\r$", "")
-    top = (lines.where(F.col("line_number") == 1).groupBy(header.alias("h")).agg(F.count(F.lit(1)).alias("n"))
-           .orderBy(F.col("n").desc(), F.col("h")).limit(1).collect())
-    if not top:
-        return []
-    names = [n.strip().strip('"') for n in top[0]["h"].split(",")]
-    return [n or f"_c{i}" for i, n in enumerate(names)]
+def _column_names(header: str) -> list[str]:
+    """Column names in a header line; one without a name, or with one taken, is named by place."""
+    names: list[str] = []
+    for i, name in enumerate(n.strip().strip('"') for n in header.split(",")):
+        taken = {n.lower() for n in names}
+        names.append(name if name and name.lower() not in taken else f"_c{i}")
+    return names
 
 
 def read_inferred_csv_lines(lines: DataFrame, null_tokens=INFERRED_NULL_TOKENS, keep_file: bool = False) -> DataFrame:
-    """Landing lines read as CSV with a header: names from the header, types inferred from the
-    values, ``null_tokens`` read as NULL. Header and blank lines are not data. With
-    ``keep_file`` the ``source_file`` of each row comes first, as it is."""
-    names = _header_names(lines)
-    if not names:
-        # No file has a header line, so there are no columns (and no data lines) to read.
-        empty = "source_file string" if keep_file else ""
-        return lines.sparkSession.createDataFrame([], empty or StructType([]))
-    schema = ", ".join(f"`{n}` string" for n in names)
+    """Landing lines read as CSV with a header: names from each file's own header, types inferred
+    from the values, ``null_tokens`` read as NULL. Header and blank lines are not data, and a
+    line delivered twice counts once. Files are stacked by column name. Where a line has more or
+    fewer fields than its header, ``_unread`` keeps its text; without such lines there is no
+    such column. With ``keep_file`` the ``source_file`` of each row comes first, as it is."""
+    lines = lines.dropDuplicates(["source_file", "line_number"])
     text = F.regexp_replace(F.col("line"), "\r$", "")
-    data = lines.where((F.col("line_number") != 1) & (F.trim(text) != ""))
+    headers = lines.where(F.col("line_number") == 1).select(
+        "source_file", F.regexp_replace(text, "^\ufeff", "").alias("_header"))
     first = ["source_file"] if keep_file else []
-    parsed = data.select(*first, F.from_csv(text, schema, CSV_LINE_OPTIONS).alias("p")).select(*first, "p.*")
-    return infer_types(nullify_tokens(parsed, null_tokens, exclude=first), exclude=first)
+    # One header for each layout of files, not for each file.
+    layouts = [r["_header"] for r in headers.select("_header").distinct().orderBy("_header").collect()]
+    if not layouts:
+        # No file has a header line, so there are no columns (and no data lines) to read.
+        return lines.sparkSession.createDataFrame([], "source_file string" if keep_file else StructType([]))
+    data = lines.where((F.col("line_number") != 1) & (F.trim(text) != "")).join(headers, "source_file")
+    parsed = None
+    for header in layouts:
+        schema = ", ".join(f"`{n}` string" for n in [*_column_names(header), UNREAD])
+        rows = data.where(F.col("_header") == header).select(
+            *first, F.from_csv(text, schema, CSV_LINE_OPTIONS | {"columnNameOfCorruptRecord": UNREAD}).alias("p"))
+        rows = rows.select(*first, "p.*")
+        parsed = rows if parsed is None else parsed.unionByName(rows, allowMissingColumns=True)
+    unread = F.col(UNREAD)
+    if parsed.where(unread.isNotNull()).isEmpty():
+        parsed, kept = parsed.drop(UNREAD), first
+    else:
+        parsed, kept = parsed.select(*[c for c in parsed.columns if c != UNREAD], unread), [*first, UNREAD]
+    return infer_types(nullify_tokens(parsed, null_tokens, exclude=kept), exclude=kept)
 
 
 def read_inferred_loan_csv(spark: SparkSession, data_dir: str) -> DataFrame:

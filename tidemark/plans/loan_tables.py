@@ -3,6 +3,8 @@ value counts, reshaping, ratios, bands, freshness, sketches and status history."
 
 from __future__ import annotations
 
+import hashlib
+
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,7 +26,7 @@ EXCEPT_PREFIX = "raw_"
 # Type forced on credit_score when stacking loan sources (legacy stores it as text).
 UNION_OVERRIDE = {"credit_score": "string"}
 # Catalog database under which the loan tables are registered for pattern scans.
-LOAN_DATABASE = "loans"
+LOAN_DATABASE_PREFIX = "tidemark_loans_"
 LOAN_TABLES = ["bank_loans_raw", "legacy_loans", "repayments", "loan_status_history", "loan_applications",
                "branches", "loan_csv_lines", "loan_file_events"]
 # Credit score bands: 11 equal bands between 300 and 850, with under- and overflow bands.
@@ -53,9 +55,13 @@ def union_loan_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_loan_tables(spark: SparkSession, data_dir: str, pattern: str = "%_loans%") -> DataFrame:
-    """Every registered loan table whose name matches ``pattern`` (LIKE, ignoring case), stacked."""
-    register_tables(spark, LOAN_DATABASE, data_dir, LOAN_TABLES)
-    return scan_matching(spark, LOAN_DATABASE, pattern, column_override=UNION_OVERRIDE)
+    """Every loan table of the folder whose name matches ``pattern`` (LIKE, ignoring case), stacked.
+
+    The tables are registered in a database of their own, so no other table is touched.
+    """
+    database = LOAN_DATABASE_PREFIX + hashlib.md5(data_dir.encode()).hexdigest()
+    register_tables(spark, database, data_dir, LOAN_TABLES)
+    return scan_matching(spark, database, pattern, column_override=UNION_OVERRIDE)
 
 
 def purpose_labels_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,9 +106,9 @@ def raw_freshness_check(spark: SparkSession, data_dir: str, now: datetime | None
     return freshness(_raw(spark, data_dir), "loaded_at", now or utc_now(), FRESHNESS_WARN_HOURS, FRESHNESS_ERROR_HOURS)
 
 
-def approx_distinct_keys_per_file(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_keys_per_file(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per load file: exact rows, and HyperLogLog++ estimates of distinct loans and customers
-    (relative standard deviation ``rsd``; a 5% bound is 2.5 standard deviations)."""
+    (relative standard deviation ``rsd``; a 5% bound is 5 standard deviations)."""
     return _raw(spark, data_dir).groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct("loan_id", rsd).cast("bigint").alias("approx_loans"),

@@ -19,20 +19,20 @@ TRAIN_BEFORE = "2024-10-01 00:00:00"
 # Imputation groups for the model: the loan status is the label, so it must not shape the
 # imputed values of the features.
 MODEL_IMPUTATION_GROUPS = ["term", "home_ownership", "purpose"]
-LABEL_POSITIVE, LABEL_NEGATIVE = "loan_status_charged_off", "loan_status_fully_paid"
+LABEL_POSITIVE, LABEL_NEGATIVE = "Charged Off", "Fully Paid"
 KEY_COLUMNS = ["loan_id", "customer_id"]
 
 
 def charge_off_dataset(staged: DataFrame) -> tuple[DataFrame, list[str]]:
     """Feature rows of loans that are charged off (label 1) or fully paid (label 0), with the
     key and load time, and the names of the feature columns (status indicators excluded)."""
-    feats = loan_features(staged, group_by=MODEL_IMPUTATION_GROUPS, keep_columns=KEY_COLUMNS + ["loaded_at"])
-    status_cols = [c for c in feats.columns if c.startswith("loan_status_")]
-    if LABEL_POSITIVE not in status_cols or LABEL_NEGATIVE not in status_cols:
+    known = staged.where(F.col("loan_status").isin(LABEL_POSITIVE, LABEL_NEGATIVE))
+    labelled = loan_features(known.withColumn("label", (F.col("loan_status") == LABEL_POSITIVE).cast("double")),
+                             group_by=MODEL_IMPUTATION_GROUPS, keep_columns=KEY_COLUMNS + ["loaded_at", "label"])
+    if labelled.select("label").distinct().count() < 2:
         raise ValueError("the loans hold no charged-off or no fully paid loans to learn from")
-    labelled = feats.where((F.col(LABEL_POSITIVE) == 1) | (F.col(LABEL_NEGATIVE) == 1)) \
-        .withColumn("label", F.col(LABEL_POSITIVE).cast("double"))
-    feature_cols = [c for c in feats.columns if c not in KEY_COLUMNS + ["loaded_at"] + status_cols]
+    feature_cols = [c for c in labelled.columns
+                    if c not in KEY_COLUMNS + ["loaded_at", "label"] and not c.startswith("loan_status_")]
     return labelled, feature_cols
 
 

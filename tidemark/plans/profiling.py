@@ -149,7 +149,7 @@ def profile_table(data: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         stats = data.select(*keys, nums.alias("column_name", "v")).groupBy(*keys, "column_name").agg(
             F.count(v).alias("_n"), F.min(v).alias("_min"), F.max(v).alias("_max"),
             F.percentile_approx(v, [0.25, 0.5, 0.75], 10_000).alias("_q"),
-            F.approx_count_distinct(v, 0.02).alias("_distinct"))
+            F.approx_count_distinct(v, 0.01).alias("_distinct"))
         for name, value in (("n", F.col("_n")), ("min", F.col("_min")), ("max", F.col("_max")),
                             ("p25", F.col("_q")[0]), ("p50", F.col("_q")[1]), ("p75", F.col("_q")[2]),
                             ("approx_distinct", F.col("_distinct"))):

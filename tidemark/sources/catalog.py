@@ -14,13 +14,13 @@ from tidemark.sources.tables import table_path
 def register_tables(spark: SparkSession, database: str, data_dir: str, names: Iterable[str]) -> None:
     """Create ``database`` and one external Parquet table per name, pointing at ``data_dir``.
 
-    Only catalog entries are created; the data stays where it is.
+    Only catalog entries are created; the data stays where it is. A table that exists already
+    is left alone, so use a database of your own for each folder.
     """
     location = f"{warehouse_dir(spark)}/catalog/{database}.db"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
     for name in names:
-        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
-        spark.sql(f"CREATE TABLE `{database}`.`{name}` USING parquet "
+        spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` USING parquet "
                   f"LOCATION '{table_path(data_dir, name)}'")
 
 

@@ -30,19 +30,15 @@ CSV_LINE_OPTIONS = {
 # Whole-number and decimal text accepted by the typed columns.
 _BIGINT_TEXT = r"^[+-]?[0-9]+$"
 _DOUBLE_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# A quoted section (with doubled quotes inside) — removed before commas are counted.
-_QUOTED = r'"(?:[^"]|"")*"'
+
+# Holds the text of a line whose fields do not fit the schema.
+UNREAD = "_unread"
 
 REASON_FIELD_COUNT = "field_count"
 REASON_TYPE = "type"
 REASON_TOO_LONG = "too_long"
 
 
-def field_count(text: Column) -> Column:
-    """Number of comma-separated fields, commas inside quotes not counted."""
-    return F.size(F.split(F.regexp_replace(text, _QUOTED, ""), ",", -1))
-
-
 def _typed(field: Column, type_name: str) -> tuple[Column, Column]:
     """(typed value, conversion failed) for one parsed text field."""
     if type_name == "bigint":
@@ -66,13 +62,16 @@ def parse_csv_lines(lines: DataFrame, fields: Sequence[tuple[str, str]], widths:
     as ``NA`` stay text. ``reason`` is NULL for a loadable line, else the first broken rule:
     ``field_count`` (not exactly ``len(fields)`` fields), ``type`` (a field that does not
     convert exactly), ``too_long`` (text longer than its width). ``line`` keeps the stored
-    text of rejected lines only. Repeated lines give repeated rows.
+    text of rejected lines only. A line that was delivered twice, with the same file and number,
+    counts once; equal lines with different numbers are rows of their own.
     """
     text = F.regexp_replace(F.col(text_col), "\r$", "")
+    lines = lines.dropDuplicates([*keep, number_col])
     data = lines.where((F.col(number_col) != 1) & (F.trim(text) != "")).withColumn("_text", text)
-    schema = ", ".join(f"`_f{i}` string" for i in range(len(fields)))
-    parsed = F.struct(F.from_csv(F.col("_text"), schema, CSV_LINE_OPTIONS).alias("_p"),
-                      field_count(F.col("_text")).alias("_n"))
+    schema = ", ".join(f"`_f{i}` string" for i in range(len(fields))) + f", `{UNREAD}` string"
+    # The parser fills the last column when a line has too few or too many fields.
+    parsed = F.struct(F.from_csv(F.col("_text"), schema, CSV_LINE_OPTIONS | {"columnNameOfCorruptRecord": UNREAD})
+                      .alias("_p"))
     # The parse runs once per line inside a generator; later filters on its fields (such as
     # "rejected lines only") stay above it instead of being inlined into many copies of it.
     data = data.select(*keep, number_col, text_col, F.inline(F.array(parsed)))
@@ -92,7 +91,7 @@ def parse_csv_lines(lines: DataFrame, fields: Sequence[tuple[str, str]], widths:
             out = out | c
         return out
 
-    reason = (F.when(F.col("_n") != len(fields), F.lit(REASON_FIELD_COUNT))
+    reason = (F.when(F.col(f"_p.{UNREAD}").isNotNull(), F.lit(REASON_FIELD_COUNT))
               .when(any_of(type_bad), F.lit(REASON_TYPE))
               .when(any_of(long_bad), F.lit(REASON_TOO_LONG)))
     return data.select(

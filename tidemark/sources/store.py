@@ -1,6 +1,8 @@
 """Written tables: layer tables rebuilt in full, and append-only tables made of load batches.
 
-A layer table (staged, features, check results) is rewritten as a whole on each build.
+A layer table (staged, features, check results) is written as a whole on each build, into a
+folder of its own; a row in the list of versions then makes it the current one. Results of
+earlier builds stay readable, and a build that fails changes nothing.
 An append-only table (raw loans, quarantined lines) is a folder of ``batch=<id>``
 partitions; writing a batch overwrites only that partition, so replaying a batch with the
 same id (a retried task, a restarted stream) never duplicates rows.
@@ -8,9 +10,11 @@ same id (a retried task, a restarted stream) never duplicates rows.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tidemark.session import warehouse_dir
@@ -30,22 +34,28 @@ class TableStore:
 
     # -- layer tables -------------------------------------------------------------------
     def publish(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Rebuild table ``layer.name`` from ``df`` (overwrite) and return a scan of it.
+        """Write a new version of table ``layer.name`` from ``df`` and return a scan of it.
 
         Reading the written table back cuts the lineage: later steps start from the files,
         not from a re-run of the plan that made them.
         """
-        writer = df.write.mode("overwrite")
+        version = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+        folder = f"{self.path(layer, name)}/{version}"
+        writer = df.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(layer, name))
-        return self.read(layer, name)
+        writer.parquet(folder)
+        (self.spark.createDataFrame([(version,)], "version string").coalesce(1)
+         .write.mode("append").parquet(f"{self.path(layer, name)}/versions"))
+        return self.spark.read.parquet(folder)
 
     def read(self, layer: str, name: str, schema: StructType | None = None) -> DataFrame:
+        """The current version of a layer table."""
         reader = self.spark.read
+        current = reader.parquet(f"{self.path(layer, name)}/versions").agg(F.max("version")).first()[0]
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.path(layer, name))
+        return reader.parquet(f"{self.path(layer, name)}/{current}")
 
     # -- append-only tables -------------------------------------------------------------
     @staticmethod

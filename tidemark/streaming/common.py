@@ -16,8 +16,12 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str, schema: Str
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    # The brace glob matches the table whether it is one file or a folder of part files.
-    return reader.parquet(table_path(data_dir, name) + "{,/*}")
+    path = table_path(data_dir, name)
+    file = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if file.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(file).isDirectory():
+        return reader.parquet(path)
+    # A stream reads a single file only where the path is a pattern.
+    return reader.parquet(path[:-1] + f"[{path[-1]}]")
 
 
 def run_to_end(writer: DataStreamWriter, checkpoint: str, available_now: bool = True,

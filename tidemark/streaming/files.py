@@ -36,6 +36,7 @@ class _BatchWriter:
 
     def __init__(self, target: str, rejects: str, widths: Mapping[str, int], columns: list[str]):
         self.target, self.rejects, self.widths, self.columns = target, rejects, dict(widths), columns
+        self.fields = [c for c in columns if c not in ("loaded_at", "source_file")]
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         too_long = _too_long(self.widths, batch.columns)
@@ -46,7 +47,7 @@ class _BatchWriter:
             marked.where(F.col("_reason").isNull()).select(*self.columns) \
                 .write.mode("overwrite").parquet(f"{self.target}/{BATCH_COLUMN}={epoch}")
             marked.where(F.col("_reason").isNotNull()).select(
-                "source_file", F.col("_reason").alias("reason"), F.coalesce(F.col(CORRUPT), F.lit("")).alias("line"),
+                "source_file", F.col("_reason").alias("reason"), F.coalesce(F.col(CORRUPT), F.to_csv(F.struct(*self.fields))).alias("line"),
                 "loaded_at").write.mode("overwrite").parquet(f"{self.rejects}/{BATCH_COLUMN}={epoch}")
         finally:
             marked.unpersist()

@@ -24,8 +24,9 @@ from tidemark.sources.store import TableStore
 from tidemark.sources.tables import read_table
 from tidemark.streaming.common import read_table_stream, run_to_end
 
-# Lateness allowed for landing notifications before their dedup state is dropped.
-EVENT_LATENESS = "6 hours"
+# Lateness allowed for landing notifications before their dedup state is dropped: six hours
+# inclusive, and an event exactly as old as the watermark counts as late.
+EVENT_LATENESS = "6 hours 1 second"
 
 
 def _best_struct(df: DataFrame, order: list[Order], payload: list[str]):
