@@ -118,7 +118,7 @@ class WordTable:
     what was in the older one before is forgotten. Frequent words so stay, in bounded memory.
     """
 
-    def __init__(self, compute: Callable[[list[str]], Iterable[bytes]], entries: int = 150_000):
+    def __init__(self, compute: Callable[[list[str]], Iterable[bytes]], entries: int = 300_000):
         self.compute, self.entries, self.newer, self.older = compute, entries, {}, {}
 
     def join(self, words: list[str]) -> bytes:
