@@ -15,10 +15,21 @@ import argparse
 import inspect
 import sys
 
-from tidemark.plans import applications, landing, loan_checks, loan_tables, loans, model, profiling, repayments
+from tidemark.plans import (
+    applications,
+    landing,
+    loan_checks,
+    loan_tables,
+    loan_updates,
+    loans,
+    model,
+    profiling,
+    repayments,
+)
 from tidemark.streaming import incremental, ingest
 
-_MODULES = (loans, loan_checks, landing, loan_tables, repayments, applications, profiling, model, incremental, ingest)
+_MODULES = (loans, loan_updates, loan_checks, landing, loan_tables, repayments, applications, profiling, model,
+            incremental, ingest)
 
 
 def jobs() -> dict:

@@ -75,6 +75,31 @@ def not_empty_string(df: DataFrame, column: str, trim_whitespace: bool = True) -
     return df.where(c == F.lit(""))
 
 
+@dataclass(frozen=True)
+class RowRule:
+    """A rule for the rows that meet ``where``: a row fails when ``rule`` is false."""
+
+    name: str
+    where: str | Column
+    rule: str | Column
+
+
+def judge_rows(df: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
+    """One row per rule, all from one scan: ``check_name``, ``checked_rows`` (rows that meet its
+    condition), ``failures`` and ``status``. An unknown condition is not met; an unknown rule
+    does not fail."""
+    counts = [F.struct(F.lit(r.name).alias("check_name"), F.count_if(_expr(r.where)).alias("checked_rows"),
+                       F.count_if(_expr(r.where) & ~_expr(r.rule)).alias("failures")) for r in rules]
+    return df.agg(F.array(*counts).alias("found")).select(F.inline("found")).select(
+        "*", F.when(F.col("failures") == 0, "pass").otherwise("error").alias("status"))
+
+
+def failing_rows(df: DataFrame, rules: Sequence[RowRule], name_column: str = "check_name") -> DataFrame:
+    """The rows that fail, once for each rule they break, with its name in front."""
+    broken = F.array_compact(F.array(*[F.when(_expr(r.where) & ~_expr(r.rule), F.lit(r.name)) for r in rules]))
+    return df.select(F.explode(broken).alias(name_column), *[_q(c) for c in df.columns if c != name_column])
+
+
 # -- value-level checks ----------------------------------------------------------------
 
 def unique(df: DataFrame, column: str, count_name: str = "n_records") -> DataFrame:

@@ -9,13 +9,15 @@ with accepted and rejected lines in separate partitions of that batch.
 
 from __future__ import annotations
 
-from datetime import datetime
+import hashlib
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tidemark.functions.scalar import timestamp_ntz_literal
+from tidemark.plans.loans import STAGED_LAYER, STAGED_TABLE, stage_loans
 from tidemark.schemas import RAW_BUSINESS_COLUMNS, RAW_BUSINESS_FIELDS, RAW_LOAN_SCHEMA, RAW_TEXT_WIDTHS
 from tidemark.sources.csv import CSV_LINE_OPTIONS, UNREAD, infer_types, nullify_tokens, parse_csv_lines, utc_now
 from tidemark.sources.store import TableStore
@@ -52,16 +54,17 @@ def parse_loan_lines(lines: DataFrame, loaded_at: datetime) -> DataFrame:
         F.when(F.col("reason").isNull(), F.lit(LOADED)).otherwise(F.lit(REJECTED)).alias(OUTCOME_COLUMN))
 
 
-def load_batch(store: TableStore, lines: DataFrame, batch_id: str | int, loaded_at: datetime) -> None:
+def load_batch(store: TableStore, lines: DataFrame, batch_id: str | int, loaded_at: datetime,
+               table: str = LOADS_TABLE) -> None:
     """Parse ``lines`` and write them as batch ``batch_id`` of the raw loads (idempotent per id)."""
     parsed = parse_loan_lines(lines, loaded_at)
-    path = f"{store.path(RAW_LAYER, LOADS_TABLE)}/batch={batch_id}"
+    path = f"{store.path(RAW_LAYER, table)}/batch={batch_id}"
     parsed.write.mode("overwrite").partitionBy(OUTCOME_COLUMN).parquet(path)
 
 
-def read_loads(store: TableStore) -> DataFrame:
+def read_loads(store: TableStore, table: str = LOADS_TABLE) -> DataFrame:
     """Every written load batch (columns of ``LOAD_SCHEMA`` plus ``batch``)."""
-    return store.read_appended(RAW_LAYER, LOADS_TABLE, LOAD_SCHEMA)
+    return store.read_appended(RAW_LAYER, table, LOAD_SCHEMA)
 
 
 def accepted_rows(loads: DataFrame) -> DataFrame:
@@ -73,11 +76,6 @@ def rejected_rows(loads: DataFrame) -> DataFrame:
     return loads.where(F.col(OUTCOME_COLUMN) == REJECTED).select(*QUARANTINE_COLUMNS)
 
 
-def raw_loans_with_loads(spark: SparkSession, data_dir: str, store: TableStore) -> DataFrame:
-    """The raw loan table: the stored ``bank_loans_raw`` plus every batch loaded since."""
-    return read_table(spark, data_dir, "bank_loans_raw").unionByName(accepted_rows(read_loads(store)))
-
-
 def ingest_loan_files(spark: SparkSession, data_dir: str, loaded_at: datetime | None = None) -> DataFrame:
     """Load every landing file's lines into the raw table as one new batch; return the loaded rows.
 
@@ -91,6 +89,31 @@ def ingest_loan_files(spark: SparkSession, data_dir: str, loaded_at: datetime |
     return accepted_rows(batch)
 
 
+def refresh_loans_from_landing(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
+    """Load the landing files that were not loaded before, then stage all loans loaded so far.
+
+    New rows are appended to the loads kept for this data folder, rejected lines to their
+    quarantine partition. A file counts as loaded once any of its lines is there or in
+    ``bank_loans_raw``, so running again appends nothing. The load time is later than every
+    earlier one: a loan in a landing file replaces its older record.
+    """
+    store, now = TableStore(spark), now or utc_now()
+    # Each data folder has loads of its own, so those of different folders never mix.
+    table = f"{LOADS_TABLE}_{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
+    stored = read_table(spark, data_dir, "bank_loans_raw")
+    loads = read_loads(store, table)
+    seen = stored.select("source_file", "loaded_at").unionByName(loads.select("source_file", "loaded_at"))
+    lines = read_table(spark, data_dir, "loan_csv_lines").join(
+        seen.select("source_file").distinct(), "source_file", "left_anti")
+    if not lines.isEmpty():
+        newest = seen.agg(F.max("loaded_at")).first()[0]
+        loaded_at = max(now, newest + timedelta(microseconds=1)) if newest else now
+        load_batch(store, lines, store.new_batch_id(), loaded_at, table)
+        loads = read_loads(store, table)
+    staged = stage_loans(stored.unionByName(accepted_rows(loads)), now)
+    return store.publish(staged, STAGED_LAYER, STAGED_TABLE)
+
+
 def quarantine_loan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landing data line that cannot be loaded, with its file, line number, reason and text."""
     parsed = parse_loan_lines(read_table(spark, data_dir, "loan_csv_lines"), utc_now())
@@ -122,6 +145,34 @@ def landing_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("last_event_name").startswith(REMOVED_EVENT_PREFIX).alias("is_deleted"))
 
 
+def reconcile_landing_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every landing file: one row per file that was announced, has lines
+    waiting or has rows in the raw table.
+
+    ``status`` is the first that applies: reloaded, loaded, deleted, pending (a line can load),
+    unloadable (none can) or missing (announced only). Each input is counted by file first and
+    the counts are stacked, so nothing larger than one row per file is joined.
+    """
+    one = F.lit(1)
+    announced = landing_file_manifest(spark, data_dir).select(
+        F.col("object_key").alias("source_file"), "create_events", F.col("is_deleted").cast("int").alias("deleted"))
+    lines = read_table(spark, data_dir, "loan_csv_lines")
+    data = parse_loan_lines(lines, utc_now()).groupBy("source_file").agg(
+        F.count(one).alias("data_lines"), F.count("reason").alias("rejected_lines"))
+    raw = read_table(spark, data_dir, "bank_loans_raw").groupBy("source_file").agg(
+        F.count(one).alias("raw_rows"), F.count_distinct("loaded_at").alias("loads"))
+    parts = announced
+    for part in (lines.groupBy("source_file").agg(F.count(one).alias("lines")), data, raw):
+        parts = parts.unionByName(part, allowMissingColumns=True)
+    counts = [c for c in parts.columns if c != "source_file"]
+    files = parts.groupBy("source_file").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts])
+    status = (F.when(F.col("loads") > 1, "reloaded").when(F.col("loads") == 1, "loaded")
+              .when(F.col("deleted") > 0, "deleted").when(F.col("data_lines") > F.col("rejected_lines"), "pending")
+              .when(F.col("lines") > 0, "unloadable").otherwise("missing"))
+    return files.select("source_file", (F.col("create_events") > 0).alias("is_announced"), "data_lines",
+                        "rejected_lines", "raw_rows", "loads", status.alias("status"))
+
+
 def _column_names(header: str) -> list[str]:
     """Column names in a header line; one without a name, or with one taken, is named by place."""
     names: list[str] = []

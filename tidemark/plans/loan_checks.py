@@ -183,3 +183,26 @@ def loan_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
         ))
     parallelism = int(spark.conf.get("tidemark.checks.parallelism", str(SUITE_PARALLELISM)))
     return chk.run_checks(spark, checks, store_failures=save, parallelism=parallelism)
+
+
+# Payment channels as they should be written.
+_KNOWN_CHANNEL = "channel in ('direct_debit', 'card', 'bank_transfer', 'cash')"
+_HAS_CHANNEL = "channel is not null and trim(channel) <> ''"
+REPAYMENT_RULES = [
+    chk.RowRule("paid_has_loan", "paid_at is not null", "loan_id is not null"),
+    chk.RowRule("paid_has_amount", "paid_at is not null", "amount_paid is not null"),
+    chk.RowRule("unpaid_has_no_amount", "paid_at is null", "amount_paid is null"),
+    chk.RowRule("paid_has_channel", "paid_at is not null", _HAS_CHANNEL),
+    chk.RowRule("known_channel", _HAS_CHANNEL, _KNOWN_CHANNEL),
+    chk.RowRule("recorded_in_time", "paid_at is not null",
+                "recorded_at between paid_at and paid_at + interval 720 hours"),
+    chk.RowRule("not_overpaid", "amount_paid > 0", "amount_paid <= amount_due"),
+]
+
+
+def repayment_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check repayment rows with rules that apply under a condition; store the failing rows with
+    the name of the check, and report one row per check."""
+    repayments = _t(spark, data_dir, "repayments")
+    TableStore(spark).publish(chk.failing_rows(repayments, REPAYMENT_RULES), "check_failures", "repayment_rows")
+    return chk.judge_rows(repayments, REPAYMENT_RULES)
