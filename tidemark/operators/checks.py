@@ -286,26 +286,31 @@ def fewer_rows_than(a: DataFrame, b: DataFrame, by: Sequence[str] = (), strict:
     return j.select("*", F.coalesce(failures, F.lit(0)).cast("bigint").alias("failures")).where(F.col("failures") > 0)
 
 
+def _stacked(a: DataFrame, b: DataFrame) -> DataFrame:
+    """The rows of both tables, with ``_is_a`` telling the first one's."""
+    return a.withColumn("_is_a", F.lit(True)).union(b.withColumn("_is_a", F.lit(False)))
+
+
 def equality(a: DataFrame, b: DataFrame, compare_columns: Sequence[str] | None = None) -> DataFrame:
     """Distinct rows found on one side only, tagged ``a_minus_b`` or ``b_minus_a`` in ``which_diff``.
 
     Duplicates are ignored and NULL equals NULL (set difference). Columns default to ``a``'s.
     """
     cols = list(compare_columns) if compare_columns else list(a.columns)
-    # Distinct first on both sides: copies collapse map-side, so a value combination held by
-    # a third of the rows reaches the set difference as one row.
-    sa = a.select(*[_q(c) for c in cols]).distinct()
-    sb = b.select(*[_q(c) for c in cols]).distinct()
-    a_minus_b = sa.subtract(sb).withColumn("which_diff", F.lit("a_minus_b"))
-    b_minus_a = sb.subtract(sa).withColumn("which_diff", F.lit("b_minus_a"))
-    return a_minus_b.unionByName(b_minus_a)
+    # Both sides in one aggregate: copies collapse map-side, so a value combination held by a
+    # third of the rows reaches the shuffle as one row per task.
+    both = _stacked(a.select(*[_q(c) for c in cols]), b.select(*[_q(c) for c in cols]))
+    found = both.groupBy(*[_q(c) for c in cols]).agg(F.bool_or("_is_a").alias("_a"), F.bool_or(~F.col("_is_a")).alias("_b"))
+    return found.where(F.col("_a") != F.col("_b")).select(
+        *[_q(c) for c in cols], F.when(F.col("_a"), "a_minus_b").otherwise("b_minus_a").alias("which_diff"))
 
 
 def cardinality_equality(a: DataFrame, column: str, b: DataFrame, field: str) -> DataFrame:
     """``(value, num_rows)`` pairs present on one side only, unlabelled; NULL is a value."""
-    ca = a.groupBy(_q(column).alias(column)).agg(F.count(F.lit(1)).alias("num_rows"))
-    cb = b.groupBy(_q(field).alias(column)).agg(F.count(F.lit(1)).alias("num_rows"))
-    return ca.subtract(cb).unionByName(cb.subtract(ca))
+    both = _stacked(a.select(_q(column).alias(column)), b.select(_q(field).alias(column)))
+    counts = both.groupBy(_q(column)).agg(F.count_if("_is_a").alias("_a"), F.count_if(~F.col("_is_a")).alias("_b"))
+    differing = F.filter(F.array("_a", "_b"), lambda n: n > 0)
+    return counts.where(F.col("_a") != F.col("_b")).select(_q(column), F.explode(differing).alias("num_rows"))
 
 
 def freshness(df: DataFrame, column: str, now: datetime, warn_after_hours: float = 12,

@@ -27,6 +27,7 @@ from tidemark.operators import checks as chk
 from tidemark.operators.clean import merge_categories, nullify_sentinels, require_values, with_completeness
 from tidemark.operators.dedup import asc, best_row_per_key, desc
 from tidemark.operators.features import GroupStatistics, discover_categories, impute_from, one_hot
+from tidemark.operators.joins import materialize
 from tidemark.schemas import LOAN_KEY, RAW_BUSINESS_COLUMNS, SENTINEL_INT_COLUMNS
 from tidemark.sources.csv import utc_now
 from tidemark.sources.store import TableStore
@@ -212,10 +213,7 @@ def check_staged_rowcount_equal(spark: SparkSession, data_dir: str) -> DataFrame
     """One row when the staged table does not have exactly one row per raw key, else none."""
     raw = _raw(spark, data_dir)
     staged = stage_loans(raw)
-    a = staged.agg(F.count(F.lit(1)).alias("count_a"))
-    b = raw.select(*LOAN_KEY).distinct().agg(F.count(F.lit(1)).alias("count_b"))
-    return (a.crossJoin(b).select("count_a", "count_b", F.abs(F.col("count_a") - F.col("count_b")).alias("diff"))
-            .where(F.col("diff") > 0))
+    return chk.equal_rowcount(staged, raw.select(*LOAN_KEY).distinct()).select("count_a", "count_b", "diff")
 
 
 def check_staged_loan_key_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,6 +224,6 @@ def check_staged_loan_key_unique(spark: SparkSession, data_dir: str) -> DataFram
 
 def check_features_fewer_than_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row when the feature table is not strictly smaller than the staged table."""
-    staged = stage_loans(_raw(spark, data_dir))
+    staged = materialize(stage_loans(_raw(spark, data_dir)))
     features = loan_features(staged)
     return chk.fewer_rows_than(features, staged).select("count_a", "count_b", "failures")
