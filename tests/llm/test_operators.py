@@ -69,17 +69,17 @@ def test_near_copies(docs):
 def test_repeated_substrings(docs):
     from tidemark.llm.suffix_dedup import drop_repeated_substrings
 
-    seen, want = set(), {}
-    for i, raw in sorted({(1 << 62 if i is None else i, (t or "").encode()) for i, t in _rows(docs) if i != 7}):
+    docs = docs.union(docs.where("doc_id is null or doc_id in (7, 30)"))  # rows that repeat an id and text
+    rows, seen, want = _rows(docs), set(), set()
+    for i, raw in sorted({(1 << 62 if i is None else i, (t or "").encode()) for i, t in rows}):
         gone = bytearray(len(raw))
         for p in range(len(raw) - 99):
             if raw[p:p + 100] in seen:
                 gone[p:p + 100] = b"\1" * 100
             seen.add(raw[p:p + 100])
-        want[i] = bytes(c for c, g in zip(raw, gone) if not g)
-    unique = docs.where("doc_id is null or doc_id != 7")
-    got = {1 << 62 if r.doc_id is None else r.doc_id: bytes(r.kept) for r in drop_repeated_substrings(unique).collect()}
-    assert got == want
+        want.add((i, bytes(c for c, g in zip(raw, gone) if not g)))
+    got = [(1 << 62 if r.doc_id is None else r.doc_id, bytes(r.kept)) for r in drop_repeated_substrings(docs).collect()]
+    assert set(got) == want and len(got) == len(rows)
 
 
 def test_repeated_paragraphs(docs):

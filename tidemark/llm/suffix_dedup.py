@@ -176,11 +176,12 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     One that equals the stretch before it repeats as a whole. Others are to be sorted if their
     name has another content or may repeat inside. A name at the edge of the task's range may
-    go on in the next task, so its stretches are always sorted.
+    go on in the next task, so its stretches are always sorted. Rows that repeat a
+    document bring its stretches again; each is taken once.
     """
     schema = pa.schema([("text_id", pa.int64()), ("name", pa.int64()), ("start", pa.int64()), ("end", pa.int64()),
                         ("sort", pa.bool_())])
-    held, first = None, True
+    held, first, last = None, True, None
 
     def decide(t: pa.Table, edge: bool, final: bool) -> pa.RecordBatch:
         name, digest, again = (t.column(c).to_numpy() for c in ("name", "digest", "again"))
@@ -197,6 +198,14 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if not batch.num_rows:
             continue
+        # Equal rows are neighbours, and a range never parts them.
+        keys = np.stack([batch.column(c).to_numpy() for c in ("name", "text_id", "start")])
+        new = np.r_[last is None or (keys[:, 0] != last).any(), (keys[:, 1:] != keys[:, :-1]).any(0)]
+        last = keys[:, -1]
+        if not new.all():
+            batch = batch.filter(pa.array(new))
+            if not batch.num_rows:
+                continue
         rows = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
         names = rows.column("name").to_numpy()
         # The last name may go on in the next batch.
@@ -231,7 +240,8 @@ def drop_repeated_substrings(docs: DataFrame, *, id_column: str = "doc_id", text
     may overlap, and all are judged on the texts as given. No string crosses two documents.
     Returns the id, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and ``kept`` (the
     remaining bytes; a cut may fall inside a character). A missing text is empty. Rows without
-    an id come last. Rows that repeat an id and text count as one document.
+    an id come last. Rows that repeat an id and text, or have no id and the same text, count as
+    one document, and each of them shows what remains of it.
     """
     content = F.coalesce(F.col(f"`{text}`"), F.lit("")).cast("binary")
     rows = docs.select(F.coalesce(F.col(f"`{id_column}`").cast("long"), F.lit(_LAST_ID)).alias("at"),
@@ -277,7 +287,7 @@ def drop_repeated_substrings(docs: DataFrame, *, id_column: str = "doc_id", text
                          {"name": "long", "start": "long", "end": "long", "piece": "binary"}, ["at", "text_id"])
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, last = _Stretches(length), None
+        held, last, place = _Stretches(length), None, None
         schema = pa.schema([("text_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
 
         def record(spans):
@@ -286,6 +296,9 @@ def drop_repeated_substrings(docs: DataFrame, *, id_column: str = "doc_id", text
         for batch in batches:
             columns = [batch.column(c).to_pylist() for c in ("name", "text_id", "start", "end", "piece")]
             for name, *stretch in zip(*columns):
+                if (name, *stretch[:2]) == place:  # from a row that repeats the document
+                    continue
+                place = (name, *stretch[:2])
                 if name != last and held.size >= SORT_BYTES:
                     yield record(held.finish())
                 last = name
