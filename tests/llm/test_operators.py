@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 WORDS = ["the", "river", "Über", "stone", "a", "light", "日本", "field", "of", "it's"]
@@ -66,20 +67,48 @@ def test_near_copies(docs):
     assert drop_near_copies(docs).columns == docs.columns
 
 
-def test_repeated_substrings(docs):
-    from tidemark.llm.suffix_dedup import drop_repeated_substrings
-
-    docs = docs.union(docs.where("doc_id is null or doc_id in (7, 30)"))  # rows that repeat an id and text
-    rows, seen, want = _rows(docs), set(), set()
+def _without_repeated_bytes(rows):
+    """What remains of each (id, text) without strings of 100 bytes that start earlier."""
+    seen, left = set(), set()
     for i, raw in sorted({(1 << 62 if i is None else i, (t or "").encode()) for i, t in rows}):
         gone = bytearray(len(raw))
         for p in range(len(raw) - 99):
             if raw[p:p + 100] in seen:
                 gone[p:p + 100] = b"\1" * 100
             seen.add(raw[p:p + 100])
-        want.add((i, bytes(c for c, g in zip(raw, gone) if not g)))
+        left.add((i, bytes(c for c, g in zip(raw, gone) if not g)))
+    return left
+
+
+def test_repeated_substrings(docs):
+    from tidemark.llm.suffix_dedup import drop_repeated_substrings
+
+    docs = docs.union(docs.where("doc_id is null or doc_id in (7, 30)"))  # rows that repeat an id and text
+    rows = _rows(docs)
     got = [(1 << 62 if r.doc_id is None else r.doc_id, bytes(r.kept)) for r in drop_repeated_substrings(docs).collect()]
-    assert set(got) == want and len(got) == len(rows)
+    assert set(got) == _without_repeated_bytes(rows) and len(got) == len(rows)
+
+
+def test_frequent_phrase_in_different_surroundings(spark):
+    """Invented texts around one phrase, whose hash is so small that it names every window it lies in."""
+    from tidemark.llm.suffix_dedup import NAME_STRETCHES, SPLIT, _settle, drop_repeated_substrings, stretches
+
+    rng = random.Random(3)
+    letters = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
+    pool = letters(400_000)
+    names, starts, _, _ = stretches(pool.encode(), 16)
+    at = starts[names.argmin()]
+    rows = [(i, letters(90) + pool[at:at + 16] + letters(90)) for i in range(NAME_STRETCHES + 500)]
+    rows += [(len(rows) + i, letters(40) + rows[i * 7][1][20:150 + i % 20] + letters(30)) for i in range(200)]
+    found = drop_repeated_substrings(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, bytes(r.kept)) for r in found} == _without_repeated_bytes(rows)
+    # No task sorts all stretches of such a name.
+    name = np.repeat([1, 2, 3], [5, NAME_STRETCHES + 1, 5])
+    place = np.arange(len(name))
+    batch = pa.RecordBatch.from_pydict({"text_id": place, "name": name, "start": place, "end": place + 100, "again": 0 * place,
+                                        "digest": place})
+    actions = pa.Table.from_batches(_settle(iter([batch]))).to_pydict()
+    assert {a for n, a in zip(actions["name"], actions["action"]) if n == 2} == {SPLIT}
 
 
 def test_repeated_paragraphs(docs):

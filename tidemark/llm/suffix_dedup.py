@@ -6,7 +6,9 @@ steps keep that order small enough to build for a corpus:
 1. Every window of that length is named by the least hash of the short strings in it. Equal
    windows have equal names, so only stretches whose name occurs again can repeat. Sorted by
    name and content, a stretch that equals an earlier one is settled without its text, and
-   different ones with the same name are brought together in one task. Nothing is lost.
+   different ones with the same name are brought together in one task. Where those are too many
+   to sort at once, each of their windows gets a name of its own, the hash of all its bytes, so
+   equal windows still meet while the others spread over the tasks. Nothing is lost.
 2. A task sorts the suffixes of its stretches with a difference cover: it sorts the triples at
    two of every three places, names them, sorts the suffixes of the string of names the same
    way, and merges the remaining suffixes in. Then it compares neighbours.
@@ -30,6 +32,12 @@ from tidemark.llm.texts import map_batches, mix
 GRAM = 16
 #: Bytes of text that are sorted together. Small pieces stay in the processor's cache.
 SORT_BYTES = 100_000
+#: Different stretches with one name that are sorted together at most.
+NAME_STRETCHES = 5_000
+#: Repeated spans that a task holds before it passes them on.
+SPANS = 100_000
+#: What is to be done with a stretch: it repeats as a whole, is to be sorted, or compared window by window.
+REPEATED, SORT, SPLIT = range(3)
 _LAST_ID = (1 << 63) - 1
 
 
@@ -175,12 +183,13 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Decide about stretches sorted by name, content and place.
 
     One that equals the stretch before it repeats as a whole. Others are to be sorted if their
-    name has another content or may repeat inside. A name at the edge of the task's range may
-    go on in the next task, so its stretches are always sorted. Rows that repeat a
-    document bring its stretches again; each is taken once.
+    name has another content or may repeat inside, and split if the name has too many of them.
+    A name at the edge of the task's range may go on in the next task, where its number is not
+    known, so its stretches are always split. Rows that repeat a document bring its stretches
+    again; each is taken once.
     """
     schema = pa.schema([("text_id", pa.int64()), ("name", pa.int64()), ("start", pa.int64()), ("end", pa.int64()),
-                        ("sort", pa.bool_())])
+                        ("action", pa.int32())])
     held, first, last = None, True, None
 
     def decide(t: pa.Table, edge: bool, final: bool) -> pa.RecordBatch:
@@ -189,11 +198,14 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         other = new | np.r_[True, digest[1:] != digest[:-1]]
         group = np.cumsum(new) - 1
         several = (np.bincount(group, other) > 1) | (np.bincount(group, again) > 0)
-        several[0] |= edge
-        several[-1] |= final
+        many = np.bincount(group, other) > NAME_STRETCHES
+        many[0] |= edge
+        many[-1] |= final
+        several |= many
+        action = np.where(other, np.where(many[group], SPLIT, SORT), REPEATED)
         keep = np.flatnonzero(~other | several[group])
         columns = [t.column(c).combine_chunks().take(pa.array(keep)) for c in ("text_id", "name", "start", "end")]
-        return pa.RecordBatch.from_arrays([*columns, pa.array(other[keep])], schema=schema)
+        return pa.RecordBatch.from_arrays([*columns, pa.array(action[keep], pa.int32())], schema=schema)
 
     for batch in batches:
         if not batch.num_rows:
@@ -214,7 +226,7 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield decide(rows.slice(0, cut), first, False)
             first = False
         held = rows.slice(cut)
-        if held.num_rows > 200_000:  # a very frequent name: its stretches are sorted in any case
+        if held.num_rows > 200_000:  # a very frequent name: its stretches are split in any case
             yield decide(held, True, True)
             held, first = None, True
     if held is not None:
@@ -268,18 +280,25 @@ def drop_repeated_substrings(docs: DataFrame, *, id_column: str = "doc_id", text
         "name": "long", "start": "long", "end": "long", "again": "int", "digest": "long"}, ["at", "text_id"])
     order = ["name", "digest", "at", "text_id", "start"]
     settled = named.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
-        _settle, "text_id long, name long, start long, end long, sort boolean")
+        _settle, "text_id long, name long, start long, end long, action int")
     # A text has fewer stretches than bytes.
-    wanted = settled.groupBy("text_id").agg(F.collect_list(F.struct("name", "start", "end", "sort")).alias("found"))
+    wanted = settled.groupBy("text_id").agg(F.collect_list(F.struct("name", "start", "end", "action")).alias("found"))
 
     def slice_texts():
         def step(batch: pa.RecordBatch) -> dict:
             out = {"rows": [], "name": [], "start": [], "end": [], "piece": []}
             for row, (raw, found) in enumerate(zip(batch.column("content").to_pylist(), batch.column("found").to_pylist())):
                 for x in found:
-                    piece = raw[x["start"]:x["end"]] if x["sort"] else None
-                    for column, value in zip(out.values(), (row, x["name"], x["start"], x["end"], piece)):
-                        column.append(value)
+                    a, b = x["start"], x["end"]
+                    if x["action"] == SPLIT:
+                        places = range(a, b - length + 1)
+                        names = np.array([xxhash.xxh3_64_intdigest(raw[p:p + length]) for p in places], np.uint64)
+                        parts = [(row, name, p, p + length, b"") for name, p in zip(names.view(np.int64).tolist(), places)]
+                    else:
+                        parts = [(row, x["name"], a, b, raw[a:b] if x["action"] == SORT else None)]
+                    for part in parts:
+                        for column, value in zip(out.values(), part):
+                            column.append(value)
             return out
         return step
 
@@ -287,7 +306,7 @@ def drop_repeated_substrings(docs: DataFrame, *, id_column: str = "doc_id", text
                          {"name": "long", "start": "long", "end": "long", "piece": "binary"}, ["at", "text_id"])
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, last, place = _Stretches(length), None, None
+        held, last, place, window = _Stretches(length), None, None, None
         schema = pa.schema([("text_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
 
         def record(spans):
@@ -301,8 +320,16 @@ def drop_repeated_substrings(docs: DataFrame, *, id_column: str = "doc_id", text
                 place = (name, *stretch[:2])
                 if name != last and held.size >= SORT_BYTES:
                     yield record(held.finish())
+                if len(held.spans) >= SPANS:
+                    yield record(held.spans)
+                    held.spans = []
                 last = name
-                held.add(*stretch)
+                if stretch[-1] != b"":
+                    held.add(*stretch)
+                elif name == window:  # the same bytes as an earlier window
+                    held.add(*stretch[:-1], None)
+                else:
+                    window = name
         yield record(held.finish())
 
     spans = (pieces.repartition("name").sortWithinPartitions("name", "at", "text_id", "start")
