@@ -48,25 +48,52 @@ def test_exact_copies(spark, docs):
     assert kept.columns == docs.columns and sorted(r.text or "" for r in kept.collect()) == sorted(groups)
 
 
-def test_near_copies(docs):
+@pytest.mark.parametrize("run, percent", [(3, 90), (5, 80)])
+def test_near_copies(docs, run, percent):
     from tidemark.llm.sketch_join import drop_near_copies, similar_documents
 
     rows, sets = _rows(docs), []
     for _, t in rows:
         words = (t or "").lower().encode().split()
-        sets.append({tuple(words[i:i + 3]) for i in range(max(1, len(words) - 2))} if words else set())
+        sets.append({tuple(words[i:i + run]) for i in range(max(1, len(words) - run + 1))} if words else set())
     group = list(range(len(rows)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and b and 100 * len(a & b) >= 90 * len(a | b):
+            if a and b and 100 * len(a & b) >= percent * len(a | b):
                 group = [group[j] if g == group[i] else g for g in group]
     want = sorted((str(i), len(s), min((x for (x, _), g in zip(rows, group) if g == group[k] and x is not None), default=None))
                   for k, ((i, _), s) in enumerate(zip(rows, sets)) if i is not None)
-    got = sorted((str(r.doc_id), r.n_shingles, r.component_id) for r in similar_documents(docs).collect() if r.doc_id is not None)
+    found = similar_documents(docs, run=run, percent=percent).collect()
+    got = sorted((str(r.doc_id), r.n_shingles, r.component_id) for r in found if r.doc_id is not None)
     assert got == want
     assert drop_near_copies(docs).columns == docs.columns
 
 
+def test_pipeline_drops_near_copies_with_two_changed_words(spark):
+    from corpus_pipeline import dissimilar_texts
+
+    words = [f"w{i}" for i in range(100)]
+    changed = ["other" if i in (30, 60) else w for i, w in enumerate(words)]
+    rows = [(1, " ".join(words)), (2, " ".join(changed)), (3, " ".join(reversed(words)))]
+    kept = dissimilar_texts(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+
+
+def test_similar_sets_share_a_signature():
+    """Pairs at the limit of the similarity, of all sizes."""
+    from tidemark.llm.sketch_join import sketch_signatures
+
+    rng = np.random.default_rng(4)
+    for percent in (70, 80, 90):
+        for size in [*range(1, 60), *range(60, 2000, 97)]:
+            items = rng.integers(0, 1 << 63, 2 * size, np.uint64)
+            for more in {0, (100 - percent) * size // percent // 2, (100 - percent) * size // percent}:
+                # ``less`` runs of the first set are missing in the second, which has ``more`` others.
+                less = int(size - percent * (size + more) / 100 + 1e-9)
+                a, b = np.sort(items[:size]), np.sort(items[less:size + more])
+                assert not less + more or np.intersect1d(sketch_signatures(a, percent), sketch_signatures(b, percent)).size
+
+
 def _without_repeated_bytes(rows):
     """What remains of each (id, text) without strings of 100 bytes that start earlier."""
     seen, left = set(), set()

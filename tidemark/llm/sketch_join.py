@@ -18,29 +18,33 @@ from pyspark.sql import functions as F
 from tidemark.llm.similar_sets import similar_sets, summarise
 from tidemark.llm.texts import hash_words, lower_ascii, mix, shingle_set
 
-#: Ratio between the ends of a size band.
-BAND = 1.5
+#: Ratio between the ends of a size band, at least. Similar sets lie in the same or the next one.
+BAND = 1.25
+#: Words left out for each that can differ. Those with the fewest runs go, which unrelated
+#: documents with a common phrase would share.
+SPARED = 0.5
 
 
 def sketch_signatures(items: np.ndarray, percent: int) -> np.ndarray:
     """Names of the sketch words of a set, for each size band in which it is joined."""
-    size, names = len(items), []
-    first = int(np.floor(np.log(size) / np.log(BAND) + 1e-9))
+    size, names, ratio = len(items), [], max(BAND, 100 / percent)
+    first = int(np.floor(np.log(size) / np.log(ratio) + 1e-9))
     mixed = mix(items) & np.uint64(0xFFFFFFFF)
     for band in (first, first + 1):
         # The next band is joined only if a set that large can be similar.
-        if band > first and size * 100 < percent * BAND ** band * (1 - 1e-9):
+        if band > first and size * 100 < percent * ratio ** band * (1 - 1e-9):
             continue
-        differing = int((100 - percent) / (100 + percent) * 2 * BAND ** (band + 1) + 1e-6)
+        differing = int((100 - percent) / (100 + percent) * 2 * ratio ** (band + 1) + 1e-6)
         if not differing:  # only equal sets are similar
             continue
-        # Two words more than can differ: at least two agree, so one of them may be empty.
-        words = differing + 2
+        # More words agree than are spared, and a word with the same runs has the same rank in both
+        # documents. So the best word that agrees is kept in both when each leaves out its poorest.
+        spared = 1 + int(differing * SPARED)
+        words = differing + 1 + spared
         place = (mixed % np.uint64(words)).astype(np.int64)
         sketch = np.zeros(words, np.uint64)
         np.bitwise_xor.at(sketch, place, items)
-        used = np.bincount(place, minlength=words) > 0
-        chosen = np.flatnonzero(used) if (~used).sum() <= 1 else np.arange(words)
+        chosen = np.argsort(np.bincount(place, minlength=words), kind="stable")[spared:]
         names.append(mix(sketch[chosen] + mix((chosen + (band << 32)).astype(np.uint64))))
     return np.concatenate(names) if names else np.zeros(0, np.uint64)
 
