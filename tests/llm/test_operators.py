@@ -146,6 +146,30 @@ def test_repeated_paragraphs(docs):
     assert rows[400].text is None and rows[404].n_removed == 0
 
 
+def test_passages_inside_lines(spark):
+    from tidemark.llm.paragraph_dedup import drop_repeated_paragraphs
+
+    rng = random.Random(8)
+    words = lambda n: [f"{rng.choice(WORDS)}{rng.randint(0, 10**6)}" for _ in range(n)]
+    rows, own = [], {}
+    for k, size in enumerate((50, 50, 60, 81, 120)):
+        passage = words(size)
+        for copy in range(3):
+            before, after = words(70), words(90)
+            lines = " ".join(passage) if copy < 2 else "\n".join(" ".join(passage[i:i + 9]) for i in range(0, size, 9))
+            own[10 * k + copy] = before + after
+            rows.append((10 * k + copy, " ".join(before) + " " + lines + " " + " ".join(after)))
+    found = {r.doc_id: r for r in drop_repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    seen = set()
+    for i, t in rows:
+        left = found[i].text.split()
+        assert (found[i].text == t) == (i % 10 == 0) == (found[i].n_removed == 0)
+        assert set(own[i]) <= set(left)  # nothing else is lost
+        runs = {tuple(left[k:k + 50]) for k in range(len(left) - 49)}
+        assert not runs & seen
+        seen |= runs
+
+
 def test_tokens_round_trip(docs):
     from tokenizers import Tokenizer
 

@@ -3,11 +3,16 @@
 Paragraphs get MinHash signatures in bands. Those that share a band are compared exactly, by
 the Jaccard similarity of their word runs, and of each group of similar paragraphs the first
 one stays.
+
+Passages that repeat inside longer lines, or with other line breaks, are found in what then
+remains. Of every few successive runs of words the one with the least hash is compared, so the
+choice depends on the words alone and is the same wherever a passage stands.
 """
 
 from __future__ import annotations
 
 import math
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.similar_sets import set_id, similar_sets, summarise
+from tidemark.llm.suffix_dedup import least_of
 from tidemark.llm.texts import as_bytes, hash_words, lower_ascii, map_batches, mix, shingle_set
+from tidemark.operators.joins import materialize
 
 #: Hash values that have to agree in a band. Fewer find more pairs and compare more in vain.
 BAND_ROWS = 3
+#: Words of a compared run. A shared passage of twice as many words always holds one.
+PASSAGE_WORDS = 25
 
 
 def bands_for(similarity: float, missed: float = 0.002, rows: int = BAND_ROWS) -> int:
@@ -44,16 +53,90 @@ def paragraphs(raw: bytes, min_words: int) -> list[tuple[int, list[bytes]]]:
     return [(k, words) for k, words in lines if len(words) >= min_words]
 
 
+def passage_runs(raw: bytes, size: int = PASSAGE_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and first words of the runs of ``size`` words (16 to 32) to compare in a text."""
+    names = hash_words(lower_ascii(raw).split())
+    if len(names) < size:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    for step in (1, 2, 4, 8, size - 16):
+        names = mix(names[:len(names) - step] * np.uint64(0x9E3779B97F4A7C15) + mix(names[step:]))
+    width = min(size, len(names))
+    least = least_of(names, width)
+    # A run is chosen if its hash is the largest of the least ones around it.
+    around = np.full(len(least) + 2 * (width - 1), np.iinfo(np.uint64).max)
+    around[width - 1:width - 1 + len(least)] = ~least
+    starts = np.flatnonzero(names == ~least_of(around, width))
+    return names[starts].view(np.int64), starts
+
+
+def cut_words(raw: bytes, starts: list[int], size: int = PASSAGE_WORDS) -> tuple[bytes, int]:
+    """``raw`` without the runs of ``size`` words from ``starts`` on, and the number of cuts."""
+    words = [m.span() for m in re.finditer(rb"\S+", raw)]
+    spans: list[list[int]] = []
+    for a in sorted(starts):
+        if spans and a <= spans[-1][1]:
+            spans[-1][1] = a + size
+        else:
+            spans.append([a, a + size])
+    out, at = [], 0
+    for a, b in spans:
+        before = words[a - 1][1] if a else 0
+        after = words[b][0] if b < len(words) else len(raw)
+        # One of the two gaps stays, with the line break if there is one.
+        gaps = raw[before:words[a][0]], raw[words[b - 1][1]:after]
+        out += [raw[at:before], max(gaps, key=lambda gap: gap.count(b"\n"))]
+        at = after
+    return b"".join([*out, raw[at:]]), len(spans)
+
+
+def _drop_passages(docs: DataFrame, id_column: str, text: str) -> DataFrame:
+    """Cut word runs that stand earlier out of ``docs`` and add the cuts to ``n_removed``."""
+    def find():
+        def step(batch: pa.RecordBatch) -> dict:
+            found = [passage_runs(raw) for raw in as_bytes(batch.column("_text"))]
+            return {"rows": np.repeat(np.arange(len(found)), [len(x[0]) for x in found]),
+                    "name": np.concatenate([x[0] for x in found]), "start": np.concatenate([x[1] for x in found])}
+        return step
+
+    source = docs.select(F.col(f"`{id_column}`").alias("_at"), F.col(f"`{text}`").alias("_text"))
+    runs = materialize(map_batches(source, find, {"name": "long", "start": "long"}, ["_at"]))
+    place = F.struct(F.col("_at").isNull().alias("no_id"), "_at", "start")
+    repeated = runs.groupBy("name").agg(F.min(place).alias("stays"), F.max(place).alias("last")).filter("stays < last")
+    gone = (runs.join(repeated.select("name", "stays"), "name").filter(place != F.col("stays"))
+            .groupBy("_at").agg(F.collect_set(F.struct("name", "start")).alias("_found"))
+            .select("_at", F.col("_found.name").alias("_names"), F.col("_found.start").alias("_starts")))
+    rest = [c for c in docs.columns if c not in (text, "n_removed")]
+    joined = docs.withColumnRenamed(text, "_text").withColumnRenamed("n_removed", "_before").join(
+        gone, F.col(f"`{id_column}`").eqNullSafe(F.col("_at")), "left").drop("_at")
+
+    def cut():
+        def step(batch: pa.RecordBatch) -> dict:
+            texts, removed = batch.column("_text").to_pylist(), batch.column("_before").to_pylist()
+            for k, (names, starts) in enumerate(zip(batch.column("_names").to_pylist(), batch.column("_starts").to_pylist())):
+                if names and texts[k]:
+                    # Another text with the same id has other runs.
+                    raw, known = texts[k].encode(), set(zip(names, starts))
+                    own = [x[1] for x in zip(*(c.tolist() for c in passage_runs(raw))) if x in known]
+                    raw, cuts = cut_words(raw, own)
+                    texts[k], removed[k] = raw.decode(), removed[k] + cuts
+            return {text: texts, "n_removed": removed}
+        return step
+
+    return map_batches(joined, cut, {text: "string", "n_removed": "long"}, rest)
+
+
 def drop_repeated_paragraphs(docs: DataFrame, *, id_column: str = "doc_id", text: str = "text", run: int = 5,
                              percent: int = 80, min_words: int = 25) -> DataFrame:
-    """``docs`` without paragraphs that repeat an earlier one.
+    """``docs`` without paragraphs and passages that repeat an earlier one.
 
     A paragraph is a line; those with fewer than ``min_words`` words are common phrases and
     stay. Two are similar if their sets of ``run``-word runs have a Jaccard similarity of
     ``percent`` or more (a few pairs just above it may be missed, see ``bands_for``). Of
     similar paragraphs, directly or through others, the one with the smallest document id and
-    the earliest place stays. Adds ``n_paragraphs`` (lines with a word) and ``n_removed``. A
-    missing text stays missing. Rows that repeat an id and text lose the same paragraphs.
+    the earliest place stays. From what remains, passages that stand earlier are cut, wherever
+    their lines begin and end: every one of 50 words or more is found, and up to 24 words at
+    each of its ends may stay. Adds ``n_paragraphs`` (lines with a word) and ``n_removed``
+    (paragraphs and passages). A missing text stays missing. Rows that repeat an id and text lose the same paragraphs.
     """
     def units(raw: bytes) -> list[np.ndarray]:
         return [shingle_set(hash_words(words), run) for _, words in paragraphs(raw, min_words)]
@@ -97,4 +180,5 @@ def drop_repeated_paragraphs(docs: DataFrame, *, id_column: str = "doc_id", text
         return step
 
     cleaned = map_batches(joined, start, {text: "string", "n_paragraphs": "long", "n_removed": "long"}, rest)
+    cleaned = _drop_passages(cleaned, id_column, text)
     return cleaned.select(*[F.col(f"`{c}`") for c in docs.columns if c in (*rest, text)], "n_paragraphs", "n_removed")

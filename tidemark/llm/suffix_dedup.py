@@ -46,7 +46,7 @@ def _words64(text: np.ndarray) -> np.ndarray:
     return np.ndarray((len(text) - 7,), "<u8", text, strides=(1,))
 
 
-def _least_of(values: np.ndarray, width: int) -> np.ndarray:
+def least_of(values: np.ndarray, width: int) -> np.ndarray:
     """The least of every ``width`` neighbours, from blocks of that size read from both ends."""
     n = len(values)
     padded = np.full(-(-n // width) * width, np.iinfo(np.uint64).max)
@@ -69,12 +69,12 @@ def stretches(raw: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     words = _words64(np.frombuffer(raw, np.uint8))
     grams = mix(words[:-8] * np.uint64(0x9E3779B97F4A7C15) + mix(words[8:]))
     width = length - GRAM + 1
-    names = _least_of(grams, width)
+    names = least_of(grams, width)
     starts = np.flatnonzero(np.r_[True, names[1:] != names[:-1]])
     # A place names a window if its hash is the largest name of the windows around it.
     around = np.full(len(names) + 2 * (width - 1), np.iinfo(np.uint64).max)
     around[width - 1:width - 1 + len(names)] = ~names
-    places, counts = np.unique(grams[grams == ~_least_of(around, width)], return_counts=True)
+    places, counts = np.unique(grams[grams == ~least_of(around, width)], return_counts=True)
     runs = names[starts]
     return runs, starts, np.diff(np.r_[starts, len(names)]), (counts[np.searchsorted(places, runs)] > 1).astype(np.int64)
 
