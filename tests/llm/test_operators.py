@@ -198,6 +198,27 @@ def test_tokens_round_trip(docs):
         assert [o for o, _ in sorted(place)] == ends[:-1] and ends[-1] <= 4096
 
 
+def test_tokens_by_rank(spark, docs):
+    import tiktoken
+
+    from tidemark.llm.bpe_rank_queue import PATTERN, RankedVocabulary, encode_by_rank
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), encoding="utf-8") as file:
+        definition = file.read()
+    vocabulary = RankedVocabulary(definition)
+    library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    for r in encode_by_rank(docs, definition).collect():
+        assert r.tokens == library.encode_ordinary(r.text or "") and bytes(r.decoded) == (r.text or "").encode()
+    rng = random.Random(6)
+    planes = [(0, 0x600), (0x2000, 0x3400), (0xA000, 0xD7FF), (0xE000, 0x1F000)]
+    odd = ["".join(rng.choice([chr(rng.randrange(*rng.choice(planes))), " ", "s", "'", "1", "_", "\x1d", "\n"])
+                   for _ in range(rng.randint(0, 12))) for _ in range(4000)]
+    odd += ["ab" * 20_000, "a" * 3000 + " " * 3000, "<|endoftext|>", "".join(rng.choices("ab", k=5000))]
+    tokens, ends = vocabulary.table(odd)
+    assert [tokens[a:b].tolist() for a, b in zip(ends, ends[1:])] == [library.encode_ordinary(t) for t in odd]
+    assert encode_by_rank(docs.limit(0), definition).count() == 0
+
+
 def test_repetition_and_licences(spark, docs):
     from tidemark.llm.licenses import scan_licenses
     from tidemark.llm.repetition import score_repetition

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.bpe_automaton import encode_texts
+from tidemark.llm.bpe_rank_queue import encode_by_rank
 from tidemark.llm.exact_dedup import DigestIndex, mark_copies
 from tidemark.llm.licenses import scan_licenses
 from tidemark.llm.packing import pack_documents
@@ -24,7 +25,7 @@ from tidemark.sources.tables import read_table
 
 
 def tokenizer_definition(name: str, folder: str | None = None) -> str:
-    """The content of a tokenizer's JSON file."""
+    """The content of a tokenizer's JSON or rank file."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
         return file.read()
 
@@ -59,6 +60,14 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def multilingual_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's tokens by merge ranks and of the bytes decoded from them."""
+    encoded = encode_by_rank(_texts(spark, data_dir), tokenizer_definition("byte_bpe_multi_50k.tiktoken"))
+    ids = F.array_join(F.col("tokens").cast("array<string>"), ",")
+    return encoded.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def repetition_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repetition measures of each document and whether it is good enough to keep."""
     return score_repetition(_texts(spark, data_dir)).drop("text")

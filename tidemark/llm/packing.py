@@ -17,13 +17,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidemark.llm.texts import WordTable, map_batches
+from tidemark.llm.texts import TokenTable, map_batches
 
 CAPACITY = 4096
 #: Tokens of a sequence that may stay empty before a piece is cut instead.
@@ -38,7 +37,8 @@ class WordTokenizer:
     whose words can be found without the tokenizer; other texts go through it as a whole.
     """
 
-    _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+").findall
+    # Letters, single numbers and runs of other characters, with the numbers that are no digits in Python.
+    _WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_²³¹¼½¾]+|[\d²³¹¼½¾]|(?:[^\s\w]|_)+").findall
     _OTHER = re.compile("[^\t\n\r -~\xa0-ɏ]|<\\|").search
 
     def __init__(self, definition: str):
@@ -48,21 +48,26 @@ class WordTokenizer:
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[n for token, n in vocabulary.items() if token.endswith("</w>")]] = True
-        self.words = WordTable(self._encode_words)
+        self.table = TokenTable(self._split, self._encode_words)
 
-    def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-
-    def __call__(self, text: str) -> bytes:
-        if self._OTHER(text):
-            return self._encode(text).tobytes()
-        return self.words.join(self._WORDS(text.lower()))
+    def _split(self, text: str) -> list[str]:
+        return [text] if self._OTHER(text) else self._WORDS(text.lower())
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        if not words:
-            return []
-        tokens = self._encode(" ".join(words))
-        return [x.tobytes() for x in np.split(tokens, np.flatnonzero(self.ends_word[tokens])[:-1] + 1)]
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        whole = np.array([self._OTHER(w) is not None for w in words])
+        tokens = self._encode(" ".join(w for w, is_text in zip(words, whole) if not is_text))
+        sizes = np.zeros(len(words), np.int64)
+        sizes[~whole] = np.diff(np.flatnonzero(self.ends_word[tokens]), prepend=-1)
+        texts = [self._encode(words[k]) for k in np.flatnonzero(whole)]
+        sizes[whole] = [len(t) for t in texts]
+        of_text = np.repeat(whole, sizes)
+        out = np.empty(len(of_text), np.int32)
+        out[~of_text] = tokens
+        out[of_text] = np.concatenate([*texts, np.zeros(0, np.int32)])
+        return out, sizes
 
 
 @lru_cache(maxsize=2)
@@ -110,8 +115,9 @@ class _Packer:
     def __call__(self, batch: pa.RecordBatch) -> dict:
         out: list[tuple] = []
         end = END_OF_TEXT.to_bytes(4, "little")
-        for doc, text in zip(batch.column(self.id_column).to_pylist(), batch.column(self.text).to_pylist()):
-            tokens, at = self.tokenize(text or "") + end, 0
+        ids, ends = self.tokenize(text or "" for text in batch.column(self.text).to_pylist())
+        for doc, first, last in zip(batch.column(self.id_column).to_pylist(), ends, ends[1:]):
+            tokens, at = ids[first:last].tobytes() + end, 0
             total = len(tokens) // 4
             for length in cut_lengths(total, self.capacity, self.max_padding):
                 slots = self.capacity // length
@@ -156,6 +162,6 @@ def pack_documents(docs: DataFrame, definition: str, *, id_column: str = "doc_id
     source = docs.select(F.col(f"`{id_column}`").cast("long"), F.col(f"`{text}`"))
 
     def start():
-        return _Packer(_tokenizer(definition), id_column, text, capacity, max_padding)
+        return _Packer(_tokenizer(definition).table, id_column, text, capacity, max_padding)
 
     return map_batches(source, start, {id_column: "long", **COLUMNS})

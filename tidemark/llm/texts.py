@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from pyspark.sql import types as T
 _TYPES = {
     "long": (pa.int64(), T.LongType()), "int": (pa.int32(), T.IntegerType()), "double": (pa.float64(), T.DoubleType()),
     "string": (pa.string(), T.StringType()), "binary": (pa.binary(), T.BinaryType()),
+    "array<int>": (pa.list_(pa.int32()), T.ArrayType(T.IntegerType())),
     "array<long>": (pa.list_(pa.int64()), T.ArrayType(T.LongType())),
     "array<string>": (pa.list_(pa.string()), T.ArrayType(T.StringType())),
 }
@@ -36,8 +38,8 @@ def map_batches(df: DataFrame, start: Callable[[], Callable[[pa.RecordBatch], di
     carried = list(carry)
 
     def record(kept: list[pa.Array], out: dict) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(kept + [pa.array(out[f.name], f.type) for f in new],
-                                          names=carried + new.names)
+        made = [x if isinstance(x := out[f.name], pa.Array) else pa.array(x, f.type) for f in new]
+        return pa.RecordBatch.from_arrays(kept + made, names=carried + new.names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = start()
@@ -132,3 +134,49 @@ class WordTable:
             self.newer.update((w, self.older[w]) for w in missing if w in self.older)
             self.newer.update(zip(new, self.compute(new)))
         return b"".join(map(self.newer.__getitem__, words))
+
+
+class _Numbers(dict):
+    """Numbers words in the order in which they are first looked up."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        return number
+
+
+class TokenTable:
+    """Tokens of whole texts, put together from those of their words.
+
+    ``split`` cuts a text into words. ``encode`` gets the words of a batch that are new and
+    returns their tokens, end to end, and the number of tokens of each. The table starts again
+    when it holds ``entries`` words or 16 times as many tokens, so its memory is bounded.
+    """
+
+    def __init__(self, split: Callable[[str], list[str]],
+                 encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], entries: int = 400_000):
+        self.split, self.encode, self.entries = split, encode, entries
+        self._clear()
+
+    def _clear(self) -> None:
+        self.numbers = _Numbers()
+        self.tokens, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int32)
+
+    def __call__(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of all texts, end to end, and the place where those of each text begin, with the last end."""
+        if len(self.numbers) > self.entries or len(self.tokens) > 16 * self.entries:
+            self._clear()
+        known = len(self.numbers)
+        words = [np.fromiter(map(self.numbers.__getitem__, self.split(t)), np.int32) for t in texts]
+        if len(self.numbers) > known:
+            tokens, sizes = self.encode(list(islice(self.numbers, known, None)))
+            self.tokens = np.concatenate([self.tokens, tokens.astype(np.int32, copy=False)])
+            self.sizes = np.concatenate([self.sizes, sizes.astype(np.int32, copy=False)])
+        ends = np.cumsum([len(w) for w in words], dtype=np.int64)
+        found = np.concatenate([*words, np.zeros(0, np.int32)])
+        places = expand((np.cumsum(self.sizes) - self.sizes)[found], self.sizes[found])
+        return self.tokens[places], np.r_[0, np.cumsum(self.sizes[found])][np.r_[0, ends]]
+
+
+def expand(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size says, end to end."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
