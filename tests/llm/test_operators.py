@@ -219,6 +219,107 @@ def test_tokens_by_rank(spark, docs):
     assert encode_by_rank(docs.limit(0), definition).count() == 0
 
 
+def test_sample_resembles_the_target(spark, docs):
+    import math
+    import re
+
+    from tidemark.llm.importance import nth_largest, resample_to_target
+
+    target = ["light river river " + "stone3 field " * 9, None, "Über 日本"]
+    rows = [*_rows(docs), *[(500 + i, "the river " * 12) for i in range(40)], (501, "the river " * 12)]
+    runs = []
+    for t in [*target, *[t for _, t in rows]]:
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
+        runs.append((len(words), [zlib.crc32(" ".join(words[i:i + n]).encode()) % 10_000
+                                  for n in (1, 2, 3) for i in range(len(words) - n + 1)]))
+    wanted, ours = ([x for _, r in part for x in r] for part in (runs[:3], runs[3:]))
+    gain = {b: math.floor(1000 * math.log((wanted.count(b) + 1) * (len(ours) + 10_000) / ((ours.count(b) + 1) * (len(wanted) + 10_000))))
+            for b in {*wanted, *ours}}
+    want = []
+    for (i, _), (n, r) in zip(rows, runs[3:]):
+        h = int(hashlib.sha256(f"42:{'' if i is None else i}".encode()).hexdigest()[:8], 16)
+        weight = sum(gain[b] for b in r)
+        want.append((n, i, len(r), weight, weight + math.floor(-1000 * math.log(-math.log((h + 0.5) / 4294967296)))))
+    eligible = sorted((x for x in want if x[0] >= 20), key=lambda x: (-x[4], x[1] is None, x[1]))
+    ranks = [(*x[1:], k) for k, x in enumerate(eligible[:len(eligible) * 30 // 100], 1)]
+    source = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [tuple(r) for r in resample_to_target(source, spark.createDataFrame([(t,) for t in target], "text string"),
+                                                  percent=30).collect()]
+    assert sorted((x for x in found if x[4]), key=lambda x: x[4]) == ranks
+    assert sorted(map(str, (x[:4] for x in found))) == sorted(str(x[1:]) for x in want)
+    numbers = [5, -3, 5, 1 << 40, -9, 7, 7]
+    table = spark.createDataFrame([(n,) for n in numbers], "n long")
+    assert [nth_largest(table, table.n, k) for k in range(1, 8)] == sorted(numbers, reverse=True)
+    none = resample_to_target(source.limit(0), source)
+    assert none.columns == ["doc_id", "n_features", "weight", "score", "rank"] and none.isEmpty()
+
+
+def _token_bytes(folder):
+    """Both tokenizers as functions from a text to (id, bytes) of each token, by their libraries."""
+    import json
+
+    import sentencepiece
+    from tokenizers import Tokenizer
+
+    from tidemark.llm.bpe_automaton import byte_letters
+
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    first, letters = Tokenizer.from_str(definition), byte_letters()
+    first.encode_special_tokens = True
+    names = {n: t for t, n in json.loads(definition)["model"]["vocab"].items()}
+    with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    second = sentencepiece.SentencePieceProcessor(model_proto=model)
+
+    def piece(n):
+        name = second.id_to_piece(n)
+        return bytes([int(name[3:5], 16)]) if name.startswith("<0x") else name.replace("▁", " ").encode()
+
+    return (definition, model,
+            lambda t: [(n, bytes(letters[c] for c in names[n])) for n in first.encode(" " + t, add_special_tokens=False).ids],
+            lambda t: [(n, piece(n)) for n in second.encode(t)])
+
+
+def _spans(tokens):
+    ends = np.cumsum([len(x) for _, x in tokens]).tolist()
+    return [(n, a, b) for (n, _), a, b in zip(tokens, [0, *ends], ends)]
+
+
+@pytest.mark.parametrize("slice_pairs", [4_000_000, 700])
+def test_token_alignment(spark, docs, monkeypatch, slice_pairs):
+    from tidemark.llm import token_alignment
+
+    monkeypatch.setattr(token_alignment, "SLICE_PAIRS", slice_pairs)
+    definition, model, first, second = _token_bytes(os.environ["TOKENIZER_DIR"])
+    more = [(600 + k, t) for k, t in enumerate(["a\u2581b", "<|endoftext|> x", "  two  spaces \n", "ǆ ﬁ 𝔘\x00 ①", "日" * 400, " "])]
+    rows = [*_rows(docs), *more]
+    pairs, want, uses = [], [], {}
+    for _, t in rows:
+        a, b = (first(t), second(t)) if t else ([], [])
+        if any(b"".join(x for _, x in side) != (" " + (t or "")).encode() for side in (a, b)):
+            a, b = [], []
+        a, b = _spans(a), _spans(b)
+        links = [(x, y) for x, s, e in a for y, p, q in b if s < q and p < e]
+        cuts = sorted({e for *_, e in a} & {e for *_, e in b})
+        groups = ["|".join(",".join(str(n) for n, s, e in side if lo <= s and e <= hi) for side in (a, b))
+                  for lo, hi in zip([0, *cuts], cuts)]
+        for link in set(links):
+            uses[link] = uses.get(link, 0) + 1
+        pairs.append(links)
+        want.append((len(a), len(b), len(cuts), len(links), ";".join(groups)))
+    best = {}
+    for (a, _), n in uses.items():
+        best[a] = max(n, best.get(a, 0))
+    want = [(str(i), a, b, g, n, sum(uses[x] == best[x[0]] for x in links), sum(uses[x] for x in links), text)
+            for (i, _), links, (a, b, g, n, text) in zip(rows, pairs, want)]
+    source = spark.createDataFrame(rows, "doc_id long, text string")
+    found = token_alignment.align_tokens(source, definition, model)
+    got = sorted((str(r[0]), *r[1:]) for r in found.collect())
+    assert got == sorted(want)
+    assert token_alignment.align_tokens(source.limit(0), definition, model).isEmpty()
+
+
 def test_repetition_and_licences(spark, docs):
     from tidemark.llm.licenses import scan_licenses
     from tidemark.llm.repetition import score_repetition

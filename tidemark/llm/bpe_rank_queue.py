@@ -11,10 +11,8 @@ word of a million letters without a space takes a few seconds.
 from __future__ import annotations
 
 import base64
-import re
 from array import array
 from functools import lru_cache
-from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -22,17 +20,21 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.texts import TokenTable, expand, map_batches
+from tidemark.llm.texts import TokenTable, byte_level_spans, byte_level_words, expand, map_batches
 
 #: Splits a text into words before merging; merges never cross words.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Ranks in one word of the bitmap.
 WIDTH = 256
+#: Places of one rank from which on they are merged together.
+MANY = 40
+#: Text bytes encoded at once; the more, the more places share a bucket.
+BATCH_BYTES = 8_000_000
 
 
 class RankQueue:
-    """Places by rank. The lowest rank comes first, and of its places the leftmost."""
+    """Places in buckets, one for each rank; the lowest rank comes first."""
 
     def __init__(self, ranks: int):
         self.words = [0] * (ranks // WIDTH + 1)
@@ -40,22 +42,31 @@ class RankQueue:
         self.places: dict[int, list[int]] = {}
 
     def add(self, rank: int, places: list[int]) -> None:
-        """Add a rank that is not there yet, with its places in order."""
-        self.places[rank] = places
-        self.words[rank // WIDTH] |= 1 << rank % WIDTH
-        self.used |= 1 << rank // WIDTH
-
-    def first(self) -> int:
-        """The lowest rank: find the first bit in use twice."""
+        if rank in self.places:
+            self.places[rank] += places
+        else:
+            self.places[rank] = places
+            self.words[rank // WIDTH] |= 1 << rank % WIDTH
+            self.used |= 1 << rank // WIDTH
+
+    def add_all(self, ranks: np.ndarray, places: np.ndarray) -> None:
+        """Add places, each with its rank; those with rank -1 are left out."""
+        order = np.argsort(ranks, kind="stable")
+        order = order[np.searchsorted(ranks[order], 0):]
+        ranks, places = ranks[order], places[order].tolist()
+        firsts = np.flatnonzero(np.diff(ranks, prepend=-1))
+        for rank, a, b in zip(ranks[firsts].tolist(), firsts.tolist(), [*firsts[1:].tolist(), len(places)]):
+            self.add(rank, places[a:b])
+
+    def take(self) -> tuple[int, list[int]]:
+        """The lowest rank, found as the first bit in use of both bitmaps, and its places."""
         word = (self.used & -self.used).bit_length() - 1
         bits = self.words[word]
-        return word * WIDTH + (bits & -bits).bit_length() - 1
-
-    def remove(self, rank: int) -> None:
-        del self.places[rank]
-        self.words[rank // WIDTH] ^= 1 << rank % WIDTH
-        if not self.words[rank // WIDTH]:
-            self.used ^= 1 << rank // WIDTH
+        self.words[word] = bits & (bits - 1)
+        if not self.words[word]:
+            self.used &= self.used - 1
+        rank = word * WIDTH + (bits & -bits).bit_length() - 1
+        return rank, self.places.pop(rank)
 
 
 class CharacterClasses(dict):
@@ -82,18 +93,14 @@ class CharacterClasses(dict):
 class WordSplitter:
     """Splits texts as ``PATTERN`` does in the tokenizer library."""
 
-    # The pattern in terms of Python's classes, for characters that have been letters, numbers or
-    # others in all versions of Unicode that may be in use. Some numbers are no digits in Python.
-    _words = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_²³¹¼½¾]+| ?[\d²³¹¼½¾]+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
-    _unsettled = re.compile("[^\t-\r -~\xa0-՗‐-⁠、-〆【-〠぀-㆏㐀-鿿]").search
-
     def __init__(self):
         self.classes = CharacterClasses()
 
     def __call__(self, text: str) -> list[str]:
-        if not self._unsettled(text):
-            return self._words.findall(text)
-        return [text[m.start():m.end()] for m in self._words.finditer(text.translate(self.classes))]
+        words = byte_level_words(text)
+        if words is None:
+            words = [text[a:b] for a, b in byte_level_spans(text.translate(self.classes))]
+        return words
 
 
 class RankedVocabulary:
@@ -103,92 +110,118 @@ class RankedVocabulary:
         lines = (line.split() for line in definition.splitlines() if line.strip())
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self.size = 1 + max(self.ranks.values())
-        #: The rank of each pair of bytes, or -1.
-        self.byte_pairs = np.full(1 << 16, -1)
-        for token, rank in self.ranks.items():
-            if len(token) == 2:
-                self.byte_pairs[int.from_bytes(token, "big")] = rank
+        self.of_byte = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
         labels = [b""] * self.size
         for token, rank in self.ranks.items():
             labels[rank] = token
         self.label_sizes = np.array([len(x) for x in labels])
         self.label_starts = np.cumsum(self.label_sizes) - self.label_sizes
         self.labels = np.frombuffer(b"".join(labels), np.uint8)
+        # All pairs of tokens that make a token, as sorted numbers.
+        pairs = np.array(sorted((left * self.size + right, rank) for token, rank in self.ranks.items()
+                                for k in range(1, len(token))
+                                if (left := self.ranks.get(token[:k])) is not None
+                                and (right := self.ranks.get(token[k:])) is not None), np.int64).reshape(-1, 2)
+        self.pairs, self.pair_ranks = pairs[:, 0], pairs[:, 1].astype(np.int32)
+        # Tokens that can be part of a pair with a lower rank: their merges may have to wait.
+        self.may_fall = np.zeros(self.size, bool)
+        for part in (self.pairs // self.size, self.pairs % self.size):
+            self.may_fall[part[self.pair_ranks <= part]] = True
         self.table = TokenTable(WordSplitter(), self._encode_words)
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         return self.merge([w.encode() for w in words])
 
+    def _ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair of tokens, or -1."""
+        wanted = left.astype(np.int64) * self.size + right
+        at = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == wanted, self.pair_ranks[at], -1) if len(self.pairs) else np.full(len(left), -1)
+
     def merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of all words, end to end, and how many each word has.
 
-        The words lie end to end in one list of tokens, and their pairs in one queue; no pair
+        The words lie end to end in one linked list, and their pairs in one queue; no pair
         reaches across the end of a word.
         """
         raw, rank_of = b"".join(words), self.ranks.get
         size, sizes = len(raw), np.array([len(w) for w in words])
-        ends = np.cumsum(sizes)
-        is_end = bytearray(size + 1)  # places where a word ends
-        np.frombuffer(is_end, np.uint8)[np.r_[0, ends]] = 1
-        # A token begins at each place that is not merged away; these lists link it with its neighbours.
-        after, before = array("i", range(1, size + 2)), array("i", range(-1, size))
-        values = np.frombuffer(raw, np.uint8).astype(np.int64)
-        pairs = np.full(size, -1)
-        pairs[:-1] = self.byte_pairs[values[:-1] * 256 + values[1:]]
-        pairs[ends - 1] = -1
+        starts = np.cumsum(sizes) - sizes
+        # Tables by place, for single places and, over the same memory, for many at once. A token
+        # begins at each place that is not merged away. A queued place is outdated if the pair that
+        # begins there has another rank by now.
+        tables = [array("i", bytes(4 * (size + 1))) for _ in range(4)]
+        token, after, before, pair = tables
+        all_token, all_after, all_before, all_pair = (np.frombuffer(t, np.int32) for t in tables)
+        word_start, gone = bytearray(size + 1), np.zeros(size, bool)
+        is_start = np.frombuffer(word_start, bool)
+        is_start[np.r_[starts, size]] = True
+        all_token[:size] = self.of_byte[np.frombuffer(raw, np.uint8)]
+        all_after[:] = np.arange(1, size + 2)
+        all_before[:] = np.arange(-1, size)
+
         # A word that is a token itself needs no merges.
-        whole = np.fromiter((rank_of(w, -1) for w in words), np.int64, len(words))
-        pairs[np.repeat(whole >= 0, sizes)] = -1
-        # The rank of the pair that begins at each place; a queued place with another rank is outdated.
-        current = array("i", pairs.astype(np.int32).tobytes())
-        queue, order = RankQueue(self.size), np.argsort(pairs, kind="stable")
-        order = order[np.searchsorted(pairs[order], 0):]
-        ranks, firsts = np.unique(pairs[order], return_index=True)
-        for rank, places in zip(ranks.tolist(), np.split(order, firsts[1:])):
-            queue.add(rank, places.tolist())
-
-        queued = queue.places
+        whole = np.fromiter((rank_of(w, -1) for w in words), np.int32, len(words))
+        is_whole = np.repeat(whole >= 0, sizes)
+        gone[is_whole & ~is_start[:size]] = True
+        all_token[starts[whole >= 0]] = whole[whole >= 0]
+        places = np.flatnonzero(~is_whole & ~is_start[1:])
+        all_pair[:] = -1
+        all_pair[places] = self._ranks_of(all_token[places], all_token[places + 1])
+        queue = RankQueue(self.size)
+        queue.add_all(all_pair[places], places)
+
+        def falls(rank: int, places: np.ndarray) -> bool:
+            """Whether a token of this rank would get a pair that has to be merged before the other places."""
+            ends = all_after[all_after[places]]
+            right, left = all_token[ends[~is_start[ends]]], all_token[all_before[places[~is_start[places]]]]
+            made = np.r_[self._ranks_of(np.full(len(right), rank), right), self._ranks_of(left, np.full(len(left), rank)),
+                         self._ranks_of(np.array([rank]), np.array([rank]))]
+            return bool(((made >= 0) & (made <= rank)).any())
+
         while queue.used:
-            rank = lowest = queue.first()
-            places = queued[rank]
-            while places and lowest >= rank:
-                place = heappop(places)
-                if current[place] != rank:
+            rank, waiting = queue.take()
+            places = np.zeros(0, np.int64)
+            if len(waiting) >= MANY:
+                places = np.array(waiting, np.int64)
+                places = np.unique(places[all_pair[places] == rank])
+                if not len(places):
                     continue
-                gone = after[place]
-                after[place] = end = after[gone]
-                current[gone] = current[place] = -1
-                if not is_end[end]:
-                    before[end] = place
-                    current[place] = new = rank_of(raw[place:after[end]], -1)
-                    if new >= 0:
-                        if new in queued:
-                            heappush(queued[new], place)
-                        else:
-                            queue.add(new, [place])
-                            lowest = min(lowest, new)
-                if not is_end[place]:
-                    place = before[place]
-                    current[place] = new = rank_of(raw[place:end], -1)
-                    if new >= 0:
-                        if new in queued:
-                            heappush(queued[new], place)
-                        else:
-                            queue.add(new, [place])
-                            lowest = min(lowest, new)
-            if not places:
-                queue.remove(rank)
-
-        tokens, place, begins = [], 0, []
-        for first, end, known in zip((ends - sizes).tolist(), ends.tolist(), whole.tolist()):
-            begins.append(len(tokens))
-            if known >= 0:
-                tokens.append(known)
+            if len(places) and not (self.may_fall[rank] and falls(rank, places)):
+                # Of pairs that overlap in a row, every second one is left over.
+                alone = np.r_[True, all_after[places[:-1]] != places[1:]][:len(places)]
+                order = np.arange(len(places))
+                places = places[(order - np.maximum.accumulate(np.where(alone, order, 0))) % 2 == 0]
+                second = all_after[places]
+                ends = all_after[second]
+                gone[second] = True
+                all_pair[second] = all_pair[places] = -1
+                all_token[places] = rank
+                all_after[places] = ends
+                all_before[ends] = places
+                changed = np.r_[places[~is_start[ends]], all_before[places[~is_start[places]]]]
+                all_pair[changed] = self._ranks_of(all_token[changed], all_token[all_after[changed]])
+                queue.add_all(all_pair[changed], changed)
                 continue
-            while first < end:
-                tokens.append(rank_of(raw[first:after[first]]))
-                first = after[first]
-        return np.array(tokens, np.int32), np.diff(np.array([*begins, len(tokens)]))
+            waiting.sort()
+            for number, place in enumerate(waiting, 1):
+                if pair[place] != rank:
+                    continue
+                second = after[place]
+                end = after[second]
+                gone[second] = True
+                pair[second] = pair[place] = -1
+                token[place], after[place], before[end] = rank, end, place
+                lowest = rank + 1
+                for changed in ([] if word_start[end] else [place]) + ([] if word_start[place] else [before[place]]):
+                    pair[changed] = new = rank_of(raw[changed:after[after[changed]]], -1)
+                    if new >= 0:
+                        queue.add(new, [changed])
+                        lowest = min(lowest, new)
+                if lowest <= rank:  # a pair beside this one comes before the other places
+                    queue.add(rank, waiting[number:])
+                    break
+        return all_token[:size][~gone], np.add.reduceat(~gone, starts, dtype=np.int64)
 
     def decode(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bytes that the tokens stand for, end to end, and how many lie before each token."""
@@ -228,4 +261,4 @@ def encode_by_rank(docs: DataFrame, definition: str, *, text: str = "text") -> D
                         None, pa.py_buffer(bytes_before[ends].astype(np.int32)), pa.py_buffer(decoded)])}
         return step
 
-    return map_batches(source, start, COLUMNS, carried)
+    return map_batches(source, start, COLUMNS, carried, BATCH_BYTES)

@@ -1,6 +1,7 @@
 """Corpus jobs: each applies one operator to the whole corpus in a data folder.
 
-The tables are ``documents`` (doc_id, text and more) and ``labels`` (doc_id, toxic).
+The tables are ``documents`` (doc_id, text and more), ``labels`` (doc_id, toxic) and
+``benchmark`` (text).
 Tokenizer definitions come from the folder in the environment variable TOKENIZER_DIR.
 """
 
@@ -14,12 +15,14 @@ from pyspark.sql import functions as F
 from tidemark.llm.bpe_automaton import encode_texts
 from tidemark.llm.bpe_rank_queue import encode_by_rank
 from tidemark.llm.exact_dedup import DigestIndex, mark_copies
+from tidemark.llm.importance import resample_to_target
 from tidemark.llm.licenses import scan_licenses
 from tidemark.llm.packing import pack_documents
 from tidemark.llm.paragraph_dedup import drop_repeated_paragraphs
 from tidemark.llm.repetition import score_repetition
 from tidemark.llm.sketch_join import similar_documents
 from tidemark.llm.suffix_dedup import drop_repeated_substrings
+from tidemark.llm.token_alignment import align_tokens
 from tidemark.llm.toxicity import score_toxicity
 from tidemark.sources.tables import read_table
 
@@ -30,6 +33,12 @@ def tokenizer_definition(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
+def tokenizer_model(name: str, folder: str | None = None) -> bytes:
+    """The content of a sentencepiece model file."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
@@ -68,6 +77,19 @@ def multilingual_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A twentieth of the documents, drawn to resemble the benchmark texts, with all scores."""
+    return resample_to_target(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in each document, with a digest of the groups."""
+    aligned = align_tokens(_texts(spark, data_dir), tokenizer_definition("byte_bpe_50k.json"),
+                           tokenizer_model("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
 def repetition_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repetition measures of each document and whether it is good enough to keep."""
     return score_repetition(_texts(spark, data_dir)).drop("text")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import islice
 
@@ -136,6 +137,24 @@ class WordTable:
         return b"".join(map(self.newer.__getitem__, words))
 
 
+# How byte-level tokenizers cut a text into words, in terms of Python's character classes. Some
+# numbers are no digits in Python.
+_BYTE_LEVEL_WORDS = re.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_²³¹¼½¾]+| ?[\d²³¹¼½¾]+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
+# Characters outside these ranges have another class in Python or in other versions of Unicode.
+_OTHER_CLASS = re.compile("[^\t-\r -~\xa0-\u0557\u2010-\u2060\u3001-\u3006\u3010-\u3020\u3040-\u318f\u3400-\u9fff]")
+
+
+def byte_level_words(text: str) -> list[str] | None:
+    """The words of a text for byte-level tokenizers; None if they depend on the version of Unicode."""
+    return None if _OTHER_CLASS.search(text) else _BYTE_LEVEL_WORDS.findall(text)
+
+
+def byte_level_spans(text: str) -> list[tuple[int, int]]:
+    """Where the words of a text begin and end, each character taken for what it is in Python."""
+    return [m.span() for m in _BYTE_LEVEL_WORDS.finditer(text)]
+
+
 class _Numbers(dict):
     """Numbers words in the order in which they are first looked up."""
 
