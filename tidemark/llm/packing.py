@@ -57,6 +57,10 @@ class WordTokenizer:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        joined = " ".join(words)
+        if not self._OTHER(joined):
+            tokens = self._encode(joined)
+            return tokens, np.diff(np.flatnonzero(self.ends_word[tokens]), prepend=-1)
         whole = np.array([self._OTHER(w) is not None for w in words])
         tokens = self._encode(" ".join(w for w, is_text in zip(words, whole) if not is_text))
         sizes = np.zeros(len(words), np.int64)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.similar_sets import set_id, similar_sets, summarise
+from tidemark.llm.similar_sets import set_id, similar_sets
 from tidemark.llm.suffix_dedup import least_of
 from tidemark.llm.texts import as_bytes, hash_words, lower_ascii, map_batches, mix, shingle_set
 from tidemark.operators.joins import materialize
@@ -69,60 +69,65 @@ def passage_runs(raw: bytes, size: int = PASSAGE_WORDS) -> tuple[np.ndarray, np.
     return names[starts].view(np.int64), starts
 
 
-def cut_words(raw: bytes, starts: list[int], size: int = PASSAGE_WORDS) -> tuple[bytes, int]:
-    """``raw`` without the runs of ``size`` words from ``starts`` on, and the number of cuts."""
-    words = [m.span() for m in re.finditer(rb"\S+", raw)]
+def cut_text(raw: bytes, lines: set[int], starts: list[int], size: int = PASSAGE_WORDS) -> tuple[bytes, int]:
+    """``raw`` without these lines and the runs of ``size`` words from ``starts`` on, and the number of cuts."""
     spans: list[list[int]] = []
     for a in sorted(starts):
         if spans and a <= spans[-1][1]:
             spans[-1][1] = a + size
         else:
             spans.append([a, a + size])
-    out, at = [], 0
+    words = [m.span() for m in re.finditer(rb"\S+", raw)] if spans else []
+    pieces = []
     for a, b in spans:
         before = words[a - 1][1] if a else 0
         after = words[b][0] if b < len(words) else len(raw)
         # One of the two gaps stays, with the line break if there is one.
         gaps = raw[before:words[a][0]], raw[words[b - 1][1]:after]
-        out += [raw[at:before], max(gaps, key=lambda gap: gap.count(b"\n"))]
-        at = after
-    return b"".join([*out, raw[at:]]), len(spans)
+        pieces.append((before, after, max(gaps, key=lambda gap: gap.count(b"\n"))))
+    at = 0
+    for number, line in enumerate(raw.split(b"\n")):
+        if number in lines:
+            pieces.append((at, at + len(line) + 1, b""))
+        at += len(line) + 1
+    out, at = [], 0
+    for a, b, left in sorted(pieces):
+        out += [raw[at:a], left]
+        at = max(at, b)
+    out.append(raw[at:])
+    cut = b"".join(out)
+    # The last line goes with the line break before it.
+    return cut.removesuffix(b"\n") if len(raw.split(b"\n")) - 1 in lines else cut, len(spans) + len(lines)
 
 
-def _drop_passages(docs: DataFrame, id_column: str, text: str) -> DataFrame:
-    """Cut word runs that stand earlier out of ``docs`` and add the cuts to ``n_removed``."""
-    def find():
-        def step(batch: pa.RecordBatch) -> dict:
-            found = [passage_runs(raw) for raw in as_bytes(batch.column("_text"))]
-            return {"rows": np.repeat(np.arange(len(found)), [len(x[0]) for x in found]),
-                    "name": np.concatenate([x[0] for x in found]), "start": np.concatenate([x[1] for x in found])}
-        return step
+def _scan(docs: DataFrame, bands: int, run: int, min_words: int) -> DataFrame:
+    """One row for each paragraph (``unit``, ``set_id``, ``size``, ``signatures``) and one for each
+    run of words to compare (``name``, ``start`` and the paragraphs it touches) of each text."""
+    columns = {"unit": "long", "set_id": "long", "size": "long", "signatures": "array<long>", "name": "long",
+               "start": "long", "touched": "array<long>"}
 
-    source = docs.select(F.col(f"`{id_column}`").alias("_at"), F.col(f"`{text}`").alias("_text"))
-    runs = materialize(map_batches(source, find, {"name": "long", "start": "long"}, ["_at"]))
-    place = F.struct(F.col("_at").isNull().alias("no_id"), "_at", "start")
-    repeated = runs.groupBy("name").agg(F.min(place).alias("stays"), F.max(place).alias("last")).filter("stays < last")
-    gone = (runs.join(repeated.select("name", "stays"), "name").filter(place != F.col("stays"))
-            .groupBy("_at").agg(F.collect_set(F.struct("name", "start")).alias("_found"))
-            .select("_at", F.col("_found.name").alias("_names"), F.col("_found.start").alias("_starts")))
-    rest = [c for c in docs.columns if c not in (text, "n_removed")]
-    joined = docs.withColumnRenamed(text, "_text").withColumnRenamed("n_removed", "_before").join(
-        gone, F.col(f"`{id_column}`").eqNullSafe(F.col("_at")), "left").drop("_at")
-
-    def cut():
+    def start():
         def step(batch: pa.RecordBatch) -> dict:
-            texts, removed = batch.column("_text").to_pylist(), batch.column("_before").to_pylist()
-            for k, (names, starts) in enumerate(zip(batch.column("_names").to_pylist(), batch.column("_starts").to_pylist())):
-                if names and texts[k]:
-                    # Another text with the same id has other runs.
-                    raw, known = texts[k].encode(), set(zip(names, starts))
-                    own = [x[1] for x in zip(*(c.tolist() for c in passage_runs(raw))) if x in known]
-                    raw, cuts = cut_words(raw, own)
-                    texts[k], removed[k] = raw.decode(), removed[k] + cuts
-            return {text: texts, "n_removed": removed}
+            out = {name: [] for name in ("rows", *columns)}
+
+            def add(*row) -> None:
+                for column, value in zip(out.values(), row):
+                    column.append(value)
+
+            for row, raw in enumerate(as_bytes(batch.column("_text"))):
+                for unit, (_, words) in enumerate(paragraphs(raw, min_words)):
+                    items = shingle_set(hash_words(words), run)
+                    add(row, unit, set_id(items), len(items), band_signatures(items, bands).view(np.int64), None, None, None)
+                lengths = np.array([len(line.split()) for line in raw.split(b"\n")])
+                ends, is_unit = np.cumsum(lengths), lengths >= min_words
+                for name, at in zip(*(x.tolist() for x in passage_runs(raw))):
+                    first, last = np.searchsorted(ends, [at, at + PASSAGE_WORDS - 1], side="right")
+                    units = np.flatnonzero(is_unit[first:last + 1]) + first
+                    add(row, None, None, None, None, name, at, [int(is_unit[:u].sum()) for u in units])
+            return out
         return step
 
-    return map_batches(joined, cut, {text: "string", "n_removed": "long"}, rest)
+    return materialize(map_batches(docs, start, columns, ["doc_id", "_key"]))
 
 
 def drop_repeated_paragraphs(docs: DataFrame, *, id_column: str = "doc_id", text: str = "text", run: int = 5,
@@ -133,52 +138,66 @@ def drop_repeated_paragraphs(docs: DataFrame, *, id_column: str = "doc_id", text
     stay. Two are similar if their sets of ``run``-word runs have a Jaccard similarity of
     ``percent`` or more (a few pairs just above it may be missed, see ``bands_for``). Of
     similar paragraphs, directly or through others, the one with the smallest document id and
-    the earliest place stays. From what remains, passages that stand earlier are cut, wherever
-    their lines begin and end: every one of 50 words or more is found, and up to 24 words at
-    each of its ends may stay. Adds ``n_paragraphs`` (lines with a word) and ``n_removed``
-    (paragraphs and passages). A missing text stays missing. Rows that repeat an id and text lose the same paragraphs.
+    the earliest place stays. From the other paragraphs, passages that stand earlier are cut,
+    wherever their lines begin and end: every one of 50 words or more is found, and up to 24 words
+    at each of its ends may stay. Adds ``n_paragraphs`` (lines with a word) and ``n_removed``
+    (paragraphs and passages). A missing text stays missing. Rows that repeat an id and text lose
+    the same paragraphs.
+
+    The texts are read once to find paragraphs and passages. What goes is decided on tables of
+    places; then the texts are joined with the decisions once.
     """
     def units(raw: bytes) -> list[np.ndarray]:
         return [shingle_set(hash_words(words), run) for _, words in paragraphs(raw, min_words)]
 
-    names = {"id_column": id_column, "text": text}
-    bands = bands_for(percent / 100)
-    summary = summarise(docs, units, lambda items: band_signatures(items, bands), **names)
-    linked = similar_sets(docs, summary, units, percent, **names)
-    # Rows without an id come last.
-    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "unit")
-    per_set = summary.groupBy("set_id").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    # Rows are told apart by 128 bits from id and text, so those without an id are not all alike.
+    own = [F.col(f"`{id_column}`"), F.col(f"`{text}`")]
+    key = F.struct(F.xxhash64(*own).alias("a"), F.xxhash64(F.lit(1), *own).alias("b"))
+    found = _scan(docs.select(F.col(f"`{id_column}`").alias("doc_id"), key.alias("_key"), F.col(f"`{text}`").alias("_text")),
+                  bands_for(percent / 100), run, min_words)
+    summary = found.filter("unit is not null").select("doc_id", "_key", "unit", "set_id", "size", "signatures")
+    linked = similar_sets(docs, summary, units, percent, id_column=id_column, text=text)
+
+    def place(column: str):  # rows without an id come last
+        return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_key", column)
+
+    per_set = summary.groupBy("set_id").agg(F.min(place("unit")).alias("first"), F.max(place("unit")).alias("last"))
     per_set = per_set.join(linked, "set_id", "left").withColumn("group", F.coalesce("component", "set_id"))
     groups = per_set.groupBy("group").agg(F.min("first").alias("stays"), F.max("last").alias("last"))
     repeated = per_set.join(groups.filter("stays < last").select("group", "stays"), "group").select("set_id", "stays")
-    removed = (summary.join(repeated, "set_id").filter(place != F.col("stays"))
-               .groupBy(F.col("doc_id").alias("_at")).agg(F.collect_set(F.struct("unit", "set_id")).alias("_found"))
-               .select("_at", F.col("_found.unit").alias("_units"), F.col("_found.set_id").alias("_sets")))
+    lines = materialize(summary.select("doc_id", "_key", "unit", "set_id").join(repeated, "set_id")
+                        .filter(place("unit") != F.col("stays")).select("_key", "unit").distinct())
+    # A passage in a paragraph that goes is neither an earlier one nor cut itself.
+    runs = found.filter("name is not null").select("doc_id", "_key", "name", "start", "touched")
+    covered = (runs.select("_key", "start", F.explode("touched").alias("unit")).join(lines, ["_key", "unit"])
+               .select("_key", "start").distinct())
+    runs = materialize(runs.drop("touched").join(covered, ["_key", "start"], "left_anti"))
+    earlier = runs.groupBy("name").agg(F.min(place("start")).alias("stays"), F.max(place("start")).alias("last"))
+    passages = runs.join(earlier.filter("stays < last").select("name", "stays"), "name").filter(place("start") != F.col("stays"))
+    none = F.lit(None).cast("long")
+    gone = (lines.select("_key", "unit", none.alias("start")).unionByName(passages.select("_key", none.alias("unit"), "start"))
+            .groupBy("_key").agg(F.collect_list("unit").alias("_units"), F.collect_set("start").alias("_starts")))
 
     rest = [c for c in docs.columns if c not in (text, "n_paragraphs", "n_removed")]
-    joined = docs.select(*[F.col(f"`{c}`") for c in rest], F.col(f"`{text}`").alias("_text")).join(
-        removed, F.col(f"`{id_column}`").eqNullSafe(F.col("_at")), "left").drop("_at")
-
-    def cut(raw: bytes, gone: set[tuple[int, int]]) -> tuple[bytes, int]:
-        if not gone:
-            return raw, 0
-        lines = raw.split(b"\n")
-        drop = {line for number, (line, words) in enumerate(paragraphs(raw, min_words))
-                if (number, set_id(shingle_set(hash_words(words), run))) in gone}
-        return b"\n".join(x for k, x in enumerate(lines) if k not in drop), len(drop)
+    joined = docs.select(*[F.col(f"`{c}`").alias(f"_{n}") for n, c in enumerate(rest)], F.col(f"`{text}`").alias("_text"),
+                         key.alias("_key")).join(gone, "_key", "left").drop("_key")
 
     def start():
         def step(batch: pa.RecordBatch) -> dict:
-            missing = batch.column("_text").is_null().to_pylist()
-            texts = as_bytes(batch.column("_text"))
-            gone = [set(zip(u or (), s or ())) for u, s in zip(batch.column("_units").to_pylist(),
-                                                                batch.column("_sets").to_pylist())]
-            kept = [cut(raw, x) for raw, x in zip(texts, gone)]
-            return {text: [None if m else k.decode() for m, (k, _) in zip(missing, kept)],
-                    "n_paragraphs": [sum(1 for x in t.split(b"\n") if x.split()) for t in texts],
-                    "n_removed": [n for _, n in kept]}
+            texts, out = batch.column("_text").to_pylist(), {"_left": [], "n_paragraphs": [], "n_removed": []}
+            for kept, units, starts in zip(texts, batch.column("_units").to_pylist(), batch.column("_starts").to_pylist()):
+                raw, cuts = (kept or "").encode(), 0
+                out["n_paragraphs"].append(sum(1 for x in raw.split(b"\n") if x.split()))
+                if units or starts:
+                    numbers = [number for number, _ in paragraphs(raw, min_words)] if units else []
+                    raw, cuts = cut_text(raw, {numbers[u] for u in units or ()}, starts or [])
+                    kept = raw.decode()
+                out["_left"].append(kept)
+                out["n_removed"].append(cuts)
+            return out
         return step
 
-    cleaned = map_batches(joined, start, {text: "string", "n_paragraphs": "long", "n_removed": "long"}, rest)
-    cleaned = _drop_passages(cleaned, id_column, text)
-    return cleaned.select(*[F.col(f"`{c}`") for c in docs.columns if c in (*rest, text)], "n_paragraphs", "n_removed")
+    cleaned = map_batches(joined, start, {"_left": "string", "n_paragraphs": "long", "n_removed": "long"},
+                          [f"_{n}" for n in range(len(rest))])
+    columns = {c: F.col(f"_{n}") for n, c in enumerate(rest)} | {text: F.col("_left")}
+    return cleaned.select(*[columns[c].alias(c) for c in docs.columns if c in columns], "n_paragraphs", "n_removed")

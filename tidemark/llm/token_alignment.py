@@ -16,6 +16,7 @@ import json
 import os
 import re
 import uuid
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -32,22 +33,28 @@ from tidemark.session import shared_dir
 #: Token pairs in a slice of the counts, which take 16 bytes each in every task.
 SLICE_PAIRS = 4_000_000
 #: Text or token bytes worked on at once.
-BATCH_BYTES = 8_000_000
+BATCH_BYTES = 2_000_000
+#: Words that a tokenizer gets at once; what the libraries return for a word takes about a kilobyte.
+WORDS_AT_ONCE = 2_000
 
 
 class Vocabulary:
     """The tokens of one tokenizer for whole texts, and the bytes that each token stands for."""
 
     def __init__(self, split, encode, labels: list[bytes]):
-        self.table = TokenTable(split, lambda words: self._flat(encode(words)))
+        self.encode_words = encode
+        self.table = TokenTable(split, self._encode_new, entries=200_000)
         self.sizes = np.array([len(x) for x in labels])
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.labels = np.frombuffer(b"".join(labels), np.uint8)
 
-    @staticmethod
-    def _flat(tokens: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-        sizes = np.array([len(t) for t in tokens])
-        return np.fromiter((x for t in tokens for x in t), np.int32, sizes.sum()), sizes
+    def _encode_new(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        tokens, sizes = array("i"), array("i")
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            for found in self.encode_words(words[at:at + WORDS_AT_ONCE]):
+                tokens.extend(found)
+                sizes.append(len(found))
+        return np.array(tokens), np.array(sizes)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The tokens of all texts, how many each text has, and which texts they spell exactly."""
