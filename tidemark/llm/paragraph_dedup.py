@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.similar_sets import set_id, similar_sets
 from tidemark.llm.suffix_dedup import least_of
-from tidemark.llm.texts import as_bytes, hash_words, lower_ascii, map_batches, mix, shingle_set
+from tidemark.llm.texts import as_bytes, expand, hash_words, lower_ascii, map_batches, mix, shingle_set
 from tidemark.operators.joins import materialize
 
 #: Hash values that have to agree in a band. Fewer find more pairs and compare more in vain.
@@ -53,20 +53,25 @@ def paragraphs(raw: bytes, min_words: int) -> list[tuple[int, list[bytes]]]:
     return [(k, words) for k, words in lines if len(words) >= min_words]
 
 
-def passage_runs(raw: bytes, size: int = PASSAGE_WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and first words of the runs of ``size`` words (16 to 32) to compare in a text."""
-    names = hash_words(lower_ascii(raw).split())
-    if len(names) < size:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+def passage_runs(texts: list[np.ndarray], size: int = PASSAGE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The runs of ``size`` words (16 to 32) to compare, from the word hashes of each text: the
+    text, the first word and a hash of each run."""
+    lengths = np.array([len(t) for t in texts])
+    # All texts in one row, with room between them so that no run reaches across.
+    firsts = np.cumsum(lengths + size) - lengths - size
+    names = np.concatenate([x for t in texts for x in (t, np.zeros(size, np.uint64))])
+    inside = np.zeros(len(names), bool)
+    inside[expand(firsts, np.maximum(lengths - size + 1, 0))] = True
     for step in (1, 2, 4, 8, size - 16):
         names = mix(names[:len(names) - step] * np.uint64(0x9E3779B97F4A7C15) + mix(names[step:]))
-    width = min(size, len(names))
-    least = least_of(names, width)
+    inside = inside[:len(names)]
+    names[~inside] = np.iinfo(np.uint64).max
     # A run is chosen if its hash is the largest of the least ones around it.
-    around = np.full(len(least) + 2 * (width - 1), np.iinfo(np.uint64).max)
-    around[width - 1:width - 1 + len(least)] = ~least
-    starts = np.flatnonzero(names == ~least_of(around, width))
-    return names[starts].view(np.int64), starts
+    edge = np.full(size - 1, np.iinfo(np.uint64).max)
+    least = least_of(np.r_[edge, names, edge], size)
+    chosen = np.flatnonzero((names == ~least_of(~least, size)) & inside)
+    rows = np.searchsorted(firsts, chosen, side="right") - 1
+    return rows, chosen - firsts[rows], names[chosen].view(np.int64)
 
 
 def cut_text(raw: bytes, lines: set[int], starts: list[int], size: int = PASSAGE_WORDS) -> tuple[bytes, int]:
@@ -102,29 +107,40 @@ def cut_text(raw: bytes, lines: set[int], starts: list[int], size: int = PASSAGE
 
 def _scan(docs: DataFrame, bands: int, run: int, min_words: int) -> DataFrame:
     """One row for each paragraph (``unit``, ``set_id``, ``size``, ``signatures``) and one for each
-    run of words to compare (``name``, ``start`` and the paragraphs it touches) of each text."""
+    run of words to compare (``name``, ``start`` and the paragraphs from ``first_unit`` to before
+    ``end_unit`` that it touches) of each text."""
     columns = {"unit": "long", "set_id": "long", "size": "long", "signatures": "array<long>", "name": "long",
-               "start": "long", "touched": "array<long>"}
+               "start": "long", "first_unit": "long", "end_unit": "long"}
 
     def start():
         def step(batch: pa.RecordBatch) -> dict:
-            out = {name: [] for name in ("rows", *columns)}
-
-            def add(*row) -> None:
-                for column, value in zip(out.values(), row):
-                    column.append(value)
-
+            texts, lengths, found = [], [], {name: [] for name in ("rows", "unit", "set_id", "size", "signatures")}
             for row, raw in enumerate(as_bytes(batch.column("_text"))):
-                for unit, (_, words) in enumerate(paragraphs(raw, min_words)):
-                    items = shingle_set(hash_words(words), run)
-                    add(row, unit, set_id(items), len(items), band_signatures(items, bands).view(np.int64), None, None, None)
-                lengths = np.array([len(line.split()) for line in raw.split(b"\n")])
-                ends, is_unit = np.cumsum(lengths), lengths >= min_words
-                for name, at in zip(*(x.tolist() for x in passage_runs(raw))):
-                    first, last = np.searchsorted(ends, [at, at + PASSAGE_WORDS - 1], side="right")
-                    units = np.flatnonzero(is_unit[first:last + 1]) + first
-                    add(row, None, None, None, None, name, at, [int(is_unit[:u].sum()) for u in units])
-            return out
+                lines = [line.split() for line in lower_ascii(raw).split(b"\n")]
+                names, unit, at = hash_words([w for words in lines for w in words]), 0, 0
+                for words in lines:
+                    if len(words) >= min_words:
+                        items = shingle_set(names[at:at + len(words)], run)
+                        for column, value in zip(found.values(), (row, unit, set_id(items), len(items),
+                                                                  band_signatures(items, bands).view(np.int64))):
+                            column.append(value)
+                        unit += 1
+                    at += len(words)
+                texts.append(names)
+                lengths.append(np.array([len(words) for words in lines]))
+            rows, starts, names = passage_runs(texts)
+            # Lines and their words numbered over the whole batch.
+            ends, before = np.cumsum(np.concatenate(lengths)), np.cumsum([len(t) for t in texts]) - [len(t) for t in texts]
+            units = np.r_[0, np.cumsum(np.concatenate(lengths) >= min_words)]
+            own = units[np.cumsum([len(x) for x in lengths]) - [len(x) for x in lengths]][rows]  # those of earlier texts
+            first = np.searchsorted(ends, before[rows] + starts, side="right")
+            last = np.searchsorted(ends, before[rows] + starts + PASSAGE_WORDS - 1, side="right")
+            of_runs = {"name": names, "start": starts, "first_unit": units[first] - own, "end_unit": units[last + 1] - own}
+            units_only, runs_only = pa.nulls(len(rows), pa.int64()), pa.nulls(len(found["rows"]), pa.int64())
+            out = {"rows": np.r_[np.array(found["rows"], np.int64), rows]}
+            out |= {name: pa.concat_arrays([pa.array(found[name], pa.int64()), units_only]) for name in ("unit", "set_id", "size")}
+            out["signatures"] = found["signatures"] + [None] * len(rows)
+            return out | {name: pa.concat_arrays([runs_only, pa.array(x, pa.int64())]) for name, x in of_runs.items()}
         return step
 
     return materialize(map_batches(docs, start, columns, ["doc_id", "_key"]))
@@ -168,12 +184,15 @@ def drop_repeated_paragraphs(docs: DataFrame, *, id_column: str = "doc_id", text
     lines = materialize(summary.select("doc_id", "_key", "unit", "set_id").join(repeated, "set_id")
                         .filter(place("unit") != F.col("stays")).select("_key", "unit").distinct())
     # A passage in a paragraph that goes is neither an earlier one nor cut itself.
-    runs = found.filter("name is not null").select("doc_id", "_key", "name", "start", "touched")
-    covered = (runs.select("_key", "start", F.explode("touched").alias("unit")).join(lines, ["_key", "unit"])
+    runs = found.filter("name is not null").select("doc_id", "_key", "name", "start", "first_unit", "end_unit")
+    touched = F.explode(F.sequence("first_unit", F.col("end_unit") - 1)).alias("unit")
+    covered = (runs.filter("first_unit < end_unit").select("_key", "start", touched).join(lines, ["_key", "unit"])
                .select("_key", "start").distinct())
-    runs = materialize(runs.drop("touched").join(covered, ["_key", "start"], "left_anti"))
+    runs = materialize(runs.select("doc_id", "_key", "name", "start").join(covered, ["_key", "start"], "left_anti"))
     earlier = runs.groupBy("name").agg(F.min(place("start")).alias("stays"), F.max(place("start")).alias("last"))
-    passages = runs.join(earlier.filter("stays < last").select("name", "stays"), "name").filter(place("start") != F.col("stays"))
+    # Written out, so that both sides of the join are shuffled and a very frequent run is split over tasks.
+    earlier = materialize(earlier.filter("stays < last").select("name", "stays"))
+    passages = materialize(runs.join(earlier, "name").filter(place("start") != F.col("stays")).select("_key", "start"))
     none = F.lit(None).cast("long")
     gone = (lines.select("_key", "unit", none.alias("start")).unionByName(passages.select("_key", none.alias("unit"), "start"))
             .groupBy("_key").agg(F.collect_list("unit").alias("_units"), F.collect_set("start").alias("_starts")))
