@@ -16,7 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -77,21 +77,56 @@ def not_empty_string(df: DataFrame, column: str, trim_whitespace: bool = True) -
 
 @dataclass(frozen=True)
 class RowRule:
-    """A rule for the rows that meet ``where``: a row fails when ``rule`` is false."""
+    """A rule for the rows that meet ``where`` (all by default): a row fails when ``rule`` is false.
+
+    ``warn_if`` and ``error_if`` are SQL predicates on ``failures`` and ``checked_rows``.
+    """
 
     name: str
-    where: str | Column
-    rule: str | Column
+    where: str | Column = "true"
+    rule: str | Column = "true"
+    warn_if: str = "failures > 0"
+    error_if: str = "failures > 0"
+
+
+def _counts(rule: RowRule) -> tuple[Column, Column]:
+    """How many rows meet the condition of a rule, and how many of them fail."""
+    return F.count_if(_expr(rule.where)), F.count_if(_expr(rule.where) & ~_expr(rule.rule))
+
+
+def _status(rules: Sequence[RowRule]) -> Column:
+    """``error``, ``warn`` or ``pass`` for a row with ``check_name``, ``checked_rows`` and ``failures``."""
+    return F.coalesce(*[F.when(F.col("check_name") == r.name, F.when(F.expr(r.error_if), "error")
+                               .when(F.expr(r.warn_if), "warn").otherwise("pass")) for r in rules])
+
+
+def judge_rows(df: DataFrame, rules: Sequence[RowRule], by: Sequence[str] = ()) -> DataFrame:
+    """One row per rule (and ``by`` group), all from one scan: ``check_name``, ``checked_rows`` (rows
+    that meet its condition), ``failures`` and ``status``. An unknown condition is not met; an
+    unknown rule does not fail."""
+    counts = [F.struct(F.lit(r.name).alias("check_name"), checked.alias("checked_rows"), failures.alias("failures"))
+              for r in rules for checked, failures in [_counts(r)]]
+    keys = [_q(b) for b in by]
+    return df.groupBy(*keys).agg(F.array(*counts).alias("found")).select(*keys, F.inline("found")).select(
+        "*", _status(rules).alias("status"))
+
 
+def watch_rows(df: DataFrame, rules: Sequence[RowRule]) -> tuple[DataFrame, Callable[[], list[tuple]]]:
+    """Check rows while they are written or read for another purpose, without a scan for the checks.
 
-def judge_rows(df: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
-    """One row per rule, all from one scan: ``check_name``, ``checked_rows`` (rows that meet its
-    condition), ``failures`` and ``status``. An unknown condition is not met; an unknown rule
-    does not fail."""
-    counts = [F.struct(F.lit(r.name).alias("check_name"), F.count_if(_expr(r.where)).alias("checked_rows"),
-                       F.count_if(_expr(r.where) & ~_expr(r.rule)).alias("failures")) for r in rules]
-    return df.agg(F.array(*counts).alias("found")).select(F.inline("found")).select(
-        "*", F.when(F.col("failures") == 0, "pass").otherwise("error").alias("status"))
+    Returns the same rows to use instead of ``df``, and a function that gives a ``(check_name,
+    checked_rows, failures, status)`` tuple per rule once these were written.
+    """
+    seen = Observation()
+    counts = [c.alias(f"{kind}_{n}") for n, r in enumerate(rules) for kind, c in zip(("checked", "failed"), _counts(r))]
+
+    def judge() -> list[tuple]:
+        found = seen.get
+        rows = [(r.name, found.get(f"checked_{n}", 0), found.get(f"failed_{n}", 0)) for n, r in enumerate(rules)]
+        counted = df.sparkSession.createDataFrame(rows, "check_name string, checked_rows bigint, failures bigint")
+        return [tuple(r) for r in counted.select("*", _status(rules).alias("status")).collect()]
+
+    return df.observe(seen, *counts), judge
 
 
 def failing_rows(df: DataFrame, rules: Sequence[RowRule], name_column: str = "check_name") -> DataFrame:
@@ -354,6 +389,14 @@ class Check:
     store_failures: bool = True
 
 
+@dataclass
+class RowChecks:
+    """Rules for the rows of one table, all judged in one scan by ``run_checks``."""
+
+    table: DataFrame
+    rules: Sequence[RowRule]
+
+
 CHECK_RESULT_SCHEMA = StructType([
     StructField("check_name", StringType(), False),
     StructField("failures", LongType(), False),
@@ -382,25 +425,37 @@ def evaluate(check: Check, store_failures: Callable[[str, DataFrame], DataFrame]
     return n, status
 
 
-def run_checks(spark, checks: Sequence[Check],
+def _judge(check: Check | RowChecks, store_failures: Callable[[str, DataFrame], DataFrame] | None) -> list[tuple]:
+    """The result rows of one entry of a list of checks."""
+    if isinstance(check, Check):
+        n, status = evaluate(check, store_failures)
+        return [(check.name, int(n), status)]
+    found = judge_rows(check.table, check.rules).collect()
+    failed = {f.check_name for f in found if f.status != "pass"}
+    for rule in check.rules if store_failures is not None else ():
+        if rule.name in failed:
+            store_failures(rule.name, check.table.where(_expr(rule.where) & ~_expr(rule.rule)))
+    return [(f.check_name, f.failures, f.status) for f in found]
+
+
+def run_checks(spark, checks: Sequence[Check | RowChecks],
                store_failures: Callable[[str, DataFrame], DataFrame] | None = None,
                stop_on_error: bool = False, parallelism: int = 1) -> DataFrame:
-    """One ``(check_name, failures, status)`` row per check, in the given order.
+    """One ``(check_name, failures, status)`` row per check, in the given order. ``RowChecks`` give
+    one for each of their rules.
 
     With ``store_failures`` each check's violations are written once and counted from the
     written copy. With ``stop_on_error`` the remaining checks are skipped after an error.
     Otherwise up to ``parallelism`` checks run at once: each is an independent Spark job, and
     submitting them together keeps the cluster busy while small checks finish.
     """
-    rows = []
+    rows: list[tuple] = []
     if stop_on_error or parallelism <= 1:
         for check in checks:
-            n, status = evaluate(check, store_failures)
-            rows.append((check.name, int(n), status))
-            if stop_on_error and status == "error":
+            rows += _judge(check, store_failures)
+            if stop_on_error and any(status == "error" for *_, status in rows):
                 break
     else:
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            results = list(pool.map(lambda c: evaluate(c, store_failures), checks))
-        rows = [(c.name, int(n), status) for c, (n, status) in zip(checks, results)]
+            rows = [r for found in pool.map(lambda c: _judge(c, store_failures), checks) for r in found]
     return spark.createDataFrame(rows, CHECK_RESULT_SCHEMA)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.dedup import asc, best_row_per_key, desc
-from tidemark.operators.joins import join_summary, materialize
+from tidemark.operators.joins import join_summary, materialize, measured
 
 
 
@@ -61,20 +61,18 @@ class GroupStatistics:
             .select(*[_q(b) for b in self.by], _q(m), "_n")
 
     def group_table(self) -> DataFrame:
-        """One row per group: ``_g_<c>`` holds the group's mode or mean of each column."""
-        groups = self.table.where(F.col("_set") == self._group_set).select(
-            *[_q(b) for b in self.by],
-            *[F.try_divide(F.col(f"_sum_{c}"), F.col(f"_cnt_{c}")).alias(f"_g_{c}") for c in self.mean_cols])
+        """One row per group: ``_g_<c>`` holds the group's mode or mean of each column.
+
+        One aggregate over the statistics gives all of them. It is written, so that Spark joins
+        it by its measured size and need not shuffle the rows that are filled.
+        """
+        values = [F.max(F.when(F.col("_set") == self._group_set, F.try_divide(F.col(f"_sum_{c}"), F.col(f"_cnt_{c}"))))
+                  .alias(f"_g_{c}") for c in self.mean_cols]
         for m in self.mode_cols:
-            rows = self._mode_rows(m)
-            best = (best_row_per_key(rows, self.by, [desc("_n"), asc(m)]) if self.by
-                    else best_row_per_key(rows.withColumn("_all", F.lit(1)), ["_all"], [desc("_n"), asc(m)]))
-            best = best.select(*[_q(b).alias(f"_k_{b}") for b in self.by], _q(m).alias(f"_g_{m}"))
-            cond = F.lit(True)
-            for b in self.by:
-                cond = cond & _q(b).eqNullSafe(F.col(f"_k_{b}"))
-            groups = groups.join(best, cond, "left").drop(*[f"_k_{b}" for b in self.by])
-        return groups
+            # The most rows, then the lowest value.
+            counted = F.when((F.col("_set") == self._set_ids[m]) & _q(m).isNotNull(), F.struct(-F.col("_n"), _q(m).alias("v")))
+            values.append(F.min(counted)["v"].alias(f"_g_{m}"))
+        return measured(self.table.groupBy(*[_q(b) for b in self.by]).agg(*values))
 
     def table_values(self) -> dict:
         """Table-wide fallback per column: the mode (ties to the lowest value) or the mean,

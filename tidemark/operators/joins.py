@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,12 +10,24 @@ from pyspark.sql import functions as F
 
 from tidemark.session import shared_dir
 
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
+def measured(df: DataFrame) -> DataFrame:
+    """``df`` computed once into a table in the shared folder, whose size Spark then knows.
+
+    For a plan over many rows Spark expects a large result, even if it sums them up to a few. It
+    would shuffle both sides of a join with that; by the size of the written files it decides right.
+    """
+    path = f"{shared_dir(df.sparkSession)}/summary-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner",
                  null_safe: bool = False) -> DataFrame:
     """Join ``rows`` with a table of summaries or labels on the columns ``on``.

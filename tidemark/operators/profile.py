@@ -264,18 +264,17 @@ def profile_correlations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson correlation and pair count for every pair of columns (a before b), over rows
     where both are non-NULL; NULL when fewer than two pairs or either side is constant.
 
-    Each row is stacked into one (pair, x, y) row per column pair, and four regression
-    aggregates grouped by pair serve all pairs."""
+    One aggregate over the rows as they are holds the regression sums of all pairs."""
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
     if not pairs:
         return df.sparkSession.createDataFrame([], "column_a string, column_b string, n_pairs bigint, "
                                                    "correlation double")
-    stacked = F.stack(F.lit(len(pairs)), *[x for j, (a, b) in enumerate(pairs) for x in (
-        F.lit(j), _q(a).cast("double"), _q(b).cast("double"))])
-    long = df.select(stacked.alias("position", "x", "y"))
-    y, x = F.col("y"), F.col("x")
-    out = long.groupBy("position").agg(F.regr_count(y, x).alias("n"), F.regr_sxy(y, x).alias("sxy"),
-                                       F.regr_sxx(y, x).alias("sxx"), F.regr_syy(y, x).alias("syy"))
+    sums = []
+    for j, (a, b) in enumerate(pairs):
+        x, y = _q(a).cast("double"), _q(b).cast("double")
+        sums.append(F.struct(F.lit(j).alias("position"), F.regr_count(y, x).alias("n"), F.regr_sxy(y, x).alias("sxy"),
+                             F.regr_sxx(y, x).alias("sxx"), F.regr_syy(y, x).alias("syy")))
+    out = df.agg(F.array(*sums).alias("sums")).select(F.inline("sums"))
     names = df.sparkSession.createDataFrame([(j, a, b) for j, (a, b) in enumerate(pairs)],
                                             "position int, column_a string, column_b string")
     # One row per column pair on both sides: a fixed, small bound.

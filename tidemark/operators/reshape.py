@@ -72,7 +72,7 @@ def double_text(c: Column) -> Column:
     """Shortest decimal text that reads back to the same double, always in plain digits.
 
     Spark's own text has an exponent below 0.001 and from 1e7 on; its digits are kept and the
-    point is moved.
+    point is moved. All other numbers, nearly all in practice, take Spark's text as it is.
     """
     text = F.abs(c).cast("string")
     digits = F.regexp_replace(F.regexp_replace(F.split_part(text, F.lit("E"), F.lit(1)), r"\.0$", ""), r"\.", "")
@@ -83,7 +83,8 @@ def double_text(c: Column) -> Column:
                      F.when(fraction == "", "0").otherwise(fraction))
     small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -shift - 1), digits)
     plain = F.concat(F.when(c < 0, "-").otherwise(""), F.when(shift < 0, small).otherwise(large))
-    return F.when(shift.isNull(), c.cast("string")).otherwise(plain)
+    moved = F.when(shift.isNull(), c.cast("string")).otherwise(plain)
+    return F.when((c == 0) | F.abs(c).between(0.001, 9_999_999), c.cast("string")).otherwise(moved)
 
 
 def unpivot(df: DataFrame, cast_to: str = "string", exclude: Sequence[str] = (), remove: Sequence[str] = (),

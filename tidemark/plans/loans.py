@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.scalar import normalize_label, timestamp_ntz_literal
@@ -95,7 +95,7 @@ def stage_loans(raw: DataFrame, now: datetime | None = None) -> DataFrame:
 
 def loan_features(staged: DataFrame, group_by: Sequence[str] = tuple(IMPUTATION_GROUPS),
                   categories: dict[str, list[str]] | None = None, naming: str = "slug",
-                  keep_columns: Sequence[str] = ()) -> DataFrame:
+                  keep_columns: Sequence[str] = (), learn_from: Column | None = None) -> DataFrame:
     """Model features from staged loans.
 
     Rows missing ``max_open_credit``, ``bankruptcies`` or ``tax_liens`` are dropped first.
@@ -104,10 +104,12 @@ def loan_features(staged: DataFrame, group_by: Sequence[str] = tuple(IMPUTATION_
     Groups are ``group_by`` values, NULL being a group. Then one 0/1 indicator per category of
     loan_status, term, years_in_current_job, home_ownership and purpose. Rows with a NULL key
     part are dropped last, after statistics and categories are taken. ``keep_columns``
-    (such as the key) are put in front of the features.
+    (such as the key) are put in front of the features. With ``learn_from`` only the rows that
+    meet this condition shape the filled values and the categories.
     """
     refined = require_values(staged, FEATURE_REQUIRED_COLUMNS)
-    stats = GroupStatistics(refined, list(group_by), mode_cols=["credit_score", "years_in_current_job"],
+    known = refined if learn_from is None else refined.where(learn_from)
+    stats = GroupStatistics(known, list(group_by), mode_cols=["credit_score", "years_in_current_job"],
                             mean_cols=["anual_income"])
     imputed = impute_from(refined, stats, cast_to={"anual_income": "bigint"})
     if categories is not None:
@@ -116,7 +118,7 @@ def loan_features(staged: DataFrame, group_by: Sequence[str] = tuple(IMPUTATION_
         # Imputed values are existing values, so the categories are those already counted.
         cats = stats.distinct_values(FEATURE_CATEGORY_COLUMNS)
     else:
-        cats = discover_categories(imputed, FEATURE_CATEGORY_COLUMNS)
+        cats = discover_categories(imputed if learn_from is None else imputed.where(learn_from), FEATURE_CATEGORY_COLUMNS)
     keyed = imputed.where(F.col("loan_id").isNotNull() & F.col("customer_id").isNotNull())
     narrow = keyed.select(*[F.col(c) for c in keep_columns], *[F.col(c) for c in FEATURE_NUMERIC_COLUMNS],
                           *[F.col(c) for c in FEATURE_CATEGORY_COLUMNS])
@@ -134,31 +136,36 @@ LAYER_CHECKS = {
 LAYER_CHECK_SCHEMA = "layer string, check_name string, failures bigint, status string"
 
 
-def _not_null_rows(layer: str, df: DataFrame, cols: Sequence[str]) -> list[tuple]:
-    """One not-null check per column, all counted in a single aggregate over the table."""
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols]).first()
-    return [(layer, f"not_null_{c}", int(counts[c]), "pass" if counts[c] == 0 else "error") for c in cols]
+def _not_null_rules(layer: str) -> list[chk.RowRule]:
+    return [chk.RowRule(f"not_null_{c}", rule=f"`{c}` is not null") for c in LAYER_CHECKS[layer]]
 
 
 def build_loans(spark: SparkSession, raw: DataFrame, store: TableStore, now: datetime | None = None,
-                stop_on_error: bool = True) -> DataFrame:
+                stop_on_error: bool = True, suffix: str = "") -> DataFrame:
     """Build the staged and feature layers, checking each layer and stopping at a failed check.
 
-    Each layer table is rewritten in full and the next step reads the written table. The
-    result has one ``(layer, check_name, failures, status)`` row per check that ran. With
-    ``stop_on_error=False`` every layer is built and checked whatever the earlier checks say.
+    Each layer table is rewritten in full and the next step reads the written table. Its checks
+    count while it is written, so they need no scan of their own. The result has one
+    ``(layer, check_name, failures, status)`` row per check that ran. With ``stop_on_error=False``
+    every layer is built and checked whatever the earlier checks say. ``suffix`` is added to the
+    names of the layer tables.
     """
-    def go_on(rows):
-        return not stop_on_error or all(r[3] == "pass" for r in rows)
+    found = [("raw", r.check_name, r.failures, r.status) for r in chk.judge_rows(raw, _not_null_rules("raw")).collect()]
 
-    rows = _not_null_rows("raw", raw, LAYER_CHECKS["raw"])
-    if go_on(rows):
-        staged = store.publish(stage_loans(raw, now), STAGED_LAYER, STAGED_TABLE)
-        rows += _not_null_rows(STAGED_LAYER, staged, LAYER_CHECKS[STAGED_LAYER])
-        if go_on(rows):
-            features = store.publish(loan_features(staged), FEATURES_LAYER, FEATURES_TABLE)
-            rows += _not_null_rows(FEATURES_LAYER, features, LAYER_CHECKS[FEATURES_LAYER])
-    return spark.createDataFrame(rows, LAYER_CHECK_SCHEMA)
+    def build(layer: str, df: DataFrame, table: str) -> DataFrame:
+        watched, judge = chk.watch_rows(df, _not_null_rules(layer))
+        written = store.publish(watched, layer, table + suffix)
+        found.extend((layer, name, failures, status) for name, _, failures, status in judge())
+        return written
+
+    def go_on() -> bool:
+        return not stop_on_error or all(status == "pass" for *_, status in found)
+
+    if go_on():
+        staged = build(STAGED_LAYER, stage_loans(raw, now), STAGED_TABLE)
+        if go_on():
+            build(FEATURES_LAYER, loan_features(staged), FEATURES_TABLE)
+    return spark.createDataFrame(found, LAYER_CHECK_SCHEMA)
 
 
 # -- jobs -------------------------------------------------------------------------------
@@ -180,8 +187,13 @@ def build_loan_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_loan_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and check both layers from ``bank_loans_raw``; one row per check that ran."""
-    return build_loans(spark, _raw(spark, data_dir), TableStore(spark))
+    """Build and check both layers for the loans so far and for the later loads, each with layer
+    tables of its own; one row per check that ran. A failed check stops only its own raw table."""
+    store = TableStore(spark)
+    parts = [build_loans(spark, read_table(spark, data_dir, table), store, suffix=suffix)
+             .select(F.lit(table).alias("raw_table"), "*")
+             for table, suffix in (("bank_loans_raw", ""), ("loan_updates", "_updates"))]
+    return parts[0].unionByName(parts[1])
 
 
 def drop_sparse_loan_columns(spark: SparkSession, data_dir: str) -> DataFrame:

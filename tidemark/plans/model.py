@@ -25,11 +25,16 @@ KEY_COLUMNS = ["loan_id", "customer_id"]
 
 def charge_off_dataset(staged: DataFrame) -> tuple[DataFrame, list[str]]:
     """Feature rows of loans that are charged off (label 1) or fully paid (label 0), with the
-    key and load time, and the names of the feature columns (status indicators excluded)."""
+    key and load time, and the names of the feature columns (status indicators excluded).
+
+    Filled values and categories come from the training loans alone, so the status of a later loan
+    changes no feature."""
+    is_training = F.col("loaded_at") < timestamp_ntz_literal(TRAIN_BEFORE)
     known = staged.where(F.col("loan_status").isin(LABEL_POSITIVE, LABEL_NEGATIVE))
     labelled = loan_features(known.withColumn("label", (F.col("loan_status") == LABEL_POSITIVE).cast("double")),
-                             group_by=MODEL_IMPUTATION_GROUPS, keep_columns=KEY_COLUMNS + ["loaded_at", "label"])
-    if labelled.select("label").distinct().count() < 2:
+                             group_by=MODEL_IMPUTATION_GROUPS, keep_columns=KEY_COLUMNS + ["loaded_at", "label"],
+                             learn_from=is_training)
+    if labelled.where(is_training).select("label").distinct().count() < 2:
         raise ValueError("the loans hold no charged-off or no fully paid loans to learn from")
     feature_cols = [c for c in labelled.columns
                     if c not in KEY_COLUMNS + ["loaded_at", "label"] and not c.startswith("loan_status_")]
