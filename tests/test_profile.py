@@ -72,3 +72,25 @@ def test_approximate_deciles_within_rank_bound(spark, sf001):
             at_most = sum(1 for v in values if v <= r.amount)
             target = r.decile / 100 * n
             assert below - 0.01 * n <= target <= at_most + 0.01 * n
+
+
+def test_cumulative_profile_follows_from_stored_summaries(spark, sf001):
+    """Counts and ranges are exact, distinct values and median within their error."""
+    import datetime as dt
+
+    from tidemark.plans.profiling import RAW_NUMERIC_COLUMNS, cumulative_load_profile
+
+    names = ["bank_loans_raw", "loan_updates"]
+    found = cumulative_load_profile(spark, sf001).collect()
+    again = cumulative_load_profile(spark, sf001).collect()  # replaces the summaries; medians are estimates
+    assert {tuple(r)[:7] for r in again} == {tuple(r)[:7] for r in found}
+    rows = [r for n in names for r in spark.read.parquet(f"{sf001}/{n}.parquet").select("loaded_at", *RAW_NUMERIC_COLUMNS).collect()]
+    months = sorted({r.loaded_at.date().replace(day=1) for r in rows})
+    assert len(found) == len(months) * len(RAW_NUMERIC_COLUMNS)
+    for r in found:
+        end = (r.month + dt.timedelta(days=32)).replace(day=1)
+        values = [x[r.column_name] for x in rows if x.loaded_at.date() < end]
+        known = [float(v) for v in values if v is not None]
+        assert (r.n, r.missing, r.min, r.max) == (len(known), len(values) - len(known), min(known), max(known))
+        assert abs(r.distinct_approx - len(set(known))) <= max(1, 0.05 * len(set(known)))
+        assert sum(v <= r.median_approx for v in known) >= 0.49 * len(known) <= sum(v >= r.median_approx for v in known)

@@ -283,3 +283,44 @@ def profile_correlations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     corr = F.when((F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0), F.try_divide(F.col("sxy"), denom))
     return named.orderBy("position").select(
         "column_a", "column_b", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n_pairs"), corr.alias("correlation"))
+
+
+#: Accuracy of stored sketches: distinct counts within about 1%, ranks within about 0.2%.
+_HLL_BITS, _KLL_SIZE = 14, 2000
+
+
+def summarize_numeric(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """One small row per column (and ``by`` group) from which profiles of any union of groups follow:
+    counts, range and sketches of the distinct values and of the distribution."""
+    stats = []
+    for c in cols:
+        v = _q(c).cast("double")
+        stats.append(F.struct(
+            F.lit(c).alias("column_name"), F.count(v).alias("n"), F.count_if(v.isNull()).alias("missing"),
+            F.min(v).alias("min"), F.max(v).alias("max"),
+            F.hll_sketch_agg(F.when(v.isNotNull(), F.xxhash64(v)), _HLL_BITS).alias("distinct_values"),
+            F.kll_sketch_agg_double(v, _KLL_SIZE).alias("distribution")))
+    keys = [_q(b) for b in by]
+    return df.groupBy(*keys).agg(F.array(*stats).alias("found")).select(*keys, F.inline("found"))
+
+
+def cumulative_profile(summaries: DataFrame, order: str) -> DataFrame:
+    """Profile of everything up to each value of ``order``, per column, from ``summarize_numeric`` rows.
+
+    A step may have several summaries, such as those of several loads. They are merged first, so
+    the windows hold one row per step and column, whatever the number of rows summarised.
+    """
+    steps = summaries.groupBy("column_name", _q(order)).agg(
+        F.sum("n").alias("n"), F.sum("missing").alias("missing"), F.min("min").alias("min"), F.max("max").alias("max"),
+        F.hll_union_agg("distinct_values").alias("distinct_values"),
+        F.kll_merge_agg_double("distribution").alias("distribution"))
+    so_far = Window.partitionBy("column_name").orderBy(_q(order)).rowsBetween(Window.unboundedPreceding, 0)
+    merged = steps.select(
+        _q(order), "column_name", *[total(c).over(so_far).alias(c) for c, total in (
+            ("n", F.sum), ("missing", F.sum), ("min", F.min), ("max", F.max))],
+        F.hll_union_agg("distinct_values").over(so_far).alias("distinct_values"),
+        F.kll_merge_agg_double("distribution").over(so_far).alias("distribution"))
+    return merged.select(
+        _q(order), "column_name", "n", "missing", "min", "max",
+        F.hll_sketch_estimate("distinct_values").alias("distinct_approx"),
+        F.when(F.col("n") > 0, F.kll_sketch_get_quantile_double("distribution", F.lit(0.5))).alias("median_approx"))

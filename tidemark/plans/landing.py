@@ -12,14 +12,16 @@ from __future__ import annotations
 import hashlib
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tidemark.functions.scalar import timestamp_ntz_literal
-from tidemark.plans.loans import STAGED_LAYER, STAGED_TABLE, stage_loans
+from tidemark.operators.checks import RowRule, failing_rows, judge_rows
+from tidemark.operators.joins import measured
+from tidemark.plans.loans import PLACEHOLDER_AMOUNT, STAGED_LAYER, STAGED_TABLE, stage_loans
 from tidemark.schemas import RAW_BUSINESS_COLUMNS, RAW_BUSINESS_FIELDS, RAW_LOAN_SCHEMA, RAW_TEXT_WIDTHS
-from tidemark.sources.csv import CSV_LINE_OPTIONS, UNREAD, infer_types, nullify_tokens, parse_csv_lines, utc_now
+from tidemark.sources.csv import CSV_LINE_OPTIONS, UNREAD, infer_types, nullify_tokens, parse_csv_lines, single_lines, utc_now
 from tidemark.sources.store import TableStore
 from tidemark.sources.tables import read_table
 
@@ -173,13 +175,15 @@ def reconcile_landing_loads(spark: SparkSession, data_dir: str) -> DataFrame:
                         "rejected_lines", "raw_rows", "loads", status.alias("status"))
 
 
-def _column_names(header: str) -> list[str]:
-    """Column names in a header line; one without a name, or with one taken, is named by place."""
-    names: list[str] = []
-    for i, name in enumerate(n.strip().strip('"') for n in header.split(",")):
-        taken = {n.lower() for n in names}
-        names.append(name if name and name.lower() not in taken else f"_c{i}")
-    return names
+def header_names(header: Column) -> Column:
+    """The column names in a header line, as an array. Quoted names may hold commas; a name that is
+    empty or taken, ignoring case, is named by its place."""
+    # A comma separates names if an even number of quotes follows it.
+    names = F.transform(F.split(header, r',(?=(?:[^"]*"[^"]*")*[^"]*$)'),
+                        lambda n: F.replace(F.regexp_replace(F.trim(n), '^"(.*)"$', "$1"), F.lit('""'), F.lit('"')))
+    lower = F.transform(names, lambda n: F.lower(n))
+    return F.transform(names, lambda n, i: F.when((n == "") | (F.array_position(lower, F.lower(n)) <= i),
+                                                  F.concat(F.lit("_c"), i.cast("string"))).otherwise(n))
 
 
 def read_inferred_csv_lines(lines: DataFrame, null_tokens=INFERRED_NULL_TOKENS, keep_file: bool = False) -> DataFrame:
@@ -187,33 +191,80 @@ def read_inferred_csv_lines(lines: DataFrame, null_tokens=INFERRED_NULL_TOKENS,
     from the values, ``null_tokens`` read as NULL. Header and blank lines are not data, and a
     line delivered twice counts once. Files are stacked by column name. Where a line has more or
     fewer fields than its header, ``_unread`` keeps its text; without such lines there is no
-    such column. With ``keep_file`` the ``source_file`` of each row comes first, as it is."""
-    lines = lines.dropDuplicates(["source_file", "line_number"])
+    such column. With ``keep_file`` the ``source_file`` of each row comes first, as it is.
+
+    Each line becomes a map from its header's names to its fields, so any number of different
+    headers takes one scan. Only the column names reach the driver."""
+    lines = single_lines(lines, ["source_file", "line_number"])
     text = F.regexp_replace(F.col("line"), "\r$", "")
-    headers = lines.where(F.col("line_number") == 1).select(
-        "source_file", F.regexp_replace(text, "^\ufeff", "").alias("_header"))
+    headers = measured(lines.where(F.col("line_number") == 1).select(
+        "source_file", header_names(F.regexp_replace(text, "^\ufeff", "")).alias("_names")))
     first = ["source_file"] if keep_file else []
-    # One header for each layout of files, not for each file.
-    layouts = [r["_header"] for r in headers.select("_header").distinct().orderBy("_header").collect()]
-    if not layouts:
+    # In the order in which the names come in the first header that has them.
+    place = F.min(F.struct(F.array_join("_names", ","), F.col("_at")))
+    columns = [r["_name"] for r in headers.select("_names", F.posexplode("_names").alias("_at", "_name"))
+               .groupBy("_name").agg(place.alias("_place")).orderBy("_place").collect()]
+    if not columns:
         # No file has a header line, so there are no columns (and no data lines) to read.
         return lines.sparkSession.createDataFrame([], "source_file string" if keep_file else StructType([]))
-    data = lines.where((F.col("line_number") != 1) & (F.trim(text) != "")).join(headers, "source_file")
-    parsed = None
-    for header in layouts:
-        schema = ", ".join(f"`{n}` string" for n in [*_column_names(header), UNREAD])
-        rows = data.where(F.col("_header") == header).select(
-            *first, F.from_csv(text, schema, CSV_LINE_OPTIONS | {"columnNameOfCorruptRecord": UNREAD}).alias("p"))
-        rows = rows.select(*first, "p.*")
-        parsed = rows if parsed is None else parsed.unionByName(rows, allowMissingColumns=True)
-    unread = F.col(UNREAD)
-    if parsed.where(unread.isNotNull()).isEmpty():
+    most = headers.agg(F.max(F.size("_names"))).first()[0]
+    # Each line is filled up to the widest header, so it has the right number of fields if it had before.
+    data = lines.where((F.col("line_number") != 1) & (F.trim(text) != "")).join(headers, "source_file").select(
+        *first, "_names", text.alias("_text"), F.concat(text, F.repeat(F.lit(","), most - F.size("_names"))).alias("_filled"))
+    schema = ", ".join([*(f"_f{i} string" for i in range(most)), f"{UNREAD} string"])
+    fields = F.from_csv("_filled", schema, CSV_LINE_OPTIONS | {"columnNameOfCorruptRecord": UNREAD})
+    parsed = data.select(*first, "_names", "_text", F.inline(F.array(F.struct(fields.alias("_p")))))
+    is_read = F.col(f"_p.{UNREAD}").isNull()
+    values = F.slice(F.array(*[F.col(f"_p._f{i}") for i in range(most)]), 1, F.size("_names"))
+    parsed = parsed.select(*first, F.when(is_read, F.map_from_arrays("_names", values)).alias("_row"),
+                           F.when(~is_read, F.col("_text")).alias(UNREAD))
+    parsed = parsed.select(*first, *[F.col("_row")[c].alias(c) for c in columns], UNREAD)
+    kept = [*first, UNREAD]
+    if parsed.where(F.col(UNREAD).isNotNull()).isEmpty():
         parsed, kept = parsed.drop(UNREAD), first
-    else:
-        parsed, kept = parsed.select(*[c for c in parsed.columns if c != UNREAD], unread), [*first, UNREAD]
     return infer_types(nullify_tokens(parsed, null_tokens, exclude=kept), exclude=kept)
 
 
 def read_inferred_loan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the landing loan files with a header, inferred types and NA / n/a / empty as NULL."""
     return read_inferred_csv_lines(read_table(spark, data_dir, "loan_csv_lines"))
+
+
+# Checks of a landing file before it is loaded. A file with an error stays out.
+_ACCEPTED = f"{OUTCOME_COLUMN} = '{LOADED}'"
+_KEY_KNOWN = "loan_id is not null and customer_id is not null"
+LANDING_RULES = [
+    RowRule("line_loads", "line_number is not null", _ACCEPTED, error_if="failures > 5"),
+    RowRule("key_known", _ACCEPTED, _KEY_KNOWN),
+    RowRule("key_once", f"{_ACCEPTED} and {_KEY_KNOWN}", "not is_repeated", error_if="failures > 20"),
+    RowRule("score_in_range", f"{_ACCEPTED} and credit_score is not null", "credit_score between 300 and 850",
+            error_if="failures > 25"),
+    RowRule("placeholder_is_paid", f"{_ACCEPTED} and current_loan_amount = {PLACEHOLDER_AMOUNT}",
+            "loan_status <=> 'Fully Paid'"),
+]
+
+
+def gate_landing_files(spark: SparkSession, data_dir: str, loaded_at: datetime | None = None) -> DataFrame:
+    """Check every landing file, then load those without an error into the raw table.
+
+    Returns one row per file and check, also for files without data lines. The rows that fail are
+    stored with their file and the name of the check. The files are parsed once; checks, failing
+    rows and the load read the parsed rows.
+    """
+    store = TableStore(spark)
+    lines = read_table(spark, data_dir, "loan_csv_lines")
+    parsed = store.publish(parse_loan_lines(lines, loaded_at or utc_now()), "landing", "parsed_lines")
+    key = ["source_file", "loan_id", "customer_id"]
+    repeated = measured(parsed.where(f"{_ACCEPTED} and {_KEY_KNOWN}").groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+                        .where("_n > 1").select(*key, F.lit(True).alias("_again")))
+    rows = parsed.join(repeated, key, "left").withColumn("is_repeated", F.col("_again").isNotNull()).drop("_again")
+    # A row without a line stands for each file, so that files without data are judged as well.
+    files = lines.select("source_file").distinct()
+    found = measured(judge_rows(rows.unionByName(files, allowMissingColumns=True), LANDING_RULES, by=["source_file"]))
+    stopped = measured(found.where("status = 'error'").select("source_file").distinct())
+    store.publish(failing_rows(rows, LANDING_RULES), "check_failures", "landing_rows")
+    batch = f"{store.path(RAW_LAYER, LOADS_TABLE)}/batch={store.new_batch_id()}"
+    parsed.join(stopped, "source_file", "left_anti").write.partitionBy(OUTCOME_COLUMN).parquet(batch)
+    is_stopped = stopped.withColumn("_stopped", F.lit(True))
+    return found.join(is_stopped, "source_file", "left").select(
+        "source_file", "check_name", "checked_rows", "failures", "status", F.col("_stopped").isNull().alias("is_loaded"))

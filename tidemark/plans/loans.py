@@ -144,27 +144,23 @@ def build_loans(spark: SparkSession, raw: DataFrame, store: TableStore, now: dat
                 stop_on_error: bool = True, suffix: str = "") -> DataFrame:
     """Build the staged and feature layers, checking each layer and stopping at a failed check.
 
-    Each layer table is rewritten in full and the next step reads the written table. Its checks
-    count while it is written, so they need no scan of their own. The result has one
+    Each layer table is rewritten in full and the next step reads the written table, as do its
+    checks, all in one scan of their columns. The result has one
     ``(layer, check_name, failures, status)`` row per check that ran. With ``stop_on_error=False``
     every layer is built and checked whatever the earlier checks say. ``suffix`` is added to the
     names of the layer tables.
     """
-    found = [("raw", r.check_name, r.failures, r.status) for r in chk.judge_rows(raw, _not_null_rules("raw")).collect()]
+    found: list[tuple] = []
 
-    def build(layer: str, df: DataFrame, table: str) -> DataFrame:
-        watched, judge = chk.watch_rows(df, _not_null_rules(layer))
-        written = store.publish(watched, layer, table + suffix)
-        found.extend((layer, name, failures, status) for name, _, failures, status in judge())
-        return written
+    def passes(layer: str, df: DataFrame) -> bool:
+        rows = chk.judge_rows(df, _not_null_rules(layer)).collect()
+        found.extend((layer, r.check_name, r.failures, r.status) for r in rows)
+        return not stop_on_error or all(r.status == "pass" for r in rows)
 
-    def go_on() -> bool:
-        return not stop_on_error or all(status == "pass" for *_, status in found)
-
-    if go_on():
-        staged = build(STAGED_LAYER, stage_loans(raw, now), STAGED_TABLE)
-        if go_on():
-            build(FEATURES_LAYER, loan_features(staged), FEATURES_TABLE)
+    if passes("raw", raw):
+        staged = store.publish(stage_loans(raw, now), STAGED_LAYER, STAGED_TABLE + suffix)
+        if passes(STAGED_LAYER, staged):
+            passes(FEATURES_LAYER, store.publish(loan_features(staged), FEATURES_LAYER, FEATURES_TABLE + suffix))
     return spark.createDataFrame(found, LAYER_CHECK_SCHEMA)
 
 

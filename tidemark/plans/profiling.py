@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from datetime import datetime
 
 from collections.abc import Sequence
@@ -77,6 +78,22 @@ def profile_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.profile_correlations(_raw(spark, data_dir), RAW_NUMERIC_COLUMNS)
 
 
+def cumulative_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of all loans loaded up to the end of each month.
+
+    Each table adds one stored summary per month of loading; adding a later load reads none of the
+    earlier ones again. A table that is added twice replaces its own summaries.
+    """
+    store = TableStore(spark)
+    table = f"loan_months_{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
+    for name in ("bank_loans_raw", "loan_updates"):
+        rows = read_table(spark, data_dir, name).withColumn("month", F.trunc("loaded_at", "month"))
+        summaries = prof.summarize_numeric(rows, RAW_NUMERIC_COLUMNS, by=["month"])
+        store.write_batch(summaries, "profiles", table, name)
+    stored = store.read_appended("profiles", table, summaries.schema)
+    return prof.cumulative_profile(stored, "month")
+
+
 def profile_csv_lines(lines: DataFrame) -> DataFrame:
     """Profile of each landing file, from its lines read with inferred types (see
     ``profile_table``): one set of sections per ``source_file``."""

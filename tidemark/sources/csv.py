@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidemark.operators.joins import measured
+
 # Parser options: comma separated, double quotes around fields holding commas, a doubled
 # quote inside quotes, spaces around a field removed.
 CSV_LINE_OPTIONS = {
@@ -52,6 +54,19 @@ def _typed(field: Column, type_name: str) -> tuple[Column, Column]:
     return value, field.isNotNull() & value.isNull()
 
 
+def single_lines(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``lines`` with one row for each value of ``keys``; rows that repeat it are copies.
+
+    Only the keys are shuffled to find the repeated ones, which are few. Their lines alone are
+    then shuffled with their text.
+    """
+    repeated = measured(lines.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*keys))
+    if repeated.isEmpty():
+        return lines
+    return lines.join(repeated, list(keys), "left_anti").unionByName(
+        lines.join(repeated, list(keys), "left_semi").dropDuplicates(list(keys)))
+
+
 def parse_csv_lines(lines: DataFrame, fields: Sequence[tuple[str, str]], widths: Mapping[str, int],
                     text_col: str = "line", number_col: str = "line_number",
                     keep: Sequence[str] = ("source_file",)) -> DataFrame:
@@ -66,7 +81,7 @@ def parse_csv_lines(lines: DataFrame, fields: Sequence[tuple[str, str]], widths:
     counts once; equal lines with different numbers are rows of their own.
     """
     text = F.regexp_replace(F.col(text_col), "\r$", "")
-    lines = lines.dropDuplicates([*keep, number_col])
+    lines = single_lines(lines, [*keep, number_col])
     data = lines.where((F.col(number_col) != 1) & (F.trim(text) != "")).withColumn("_text", text)
     schema = ", ".join(f"`_f{i}` string" for i in range(len(fields))) + f", `{UNREAD}` string"
     # The parser fills the last column when a line has too few or too many fields.
