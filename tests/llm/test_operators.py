@@ -44,6 +44,10 @@ def test_exact_copies(spark, docs):
         known = [i for i in ids if i is not None]
         assert (r.keep_id, r.group_size) == (max(known) if known else None, len(ids)) and r.kept == (r.doc_id == r.keep_id)
     assert mark_copies(docs, index).where("kept").isEmpty()  # a second load brings nothing new
+    # A load that failed after it extended the index keeps its texts when it is repeated.
+    index = DigestIndex(spark)
+    first, again = (sorted(map(str, drop_copies(docs, index, load="monday").collect())) for _ in range(2))
+    assert first == again and len(first) == len(groups) and drop_copies(docs, index, load="tuesday").isEmpty()
     kept = drop_copies(docs, DigestIndex(spark))
     assert kept.columns == docs.columns and sorted(r.text or "" for r in kept.collect()) == sorted(groups)
 
@@ -348,6 +352,19 @@ def test_toxicity_finds_words_and_pairs(spark):
     assert {r.score for r in score_toxicity(docs, known.limit(0)).collect()} == {0.5}
 
 
+def test_toxicity_of_a_pair_alone(spark):
+    """Invented labels: only the made-up words "grolp" and "vint" together are toxic."""
+    from tidemark.llm.toxicity import score_toxicity
+
+    rng = random.Random(4)
+    rows = [(i, " ".join([rng.choice(WORDS) for _ in range(12)] + ["grolp"] * (i % 4 in (0, 1)) + ["vint"] * (i % 4 in (0, 2))))
+            for i in range(2400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    known = spark.createDataFrame([(i, int(i % 4 == 0)) for i, _ in rows[:2000]], "doc_id long, toxic int")
+    scored = score_toxicity(docs, known).where("doc_id >= 2000").collect()
+    assert sum(r.predicted == (r.doc_id % 4 == 0) for r in scored) >= 0.98 * len(scored)
+
+
 def test_damage_is_located(spark):
     from tidemark.llm.fixity import audit_replicas
 

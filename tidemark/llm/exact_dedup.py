@@ -54,7 +54,7 @@ class DigestIndex:
         self.spark.catalog.refreshTable(self.table)
 
 
-def _resolve(docs: DataFrame, index: DigestIndex, id_column: str, text: str) -> DataFrame:
+def _resolve(docs: DataFrame, index: DigestIndex, id_column: str, text: str, load: str | None) -> DataFrame:
     """Add the texts of ``docs`` to the index; one row per digest says which row stays."""
     # Counted per id first: rows may repeat an id, and copies may be a third of the table.
     per_id = (docs.select(text_digest(text).alias("digest"), F.col(f"`{id_column}`").alias("id"))
@@ -62,7 +62,7 @@ def _resolve(docs: DataFrame, index: DigestIndex, id_column: str, text: str) ->
     groups = materialize(
         per_id.groupBy("digest").agg(F.max(F.struct("id", "rows")).alias("last"), F.sum("rows").alias("group_size"))
         .select("digest", F.col("last.id").alias("keep_id"), F.col("last.rows").alias("keep_rows"), "group_size"))
-    load = uuid.uuid4().hex
+    load = load or uuid.uuid4().hex
     index.append_new(groups, load)
     # Written out, so that both sides of the later join are shuffled and a large group of
     # copies can be split over tasks.
@@ -70,7 +70,8 @@ def _resolve(docs: DataFrame, index: DigestIndex, id_column: str, text: str) ->
                        .select("digest", "keep_id", "keep_rows", "group_size", (F.col("load") == load).alias("is_new")))
 
 
-def mark_copies(docs: DataFrame, index: DigestIndex, *, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+def mark_copies(docs: DataFrame, index: DigestIndex, *, id_column: str = "doc_id", text: str = "text",
+                load: str | None = None) -> DataFrame:
     """For every row of ``docs``: which row stays for its text, and whether it is this one.
 
     Texts are equal when identical; a missing text equals an empty one. Of equal texts the row
@@ -78,16 +79,23 @@ def mark_copies(docs: DataFrame, index: DigestIndex, *, id_column: str = "doc_id
     Rows without an id stay only where no equal text has one. Returns the id, ``keep_id``,
     ``group_size`` (equal texts in this load), ``kept`` and ``digest``. Rows that repeat id
     and text are marked alike; ``drop_copies`` keeps one of them.
+
+    The index knows the texts before the result is written. Give each load a name of its own, and
+    after a failure repeat it under that name: texts of the same load count as new.
     """
     rows = docs.select(F.col(f"`{id_column}`"), text_digest(text).alias("digest"))
     kept = F.col("is_new") & F.col(f"`{id_column}`").eqNullSafe(F.col("keep_id"))
-    return rows.join(_resolve(docs, index, id_column, text), "digest").select(
+    return rows.join(_resolve(docs, index, id_column, text, load), "digest").select(
         f"`{id_column}`", "keep_id", "group_size", kept.alias("kept"), "digest")
 
 
-def drop_copies(docs: DataFrame, index: DigestIndex, *, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one row for each text that the index did not have yet; same columns."""
-    keep = _resolve(docs, index, id_column, text).filter("is_new").select(
+def drop_copies(docs: DataFrame, index: DigestIndex, *, id_column: str = "doc_id", text: str = "text",
+                load: str | None = None) -> DataFrame:
+    """``docs`` with one row for each text that the index did not have yet; same columns.
+
+    ``load`` names this load, as in ``mark_copies``.
+    """
+    keep = _resolve(docs, index, id_column, text, load).filter("is_new").select(
         F.col("digest").alias("_digest"), F.col("keep_id").alias("_keep_id"), F.col("keep_rows").alias("_keep_rows"))
     rows = docs.withColumn("_digest", text_digest(text)).join(keep, "_digest")
     rows = rows.filter(F.col(f"`{id_column}`").eqNullSafe(F.col("_keep_id")))

@@ -21,6 +21,8 @@ from tidemark.llm.texts import as_bytes, hash_words, letter_words, map_batches
 SLOTS = 1 << 18
 #: Labelled texts that the model is fitted on at most. They are the first by hash of their id.
 MAX_TRAINING_TEXTS = 16_000
+#: Terms that say nothing alone and are tried in pairs. Their table of pairs takes 8 bytes a pair.
+PAIR_TERMS = 1500
 #: Letters of the beginnings that are terms of their own.
 BEGINNINGS = (4, 5)
 
@@ -35,6 +37,30 @@ def term_slots(text: bytes) -> np.ndarray:
     return np.unique(hash_words(list(terms)) % np.uint64(SLOTS)).astype(np.int64)
 
 
+def telling_pairs(texts: list[np.ndarray], labels: np.ndarray, terms: np.ndarray, *, min_texts: int = 20,
+                  min_deviation: float = 7.0) -> np.ndarray:
+    """Those of ``terms`` that say something about the label together with another one.
+
+    Compares for each pair the toxic texts that have both with what chance gives.
+    """
+    place = np.full(SLOTS, -1)
+    place[terms] = np.arange(len(terms))
+    both, toxic = (np.zeros((len(terms), len(terms)), np.float32) for _ in range(2))
+    for at in range(0, len(texts), 2000):
+        block = np.zeros((min(2000, len(texts) - at), len(terms)), np.float32)
+        for row, slots in enumerate(texts[at:at + 2000]):
+            held = place[slots]
+            block[row, held[held >= 0]] = 1
+        marked = block[labels[at:at + 2000] == 1]
+        both += block.T @ block
+        toxic += marked.T @ marked
+    share = labels.mean()
+    deviates = np.abs(toxic - both * share) >= min_deviation * np.sqrt(np.maximum(both, 1) * share * (1 - share))
+    deviates &= both >= min_texts
+    np.fill_diagonal(deviates, False)
+    return terms[deviates.any(1)]
+
+
 @dataclass
 class FactorizationMachine:
     """Weights of a fitted model. Slots that no training text used often have weight 0."""
@@ -57,8 +83,9 @@ class FactorizationMachine:
         """Fit by gradient steps that adapt to each weight. Slot 0 of a text stands for the text itself.
 
         Left out are terms of fewer than ``min_texts`` texts, and those whose toxic texts are
-        within ``min_deviation`` standard deviations of what chance gives. One class alone
-        gives its share as the score of every text.
+        within ``min_deviation`` standard deviations of what chance gives, unless they tell
+        something in a pair. Pairs are sought among the ``PAIR_TERMS`` most frequent of them. One
+        class alone gives its share as the score of every text.
         """
         rng = np.random.default_rng(seed)
         share = float(np.clip(labels.mean() if len(labels) else 0.5, 1e-3, 1 - 1e-3))
@@ -69,6 +96,8 @@ class FactorizationMachine:
         toxic = np.bincount(np.concatenate([t for t, y in zip(texts, labels) if y]), minlength=SLOTS)
         spread = np.sqrt(np.maximum(total, 1) * share * (1 - share))
         common = (total >= min_texts) & (np.abs(toxic - total * share) >= min_deviation * spread)
+        others = np.argsort(np.where(common, 0, -total), kind="stable")[:PAIR_TERMS]
+        common[telling_pairs(texts, labels, others[total[others] >= min_texts])] = True
         texts = [np.r_[SLOTS, t[common[t]]] for t in texts]
         used = np.flatnonzero(common)
         model.factors[used] = rng.normal(0, 0.01, (len(used), factors))
