@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.similar_sets import set_id, similar_sets
 from tidemark.llm.suffix_dedup import least_of
-from tidemark.llm.texts import as_bytes, expand, hash_words, lower_ascii, map_batches, mix, shingle_set
+from tidemark.llm.texts import as_bytes, expand, hash_words, lower_ascii, map_batches, mix, shingle_set, shingles
 from tidemark.operators.joins import materialize
 
 #: Hash values that have to agree in a band. Fewer find more pairs and compare more in vain.
@@ -35,15 +35,30 @@ def bands_for(similarity: float, missed: float = 0.002, rows: int = BAND_ROWS) -
     return max(1, math.ceil(math.log(missed) / math.log(1 - min(similarity, 1 - 1e-9) ** rows)))
 
 
-def band_signatures(items: np.ndarray, bands: int, rows: int = BAND_ROWS) -> np.ndarray:
-    """One hash for each band of the MinHash values of a set."""
-    seeds = mix(np.arange(1, bands * rows + 1, dtype=np.uint64))
-    least = np.full(len(seeds), np.iinfo(np.uint64).max)
-    for at in range(0, len(items), 4096):
-        least = np.minimum(least, mix(items[at:at + 4096, None] ^ seeds).min(0))
-    total = np.arange(bands, dtype=np.uint64)
-    for column in least.reshape(bands, rows).T:
-        total = mix(total + column)
+def line_sets(names: np.ndarray, ends: np.ndarray, sizes: np.ndarray, run: int) -> tuple[np.ndarray, np.ndarray]:
+    """``shingle_set`` of many lines at once, end to end, and where each begins. ``names`` are the word
+    hashes; a line has the ``sizes`` words before its end."""
+    firsts = ends - sizes
+    if not len(sizes) or sizes.min() < run:
+        found = [shingle_set(names[a:b], run) for a, b in zip(firsts, ends)]
+        lengths = np.array([len(x) for x in found], np.int64)
+        return np.concatenate([*found, np.zeros(0, np.uint64)]), np.cumsum(lengths) - lengths
+    counts = sizes - run + 1
+    items, stops = shingles(names, run)[expand(firsts, counts)], np.cumsum(counts)
+    for a, b in zip(stops - counts, stops):
+        items[a:b].sort()
+    new = np.r_[True, items[1:] != items[:-1]]
+    new[stops - counts] = True
+    return items[new], (np.cumsum(new) - new)[stops - counts]
+
+
+def band_signatures(items: np.ndarray, starts: np.ndarray, bands: int, rows: int = BAND_ROWS) -> np.ndarray:
+    """For each of the sets in ``items``, one hash for each band of its MinHash values."""
+    total = np.tile(np.arange(bands, dtype=np.uint64), (len(starts), 1))
+    if len(starts):
+        for at, seed in enumerate(mix(np.arange(1, bands * rows + 1, dtype=np.uint64))):
+            band = total[:, at // rows]
+            band[:] = mix(band + np.minimum.reduceat(mix(items ^ seed), starts))
     return total
 
 
@@ -114,32 +129,33 @@ def _scan(docs: DataFrame, bands: int, run: int, min_words: int) -> DataFrame:
 
     def start():
         def step(batch: pa.RecordBatch) -> dict:
-            texts, lengths, found = [], [], {name: [] for name in ("rows", "unit", "set_id", "size", "signatures")}
-            for row, raw in enumerate(as_bytes(batch.column("_text"))):
+            texts, lengths = [], []
+            for raw in as_bytes(batch.column("_text")):
                 lines = [line.split() for line in lower_ascii(raw).split(b"\n")]
-                names, unit, at = hash_words([w for words in lines for w in words]), 0, 0
-                for words in lines:
-                    if len(words) >= min_words:
-                        items = shingle_set(names[at:at + len(words)], run)
-                        for column, value in zip(found.values(), (row, unit, set_id(items), len(items),
-                                                                  band_signatures(items, bands).view(np.int64))):
-                            column.append(value)
-                        unit += 1
-                    at += len(words)
-                texts.append(names)
+                texts.append(hash_words([w for words in lines for w in words]))
                 lengths.append(np.array([len(words) for words in lines]))
-            rows, starts, names = passage_runs(texts)
             # Lines and their words numbered over the whole batch.
-            ends, before = np.cumsum(np.concatenate(lengths)), np.cumsum([len(t) for t in texts]) - [len(t) for t in texts]
-            units = np.r_[0, np.cumsum(np.concatenate(lengths) >= min_words)]
-            own = units[np.cumsum([len(x) for x in lengths]) - [len(x) for x in lengths]][rows]  # those of earlier texts
+            sizes, n_lines = np.concatenate(lengths), np.array([len(x) for x in lengths])
+            ends, before = np.cumsum(sizes), np.cumsum([len(t) for t in texts]) - [len(t) for t in texts]
+            is_unit = sizes >= min_words
+            units = np.r_[0, np.cumsum(is_unit)]
+            earlier = units[np.cumsum(n_lines) - n_lines]  # paragraphs of earlier texts
+            of_lines = np.repeat(np.arange(len(texts)), n_lines)[is_unit]
+            items, starts = line_sets(np.concatenate(texts), ends[is_unit], sizes[is_unit], run)
+            stops = np.r_[starts[1:], len(items)]
+            signatures = band_signatures(items, starts, bands).view(np.int64)
+            found = {"unit": np.arange(len(of_lines)) - earlier[of_lines], "size": stops - starts,
+                     "set_id": [set_id(items[a:b]) for a, b in zip(starts, stops)]}
+            rows, starts, names = passage_runs(texts)
+            own = earlier[rows]
             first = np.searchsorted(ends, before[rows] + starts, side="right")
             last = np.searchsorted(ends, before[rows] + starts + PASSAGE_WORDS - 1, side="right")
             of_runs = {"name": names, "start": starts, "first_unit": units[first] - own, "end_unit": units[last + 1] - own}
-            units_only, runs_only = pa.nulls(len(rows), pa.int64()), pa.nulls(len(found["rows"]), pa.int64())
-            out = {"rows": np.r_[np.array(found["rows"], np.int64), rows]}
+            units_only, runs_only = pa.nulls(len(rows), pa.int64()), pa.nulls(len(of_lines), pa.int64())
+            out = {"rows": np.r_[of_lines, rows]}
             out |= {name: pa.concat_arrays([pa.array(found[name], pa.int64()), units_only]) for name in ("unit", "set_id", "size")}
-            out["signatures"] = found["signatures"] + [None] * len(rows)
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(of_lines) + 1) * bands, pa.int32()), signatures.ravel())
+            out["signatures"] = pa.concat_arrays([lists, pa.nulls(len(rows), lists.type)])
             return out | {name: pa.concat_arrays([runs_only, pa.array(x, pa.int64())]) for name, x in of_runs.items()}
         return step
 

@@ -99,19 +99,21 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of each run of ``size`` words, in their order. There are ``size`` words or more."""
+    count = len(hashes) - size + 1
+    total = np.full(count, np.uint64(size))
+    for k in range(size):
+        total = mix(total * _ODD[k % len(_ODD)] + hashes[k:count + k])
+    return total
+
+
 def shingle_set(hashes: np.ndarray, size: int) -> np.ndarray:
     """The distinct runs of ``size`` words as sorted hashes.
 
     A text with fewer words gives its whole sequence as one run; no words give none.
     """
-    n = len(hashes)
-    if not n:
-        return hashes
-    width = min(size, n)
-    total = np.full(n - width + 1, np.uint64(width))
-    for k in range(width):
-        total = mix(total * _ODD[k % len(_ODD)] + hashes[k:n - width + 1 + k])
-    return np.unique(total)
+    return np.unique(shingles(hashes, min(size, len(hashes)))) if len(hashes) else hashes
 
 
 class WordTable:
