@@ -82,7 +82,7 @@ def test_inferred_read_and_profile(spark, scratch):
     profile = profile_file(spark, folder, os.path.join(scratch, "profiles"), now=dt.datetime(2025, 1, 2, 3, 4, 5))
     assert os.path.isdir(os.path.join(scratch, "profiles", "profile_20250102030405000"))
     sections = {r.section for r in profile.select("section").distinct().collect()}
-    assert sections == {"overview", "missing", "duplicates", "frequencies", "numeric"}
+    assert sections == {"overview", "missing", "duplicates", "frequencies", "alerts", "numeric", "histogram", "correlations"}
 
 
 def test_grouped_profile_matches_python(spark):
@@ -97,5 +97,23 @@ def test_grouped_profile_matches_python(spark):
     assert got[("f1", "duplicates", "*", "surplus_rows")][0] == 1 and got[("f2", "duplicates", "*", "surplus_rows")][0] == 0
     assert got[("f1", "frequencies", "s", "top1")] == (2 / 3, "x")
     assert got[("f2", "numeric", "n", "max")][0] == 7 and got[("f1", "numeric", "n", "n")][0] == 2
+    assert got[("f2", "numeric", "n", "mean")][0] == 6 and got[("f1", "numeric", "n", "stddev")][0] == 0
+    # Equal values have one bin, others ten.
+    assert {k[3]: v for k, v in got.items() if k[:3] == ("f1", "histogram", "n")} == {"bin1": (2, "1.0")}
+    assert [got[("f2", "histogram", "n", f"bin{i}")][0] for i in range(1, 11)] == [1] + [0] * 8 + [1]
+    assert {k[3]: v[0] for k, v in got.items() if k[:3] == ("f1", "alerts", "n")} == {"impute": 1 / 3, "dominant_value": 2 / 3}
     whole = {(r.section, r.column_name, r.metric): r.value for r in profile_table(df).collect()}
     assert whole[("overview", "*", "rows")] == 5 and whole[("overview", "*", "missing_cells")] == 2
+
+
+def test_correlations_of_groups(spark):
+    from tidemark.operators.profile import profile_correlations
+
+    rows = [("a", 1, 2.0), ("a", 2, 4.0), ("a", 3, 6.0), ("b", 1, 3.0), ("b", 2, 1.0), (None, 1, 1.0), ("b", None, 9.0)]
+    df = spark.createDataFrame(rows, "g string, x long, y double")
+    found = {r.g: (r.column_a, r.column_b, r.n_pairs, r.correlation and round(r.correlation, 9))
+             for r in profile_correlations(df, ["x", "y"], by=["g"]).collect()}
+    assert found == {"a": ("x", "y", 3, 1.0), "b": ("x", "y", 2, -1.0), None: ("x", "y", 1, None)}
+    empty = profile_correlations(df.limit(0), ["x", "y"]).collect()
+    assert [tuple(r) for r in empty] == [("x", "y", 0, None)]
+    assert profile_correlations(df, ["x"], by=["g"]).count() == 0

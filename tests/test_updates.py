@@ -115,6 +115,21 @@ def test_refresh_loads_new_files_once(spark, scratch):
     assert _rows(second, STAGED_COLUMNS[:-1]) == _rows(first, STAGED_COLUMNS[:-1])
 
 
+def test_landed_loans_reach_the_features(spark, scratch):
+    values = {"current_loan_amount": 1, "max_open_credit": 5, "bankruptcies": 0, "tax_liens": 0}
+    texts = {"bankruptcies": "0", "tax_liens": "0"}  # these columns are text in the raw table
+    spark.createDataFrame([_loan("x", 0, "old.csv", term="Long Term", **(values | texts))], RAW_LOAN_SCHEMA).write.parquet(
+        f"{scratch}/bank_loans_raw.parquet")
+    landed = {"loan_id": "y", "customer_id": "c", "term": "Short Term"} | values | {"current_loan_amount": 2}
+    line = ",".join(str(landed.get(c, "")) for c in RAW_BUSINESS_COLUMNS)
+    spark.createDataFrame([("new.csv", 1, "header"), ("new.csv", 2, line)],
+                          "source_file string, line_number long, line string").write.parquet(f"{scratch}/loan_csv_lines.parquet")
+    rows = landing.refresh_loan_features(spark, scratch).collect()
+    assert sorted(r.current_loan_amount for r in rows) == [1, 2]
+    [is_short] = [c for c in rows[0].asDict() if "short" in c.lower()]
+    assert {r.current_loan_amount: r[is_short] for r in rows} == {1: 0, 2: 1}
+
+
 def test_reconcile_landing_files(spark, scratch):
     _landing(spark, scratch)
     found = {r.source_file: tuple(r)[1:] for r in landing.reconcile_landing_loads(spark, scratch).collect()}

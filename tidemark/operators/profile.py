@@ -128,6 +128,16 @@ def profile_frequencies(df: DataFrame, cols: Sequence[str], k: int = 5) -> DataF
         F.try_divide(F.col("row_count").cast("double"), F.col("_total")).alias("share"))
 
 
+def column_alerts(missing: Column, top: Column, drop_above: float = 0.5, rows_below: float = 0.01,
+                  dominant_above: float = 0.5) -> Column:
+    """The alerts of a column, as an array, from its missing share and the share of its top value."""
+    return F.array_compact(F.array(
+        F.when(missing > drop_above, F.lit("drop_column")),
+        F.when((missing > 0) & (missing < rows_below), F.lit("drop_rows")),
+        F.when((missing >= rows_below) & (missing <= drop_above), F.lit("impute")),
+        F.when(top > dominant_above, F.lit("dominant_value"))))
+
+
 def profile_alerts(df: DataFrame, cols: Sequence[str], tokens: Sequence[str] = MISSING_TOKENS,
                    drop_above: float = 0.5, rows_below: float = 0.01, dominant_above: float = 0.5) -> DataFrame:
     """Alerts per column from its missing share ``m`` (NULL or token) and top value share.
@@ -146,12 +156,7 @@ def profile_alerts(df: DataFrame, cols: Sequence[str], tokens: Sequence[str] = M
         "column_name", "position",
         F.try_divide(F.col("_missing").cast("double"), F.col("_rows")).alias("missing_share"),
         F.try_divide(F.coalesce(F.col("_top"), F.lit(0)).cast("double"), F.col("_rows")).alias("top_share"))
-    m, t = F.col("missing_share"), F.col("top_share")
-    alerts = F.array_compact(F.array(
-        F.when(m > drop_above, F.lit("drop_column")),
-        F.when((m > 0) & (m < rows_below), F.lit("drop_rows")),
-        F.when((m >= rows_below) & (m <= drop_above), F.lit("impute")),
-        F.when(t > dominant_above, F.lit("dominant_value"))))
+    alerts = column_alerts(F.col("missing_share"), F.col("top_share"), drop_above, rows_below, dominant_above)
     return (stats.select("*", F.explode(alerts).alias("alert"))
             .orderBy("position", "alert")
             .select("column_name", "alert", "missing_share", "top_share"))
@@ -260,29 +265,27 @@ def profile_histograms(df: DataFrame, cols: Sequence[str], bins: int = 10) -> Da
         "column_name", "bin", "lower", "upper", F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count"))
 
 
-def profile_correlations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+def profile_correlations(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Pearson correlation and pair count for every pair of columns (a before b), over rows
     where both are non-NULL; NULL when fewer than two pairs or either side is constant.
 
-    One aggregate over the rows as they are holds the regression sums of all pairs."""
+    One aggregate over the rows as they are holds the regression sums of all pairs, for the whole
+    table or for each ``by`` group."""
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
+    keys = [_q(b) for b in by]
     if not pairs:
-        return df.sparkSession.createDataFrame([], "column_a string, column_b string, n_pairs bigint, "
-                                                   "correlation double")
+        none = {"column_a": "string", "column_b": "string", "n_pairs": "bigint", "correlation": "double"}
+        return df.select(*keys, *[F.lit(None).cast(t).alias(c) for c, t in none.items()]).where(F.lit(False))
     sums = []
     for j, (a, b) in enumerate(pairs):
         x, y = _q(a).cast("double"), _q(b).cast("double")
-        sums.append(F.struct(F.lit(j).alias("position"), F.regr_count(y, x).alias("n"), F.regr_sxy(y, x).alias("sxy"),
-                             F.regr_sxx(y, x).alias("sxx"), F.regr_syy(y, x).alias("syy")))
-    out = df.agg(F.array(*sums).alias("sums")).select(F.inline("sums"))
-    names = df.sparkSession.createDataFrame([(j, a, b) for j, (a, b) in enumerate(pairs)],
-                                            "position int, column_a string, column_b string")
-    # One row per column pair on both sides: a fixed, small bound.
-    named = F.broadcast(names).join(out, "position", "left")
-    denom = F.sqrt(F.col("sxx") * F.col("syy"))
-    corr = F.when((F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0), F.try_divide(F.col("sxy"), denom))
-    return named.orderBy("position").select(
-        "column_a", "column_b", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n_pairs"), corr.alias("correlation"))
+        sums.append(F.struct(F.lit(j).alias("_position"), F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
+                             F.regr_count(y, x).alias("n_pairs"), F.regr_sxy(y, x).alias("_sxy"),
+                             F.regr_sxx(y, x).alias("_sxx"), F.regr_syy(y, x).alias("_syy")))
+    out = df.groupBy(*keys).agg(F.array(*sums).alias("_sums")).select(*keys, F.inline("_sums"))
+    varies = (F.col("n_pairs") >= 2) & (F.col("_sxx") > 0) & (F.col("_syy") > 0)
+    corr = F.when(varies, F.try_divide(F.col("_sxy"), F.sqrt(F.col("_sxx") * F.col("_syy"))))
+    return out.orderBy(*keys, "_position").select(*keys, "column_a", "column_b", "n_pairs", corr.alias("correlation"))
 
 
 #: Accuracy of stored sketches: distinct counts within about 1%, ranks within about 0.2%.

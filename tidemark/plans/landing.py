@@ -19,7 +19,15 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from tidemark.functions.scalar import timestamp_ntz_literal
 from tidemark.operators.checks import RowRule, failing_rows, judge_rows
 from tidemark.operators.joins import measured
-from tidemark.plans.loans import PLACEHOLDER_AMOUNT, STAGED_LAYER, STAGED_TABLE, stage_loans
+from tidemark.plans.loans import (
+    FEATURES_LAYER,
+    FEATURES_TABLE,
+    PLACEHOLDER_AMOUNT,
+    STAGED_LAYER,
+    STAGED_TABLE,
+    loan_features,
+    stage_loans,
+)
 from tidemark.schemas import RAW_BUSINESS_COLUMNS, RAW_BUSINESS_FIELDS, RAW_LOAN_SCHEMA, RAW_TEXT_WIDTHS
 from tidemark.sources.csv import CSV_LINE_OPTIONS, UNREAD, infer_types, nullify_tokens, parse_csv_lines, single_lines, utc_now
 from tidemark.sources.store import TableStore
@@ -116,6 +124,13 @@ def refresh_loans_from_landing(spark: SparkSession, data_dir: str, now: datetime
     return store.publish(staged, STAGED_LAYER, STAGED_TABLE)
 
 
+def refresh_loan_features(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
+    """Load the waiting landing files, then build the feature table from the stored staged loans, so
+    that loans from landing files reach it."""
+    staged = refresh_loans_from_landing(spark, data_dir, now)
+    return TableStore(spark).publish(loan_features(staged), FEATURES_LAYER, FEATURES_TABLE)
+
+
 def quarantine_loan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landing data line that cannot be loaded, with its file, line number, reason and text."""
     parsed = parse_loan_lines(read_table(spark, data_dir, "loan_csv_lines"), utc_now())

@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import hashlib
-from datetime import datetime
-
 from collections.abc import Sequence
+from datetime import datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators import profile as prof
+from tidemark.operators.joins import join_summary, materialize, measured
 from tidemark.plans.landing import read_inferred_csv_lines
 from tidemark.schemas import LOAN_KEY, RAW_BUSINESS_COLUMNS, RAW_NUMERIC_COLUMNS
 from tidemark.sources.csv import utc_now
@@ -102,8 +101,11 @@ def profile_csv_lines(lines: DataFrame) -> DataFrame:
 
 def profile_table(data: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Profile of a table as one long table (``by`` columns, section, column_name, metric,
-    value, text): overview, missing values, duplicates, top values and numeric distributions,
-    per ``by`` group (for example per source file) or for the whole table.
+    value, text): overview, missing values, duplicates, top values, alerts, numeric distributions,
+    histograms and correlations, per ``by`` group (for example per source file) or for the whole table.
+
+    A histogram has ten bins of equal width, or one if all values are equal; ``text`` is where a bin
+    begins. For a correlation ``text`` names the other column.
 
     The columns are stacked into (group, column, value) rows once, so every section is an
     aggregate grouped by column and group; nothing loops over groups on the driver.
@@ -160,23 +162,59 @@ def profile_table(data: DataFrame, by: Sequence[str] = ()) -> DataFrame:
                    F.try_divide(F.col("_n").cast("double"), F.col("_rows")).alias("value"),
                    F.col("value").alias("text")),
     ]
+    shares = counts.groupBy(*keys, "column_name").agg(
+        F.sum("_n").alias("_rows"), F.sum(F.when(F.col("value").isNull(), F.col("_n"))).alias("_nulls"),
+        F.max(F.when(F.col("value").isNotNull(), F.col("_n"))).alias("_top"))
+    missing_share, top_share = (F.coalesce(F.try_divide(F.col(c).cast("double"), F.col("_rows")), F.lit(0.0))
+                                for c in ("_nulls", "_top"))
+    alerts = shares.select(*keys, "column_name", missing_share.alias("_missing"), top_share.alias("_top"),
+                           F.explode(prof.column_alerts(missing_share, top_share)).alias("_alert"))
+    sections.append(alerts.select(
+        *keys, F.lit("alerts").alias("section"), "column_name", F.col("_alert").alias("metric"),
+        F.when(F.col("_alert") == "dominant_value", F.col("_top")).otherwise(F.col("_missing")).alias("value"),
+        F.lit(None).cast("string").alias("text")))
     if numeric:
         nums = F.stack(F.lit(len(numeric)), *[x for c in numeric for x in (F.lit(c), F.col(f"`{c}`").cast("double"))])
         v = F.col("v")
-        stats = data.select(*keys, nums.alias("column_name", "v")).groupBy(*keys, "column_name").agg(
+        values = data.select(*keys, nums.alias("column_name", "v"))
+        stats = values.groupBy(*keys, "column_name").agg(
             F.count(v).alias("_n"), F.min(v).alias("_min"), F.max(v).alias("_max"),
+            F.avg(v).alias("_mean"), F.stddev_samp(v).alias("_stddev"), F.count_if(v == 0).alias("_zeros"),
             F.percentile_approx(v, [0.25, 0.5, 0.75], 10_000).alias("_q"),
             F.approx_count_distinct(v, 0.01).alias("_distinct"))
+        stats = measured(stats)
         for name, value in (("n", F.col("_n")), ("min", F.col("_min")), ("max", F.col("_max")),
+                            ("mean", F.col("_mean")), ("stddev", F.col("_stddev")), ("zeros", F.col("_zeros")),
                             ("p25", F.col("_q")[0]), ("p50", F.col("_q")[1]), ("p75", F.col("_q")[2]),
                             ("approx_distinct", F.col("_distinct"))):
             sections.append(metric(stats, "numeric", name, value))
+        sections.append(_histograms(values, stats, by))
+        sections.append(prof.profile_correlations(data, numeric, by).select(
+            *keys, F.lit("correlations").alias("section"), F.col("column_a").alias("column_name"),
+            F.lit("pearson").alias("metric"), F.col("correlation").alias("value"), F.col("column_b").alias("text")))
     out = sections[0]
     for part in sections[1:]:
         out = out.unionByName(part)
     return out
 
 
+def _histograms(values: DataFrame, stats: DataFrame, by: list[str]) -> DataFrame:
+    """Bins of equal width for each column of ``values`` and group, between the ``_min`` and ``_max`` in ``stats``."""
+    groups = [*by, "column_name"]
+    keys = [F.col(f"`{g}`") for g in groups]
+    width = (F.col("_max") - F.col("_min")) / HISTOGRAM_BINS
+    place = F.when(width > 0, F.least(F.floor((F.col("v") - F.col("_min")) / width), F.lit(HISTOGRAM_BINS - 1))).otherwise(0)
+    ranges = stats.where("_n > 0").select(*keys, "_min", "_max")
+    placed = join_summary(values.where("v is not null"), ranges, groups, null_safe=True)
+    counts = placed.groupBy(*keys, "_min", "_max").agg(
+        F.array(*[F.count_if(place == i) for i in range(HISTOGRAM_BINS)]).alias("_counts"))
+    bins = counts.select(*keys, "_min", width.alias("_width"), F.posexplode("_counts").alias("_bin", "_n"))
+    return bins.where("_bin = 0 or _width > 0").select(
+        *keys[:-1], F.lit("histogram").alias("section"), "column_name",
+        F.concat(F.lit("bin"), (F.col("_bin") + 1).cast("string")).alias("metric"), F.col("_n").cast("double").alias("value"),
+        (F.col("_min") + F.col("_bin") * F.col("_width")).cast("string").alias("text"))
+
+
 def _stamp(now: datetime | None) -> str:
     return (now or utc_now()).strftime("%Y%m%d%H%M%S%f")[:-3]
 
@@ -188,11 +226,7 @@ def profile_file(spark: SparkSession, path: str, target: str, now: datetime | No
     from tidemark.sources.csv import read_inferred_csv
 
     out = f"{target.rstrip('/')}/{name}_{_stamp(now)}"
-    data = read_inferred_csv(spark, path).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        profile_table(data).write.mode("overwrite").parquet(out)
-    finally:
-        data.unpersist()
+    profile_table(materialize(read_inferred_csv(spark, path))).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -201,12 +235,6 @@ def profile_loan_file(spark: SparkSession, data_dir: str, now: datetime | None =
     values, duplicates, top values, distributions) and store the profiles under a UTC-stamped
     name (``profiles/loan_csv_<yyyyMMddHHmmssSSS>``); returns the stored profiles."""
     stamp = _stamp(now)
-    # Every section reads the parsed lines; keep them (memory, spilling to disk) for the one
-    # job that writes the profile, instead of parsing the lines once per section.
-    data = read_inferred_csv_lines(read_table(spark, data_dir, "loan_csv_lines"), keep_file=True)
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        profile = profile_table(data, by=["source_file"])
-        return TableStore(spark).publish(profile, "profiles", f"loan_csv_{stamp}")
-    finally:
-        data.unpersist()
+    # Every section reads the parsed lines, so they are parsed once and written to the shared folder.
+    data = materialize(read_inferred_csv_lines(read_table(spark, data_dir, "loan_csv_lines"), keep_file=True))
+    return TableStore(spark).publish(profile_table(data, by=["source_file"]), "profiles", f"loan_csv_{stamp}")
