@@ -20,6 +20,15 @@ def spark():
     yield session
 
 
+@pytest.fixture()
+def plain_spark(spark):
+    """The session as it is where nobody has set the number of shuffle partitions."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.unset("spark.sql.shuffle.partitions")
+    yield spark
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return os.environ["TEST_DATA_DIR"]

@@ -6,6 +6,7 @@ from collections import Counter
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tidemark.operators import checks
 from tidemark.operators.dedup import asc
 from tidemark.operators.ordered import with_neighbors
 
@@ -57,3 +58,9 @@ def test_run_of_equal_keys_spans_several_tasks(spark):
     ref = df.select("g", "v", F.lag("v").over(w), F.lead("v").over(w),
                     F.lag(F.lit(1)).over(w).isNotNull(), F.lead(F.lit(1)).over(w).isNotNull())
     assert got == Counter(tuple(r) for r in ref.collect())
+
+
+def test_installment_order_without_a_set_partition_count(plain_spark):
+    df = plain_spark.createDataFrame([("x", 1), ("x", 2), ("x", 4), ("y", 3), ("y", 4)], "loan_id string, installment_no int")
+    found = checks.sequential_values(df, "installment_no", 1, by=["loan_id"]).collect()
+    assert [tuple(r) for r in found] == [("x", 4, 2)]

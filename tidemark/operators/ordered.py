@@ -41,7 +41,8 @@ _TIE = "_tie"
 
 def _partition_count(df: DataFrame) -> int:
     """The session's shuffle partition count, or the default parallelism when it is not a number."""
-    setting = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "")
+    # Without a default of our own, an unset count reads as Spark's; an empty text would be refused.
+    setting = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
     return int(setting) if str(setting).isdigit() else df.sparkSession.sparkContext.defaultParallelism
 
 
