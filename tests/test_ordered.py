@@ -64,3 +64,9 @@ def test_installment_order_without_a_set_partition_count(plain_spark):
     df = plain_spark.createDataFrame([("x", 1), ("x", 2), ("x", 4), ("y", 3), ("y", 4)], "loan_id string, installment_no int")
     found = checks.sequential_values(df, "installment_no", 1, by=["loan_id"]).collect()
     assert [tuple(r) for r in found] == [("x", 4, 2)]
+
+
+def test_exclusive_ranges_without_a_set_partition_count(plain_spark):
+    df = plain_spark.createDataFrame([("x", 1, 3), ("x", 2, 5), ("x", 5, 6), ("y", 1, 2)], "loan_id string, a int, b int")
+    found = checks.mutually_exclusive_ranges(df, "a", "b", partition_by=["loan_id"]).collect()
+    assert [(r.loan_id, r.lower_bound, r.next_lower_bound) for r in found] == [("x", 1, 2)]
