@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from tidemark.operators import checks as chk
 from tidemark.plans import loan_checks
 from tidemark.plans.landing import read_inferred_loan_csv
 from tidemark.plans.loans import check_features_fewer_than_staged
@@ -39,3 +40,11 @@ def test_inferred_read_of_landing_lines(spark, sf001):
     assert types["loan_id"] == "string" and types["monthly_debt"] == "double"
     # 'NA' is a missing-value token, so the column holds whole numbers only.
     assert types["months_since_last_delinquent"] == "bigint"
+
+
+def test_checks_run_together_without_a_set_partition_count(plain_spark):
+    df = plain_spark.createDataFrame([("x", 1), ("x", 3), ("y", 2)], "loan_id string, installment_no int")
+    found = [chk.Check(name=name, violations=(lambda by=by: chk.sequential_values(df, "installment_no", 1, by=by)), severity="warn")
+             for name, by in (("by_loan", ["loan_id"]), ("all", []))]
+    assert [tuple(r) for r in chk.run_checks(plain_spark, found, parallelism=2).collect()] == [
+        ("by_loan", 1, "warn"), ("all", 0, "pass")]
