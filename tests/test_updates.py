@@ -144,3 +144,8 @@ def test_rules_under_a_condition(spark):
     assert [tuple(r) for r in chk.judge_rows(df, rules).collect()] == [("large", 2, 1, "error"), ("never", 0, 0, "pass")]
     assert [tuple(r) for r in chk.failing_rows(df, rules).collect()] == [("large", 3, 1)]
     assert [r.failures for r in chk.judge_rows(df.limit(0), rules).collect()] == [0, 0]
+
+
+def test_drift_without_a_set_partition_count(plain_spark):
+    old, new = (plain_spark.createDataFrame([(float(x),) for x in xs], "d double") for xs in ((1, 2, 3, 4), (3, 4, 5, 6)))
+    assert [(r.column_name, r.distance) for r in loan_updates.column_drift(old, new, ["d"]).collect()] == [("d", 0.5)]
