@@ -94,3 +94,9 @@ def test_cumulative_profile_follows_from_stored_summaries(spark, sf001):
         assert (r.n, r.missing, r.min, r.max) == (len(known), len(values) - len(known), min(known), max(known))
         assert abs(r.distinct_approx - len(set(known))) <= max(1, 0.05 * len(set(known)))
         assert sum(v <= r.median_approx for v in known) >= 0.49 * len(known) <= sum(v >= r.median_approx for v in known)
+
+
+def test_exact_quartiles_without_a_set_partition_count(plain_spark):
+    df = plain_spark.createDataFrame([(x,) for x in (1, 2, 3, 4, None)], "v int")
+    found = prof.profile_numeric(df, ["v"]).collect()
+    assert [(r.n, r.p25, r.p50, r.p75) for r in found] == [(4, 1.0, 2.0, 3.0)]
