@@ -72,3 +72,21 @@ def test_doubles_in_plain_digits(spark):
     values = [12345678.9, 0.0001, 1e20, -1.5e-7, 0.0, -3.25, 1e7]
     rows = spark.createDataFrame([(v,) for v in values], "v double").select("v", double_text(F.col("v")).alias("t")).collect()
     assert all("E" not in r.t and float(r.t) == r.v for r in rows) and rows[0].t == "12345678.9"
+
+
+def test_a_computed_table_leaves_no_shuffled_files(spark):
+    import glob
+    import tempfile
+    import time
+
+    from tidemark.operators.joins import materialize
+
+    def shuffled():
+        return set(glob.glob(f"{spark.conf.get('spark.local.dir', tempfile.gettempdir())}/blockmgr-*/*/shuffle_*.data"))
+
+    before = shuffled()
+    kept = materialize(spark.range(10_000).repartition(7, "id"))
+    end = time.time() + 10
+    while shuffled() - before and time.time() < end:  # Spark removes them in the background
+        time.sleep(0.2)
+    assert not shuffled() - before and kept.count() == 10_000

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.similar_sets import set_id, similar_sets
 from tidemark.llm.suffix_dedup import least_of
 from tidemark.llm.texts import as_bytes, expand, hash_words, lower_ascii, map_batches, mix, shingle_set, shingles
-from tidemark.operators.joins import materialize
+from tidemark.operators.joins import materialize, measured
 
 #: Hash values that have to agree in a band. Fewer find more pairs and compare more in vain.
 BAND_ROWS = 3
@@ -159,7 +159,7 @@ def _scan(docs: DataFrame, bands: int, run: int, min_words: int) -> DataFrame:
             return out | {name: pa.concat_arrays([runs_only, pa.array(x, pa.int64())]) for name, x in of_runs.items()}
         return step
 
-    return materialize(map_batches(docs, start, columns, ["doc_id", "_key"]))
+    return measured(map_batches(docs, start, columns, ["doc_id", "_key"]))
 
 
 def drop_repeated_paragraphs(docs: DataFrame, *, id_column: str = "doc_id", text: str = "text", run: int = 5,
@@ -204,7 +204,7 @@ def drop_repeated_paragraphs(docs: DataFrame, *, id_column: str = "doc_id", text
     touched = F.explode(F.sequence("first_unit", F.col("end_unit") - 1)).alias("unit")
     covered = (runs.filter("first_unit < end_unit").select("_key", "start", touched).join(lines, ["_key", "unit"])
                .select("_key", "start").distinct())
-    runs = materialize(runs.select("doc_id", "_key", "name", "start").join(covered, ["_key", "start"], "left_anti"))
+    runs = measured(runs.select("doc_id", "_key", "name", "start").join(covered, ["_key", "start"], "left_anti"))
     earlier = runs.groupBy("name").agg(F.min(place("start")).alias("stays"), F.max(place("start")).alias("last"))
     # Written out, so that both sides of the join are shuffled and a very frequent run is split over tasks.
     earlier = materialize(earlier.filter("stays < last").select("name", "stays"))

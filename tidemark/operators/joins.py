@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Sequence
 
@@ -11,10 +12,26 @@ from pyspark.sql import functions as F
 from tidemark.session import shared_dir
 
 
+_CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_setting = threading.Lock()
+
+
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder.
+
+    What was shuffled for it leaves the disks at once. Otherwise Spark keeps it until its driver
+    collects garbage, and an operator of many steps would hold the shuffles of all of them.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    with _setting:  # the setting counts when a DataFrame is made, so other DataFrames keep theirs
+        before = spark.conf.get(_CLEAN_SHUFFLES)
+        spark.conf.set(_CLEAN_SHUFFLES, "true")
+        try:
+            own = df.select("*")
+        finally:
+            spark.conf.set(_CLEAN_SHUFFLES, before)
+    return own.checkpoint(eager=True)
 
 
 def measured(df: DataFrame) -> DataFrame:
@@ -22,6 +39,7 @@ def measured(df: DataFrame) -> DataFrame:
 
     For a plan over many rows Spark expects a large result, even if it sums them up to a few. It
     would shuffle both sides of a join with that; by the size of the written files it decides right.
+    Columns that repeat their values take far less room here than in a checkpoint.
     """
     path = f"{shared_dir(df.sparkSession)}/summary-{uuid.uuid4().hex}"
     df.write.parquet(path)
