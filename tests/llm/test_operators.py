@@ -324,6 +324,22 @@ def test_token_alignment(spark, docs, monkeypatch, slice_pairs):
     assert token_alignment.align_tokens(source.limit(0), definition, model).isEmpty()
 
 
+def test_aligned_tokens_take_two_bytes_each(spark):
+    from tidemark.llm import token_alignment
+
+    definition, model, first, second = _token_bytes(os.environ["TOKENIZER_DIR"])
+    texts = ["Tides turn twice a day.", "", None, "naïve  日本 text\n"]
+    source = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = token_alignment.tokenize_twice(source, definition, model, "text").orderBy("doc_id").collect()
+    assert [(bytes(r.a), bytes(r.b)) for r in found] == [
+        tuple(np.array([n for n, _ in tokens(t)], np.uint16).tobytes() if t else b"" for tokens in (first, second))
+        for t in texts]
+    # A larger vocabulary gets larger numbers.
+    packed = token_alignment.pack_tokens(np.array([7, 99_999, 65_536]), np.array([1, 0, 2]), 100_000)
+    tokens, sizes = token_alignment.unpack_tokens(packed, 100_000)
+    assert (tokens.tolist(), sizes.tolist()) == ([7, 99_999, 65_536], [1, 0, 2])
+
+
 def test_repetition_and_licences(spark, docs):
     from tidemark.llm.licenses import scan_licenses
     from tidemark.llm.repetition import score_repetition

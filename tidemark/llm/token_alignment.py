@@ -32,8 +32,8 @@ from tidemark.session import shared_dir
 
 #: Token pairs in a slice of the counts, which take 16 bytes each in every task.
 SLICE_PAIRS = 4_000_000
-#: Text or token bytes worked on at once.
-BATCH_BYTES = 2_000_000
+#: Text bytes worked on at once.
+TEXT_BYTES = 2_000_000
 #: Words that a tokenizer gets at once; what the libraries return for a word takes about a kilobyte.
 WORDS_AT_ONCE = 2_000
 
@@ -99,8 +99,24 @@ def _vocabularies(definition: str, model: bytes) -> tuple[Vocabulary, Vocabulary
     return byte_level_vocabulary(definition), piece_vocabulary(model)
 
 
+def pack_tokens(tokens: np.ndarray, sizes: np.ndarray, vocabulary: int) -> pa.Array:
+    """The tokens of each text as bytes, in the smallest whole numbers that hold the ``vocabulary``.
+
+    Spark copies such a value at once. Arrays of numbers it copies one by one, into buffers twice as large.
+    """
+    packed = tokens.astype(np.min_scalar_type(vocabulary - 1))
+    ends = pa.array(np.r_[0, np.cumsum(sizes)] * packed.itemsize, pa.int32())
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, ends.buffers()[1], pa.py_buffer(packed)])
+
+
+def unpack_tokens(column: pa.Array, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of all texts, end to end, and how many each text has."""
+    kind, texts = np.min_scalar_type(vocabulary - 1), column.to_pylist()
+    return np.frombuffer(b"".join(texts), kind), np.array([len(t) for t in texts], np.int64) // kind.itemsize
+
+
 def tokenize_twice(docs: DataFrame, definition: str, model: bytes, text: str) -> DataFrame:
-    """Replace the texts by their tokens from both tokenizers, ``a`` and ``b``.
+    """Replace the texts by their packed tokens from both tokenizers, ``a`` and ``b``.
 
     Both see a space before the text. A text that the tokens of one do not spell has none.
     """
@@ -111,13 +127,12 @@ def tokenize_twice(docs: DataFrame, definition: str, model: bytes, text: str) ->
             texts = [" " + t if t else "" for t in batch.column(text).to_pylist()]
             found = [v.encode(texts) for v in vocabularies]
             usable = found[0][2] & found[1][2]
-            return {name: pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes * usable)], pa.int32()),
-                                                   pa.array(tokens[np.repeat(usable, sizes)]))
-                    for name, (tokens, sizes, _) in zip("ab", found)}
+            return {name: pack_tokens(tokens[np.repeat(usable, sizes)], sizes * usable, len(v.sizes))
+                    for name, v, (tokens, sizes, _) in zip("ab", vocabularies, found)}
         return step
 
     carried = [c for c in docs.columns if c not in ("a", "b", text)]
-    return map_batches(docs, start, {"a": "array<int>", "b": "array<int>"}, carried, BATCH_BYTES)
+    return map_batches(docs, start, {"a": "binary", "b": "binary"}, carried, TEXT_BYTES)
 
 
 class Overlaps:
@@ -129,9 +144,9 @@ class Overlaps:
     """
 
     def __init__(self, batch: pa.RecordBatch, a_sizes: np.ndarray, b_sizes: np.ndarray):
-        (self.a, self.a_rows), (self.b, self.b_rows) = (
-            (column.flatten().to_numpy(), np.repeat(np.arange(len(column)), column.value_lengths().to_numpy()))
-            for column in (batch.column("a"), batch.column("b")))
+        (self.a, a_counts), (self.b, b_counts) = (
+            unpack_tokens(batch.column("a"), len(a_sizes)), unpack_tokens(batch.column("b"), len(b_sizes)))
+        self.a_rows, self.b_rows = (np.repeat(np.arange(batch.num_rows), n) for n in (a_counts, b_counts))
         self.a_ends, self.b_ends = np.cumsum(a_sizes[self.a]), np.cumsum(b_sizes[self.b])
         self.last_b = np.searchsorted(self.b_ends, self.a_ends)
         self.last_a = np.searchsorted(self.a_ends, self.b_ends)
@@ -205,7 +220,7 @@ def count_links(tokens: DataFrame, a_sizes: np.ndarray, b_sizes: np.ndarray) ->
             return {"pair": pairs[firsts], "documents": np.diff(firsts, append=len(pairs))}
         return step
 
-    counts = (map_batches(tokens.select("a", "b"), start, {"pair": "long", "documents": "long"}, piece_bytes=BATCH_BYTES)
+    counts = (map_batches(tokens.select("a", "b"), start, {"pair": "long", "documents": "long"})
               .groupBy("pair").agg(F.sum("documents").alias("documents")))
     # A token has no more partners than the second tokenizer has tokens.
     highest = F.max("documents").over(Window.partitionBy(F.floor(F.col("pair") / width)))
@@ -257,7 +272,7 @@ def align_tokens(docs: DataFrame, definition: str, model: bytes, *, id_column: s
             return step
 
         return map_batches(aligned, start, results if is_last else dict(list(results.items())[:2]),
-                           ["_id"] if is_last else ["_id", "a", "b"], BATCH_BYTES)
+                           ["_id"] if is_last else ["_id", "a", "b"])
 
     results = {**dict.fromkeys(("n_best", "count_sum", "n_a", "n_b", "n_groups", "n_links"), "long"), "groups": "string"}
     aligned = tokens.withColumn("n_best", F.lit(0).cast("long")).withColumn("count_sum", F.lit(0).cast("long"))
