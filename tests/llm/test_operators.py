@@ -120,6 +120,28 @@ def test_repeated_substrings(docs):
     assert set(got) == _without_repeated_bytes(rows) and len(got) == len(rows)
 
 
+def test_order_of_suffixes_and_names_of_windows():
+    """Against plain Python, on short and repetitive texts of every length modulo three."""
+    from tidemark.llm.suffix_dedup import least_of, sort_suffixes, stretches
+
+    rng = np.random.default_rng(4)
+    for n in [*range(12), 100, 101, 102, 300]:
+        for letters in (1, 2, 20):
+            text = rng.integers(1, letters + 1, n)
+            assert sort_suffixes(text).tolist() == sorted(range(n), key=lambda i: text[i:].tolist())
+            for width in (1, 2, 5, 8, 11):
+                assert least_of(text, width).tolist() == [min(text[i:i + width]) for i in range(n - width + 1)]
+            raw = bytes(text.astype(np.uint8) + 96)
+            names, starts, windows, again = stretches(raw, 20)
+            assert windows.sum() == max(0, n - 19) and starts.tolist() == (np.cumsum(windows) - windows).tolist()
+            named = {}
+            for name, start, count, repeats in zip(names, starts, windows, again):
+                for at in range(start, start + count):
+                    named.setdefault(raw[at:at + 20], []).append((name, repeats))
+            for found in named.values():  # equal windows share a name, which tells that it comes again
+                assert len(set(found)) == 1 and (len(found) == 1 or found[0][1])
+
+
 def test_frequent_phrase_in_different_surroundings(spark):
     """Invented texts around one phrase, whose hash is so small that it names every window it lies in."""
     from tidemark.llm.suffix_dedup import NAME_STRETCHES, SPLIT, _settle, drop_repeated_substrings, stretches

@@ -47,14 +47,13 @@ def _words64(text: np.ndarray) -> np.ndarray:
 
 
 def least_of(values: np.ndarray, width: int) -> np.ndarray:
-    """The least of every ``width`` neighbours, from blocks of that size read from both ends."""
-    n = len(values)
-    padded = np.full(-(-n // width) * width, np.iinfo(np.uint64).max)
-    padded[:n] = values
-    blocks = padded.reshape(-1, width)
-    ahead = np.minimum.accumulate(blocks, 1).ravel()
-    behind = np.minimum.accumulate(blocks[:, ::-1], 1)[:, ::-1].ravel()
-    return np.minimum(behind[:n - width + 1], ahead[width - 1:n])
+    """The least of every ``width`` neighbours, from those of 1, 2, 4 and so on."""
+    size = 1
+    while size < width:
+        step = min(size, width - size)
+        values = np.minimum(values[:-step], values[step:])
+        size += step
+    return values
 
 
 def stretches(raw: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -66,22 +65,24 @@ def stretches(raw: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     if len(raw) < length:
         none = np.zeros(0, np.int64)
         return none.view(np.uint64), none, none, none
-    words = _words64(np.frombuffer(raw, np.uint8))
-    grams = mix(words[:-8] * np.uint64(0x9E3779B97F4A7C15) + mix(words[8:]))
+    words = _words64(np.frombuffer(raw, np.uint8)).copy()
+    grams = mix(words[:-8] * np.uint64(0x9E3779B97F4A7C15) + words[8:] * np.uint64(0xC2B2AE3D27D4EB4F))
     width = length - GRAM + 1
     names = least_of(grams, width)
-    starts = np.flatnonzero(np.r_[True, names[1:] != names[:-1]])
+    edges = np.concatenate([[0], np.flatnonzero(names[1:] != names[:-1]) + 1, [len(names)]])
+    starts = edges[:-1]
     # A place names a window if its hash is the largest name of the windows around it.
     around = np.full(len(names) + 2 * (width - 1), np.iinfo(np.uint64).max)
     around[width - 1:width - 1 + len(names)] = ~names
-    places, counts = np.unique(grams[grams == ~least_of(around, width)], return_counts=True)
+    places = np.sort(grams[grams == ~least_of(around, width)])
     runs = names[starts]
-    return runs, starts, np.diff(np.r_[starts, len(names)]), (counts[np.searchsorted(places, runs)] > 1).astype(np.int64)
+    again = np.searchsorted(places, runs, "right") - np.searchsorted(places, runs) > 1
+    return runs, starts, edges[1:] - starts, again.astype(np.int64)
 
 
 def _dense(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The order of ``keys``, and the rank of each from 1 on; equal keys share a rank."""
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     ranks = np.empty(len(keys), np.int64)
     ranks[order] = np.cumsum(np.r_[True, np.diff(keys[order]) != 0]) if len(keys) else 0
     return order, ranks
@@ -97,24 +98,26 @@ def sort_suffixes(symbols: np.ndarray) -> np.ndarray:
     pairs = s[:-1] * base + s[1:]
     if max(base, n) ** 3 >= 1 << 62:  # keep the keys below in 64 bits
         pairs = _dense(pairs)[1]
-    # Places 1 and 2 of every three are the sample; one more place ends its first half.
-    first, second = np.arange(1, n + (n % 3 == 1), 3), np.arange(2, n, 3)
-    sample = np.r_[first, second]
-    order, names = _dense(pairs[sample] * base + s[sample + 2])
+    # Places 1 and 2 of every three are the sample; one more place may end its first half.
+    first, second = slice(1, n + 1, 3), slice(2, n, 3)
+    places = np.arange(n + 1)
+    sample, half = np.r_[places[first], places[second]], len(places[first])
+    triples = pairs[:-1] * base + s[2:]
+    order, names = _dense(np.r_[triples[first], triples[second]])
     if names.max() < len(sample):
         order = sort_suffixes(names)
         names = np.empty(len(sample), np.int64)
         names[order] = np.arange(1, len(sample) + 1)
     rank = np.zeros(n + 3, np.int64)
-    rank[sample] = names
+    rank[first], rank[second] = names[:half], names[half:]
     size = int(names.max()) + 1
-    rest = np.arange(0, n, 3)
-    rest = rest[np.argsort(s[rest] * size + rank[rest + 1], kind="stable")]
-    sorted_sample = sample[order]
-    one, two = (sorted_sample[sorted_sample % 3 == k] for k in (1, 2))
+    # Suffixes compare by their first one or two symbols and the rank of the sampled suffix after those.
+    by_one, by_two = s[:n + 1] * size + rank[1:n + 2], pairs[:n + 1] * size + rank[2:]
+    rest = 3 * np.argsort(by_one[:n:3])
+    sorted_sample, in_first = sample[order], order < half
     # Where each remaining suffix belongs among the two halves of the sample.
-    before = np.searchsorted(s[one] * size + rank[one + 1], s[rest] * size + rank[rest + 1])
-    before += np.searchsorted(pairs[two] * size + rank[two + 2], pairs[rest] * size + rank[rest + 2])
+    before = np.searchsorted(by_one[sorted_sample[in_first]], by_one[rest])
+    before += np.searchsorted(by_two[sorted_sample[~in_first]], by_two[rest])
     merged = np.full(len(rest) + len(sorted_sample), -1, np.int64)
     merged[np.arange(len(rest)) + before] = rest
     merged[merged < 0] = sorted_sample
