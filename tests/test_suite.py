@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from tidemark.operators import checks as chk
-from tidemark.plans import loan_checks
+from tidemark.plans import loan_checks, loans
 from tidemark.plans.landing import read_inferred_loan_csv
 from tidemark.plans.loans import check_features_fewer_than_staged
 from tidemark.sources.store import TableStore
@@ -27,6 +27,22 @@ def test_suite_matches_individual_checks(spark, sf001):
         assert store.read("check_failures", name).count() == rows.count(), name
 
 
+def test_suite_stages_the_loans_once(spark, scratch, sf0001, monkeypatch):
+    """On invented rows with missing and repeated keys, each check finds what it finds alone."""
+    raw = read_table(spark, sf0001, "bank_loans_raw").limit(60)
+    no_key = raw.limit(5).withColumn("loan_id", F.lit(None).cast("string"))
+    raw.union(raw.limit(9)).union(no_key).union(no_key).write.parquet(f"{scratch}/bank_loans_raw.parquet")
+    for name in ("repayments", "loan_status_history", "legacy_loans"):
+        read_table(spark, sf0001, name).limit(50).write.parquet(f"{scratch}/{name}.parquet")
+    alone = {name: [r.asDict() for r in loan_checks.SUITE[name](spark, scratch).collect()] for name in loan_checks.STAGED_CHECKS}
+    calls, stage = [], loans.stage_loans
+    monkeypatch.setattr(loans, "stage_loans", lambda *a, **b: calls.append(1) or stage(*a, **b))
+    loan_checks.loan_check_suite(spark, scratch)
+    assert len(calls) == 1
+    store = TableStore(spark)
+    assert alone == {name: [r.asDict() for r in store.read("check_failures", name).collect()] for name in alone}
+
+
 def test_features_fewer_than_staged(spark, sf001):
     assert check_features_fewer_than_staged(spark, sf001).count() == 0
 

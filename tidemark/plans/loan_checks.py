loan_check_suite: stage the loans once for all checks

Symptom: The suite cleans, shuffles and ranks all raw loans twice, for two checks that look at the same staged table.
Evidence: On 0.08 GB two stages read the same 765,040 raw rows and each write 107 MB of shuffle.
Fix: Compute the staged loans once and hand them to both checks. Run alone, each check still stages the loans itself.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 854 -> 755 s, shuffle 4.68 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 2.98 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 3035 -> 2203 s, shuffle 28.24 -> 21.64 GB, spill 0.00 -> 0.00 GB, read 20.57 -> 17.89 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 916 -> 654 s, shuffle 4.60 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 2.86 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import checks as chk
-from tidemark.plans.loans import check_features_fewer_than_staged, check_staged_rowcount_equal
+from tidemark.plans.loans import check_features_fewer_than_staged, check_staged_rowcount_equal, staged_for_checks
 from tidemark.sources.store import TableStore
 from tidemark.sources.tables import read_table
 
@@ -155,6 +155,9 @@ SUITE: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "check_loan_key_unique": check_loan_key_unique,
 }
 
+# Checks of the staged loans; the suite stages once for all of them.
+STAGED_CHECKS = {"check_staged_rowcount_equal", "check_features_fewer_than_staged"}
+
 FAILURES_FROM_COLUMN = {"check_features_fewer_than_staged": "failures"}
 # Checks submitted to Spark at the same time by the suite (``tidemark.checks.parallelism``
 # overrides it).
@@ -165,19 +168,21 @@ def loan_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every loan check; store the violations of each check that fails; one status row per check.
 
     Violations are written once to ``checks/<check name>`` in the warehouse and counted from
-    the written copy, so no check is evaluated twice.
+    the written copy, so no check is evaluated twice. The loans are staged once for all checks.
     """
     store = TableStore(spark)
 
     def save(name: str, violations: DataFrame) -> DataFrame:
         return store.publish(violations, "check_failures", name)
 
+    staged = staged_for_checks(spark, data_dir)
     checks = []
     for name, job in SUITE.items():
+        given = {"staged": staged} if name in STAGED_CHECKS else {}
         column = FAILURES_FROM_COLUMN.get(name)
         checks.append(chk.Check(
             name=name,
-            violations=(lambda job=job: job(spark, data_dir)),
+            violations=(lambda job=job, given=given: job(spark, data_dir, **given)),
             severity="error" if name in ERROR_CHECKS else "warn",
             failures=(lambda df, column=column: chk.failures_column(df, column)) if column else None,
         ))

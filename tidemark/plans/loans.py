@@ -217,10 +217,16 @@ def customer_loan_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.sum(F.when(amount != PLACEHOLDER_AMOUNT, amount)), F.lit(0)).cast("bigint").alias("total_amount"))
 
 
-def check_staged_rowcount_equal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row when the staged table does not have exactly one row per raw key, else none."""
+def staged_for_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged loans, computed once for all checks that are given them."""
+    return materialize(stage_loans(_raw(spark, data_dir)))
+
+
+def check_staged_rowcount_equal(spark: SparkSession, data_dir: str, staged: DataFrame | None = None) -> DataFrame:
+    """One row when the staged table does not have exactly one row per raw key, else none.
+    Stages the raw loans unless ``staged`` has them."""
     raw = _raw(spark, data_dir)
-    staged = stage_loans(raw)
+    staged = stage_loans(raw) if staged is None else staged
     return chk.equal_rowcount(staged, raw.select(*LOAN_KEY).distinct()).select("count_a", "count_b", "diff")
 
 
@@ -230,8 +236,9 @@ def check_staged_loan_key_unique(spark: SparkSession, data_dir: str) -> DataFram
     return chk.unique_combination(stage_loans(_raw(spark, data_dir)), LOAN_KEY)
 
 
-def check_features_fewer_than_staged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row when the feature table is not strictly smaller than the staged table."""
-    staged = materialize(stage_loans(_raw(spark, data_dir)))
+def check_features_fewer_than_staged(spark: SparkSession, data_dir: str, staged: DataFrame | None = None) -> DataFrame:
+    """One row when the feature table is not strictly smaller than the staged table. Stages the
+    raw loans unless ``staged`` has them."""
+    staged = staged_for_checks(spark, data_dir) if staged is None else staged
     features = loan_features(staged)
     return chk.fewer_rows_than(features, staged).select("count_a", "count_b", "failures")
