@@ -1,6 +1,7 @@
 """Neighbour rows over range partitions equal window lag/lead, and a dominant group is split."""
 
 import random
+import re
 from collections import Counter
 
 from pyspark.sql import Window
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import checks
 from tidemark.operators.dedup import asc
-from tidemark.operators.ordered import with_neighbors
+from tidemark.operators.ordered import running_count, with_neighbors
 
 
 def _rows():
@@ -39,6 +40,20 @@ def test_dominant_group_spans_several_tasks(spark):
     assert tasks >= 3
 
 
+def test_running_count_shuffles_its_rows_once_after_the_ranges(spark):
+    rows = [(g, v, 1 + v % 3) for g in ("hot", None, "x") for v in range(900 if g == "hot" else 40)]
+    df = spark.createDataFrame(rows + [("x", None, 5)], "g string, v int, n long")
+    counted = running_count(df, ["g"], "v", "n", num_partitions=6)
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall("(?<!Broadcast)Exchange ", plan)) == 1  # for the window
+    got = {(r.g, r.v): (r._cum, r._total) for r in counted.collect()}
+    total, expected = Counter(), {}
+    for g, v, n in [*rows, ("x", None, 5)]:
+        total[g] += n
+        expected[g, v] = total[g]
+    assert got == {(g, v): (cum, total[g]) for (g, v), cum in expected.items()}
+
+
 def test_without_groups(spark):
     df = spark.createDataFrame([(i,) for i in [5, 1, 3, 3, None, 9]], "v int")
     nb = with_neighbors(df, [], [asc("v")], lag_cols=["v"], lead_cols=["v"], num_partitions=3)

@@ -26,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.joins import materialize
+from tidemark.operators.joins import materialize, measured
 from tidemark.operators.dedup import Order, order_struct, sort_columns
 
 _PID = "_pid"
@@ -138,7 +138,8 @@ def running_count(df: DataFrame, partition_by: Sequence[str], order_col: str, co
     partitions; a group spans several partitions only where it crosses their boundaries.
     """
     keys = list(partition_by)
-    tagged = _range_tagged(df, keys, [Order(order_col)], num_partitions)
+    parts = num_partitions or _partition_count(df)
+    tagged = _range_tagged(df, keys, [Order(order_col)], parts)
     key_cols = [_q(k) for k in keys]
     # Several rows may share an order value here; the row id keeps the running sum per row.
     unit_sums = tagged.groupBy(_PID, *key_cols).agg(F.sum(count_col).alias("_unit_sum"))
@@ -149,11 +150,13 @@ def running_count(df: DataFrame, partition_by: Sequence[str], order_col: str, co
         F.sum("_unit_sum").over(Window.partitionBy(*key_cols)).alias("_total"))
     w = Window.partitionBy(_PID, *key_cols).orderBy(_q(order_col).asc_nulls_last(), F.col(_TIE)) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = tagged.select("*", F.sum(count_col).over(w).alias("_local_cum"))
+    # Each range goes to a task of its own; by a hash several could meet in one.
+    local = tagged.repartitionById(parts, F.col(_PID)).select("*", F.sum(count_col).over(w).alias("_local_cum"))
     renamed = offsets.select(F.col(_PID).alias("_o_pid"), *[_q(k).alias(f"_o_{k}") for k in keys], "_offset", "_total")
     cond = F.col(_PID) == F.col("_o_pid")
     for k in keys:
         cond = cond & _q(k).eqNullSafe(F.col(f"`_o_{k}`"))
-    joined = local.join(renamed, cond, "left")
+    # With the size of the sums known, the rows are not shuffled again to meet a few of them.
+    joined = local.join(measured(renamed), cond, "left")
     return joined.select(*[_q(c) for c in df.columns],
                          (F.col("_local_cum") + F.col("_offset")).alias("_cum"), F.col("_total"))
